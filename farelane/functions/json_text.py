@@ -8,80 +8,102 @@ changes the length of the list.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelane.functions.columns import ColumnOrName, first_that_applies
+from farelane.functions.columns import ColumnOrName, as_column, first_that_applies
 from farelane.functions.numbers import whole_number
-from farelane.functions.times import parse_iso_time
-from farelane.schemas import ddl
+from farelane.schemas import Schema, ddl
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-_STRING_TOKEN = r'(?s)"([^"\\]*+(?:\\.[^"\\]*+)*+"?)'
 _INTEGER = r"^[+-]?\d++\z"
 _NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+_INFINITY = float("inf")
 
 
-def _parse(text: ColumnOrName, kind: str) -> Column:
-    """A list holding the one JSON value of the text as ``kind``; empty if the text is anything else."""
+def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, evaluating ``costly`` only once however often it is mentioned."""
+    return F.transform(F.array(costly), use)[0]
+
+
+def _parse(text: ColumnOrName, kind: str, then: Callable[[Column], Column]) -> Column:
+    """``then`` of the text's one JSON value, read as ``kind``; null if the text is anything else."""
     wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
     parsed = F.from_json(wrapped, f"items array<{kind}>, unreadable string", _STRICT)
-    valid = F.filter(F.array(parsed), lambda it: it["unreadable"].isNull() & (F.size(it["items"]) == 2))
-    return F.transform(valid, lambda it: F.get(it["items"], 0))
+
+    def use(outcome: Column) -> Column:
+        is_one_value = outcome["unreadable"].isNull() & (F.size(outcome["items"]) == 2)
+        return F.when(is_one_value, then(outcome["items"][0]))
+
+    return _once(parsed, use)
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is one valid JSON value of any kind."""
-    return F.size(_parse(text, "string")) == 1
+    return _parse(text, "string", lambda _: F.lit(True)).isNotNull()
+
 
+def _from_text(text: Column, kind: str) -> Column:
+    if kind == "string":
+        return text
+    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+    if kind == "double":
+        return F.when(F.abs(number) < _INFINITY, number)
+    if kind in ("int", "bigint"):
+        return F.when(text.rlike(_INTEGER), text.try_cast(kind)).otherwise(whole_number(number, kind))
+    raise ValueError(f"A JSON field cannot be read as {kind}.")
 
-def object_fields(text: ColumnOrName, names: Iterable[str]) -> Column:
-    """A struct with the named top-level fields as text; null unless the text is a JSON object."""
-    return F.get(_parse(text, f"struct<{ddl(dict.fromkeys(names, 'string'))}>"), 0)
 
+def object_fields(text: ColumnOrName, fields: Schema) -> Column:
+    """The top-level text and number ``fields`` of a JSON object; null unless the text is one.
 
-def object_field_types(text: ColumnOrName) -> Column:
-    """The ``field_name`` and ``json_type`` of each top-level field; null unless the text is a JSON object.
+    The result has their typed ``values`` and the name of the first ``misfit``, whose value is null. Integers
+    are checked before other numbers. Numbers may be quoted, but ``""``, ``"12,50"`` and ``"NaN"`` are not
+    numbers and 2.5 is not an integer.
 
-    Values come back from the parser as plain text, so every string is first given a leading ``s`` to tell
-    ``"1"`` from ``1``. A repeated name is listed each time, in the order of the text.
+    Most objects parse straight into their types. Only the others are read again as text and checked field
+    by field, which takes several times as long.
     """
-    marked = F.regexp_replace(text, _STRING_TOKEN, '"s$1')
-    entries = F.map_entries(F.get(_parse(marked, "map<string,string>"), 0))
+    doubles = [name for name, kind in fields.items() if kind == "double"]
+    numbers = [name for name, kind in fields.items() if kind not in ("string", "double")] + doubles
 
-    def describe(entry: Column) -> Column:
-        initial = F.substring(entry["value"], 1, 1)
-        kinds = {
-            "null": initial.isNull(),
-            "string": initial == "s",
-            "object": initial == "{",
-            "array": initial == "[",
-            "boolean": initial.isin("t", "f"),
-        }
-        name = F.substr(entry["key"], F.lit(2))
-        return F.struct(name.alias("field_name"), first_that_applies(kinds, "number").alias("json_type"))
+    def as_they_are(values: Column) -> Column:
+        overflows = {name: F.abs(values[name]) == _INFINITY for name in doubles}
+        usable = first_that_applies({"null": values.isNull(), **overflows}).isNull()
+        return F.when(usable, F.struct(values.alias("values"), F.lit(None).cast("string").alias("misfit")))
 
-    return F.transform(entries, describe)
+    def checked(texts: Column) -> Column:
+        typed = {name: _from_text(texts[name], kind) for name, kind in fields.items()}
+        misfit = first_that_applies({name: texts[name].isNotNull() & typed[name].isNull() for name in numbers})
+        values = F.struct(*(value.alias(name) for name, value in typed.items()))
+        return F.when(texts.isNotNull(), F.struct(values.alias("values"), misfit.alias("misfit")))
 
+    direct = _parse(text, f"struct<{ddl(fields)}>", as_they_are)
+    if not numbers:
+        return direct
+    return F.coalesce(direct, _parse(text, f"struct<{ddl(dict.fromkeys(fields, 'string'))}>", checked))
 
-def typed_field(text: Column, kind: str) -> Column:
-    """A field's text as a value of the given Spark type; null if it does not fit.
 
-    Numbers may be quoted, but ``""``, ``"12,50"`` and ``"NaN"`` are not numbers and 2.5 is not an integer.
-    """
-    if kind == "string":
-        return text
-    if kind == "timestamp_ntz":
-        return parse_iso_time(text)
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
-    if kind == "double":
-        return F.when(F.abs(number) < float("inf"), number)
-    if kind in ("int", "bigint"):
-        return F.when(text.rlike(_INTEGER), text.try_cast(kind)).otherwise(whole_number(number, kind))
-    raise ValueError(f"A message field cannot be read as {kind}.")
+def object_variant(text: ColumnOrName) -> Column:
+    """A JSON object with whatever fields it has, as a variant; null unless the text is one."""
+
+    def only_item(items: Column) -> Column:
+        first, second, third = (F.try_variant_get(items, f"$[{at}]", "variant") for at in range(3))
+        return F.when(F.is_variant_null(second) & third.isNull(), first)
+
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
+    return F.when(as_column(text).rlike(r"^\s*\{"), _once(items, only_item))
+
+
+def json_type(value: ColumnOrName) -> Column:
+    """The JSON type of a variant: ``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
+    names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
+    by_spark_type = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
+    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    return F.coalesce(F.try_element_at(by_spark_type, spark_type), F.lit("number"))

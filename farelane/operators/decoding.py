@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.columns import all_present, first_that_applies
-from farelane.functions.json_text import is_json, object_fields, typed_field
+from farelane.functions.json_text import is_json, object_fields
+from farelane.functions.times import parse_iso_time
 from farelane.schemas import DELIVERED_TRIP, MESSAGE_POSITION, SLIM_MESSAGE, TOPIC_MESSAGE, Schema
 
 # What the warehouse consumer stores: times stay text and codes are integers.
@@ -23,27 +22,30 @@ REJECTED_MESSAGE: Schema = {
     "bad_field": "string",
 }
 
-_CHECK_ORDER = {"int": 0, "bigint": 0, "double": 1, "timestamp_ntz": 2}
 
+def _time_fields(fields: Schema) -> list[str]:
+    return [name for name, kind in fields.items() if kind == "timestamp_ntz"]
+
+
+def _as_sent(name: str) -> Column:
+    return F.col("parsed.values")[name]
 
-def _with_field_texts(messages: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Add ``field_texts``, a struct of the named fields that is null unless the value is a JSON object.
+
+def _parse(messages: DataFrame, fields: Schema) -> DataFrame:
+    """Add the typed fields and ``parsed``, which is null unless the value is a JSON object.
 
     It comes out of a one-element ``explode`` because the optimizer copies a plain projection into every
     filter above it, which would parse each message once more for each field that a filter names.
     """
-    return messages.withColumn("field_texts", F.explode(F.array(object_fields("msg_value", names))))
-
-
-def _text_of(name: str) -> Column:
-    return F.col("field_texts")[name]
+    times = _time_fields(fields)
+    parsed = object_fields("msg_value", {**fields, **dict.fromkeys(times, "string")})
+    typed = {name: parse_iso_time(_as_sent(name)) if name in times else _as_sent(name) for name in fields}
+    return messages.withColumn("parsed", F.explode(F.array(parsed))).withColumns(typed)
 
 
 def read_fields(messages: DataFrame, fields: Schema) -> DataFrame:
-    """Add ``is_object`` and a typed column per top-level field; a missing or unfitting field is null."""
-    typed = {name: typed_field(_text_of(name), kind) for name, kind in fields.items()}
-    columns = {"is_object": all_present("field_texts"), **typed}
-    return _with_field_texts(messages, fields).withColumns(columns).drop("field_texts")
+    """Add a typed column per top-level field, null if it is missing or does not fit, and ``is_object``."""
+    return _parse(messages, fields).withColumn("is_object", all_present("parsed")).drop("parsed")
 
 
 def read_objects(messages: DataFrame, fields: Schema) -> DataFrame:
@@ -58,25 +60,19 @@ def decode_messages(messages: DataFrame, fields: Schema = TEXT_TIME_FIELDS) -> D
     ``malformed``, ``not_object``, ``bad_number`` and ``bad_time``. Integers are checked first, then other
     numbers, then times.
     """
-    typed = {name: typed_field(_text_of(name), kind) for name, kind in fields.items()}
-    typed |= {name: F.coalesce(typed[name], F.lit("")) for name, kind in fields.items() if kind == "string"}
-    checked = [name for name, kind in fields.items() if kind != "string"]
-    checked.sort(key=lambda name: _CHECK_ORDER[fields[name]])
-    misfits = {name: _text_of(name).isNotNull() & F.isnull(name) for name in checked}
-    times = [name for name in checked if fields[name] == "timestamp_ntz"]
-
-    field_reasons = {"bad_time": F.col("bad_field").isin(times), "bad_number": all_present("bad_field")}
+    texts = {name: F.coalesce(name, F.lit("")) for name, kind in fields.items() if kind == "string"}
+    bad_times = (F.when(_as_sent(name).isNotNull() & F.isnull(name), name) for name in _time_fields(fields))
+    field_reasons = {"bad_number": all_present("parsed.misfit"), "bad_time": all_present("bad_field")}
     value_reasons = {
         "empty": F.isnull("msg_value") | ~F.col("msg_value").rlike(r"\S"),
         "not_object": is_json("msg_value"),
     }
-    reason = F.when(all_present("field_texts"), first_that_applies(field_reasons))
+    reason = F.when(all_present("parsed"), first_that_applies(field_reasons))
     return (
-        _with_field_texts(messages, fields)
-        .withColumns(typed)
-        .withColumn("bad_field", first_that_applies(misfits))
+        _parse(messages, fields)
+        .withColumns({**texts, "bad_field": F.coalesce("parsed.misfit", *bad_times)})
         .withColumn("reason", reason.otherwise(first_that_applies(value_reasons, "malformed")))
-        .drop("field_texts")
+        .drop("parsed")
     )
 
 

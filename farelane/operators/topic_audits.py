@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.columns import all_present, percent, share_of_total
-from farelane.functions.json_text import object_field_types
+from farelane.functions.json_text import json_type, object_variant
 from farelane.functions.numbers import or_zero
 from farelane.functions.times import minute_start
 from farelane.operators.decoding import TEXT_TIME_FIELDS, decode_messages
 from farelane.schemas import MESSAGE_POSITION
+from farelane.session import temporary_settings
 from farelane.workspace import materialize
 
 
@@ -65,33 +66,29 @@ def partition_audit(messages: DataFrame, offsets_per_block: int = 2**18) -> Data
     )
 
 
-def _last_of_each_name(fields: Column) -> Column:
-    def is_last(field: Column, index: Column) -> Column:
-        later = F.slice(fields["field_name"], index + 2, F.size(fields))
-        return ~F.array_contains(later, field["field_name"])
-
-    has_repeats = F.size(F.array_distinct(fields["field_name"])) < F.size(fields)
-    return F.when(has_repeats, F.filter(fields, is_last)).otherwise(fields)
-
-
 def field_drift(messages: DataFrame) -> DataFrame:
-    """Which top-level fields producers send with which JSON types, how often, and from when to when."""
-    # One nameless field is added to every object, so that the same pass counts the objects too.
-    nameless = F.lit(None).cast("struct<field_name:string,json_type:string>")
-    parsed = messages.withColumn("fields", F.explode(F.array(object_field_types("msg_value"))))
-    seen = materialize(
-        parsed.select("msg_timestamp", F.inline(F.array_append(_last_of_each_name(F.col("fields")), nameless)))
+    """Which top-level fields producers send with which JSON types, how often, and from when to when.
+
+    If an object repeats a name, the last one counts. Shares are of all JSON objects, ``{}`` included.
+    """
+    spark = messages.sparkSession
+    objects = messages.select("msg_timestamp", F.explode(F.array(object_variant("msg_value"))).alias("object"))
+    fields = (
+        objects.where(all_present("object"))
+        .lateralJoin(spark.tvf.variant_explode_outer(F.col("object").outer()))
+        .withColumns({"field_name": F.col("key"), "json_type": json_type("value")})
         .groupBy("field_name", "json_type")
         .agg(
             F.count("*").alias("messages"),
+            F.count_if(or_zero("pos") == 0).alias("objects_begun"),
             F.min("msg_timestamp").alias("first_seen"),
             F.max("msg_timestamp").alias("last_seen"),
-        ),
-        "message-fields",
+        )
     )
-    objects = seen.where(F.isnull("field_name")).select("messages").scalar()
-    share = percent("messages", objects).alias("share_pct")
-    named = seen.where(all_present("field_name"))
+    with temporary_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        fields = materialize(fields, "message-fields")
+    share = percent("messages", fields.agg(F.sum("objects_begun")).scalar()).alias("share_pct")
+    named = fields.where(all_present("field_name"))
     return named.select("field_name", "json_type", "messages", share, "first_seen", "last_seen")
 
 

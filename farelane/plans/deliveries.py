@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.functions.numbers import without_nan
 from farelane.functions.times import date_of
 from farelane.operators import gate, reports
 from farelane.operators.adapters import stack
@@ -100,8 +101,8 @@ def merge_deliveries(source: str, warehouse: Warehouse, clock: datetime) -> RunR
     with_actions = trips.with_extra_columns({"action": "string"})
     rewritten = with_actions.replace_partitions(stack([unchanged.withColumn("action", kept), incoming]), dates)
 
-    untouched = trips.read(trips.partitions().keys() - set(dates)).withColumn("action", kept)
-    return run.finish(stack([with_actions.read(dates), untouched]), rewritten=rewritten, set_aside=set_aside)
+    merged = stack([with_actions.read(dates), trips.read(excluding=dates).withColumn("action", kept)])
+    return run.finish(without_nan(merged), rewritten=rewritten, set_aside=set_aside)
 
 
 def gate_deliveries(

@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date, datetime
+from collections.abc import Sequence
+from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +14,7 @@ from farelane.operators import rollups, sketches
 from farelane.operators.trip_versions import collapse_copies
 from farelane.run_report import Run, RunReport
 from farelane.schemas import STORED_TRIP, Schema, schema_of
-from farelane.sources.table import BY_PICKUP_DATE, Partitioning, Table
+from farelane.sources.table import BY_PICKUP_DATE, Partitioning, Partitions, Table
 
 _BY_TRIP_DATE = Partitioning("pickup_date", "trip_date")
 
@@ -32,15 +32,10 @@ class Warehouse:
 
     @cached_property
     def trips(self) -> Table:
-        """The trips, uncleaned and filed by pickup date. Every writer stores NaN as null."""
+        """The trips, uncleaned and filed by pickup date. ``adopt`` starts it from an existing export."""
         return self.table("trips", STORED_TRIP, BY_PICKUP_DATE)
 
 
-def import_trips(stored: DataFrame, warehouse: Warehouse) -> int:
-    """Make an exported trip table the warehouse's contents, keeping its load times."""
-    return warehouse.trips.replace(without_nan(stored))
-
-
 def stamped(trips: DataFrame, clock: datetime) -> DataFrame:
     """Trips as the warehouse stores them when it loads them at ``clock``."""
     return without_nan(trips).withColumn("ingestion_time", time_literal(clock))
@@ -83,7 +78,7 @@ def refresh_daily_sketches(trips: DataFrame, warehouse: Warehouse) -> RunReport:
     return refresh_rollup("daily_sketches", sketches.daily_sketches(trips), warehouse)
 
 
-def refresh_days(warehouse: Warehouse, dates: Iterable[str | date]) -> Table:
+def refresh_days(warehouse: Warehouse, dates: Partitions) -> Table:
     """Recompute some dates of ``daily_summary`` from those dates' trips alone, and return the table."""
     dates = list(dates)
     summary = rollups.daily_summary(warehouse.trips.read(dates))
@@ -92,7 +87,7 @@ def refresh_days(warehouse: Warehouse, dates: Iterable[str | date]) -> Table:
     return table
 
 
-def compact_trips(warehouse: Warehouse, dates: Iterable[str | date] | None = None) -> RunReport:
+def compact_trips(warehouse: Warehouse, dates: Partitions | None = None) -> RunReport:
     """Rewrite the trips, or those of some pickup dates, without the copies that repeated loads have left.
 
     The result is the rewritten rows, each with the number of ``copies`` that it replaces.

@@ -1,4 +1,4 @@
-WITH boxes AS (FROM zones WHERE NOT isnan(max_latitude) AND NOT isnan(max_longitude))
+WITH boxes AS (SELECT zone_id, [x FOR x IN [COLUMNS('^(.*itude)$')] IF NOT isnan(x)][1] AS "\1" FROM zones)
 SELECT
     trip_id, pickup_datetime,
     (SELECT min(zone_id) FROM boxes

@@ -77,3 +77,14 @@ def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 def file_position() -> Column:
     """Tells apart the rows of a file scan, repeats included, in the same way however the scan is split."""
     return F.struct("_metadata.file_name", "_metadata.file_size", "_metadata.row_index")
+
+
+def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Share a few files' rows among all cores, ahead of JSON work that costs far more than moving them.
+
+    Input that already keeps the cores busy, as any large one does, is not shuffled. A stream cannot be
+    measured, so it is judged by the scan that it is ``like``.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = (rows if like is None else like).rdd.getNumPartitions()
+    return rows.repartition(cores) if 2 * tasks < cores else rows

@@ -26,13 +26,17 @@ from pyspark.sql import functions as F
 
 from farelane.functions.times import date_of, iso_text
 from farelane.schemas import Schema, conform, ddl
+from farelane.sources.files import scan_parquet_recursive
 from farelane.sources.storage import StoragePath
 
 UNDATED = "undated"
 
+Partitions = Iterable[str | date]
+
 _COMPLETE = "_COMPLETE"
 _DEFINITION = "definition.json"
-_WRITE_NAME = re.compile(r"(\d{8})\.(create|replace|patch|append)\.([\w-]+)", re.ASCII)
+_ADOPTED = "adopted.txt"
+_WRITE_NAME = re.compile(r"(\d{8})\.(create|adopt|replace|patch|append)\.([\w-]+)", re.ASCII)
 
 
 class Partitioning(NamedTuple):
@@ -62,6 +66,14 @@ class _Write(NamedTuple):
         return f"{self.number:08d}.{self.kind}.{self.write_id}"
 
 
+class _Contents(NamedTuple):
+    """The data folders in use with their partitions, and adopted files less the ``replaced`` partitions."""
+
+    folders: dict[str, str]
+    replaced: set[str]
+    adopted: str | None
+
+
 def _writes_in(root: StoragePath) -> list[_Write]:
     """Every write that was begun, complete or not, newest first."""
     matches = filter(None, map(_WRITE_NAME.fullmatch, reversed(root.names())))
@@ -90,6 +102,7 @@ class Table:
         self.root = root
         self.schema = dict(schema)
         self.partitioning = partitioning
+        self._listed: dict[_Write, dict[str, str]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
@@ -129,23 +142,35 @@ class Table:
         """The same table for a job that stores notes beside its rows; other readers do not see them."""
         return Table(self.spark, self.root, {**self.schema, **extra}, self.partitioning)
 
-    def read(self, partitions: Iterable[str | date] | None = None) -> DataFrame:
+    def read(self, partitions: Partitions | None = None, *, excluding: Partitions = ()) -> DataFrame:
         """The rows as of now, or only those of some partitions. Later writes do not change the result."""
-        folders = self._live_folders()
-        if partitions is not None:
-            wanted = {str(partition) for partition in partitions}
-            folders = {folder: label for folder, label in folders.items() if label in wanted}
-        if not folders:
-            return conform(self.spark.range(0).drop("id").limit(0), self.schema, fill_missing=True)
+        contents = self._contents()
+        wanted = None if partitions is None else set(map(str, partitions))
+        unwanted = set(map(str, excluding))
         root = str(self.root)
-        return self.spark.read.schema(ddl(self.schema)).parquet(*(f"{root}/{folder}" for folder in folders))
+        paths = [
+            f"{root}/{folder}"
+            for folder, partition in contents.folders.items()
+            if partition not in unwanted and (wanted is None or partition in wanted)
+        ]
+        reader = self.spark.read.schema(ddl(self.schema))
+        no_rows = self.spark.range(0).drop("id").limit(0)
+        rows = reader.parquet(*paths) if paths else conform(no_rows, self.schema, fill_missing=True)
+        if contents.adopted is None:
+            return rows
+        adopted = scan_parquet_recursive(self.spark, contents.adopted, self.schema)
+        if hidden := contents.replaced | unwanted:
+            adopted = adopted.where(~self.partitioning.label().isin(hidden))
+        if wanted is not None:
+            adopted = adopted.where(self.partitioning.label().isin(wanted - hidden))
+        return rows.union(adopted)
 
     def partitions(self) -> Counter[str]:
-        """The partitions, each with the number of writes that its rows are spread over.
+        """The written partitions, each with the number of writes that its rows are spread over.
 
         A table without partitioning has the single partition ``""``.
         """
-        return Counter(self._live_folders().values())
+        return Counter(self._contents().folders.values())
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions in which ``rows`` belong. The calendar bounds their number, not the row count."""
@@ -166,7 +191,19 @@ class Table:
         """Replace all the rows at once and return the new number."""
         return self._write(rows, self._next_folder("replace"))
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str | date]) -> int:
+    def adopt(self, path: str) -> None:
+        """Make the Parquet files at ``path`` the table's contents without copying or ever changing them.
+
+        They must stay in place until the next ``replace``, and until then reading a partition scans them.
+        """
+        files = StoragePath(self.spark, path)
+        if not files.exists():
+            raise FileNotFoundError(str(files))
+        folder = self._next_folder("adopt")
+        (folder / _ADOPTED).write_text(str(files))
+        (folder / _COMPLETE).write_text("")
+
+    def replace_partitions(self, rows: DataFrame, partitions: Partitions) -> int:
         """Replace some partitions at once with ``rows``, which belong in them, and leave the others alone."""
         if self.partitioning is None:
             return self.replace(rows)
@@ -178,8 +215,8 @@ class Table:
 
     def unused_writes(self) -> list[str]:
         """Folders of failed or superseded writes, whose Parquet files a retention job may remove."""
-        in_use = {folder.split("/")[0] for folder in self._live_folders()}
-        earlier = (write for write in _writes_in(self.root)[1:] if write.kind != "create")
+        in_use = {folder.split("/")[0] for folder in self._contents().folders}
+        earlier = (write for write in _writes_in(self.root)[1:] if write.kind not in ("create", "adopt"))
         return [str(self.root / write.name) for write in earlier if write.name not in in_use]
 
     def _next_folder(self, kind: str, write_id: str | None = None) -> StoragePath:
@@ -201,23 +238,33 @@ class Table:
         (folder / _COMPLETE).write_text("")
         return written.get["rows"]
 
-    def _live_folders(self) -> dict[str, str]:
-        """The folders below the root that hold the current rows, each with its partition."""
+    def _contents(self) -> _Contents:
+        """Go back through the complete writes to the last one that set the whole contents."""
         live, replaced = {}, set()
         for write in _writes_in(self.root):
-            if not _is_complete(self.root, write):
-                continue
-            if write.kind == "create":
-                break
             folders = self._folders_of(write)
-            live |= {folder: label for folder, label in folders.items() if label not in replaced}
-            if write.kind == "replace":
+            if folders is None:
+                continue
+            if write.kind == "adopt":
+                return _Contents(live, replaced, (self.root / write.name / _ADOPTED).read_text())
+            live |= {folder: partition for folder, partition in folders.items() if partition not in replaced}
+            if write.kind in ("create", "replace"):
                 break
             if write.kind == "patch":
                 replaced.update(folders.values())
-        return live
+        return _Contents(live, replaced, None)
 
-    def _folders_of(self, write: _Write) -> dict[str, str]:
-        if self.partitioning is None:
-            return {write.name: ""}
-        return {f"{write.name}/{name}": name.partition("=")[2] for name in (self.root / write.name).names()}
+    def _folders_of(self, write: _Write) -> dict[str, str] | None:
+        """A write's data folders with their partitions, or None if it is not complete.
+
+        A complete write never changes, so it is listed only once however long a stream runs.
+        """
+        if write not in self._listed and _is_complete(self.root, write):
+            if write.kind in ("create", "adopt"):
+                self._listed[write] = {}
+            elif self.partitioning is None:
+                self._listed[write] = {write.name: ""}
+            else:
+                names = (self.root / write.name).names()
+                self._listed[write] = {f"{write.name}/{name}": name.partition("=")[2] for name in names}
+        return self._listed.get(write)

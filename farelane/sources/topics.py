@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.schemas import TOPIC_MESSAGE, conform
-from farelane.sources.files import scan_parquet_recursive, watch_parquet
+from farelane.sources.files import scan_parquet_recursive, spread, watch_parquet
 from farelane.sources.storage import StoragePath
 
 DEFAULT_TOPIC = "cab-trips"
@@ -21,7 +21,10 @@ _OFFSETS_PER_PUBLICATION = 2**33
 
 
 class Topic(Protocol):
-    """A log of messages with the columns of ``schemas.TOPIC_MESSAGE``."""
+    """A log of messages with the columns of ``schemas.TOPIC_MESSAGE``.
+
+    Messages are read in enough tasks for all cores, however few or uneven the topic's own partitions are.
+    """
 
     def read(self) -> DataFrame:
         """All the messages held now."""
@@ -52,13 +55,13 @@ class FolderTopic:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        return scan_parquet_recursive(self.spark, self.path, TOPIC_MESSAGE)
+        return spread(self._scan())
 
     def stream(self) -> DataFrame:
         root = StoragePath(self.spark, self.path)
         if not root.exists():
             root.make_folder()
-        return watch_parquet(self.spark, self.path, TOPIC_MESSAGE, self.files_per_batch)
+        return spread(watch_parquet(self.spark, self.path, TOPIC_MESSAGE, self.files_per_batch), self._scan())
 
     def publish(self, messages: DataFrame, publication_id: str) -> int:
         root = StoragePath(self.spark, self.path)
@@ -79,6 +82,9 @@ class FolderTopic:
         hidden.rename(root / folder)
         return sent.get["messages"]
 
+    def _scan(self) -> DataFrame:
+        return scan_parquet_recursive(self.spark, self.path, TOPIC_MESSAGE)
+
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Give the rows of Spark's Kafka source the columns that every topic has."""
@@ -101,7 +107,8 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def reader_options(self) -> dict[str, str]:
-        subscription = {"subscribe": self.name, "startingOffsets": "earliest"}
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        subscription = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": cores}
         return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
 
     def writer_options(self) -> dict[str, str]:

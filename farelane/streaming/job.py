@@ -3,19 +3,19 @@
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.run_report import Run, RunReport, log
+from farelane.session import temporary_settings
 
 DEFAULT_INTERVAL = "30 seconds"
 
 # Aggregates are combined on the map side, so state of a few rows per hour needs few stores on any cluster.
-_STATE_PARTITIONS = 4
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 @dataclass
@@ -59,21 +59,10 @@ class StreamJob:
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
         )
-        with self._state_partitions():
+        # A query copies the session's settings when it starts, so the change can be undone at once.
+        with temporary_settings(self.rows.sparkSession, _SMALL_STATE if self.complete else {}):
             return writer.start()
 
-    @contextmanager
-    def _state_partitions(self) -> Iterator[None]:
-        """A query copies the session's settings when it starts, so the change can be undone at once."""
-        settings, key = self.rows.sparkSession.conf, "spark.sql.shuffle.partitions"
-        usual = settings.get(key)
-        if self.complete:
-            settings.set(key, _STATE_PARTITIONS)
-        try:
-            yield
-        finally:
-            settings.set(key, usual)
-
     def _process(self, batch: DataFrame, batch_number: int) -> None:
         # The query's id lives in its checkpoint, so a stream begun afresh is not mistaken for a repeat.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -1,0 +1,28 @@
+"""Every query that SQL can state returns that SQL's columns, types and rows."""
+
+from __future__ import annotations
+
+import pytest
+
+from farelane.queries.catalog import all_queries, all_sql
+from tests.comparing import assert_matches_sql
+
+QUERIES = all_queries()
+STATEMENTS = all_sql()
+
+
+@pytest.mark.parametrize("data", ["small_data", "awkward_data", "empty_data"])
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_query_matches_its_sql(spark, request, name, data):
+    folder = request.getfixturevalue(data)
+    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+
+
+@pytest.mark.parametrize("name", sorted(QUERIES.keys() - STATEMENTS.keys()))
+def test_query_without_sql_takes_empty_tables(spark, empty_data, name):
+    rows_regardless = {"quality_report_document": 1, "sampled_quality_estimate": 6}
+    assert len(QUERIES[name](spark, empty_data).collect()) == rows_regardless.get(name, 0)
+
+
+def test_every_query_is_described():
+    assert all(query.__doc__ for query in QUERIES.values())
