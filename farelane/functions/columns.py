@@ -17,6 +17,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns under their keys as names, for ``select`` and ``agg``."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null."""
     return reduce(and_, (F.col(name).isNotNull() for name in names))
@@ -36,6 +41,11 @@ def first_that_applies(conditions: Mapping[str, Column], otherwise: str | None =
     return chain.otherwise(otherwise)
 
 
+def translated(value: ColumnOrName, translations: Mapping) -> Column:
+    """The value looked up in a short fixed list; null if it is not listed."""
+    return F.try_element_at(F.map_from_arrays(F.lit(list(translations)), F.lit(list(translations.values()))), value)
+
+
 def place(*order: ColumnOrName, within: Iterable[str] = ()) -> Column:
     """Number rows from 1. One task numbers each group, so use it on aggregated or limited rows only."""
     return F.row_number().over(Window.partitionBy(*within).orderBy(*order)).alias("place")

@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelane.functions.columns import ColumnOrName, as_column, first_that_applies
+from farelane.functions.columns import ColumnOrName, as_column, first_that_applies, translated
 from farelane.functions.numbers import whole_number
 from farelane.schemas import Schema, ddl
 
@@ -104,6 +104,5 @@ def object_variant(text: ColumnOrName) -> Column:
 def json_type(value: ColumnOrName) -> Column:
     """The JSON type of a variant: ``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
     names = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "OBJECT": "object", "ARRAY": "array"}
-    by_spark_type = F.map_from_arrays(F.lit(list(names)), F.lit(list(names.values())))
     spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    return F.coalesce(F.try_element_at(by_spark_type, spark_type), F.lit("number"))
+    return F.coalesce(translated(spark_type, names), F.lit("number"))

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farelane.functions.columns import ColumnOrName, as_column
+from farelane.functions.columns import ColumnOrName, as_column, translated
 from farelane.functions.times import epoch_seconds
 
 CARD = 1
@@ -26,10 +26,6 @@ STANDARD_RATE = 1
 AIRPORT_ZONES = (132, 138)
 
 
-def _translate(value: Column, translations: Mapping) -> Column:
-    return F.coalesce(*(F.when(value == source, target) for source, target in translations.items()))
-
-
 def folded(label: ColumnOrName) -> Column:
     """A label without its case and surrounding spaces, for comparing."""
     return F.lower(F.trim(label))
@@ -37,7 +33,7 @@ def folded(label: ColumnOrName) -> Column:
 
 def code_of(label: ColumnOrName, names: Mapping[int, str]) -> Column:
     """The code of a label, ignoring case and surrounding spaces; null if it is not listed."""
-    return _translate(folded(label), {name.lower(): code for code, name in names.items()})
+    return translated(folded(label), {name.lower(): code for code, name in names.items()})
 
 
 def or_unknown(value: ColumnOrName) -> Column:
@@ -47,7 +43,7 @@ def or_unknown(value: ColumnOrName) -> Column:
 
 def payment_name(code: ColumnOrName) -> Column:
     """The name of a payment code; every unlisted code is ``Unknown``."""
-    return or_unknown(_translate(as_column(code), PAYMENT_NAMES))
+    return or_unknown(translated(code, PAYMENT_NAMES))
 
 
 def payment_name_or_number(
@@ -55,7 +51,7 @@ def payment_name_or_number(
 ) -> Column:
     """The name of a payment code; an unlisted code reads like ``Type 6`` and null is ``Unknown``."""
     code = as_column(code)
-    return or_unknown(F.coalesce(_translate(code, names), F.concat(F.lit("Type "), code.cast("string"))))
+    return or_unknown(F.coalesce(translated(code, names), F.concat(F.lit("Type "), code.cast("string"))))
 
 
 def trip_id() -> Column:

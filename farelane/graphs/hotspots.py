@@ -8,6 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.columns import named
 from farelane.functions.geo import SERVICE_AREA, Box
 from farelane.workspace import materialize, small_frame
 
@@ -50,7 +51,7 @@ def pickup_hotspots(
     return (
         cells.join(labels, list(grid))
         .groupBy("hotspot")
-        .agg(F.min(F.struct(*grid)).alias("first"), *(figure.alias(name) for name, figure in figures.items()))
+        .agg(F.min(F.struct(*grid)).alias("first"), *named(figures))
         .select("first.*", *figures)
     )
 

@@ -18,6 +18,7 @@ from farelane.functions.labels import RATE_NAMES
 from farelane.functions.numbers import or_zero
 from farelane.functions.times import trip_seconds
 from farelane.operators.cleaning import clean_trips
+from farelane.operators.estimates import STANDARD_TARIFF
 from farelane.operators.quality import split_by_rules
 from farelane.operators.quality_rules import distance_range, fare_range, passenger_range, time_order
 from farelane.operators.quantiles import exact_quantiles, histogram
@@ -28,6 +29,7 @@ from farelane.workspace import materialize, small_frame
 REASONS = ("route_length", "distance_for_route", "duration_for_distance", "fare_for_trip", "tip_for_fare")
 
 _MIN_ROUTE_TRIPS = 3
+_MAX_TIP_RATE = 1e6
 # Added to every variance: a deviation of a few percent is never a surprise, even among identical trips.
 _NOISE_FLOOR = 0.03**2
 
@@ -59,10 +61,18 @@ def _with_figures(trips: DataFrame) -> DataFrame:
     hundredths = histogram(on_a_route(trips), ROUTE, F.ceil(100 * F.col("trip_distance")))
     routes = exact_quantiles(hundredths, ROUTE, {"median": 50}).where(F.col("trips") >= _MIN_ROUTE_TRIPS)
     lengths = materialize(routes.select(*ROUTE, (F.col("median") / 100).alias("route_miles")), "route-lengths")
-    tip_rate = F.least(F.abs(or_zero("tip_amount")) / F.col("fare_amount"), F.lit(1e6))
-    figures = [F.coalesce("route_miles", "trip_distance"), "trip_distance", trip_seconds(), "fare_amount", tip_rate]
+    miles, minutes, fare = F.col("trip_distance"), trip_seconds() / 60, F.col("fare_amount")
+    # Fares add up rates, which no linear model of logarithms can follow, so they are set against a tariff.
+    by_tariff = STANDARD_TARIFF.base_fare + STANDARD_TARIFF.per_mile * miles + STANDARD_TARIFF.per_minute * minutes
+    figures = [
+        F.log1p(F.coalesce("route_miles", miles)),
+        F.log1p(miles),
+        F.log1p(minutes),
+        F.log(fare) - F.log(by_tariff),
+        F.log1p(F.least(F.abs(or_zero("tip_amount")) / fare, F.lit(_MAX_TIP_RATE))),
+    ]
     rate = F.when(F.col("ratecode_id").isin(*RATE_NAMES), F.col("ratecode_id")).otherwise(0)
-    columns = {"rate": rate, **dict(zip(REASONS, map(F.log1p, figures), strict=True))}
+    columns = {"rate": rate, **dict(zip(REASONS, figures, strict=True))}
     return trips.join(lengths, list(ROUTE), "left").withColumns(columns)
 
 

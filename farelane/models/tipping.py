@@ -47,7 +47,7 @@ def fit_tip_model(training: DataFrame) -> LogisticRegressionModel:
     prior = small_frame(training.sparkSession, {"label": "double", "weight": "bigint"}, [0.0, 1.0], [1, 1])
     cells = materialize(stack([counts, prior]), "tip-cells")
     trips = cells.agg(F.sum("weight")).first()[0]
-    regression = LogisticRegression(weightCol="weight", regParam=_PENALTY / trips, standardization=False, tol=1e-4)
+    regression = LogisticRegression(weightCol="weight", regParam=_PENALTY / trips, standardization=False, maxIter=20)
     return regression.fit(features.with_vector(cells))
 
 

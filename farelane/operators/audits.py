@@ -1,22 +1,24 @@
-"""Audits that explain why figures differ: fees, shared ids, refunds, loading routes and delays."""
+"""Audits that explain why figures differ: fees, shared ids, refunds, loading routes, delays and outages."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions import measures
-from farelane.functions.columns import all_present, first_that_applies
-from farelane.functions.labels import trip_id
+from farelane.functions.columns import all_present, first_that_applies, percent, share_of_total
+from farelane.functions.labels import UNKNOWN, trip_id
 from farelane.functions.numbers import cents, exact_sum, known, or_zero, rounded_cents, without_nan
 from farelane.functions.times import date_of, whole_seconds_between
 from farelane.operators.adapters import stack
-from farelane.operators.cleaning import clean_trips, is_clean
+from farelane.operators.cleaning import clean_trips, is_clean, with_pickup_time
 from farelane.operators.decoding import read_objects
 from farelane.operators.encoding import slim_messages
+from farelane.operators.places import name_zones
 from farelane.operators.quality_rules import TOTAL_TOLERANCE_CENTS
 from farelane.operators.quantiles import exact_quantiles, histogram
 from farelane.schemas import BASIC_CHARGES, FEES, METER_TRIP, ROUTE
+from farelane.workspace import materialize
 
 
 def total_amount_reconciliation(trips: DataFrame) -> DataFrame:
@@ -44,20 +46,21 @@ def total_amount_reconciliation(trips: DataFrame) -> DataFrame:
 def trip_id_collisions(trips: DataFrame) -> DataFrame:
     """The ids that several rows share, with how many different rows and different trips hide behind each.
 
-    Three aggregations narrow the key step by step. Each combines on the map side, so neither a heap of
-    copies nor a hot id gathers in one task, and the id's text is built only for the ids that collide.
+    A pass over three columns finds the shared ids, and only their rows are compared in full. Three
+    aggregations then narrow the key step by step. Each combines on the map side, so neither a heap of copies
+    nor a hot id gathers in one task.
     """
     start = ["vendor_id", "pickup_datetime", "pickup_location_id"]
+    shared = trips.where(all_present(*start)).groupBy(*start).count().where(F.col("count") > 1)
     row_count = F.sum("row_count").alias("row_count")
     return (
-        without_nan(trips.where(all_present(*start)))
+        without_nan(trips.join(materialize(shared.select(*start), "shared-ids"), start, "left_semi"))
         .groupBy(*METER_TRIP)
         .agg(F.count("*").alias("row_count"))
         .groupBy(*start, "dropoff_datetime", "dropoff_location_id")
         .agg(row_count, F.count("*").alias("distinct_rows"))
         .groupBy(*start)
         .agg(row_count, F.sum("distinct_rows").alias("distinct_rows"), F.count("*").alias("distinct_trips"))
-        .where(F.col("row_count") > 1)
         .select(trip_id().alias("trip_id"), "row_count", "distinct_rows", "distinct_trips")
     )
 
@@ -129,3 +132,56 @@ def file_periods(trips: DataFrame) -> DataFrame:
         .agg(measures.trips(), measures.revenue())
         .withColumn("in_period", F.col("source_file").contains(month).eqNullSafe(True))
     )
+
+
+def vendor_outages(trips: DataFrame, min_missing_pct: float = 50, min_missing: int = 3) -> DataFrame:
+    """Runs of consecutive pickup dates on which most of a vendor's totals are missing.
+
+    The quality gate averages such days away, though revenue reports are wrong for them. ``est_lost_revenue``
+    values each missing total at the mean of all the vendor's known ones.
+    """
+    vendor = Window.partitionBy("vendor_id")
+    missing = F.col("missing_totals")
+    usual_total = F.try_divide(F.sum("revenue").over(vendor), F.sum(F.col("trips") - missing).over(vendor))
+    # Within a run, the date and the number of outage days so far go up together.
+    run = F.date_sub("trip_date", F.row_number().over(vendor.orderBy("trip_date")))
+    return (
+        with_pickup_time(trips)
+        .groupBy("vendor_id", date_of("pickup_datetime").alias("trip_date"))
+        .agg(measures.trips(), measures.revenue(), F.count_if(known("total_amount").isNull()).alias("missing_totals"))
+        .withColumn("est_lost_revenue", missing * usual_total)
+        .where((missing >= min_missing) & (percent(missing, "trips") >= min_missing_pct))
+        .withColumn("run", run)
+        .groupBy("vendor_id", "run")
+        .agg(
+            F.min("trip_date").alias("first_date"),
+            F.max("trip_date").alias("last_date"),
+            *(F.sum(name).alias(name) for name in ("trips", "missing_totals", "est_lost_revenue")),
+        )
+        .drop("run")
+    )
+
+
+def borough_label_audit(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Per borough of the pickup zone, the trips and revenue by how well their own ``borough`` names it.
+
+    Reports group by that label, so all but the ``correct`` trips show under another name: ``misspelled`` in
+    case or spacing, ``missing``, or ``wrong``. Trips whose zone has no listed borough are ``unverifiable``.
+    """
+
+    def letters(name: str) -> Column:
+        return F.lower(F.regexp_replace(name, r"(?U)\s", ""))
+
+    findings = {
+        "unverifiable": F.isnull("zone_borough"),
+        "correct": F.col("borough") == F.col("zone_borough"),
+        "misspelled": letters("borough") == letters("zone_borough"),
+        "missing": F.isnull("borough") | letters("borough").isin("", UNKNOWN.lower()),
+    }
+    labels = trips.groupBy("pickup_location_id", "borough").agg(measures.trips(), measures.revenue())
+    return (
+        name_zones(labels, zones, "pickup_location_id", zone_borough="borough")
+        .groupBy("zone_borough", first_that_applies(findings, "wrong").alias("finding"))
+        .agg(F.sum("trips").alias("trips"), exact_sum("revenue").alias("revenue"))
+        .select("*", share_of_total("trips", within=["zone_borough"]))
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions import measures
-from farelane.functions.numbers import cents
+from farelane.functions.numbers import cents, or_zero
 from farelane.functions.times import (
     MICROS_PER_HOUR,
     MICROS_PER_SECOND,
@@ -20,6 +20,7 @@ from farelane.operators.adapters import stack
 from farelane.operators.decoding import read_objects
 from farelane.operators.demand import located_pickups
 from farelane.operators.joins import join_null_safe
+from farelane.operators.running import with_running_totals
 from farelane.operators.trip_versions import has_trip_id
 from farelane.schemas import MESSAGE_POSITION, TOPIC_MESSAGE, Schema
 
@@ -34,6 +35,8 @@ REFUND: Schema = {
     "charged_at": "timestamp_ntz",
 }
 
+_MICROS_PER_MINUTE = 60 * MICROS_PER_SECOND
+
 
 def _micros(length: timedelta) -> int:
     return length // timedelta(microseconds=1)
@@ -85,7 +88,7 @@ def active_trips(trips: DataFrame, longest: timedelta = timedelta(hours=24)) ->
             )
         )
 
-    minutes = combine(instants.withColumn("minute", _cut(F.col("at"), 60 * MICROS_PER_SECOND)), "hour", "minute")
+    minutes = combine(instants.withColumn("minute", _cut(F.col("at"), _MICROS_PER_MINUTE)), "hour", "minute")
     return combine(minutes, "hour").select(
         from_epoch_micros(hour).alias("hour_start"),
         F.col("begun").alias("trips_under_way"),
@@ -145,35 +148,24 @@ def message_payments(messages: DataFrame) -> DataFrame:
 def refund_candidates(payments: DataFrame, window: timedelta = REFUND_WINDOW) -> DataFrame:
     """For each refund, how many charges of its trip and amount were sent within ``window`` before it.
 
-    A charge opens at its time and closes one window later, and a refund reads how many are open. Refunds
-    are never paired with charges, and time is cut into blocks of one window, so a trip that is sent over
-    and over costs neither the square of its messages nor one long task.
+    A charge opens at its time and closes one window later, and a refund reads how many are open. Refunds are
+    never paired with charges, so a trip that is sent over and over costs no more than as many different ones.
     """
-    length = _micros(window)
     key = ["trip_id", "cents"]
     at, amount = F.col("at"), F.col("total_amount")
     keyed = payments.withColumns({"cents": cents(F.abs(amount)), "at": epoch_micros("msg_timestamp")})
-    keyed = keyed.withColumn("block", _cut(at, length))
     refunds = keyed.where(amount < 0)
     charges = join_null_safe(keyed.where(amount > 0), refunds.select(*key).distinct(), key, "left_semi")
 
     opening_and_closing = F.array(
-        F.struct(at.alias("at"), F.col("count").alias("change"), at.alias("opened_at")),
-        F.struct((at + length + 1).alias("at"), (-F.col("count")).alias("change"), at.alias("opened_at")),
-    )
-    changes = (
-        charges.groupBy(*key, "block", "at")
-        .count()
-        .withColumn("block", F.explode(F.array("block", F.col("block") + length)))
-        .select(*key, "block", F.inline(opening_and_closing))
+        F.struct(at.alias("at"), F.lit(1).alias("change"), at.alias("opened_at")),
+        F.struct((at + _micros(window) + 1).alias("at"), F.lit(-1).alias("change"), at.alias("opened_at")),
     )
-    readings = refunds.select(*key, "block", "at", F.lit(0).alias("change")).distinct()
-    so_far = Window.partitionBy(*key, "block").orderBy("at")
-    open_charges = (
-        stack([changes, readings])
-        .withColumns({"candidates": F.sum("change").over(so_far), "latest": F.max("opened_at").over(so_far)})
-        .where(F.isnull("opened_at"))
-        .select(*key, "at", "candidates", "latest")
+    events = stack([charges.select(*key, F.inline(opening_and_closing)), refunds.select(*key, "at")])
+    totals = {"change": F.sum, "opened_at": F.max}
+    instants = events.groupBy(*key, "at").agg(*(total(name).alias(name) for name, total in totals.items()))
+    open_charges = with_running_totals(instants, key, "at", _MICROS_PER_MINUTE, totals).select(
+        *key, "at", or_zero("running_change").alias("candidates"), F.col("running_opened_at").alias("latest")
     )
     return join_null_safe(refunds, open_charges, [*key, "at"]).select(
         *MESSAGE_POSITION,

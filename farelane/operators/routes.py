@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from farelane.functions import measures
 from farelane.functions.columns import all_present, first_that_applies, place, share_of_total
+from farelane.functions.labels import or_unknown
 from farelane.functions.numbers import cents, exact_sum, known, pooled_mean
-from farelane.functions.times import month_start, trip_seconds
+from farelane.functions.times import PLAUSIBLE_TRIP_SECONDS, month_start, rhythm_hour, trip_seconds
+from farelane.operators.places import name_zones
 from farelane.operators.quantiles import exact_quantiles, histogram
 from farelane.schemas import ROUTE
 from farelane.workspace import materialize
@@ -86,3 +88,22 @@ def fare_outliers(
         .select(*priced.columns, low, high, direction.alias("direction"))
         .where(all_present("direction"))
     )
+
+
+def traffic_speeds(trips: DataFrame, zones: DataFrame, top_speed: int = 80) -> DataFrame:
+    """Slow, median and fast speeds in miles per hour, per pickup borough and hour of a working day or weekend.
+
+    They are the exact 10th, 50th and 90th percentiles, cut to a tenth, of the trips of plausible duration that
+    are no faster than ``top_speed``.
+    """
+    keys = ["borough", "is_weekend", "hour"]
+    hour, tenths = rhythm_hour("pickup_datetime"), F.col("tenths")
+    timed = (
+        name_zones(trips, zones, "pickup_location_id", zone_borough="borough")
+        .withColumns({"borough": or_unknown("zone_borough"), "is_weekend": hour >= 24, "hour": hour % 24})
+        .withColumn("tenths", F.floor(F.try_divide(F.rint(36_000 * F.col("trip_distance")), trip_seconds())))
+        .where(trip_seconds().between(*PLAUSIBLE_TRIP_SECONDS) & (tenths <= 10 * top_speed))
+    )
+    percents = {"slow_mph": 10, "median_mph": 50, "fast_mph": 90}
+    speeds = exact_quantiles(histogram(timed, keys, tenths), keys, percents)
+    return speeds.select(*keys, "trips", *((F.col(name) / 10).alias(name) for name in percents))

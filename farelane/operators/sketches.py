@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions import measures
-from farelane.functions.columns import first_that_applies
+from farelane.functions.columns import all_present, named
 from farelane.functions.numbers import known
 from farelane.functions.times import date_of, month_start
+from farelane.operators.adapters import stack
 from farelane.operators.cleaning import with_pickup_time
 from farelane.schemas import ROUTE
 
@@ -18,22 +18,26 @@ _QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
 def approx_percentiles(
-    trips: DataFrame, columns: Sequence[str] = ("total_amount", "trip_distance"), accuracy: int = 5_000
+    trips: DataFrame, columns: Sequence[str] = ("total_amount", "trip_distance"), sketch_size: int = 8192
 ) -> DataFrame:
-    """Median, 90th and 99th percentile of each column per pickup zone and overall.
+    """Median, 90th and 99th percentile of each column's known values, per pickup zone and overall.
 
-    Each is a value that occurs, at most one ``accuracy``-th of the group away from the true position.
+    They come from KLL sketches (Karnin, Lang and Liberty, 2016), and the overall ones from merging the zones'.
+    Each is a value that occurs: the exact one in groups of up to ``sketch_size``, and in larger groups, at the
+    default size, a random one within about 0.04% of the true position.
     """
-    wanted = F.lit(list(_QUANTILES.values()))
-    estimates = (F.percentile_approx(known(name), wanted, accuracy).alias(name) for name in columns)
-    scope = first_that_applies({"zone": F.grouping_id() == 0}, "all").alias("scope")
-    shown = (F.col("estimates")[index].alias(name) for index, name in enumerate(_QUANTILES))
-    return (
-        trips.rollup("pickup_location_id")
-        .agg(scope, measures.trips(), *estimates)
-        .unpivot(["scope", "pickup_location_id", "trips"], list(columns), "measure", "estimates")
-        .select("scope", "pickup_location_id", "measure", "trips", *shown)
+    per_column = [F.struct(F.lit(name).alias("measure"), known(name).alias("value")) for name in columns]
+    zones = (
+        trips.select("pickup_location_id", F.inline(F.array(*per_column)))
+        .where(all_present("value"))
+        .groupBy("pickup_location_id", "measure")
+        .agg(F.kll_sketch_agg_double("value", sketch_size).alias("sketch"))
     )
+    overall = zones.groupBy("measure").agg(F.kll_merge_agg_double("sketch", sketch_size).alias("sketch"))
+    quantiles = {name: F.kll_sketch_get_quantile_double("sketch", F.lit(rank)) for name, rank in _QUANTILES.items()}
+    count = F.kll_sketch_get_n_double("sketch").alias("trips")
+    both = stack([zones.withColumn("scope", F.lit("zone")), overall.withColumn("scope", F.lit("all"))])
+    return both.select("scope", "pickup_location_id", "measure", count, *named(quantiles))
 
 
 def daily_sketches(trips: DataFrame, log2_registers: int = 14) -> DataFrame:

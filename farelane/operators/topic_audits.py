@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.columns import all_present, percent, share_of_total
+from farelane.functions.columns import all_present, named, percent, share_of_total
 from farelane.functions.json_text import json_type, object_variant
 from farelane.functions.numbers import or_zero
 from farelane.functions.times import minute_start
 from farelane.operators.decoding import TEXT_TIME_FIELDS, decode_messages
+from farelane.operators.running import with_running_totals
 from farelane.schemas import MESSAGE_POSITION
 from farelane.session import temporary_settings
 from farelane.workspace import materialize
@@ -21,61 +22,40 @@ def message_previews(messages: DataFrame, length: int = 200) -> DataFrame:
     return messages.select("msg_topic", *MESSAGE_POSITION, "msg_key", preview, "msg_timestamp")
 
 
-def partition_audit(messages: DataFrame, offsets_per_block: int = 2**18) -> DataFrame:
+def partition_audit(messages: DataFrame, offsets_per_block: int = 2**16) -> DataFrame:
     """Per topic partition: its share of messages, offset gaps, unkeyed messages and those out of time order.
 
-    Both order checks look back over a whole partition, which may hold much of the topic. So messages are
-    sorted only within blocks of offsets, and each block is told the highest offset and time before it.
+    Both order checks look back over a whole partition, which may hold much of the topic, so they run in blocks.
     """
-    block = ["msg_partition", "block"]
     log = messages.select(
         *MESSAGE_POSITION,
         "msg_timestamp",
-        F.floor(F.col("msg_offset") / offsets_per_block).alias("block"),
         F.isnull("msg_key").alias("is_unkeyed"),
         F.octet_length("msg_value").alias("bytes"),
     )
-
-    def highest_before(column: str, within: list[str], order: str) -> Column:
-        earlier = Window.partitionBy(*within).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
-        return F.max(column).over(earlier)
-
-    tracked = ("msg_offset", "msg_timestamp")
-    highs = log.groupBy(*block).agg(*(F.max(name).alias(name) for name in tracked))
-    carried = highs.select(
-        *block, *(highest_before(name, ["msg_partition"], "block").alias(f"prior_{name}") for name in tracked)
-    )
-    prior = {
-        f"prior_{name}": F.greatest(f"prior_{name}", highest_before(name, block, "msg_offset"))
-        for name in tracked
-    }
+    highest = {"msg_offset": F.max, "msg_timestamp": F.max}
     findings = {
         "first_offset": F.min("msg_offset"),
         "last_offset": F.max("msg_offset"),
-        "offset_gaps": F.count_if(F.col("msg_offset") - F.col("prior_msg_offset") > 1),
-        "out_of_order": F.count_if(F.col("msg_timestamp") < F.col("prior_msg_timestamp")),
+        "offset_gaps": F.count_if(F.col("msg_offset") - F.col("running_msg_offset") > 1),
+        "out_of_order": F.count_if(F.col("msg_timestamp") < F.col("running_msg_timestamp")),
         "unkeyed": F.count_if("is_unkeyed"),
         "value_bytes": or_zero(F.sum("bytes")),
     }
     return (
-        log.join(carried, block)
-        .withColumns(prior)
+        with_running_totals(log, ["msg_partition"], "msg_offset", offsets_per_block, highest, before_only=True)
         .groupBy("msg_partition")
-        .agg(F.count("*").alias("messages"), *(finding.alias(name) for name, finding in findings.items()))
+        .agg(F.count("*").alias("messages"), *named(findings))
         .select("msg_partition", "messages", share_of_total("messages"), *findings)
     )
 
 
-def field_drift(messages: DataFrame) -> DataFrame:
-    """Which top-level fields producers send with which JSON types, how often, and from when to when.
-
-    If an object repeats a name, the last one counts. Shares are of all JSON objects, ``{}`` included.
-    """
-    spark = messages.sparkSession
+def _field_counts(messages: DataFrame) -> DataFrame:
+    """Messages per field and type. Each object, even ``{}``, is also counted once in ``objects_begun``."""
     objects = messages.select("msg_timestamp", F.explode(F.array(object_variant("msg_value"))).alias("object"))
-    fields = (
+    return (
         objects.where(all_present("object"))
-        .lateralJoin(spark.tvf.variant_explode_outer(F.col("object").outer()))
+        .lateralJoin(messages.sparkSession.tvf.variant_explode_outer(F.col("object").outer()))
         .withColumns({"field_name": F.col("key"), "json_type": json_type("value")})
         .groupBy("field_name", "json_type")
         .agg(
@@ -85,11 +65,18 @@ def field_drift(messages: DataFrame) -> DataFrame:
             F.max("msg_timestamp").alias("last_seen"),
         )
     )
-    with temporary_settings(spark, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        fields = materialize(fields, "message-fields")
+
+
+def field_drift(messages: DataFrame) -> DataFrame:
+    """Which top-level fields producers send with which JSON types, how often, and from when to when.
+
+    If an object repeats a name, the last one counts. Shares are of all JSON objects, ``{}`` included.
+    """
+    with temporary_settings(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        fields = materialize(_field_counts(messages), "message-fields")
     share = percent("messages", fields.agg(F.sum("objects_begun")).scalar()).alias("share_pct")
-    named = fields.where(all_present("field_name"))
-    return named.select("field_name", "json_type", "messages", share, "first_seen", "last_seen")
+    listed = fields.where(all_present("field_name"))
+    return listed.select("field_name", "json_type", "messages", share, "first_seen", "last_seen")
 
 
 def ingest_counts(messages: DataFrame) -> DataFrame:

@@ -31,7 +31,7 @@ def load_full_refresh(spark: SparkSession, source: str, target: str, *, recreate
     The load has no shuffle. The table keeps the monthly files' order, so Parquet statistics prune by time.
     """
     run = Run("load_full_refresh")
-    trips = clean_trips(from_raw_names(read_raw_trips(spark, source)))
+    trips = clean_trips(from_raw_names(read_raw_trips(spark, source, with_files=False)))
     table = Table.create(spark, target, METER_TRIP, recreate=recreate)
     loaded = table.replace(trips)
     return run.finish(table.read(), loaded=loaded)

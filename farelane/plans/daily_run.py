@@ -30,7 +30,9 @@ _REPORT = {
 
 def gate_section(audit: DataFrame) -> DataFrame:
     """The gate's score and verdict as a row of the daily report."""
-    verdict = audit.selectExpr("total_records AS trips", "quality_score AS score", "IF(passed, 'pass', 'fail') AS label")
+    verdict = audit.selectExpr(
+        "total_records AS trips", "quality_score AS score", "IF(passed, 'pass', 'fail') AS label"
+    )
     return sectioned_report(_REPORT, gate=verdict)
 
 

@@ -57,7 +57,7 @@ def append_rollup_and_report(source: str, warehouse: Warehouse, clock: datetime)
     run = Run("append_rollup_and_report")
     appended = load_append(read_deliveries(warehouse.spark, source), warehouse, clock, _load_id(source, clock))
     trips = warehouse.trips.read()
-    counts = {**refresh_hourly_stats(trips, warehouse).counts, **refresh_daily_summary(trips, warehouse).counts}
+    counts = {**refresh_hourly_stats(warehouse).counts, **refresh_daily_summary(warehouse).counts}
     return run.finish(warehouse_report(trips), appended=appended, trips=trips.count(), **counts)
 
 

@@ -52,30 +52,28 @@ def refresh_rollup(
     """Replace a rollup table with freshly aggregated rows, and return them as written."""
     run = Run(name)
     table = warehouse.table(name, schema_of(rollup), partitioning)
-    rows = table.replace(rollup)
+    rows = table.replace(rollup, flat=True)
     return run.finish(table.read(), **{name: rows})
 
 
-def refresh_hourly_stats(trips: DataFrame, warehouse: Warehouse) -> RunReport:
+def refresh_hourly_stats(warehouse: Warehouse) -> RunReport:
     """Rebuild ``hourly_stats``."""
-    return refresh_rollup("hourly_stats", rollups.hourly_stats(trips), warehouse)
+    return refresh_rollup("hourly_stats", rollups.hourly_stats(warehouse.trips.read()), warehouse)
 
 
-def refresh_daily_summary(trips: DataFrame, warehouse: Warehouse) -> RunReport:
-    """Rebuild ``daily_summary``, which is filed by date so that single days can be replaced later."""
-    return refresh_rollup("daily_summary", rollups.daily_summary(trips), warehouse, _BY_TRIP_DATE)
+def refresh_daily_summary(warehouse: Warehouse) -> RunReport:
+    """Rebuild ``daily_summary``, of which ``refresh_days`` can later replace single days."""
+    return refresh_rollup("daily_summary", rollups.daily_summary(warehouse.trips.read()), warehouse, _BY_TRIP_DATE)
 
 
-def refresh_minute_rollup(
-    trips: DataFrame, warehouse: Warehouse, dimensions: Sequence[str] = rollups.MINUTE_DIMENSIONS
-) -> RunReport:
+def refresh_minute_rollup(warehouse: Warehouse, dimensions: Sequence[str] = rollups.MINUTE_DIMENSIONS) -> RunReport:
     """Rebuild ``minute_rollup`` over the given dimensions."""
-    return refresh_rollup("minute_rollup", rollups.minute_rollup(trips, dimensions), warehouse)
+    return refresh_rollup("minute_rollup", rollups.minute_rollup(warehouse.trips.read(), dimensions), warehouse)
 
 
-def refresh_daily_sketches(trips: DataFrame, warehouse: Warehouse) -> RunReport:
+def refresh_daily_sketches(warehouse: Warehouse) -> RunReport:
     """Rebuild ``daily_sketches``, from which distinct counts over any span of days can be estimated."""
-    return refresh_rollup("daily_sketches", sketches.daily_sketches(trips), warehouse)
+    return refresh_rollup("daily_sketches", sketches.daily_sketches(warehouse.trips.read()), warehouse)
 
 
 def refresh_days(warehouse: Warehouse, dates: Partitions) -> Table:

@@ -38,6 +38,12 @@ def fare_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return outliers.select(*trip, "fare_cents", "q1_cents", "q3_cents", "direction")
 
 
+def traffic_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast cabs really go, by pickup borough and hour of a working day or weekend."""
+    data = DataFolder(spark, data_dir)
+    return routes.traffic_speeds(data.clean_trips(), data.zones())
+
+
 def weekday_hour_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's full weekday-by-hour grid of demand, fares and tipping by card."""
     data = DataFolder(spark, data_dir)

@@ -26,7 +26,7 @@ def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_pattern(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips, revenue and mean fare for each hour of the day."""
-    return reports.displayed(reports.hourly_pattern(DataFolder(spark, data_dir).stored_trips()))
+    return reports.displayed(reports.hourly_pattern(DataFolder(spark, data_dir).stored_trips())).orderBy("hour")
 
 
 def hourly_from_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +62,7 @@ def payment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_timeseries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and revenue for each calendar hour."""
-    return reports.displayed(reports.revenue_timeseries(DataFolder(spark, data_dir).stored_trips()))
+    return reports.displayed(reports.revenue_timeseries(DataFolder(spark, data_dir).stored_trips())).orderBy("time")
 
 
 def recent_trips(spark: SparkSession, data_dir: str, limit: int = 10) -> DataFrame:

@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.operators.adapters import from_raw_names
 from farelane.operators.cleaning import clean_trips
+from farelane.plans.warehouse import Warehouse
 from farelane.schemas import STORED_TRIP, ZONE
 from farelane.sources.files import read_raw_trips, scan_parquet, watch_parquet
 from farelane.sources.topics import FolderTopic
+from farelane.workspace import scratch_folder
 
 # The time with which the ready-made queries stamp what they load, so that their results repeat.
 CLOCK = datetime(2024, 4, 8, 6)
@@ -33,9 +35,9 @@ class DataFolder:
         """The monthly files under their own column names."""
         return read_raw_trips(self.spark, self.path("meter_trips"))
 
-    def meter_trips(self) -> DataFrame:
+    def meter_trips(self, *, with_files: bool = False) -> DataFrame:
         """The monthly files under the warehouse's column names, uncleaned."""
-        return from_raw_names(self.raw_trips())
+        return from_raw_names(read_raw_trips(self.spark, self.path("meter_trips"), with_files=with_files))
 
     def clean_trips(self) -> DataFrame:
         """What the batch load keeps of the monthly files."""
@@ -49,6 +51,12 @@ class DataFolder:
         """The warehouse's trips as a stream."""
         return watch_parquet(self.spark, self.path("stored_trips"), STORED_TRIP)
 
+    def warehouse(self) -> Warehouse:
+        """A new warehouse in a scratch folder that starts as the stored trips, which it does not copy."""
+        warehouse = Warehouse(self.spark, scratch_folder(self.spark, "warehouse"))
+        warehouse.trips.adopt(self.path("stored_trips"))
+        return warehouse
+
     def geo_trips(self) -> DataFrame:
         """The trips with coordinates, whose times and codes are text."""
         return self.table("geo_trips")

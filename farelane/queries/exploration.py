@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from farelane.functions.numbers import without_nan
 from farelane.operators import profiling, sampling, sketches
 from farelane.operators.adapters import stack, to_raw_names
-from farelane.plans.warehouse import Warehouse, refresh_daily_sketches
+from farelane.plans.warehouse import refresh_daily_sketches
 from farelane.queries.data_folder import DataFolder
 from farelane.sources.files import file_position, read_source_files
-from farelane.workspace import scratch_folder
 
 
 def file_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +41,7 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_sample(spark: SparkSession, data_dir: str, size: int = 10_000) -> DataFrame:
     """The first rows of the monthly files in a fixed order, for a trial run."""
-    return to_raw_names(sampling.head_sample(DataFolder(spark, data_dir).meter_trips(), size))
+    return to_raw_names(sampling.head_sample(DataFolder(spark, data_dir).meter_trips(with_files=True), size))
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,6 +57,4 @@ def approx_fare_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct trip ids and routes per day, month and overall, estimated from stored daily sketches."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
-    stored = refresh_daily_sketches(DataFolder(spark, data_dir).stored_trips(), warehouse).result
-    return sketches.distinct_estimates(stored)
+    return sketches.distinct_estimates(refresh_daily_sketches(DataFolder(spark, data_dir).warehouse()).result)

@@ -19,7 +19,7 @@ _TRIP = ("vendor_id", "pickup_datetime", *ROUTE)
 
 def fit_fare_tariff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The base fare and the rates per mile and minute that each monthly file's standard trips were charged."""
-    return tariff.fit_fare_tariff(DataFolder(spark, data_dir).meter_trips())
+    return tariff.fit_fare_tariff(DataFolder(spark, data_dir).meter_trips(with_files=True))
 
 
 def predict_trip_duration(spark: SparkSession, data_dir: str) -> DataFrame:

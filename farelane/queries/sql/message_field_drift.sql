@@ -6,8 +6,11 @@ fields AS (
 )
 SELECT
     field_name,
-    CASE WHEN type = 'VARCHAR' THEN 'string' WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number' ELSE lower(type) END
-        AS json_type,
+    CASE
+        WHEN type = 'VARCHAR' THEN 'string'
+        WHEN type IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+        ELSE lower(type)
+    END AS json_type,
     count(*) AS messages,
     100 * count(*) / (SELECT count(*) FROM objects) AS share_pct,
     min(msg_timestamp) AS first_seen,

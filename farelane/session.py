@@ -15,6 +15,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # One sketch per zone or day fits in memory; the default of 128 groups would sort the input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # Dashboards and streams repeat their plans; the default of 100 classes would have them compiled anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column expression more than doubles planning time.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

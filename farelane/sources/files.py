@@ -43,9 +43,13 @@ def _with_source_file(files: DataFrame) -> DataFrame:
     return files.withColumn("source_file", F.coalesce("source_file", name) if recorded else name)
 
 
-def read_raw_trips(spark: SparkSession, folder: str) -> DataFrame:
-    """The meters' monthly files under their own column names, with each row's ``source_file``."""
-    return _with_source_file(scan_parquet_recursive(spark, folder, RAW_TRIP))
+def read_raw_trips(spark: SparkSession, folder: str, *, with_files: bool = True) -> DataFrame:
+    """The meters' monthly files under their own column names, by default with each row's ``source_file``.
+
+    Spark keeps producing file metadata even if the column is later dropped, so leave it out when unused.
+    """
+    trips = scan_parquet_recursive(spark, folder, RAW_TRIP)
+    return _with_source_file(trips) if with_files else trips.drop("source_file")
 
 
 def watch_raw_trips(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -36,7 +36,7 @@ Partitions = Iterable[str | date]
 _COMPLETE = "_COMPLETE"
 _DEFINITION = "definition.json"
 _ADOPTED = "adopted.txt"
-_WRITE_NAME = re.compile(r"(\d{8})\.(create|adopt|replace|patch|append)\.([\w-]+)", re.ASCII)
+_WRITE_NAME = re.compile(r"(\d{8})\.(create|adopt|flat|replace|patch|append)\.([\w-]+)", re.ASCII)
 
 
 class Partitioning(NamedTuple):
@@ -67,11 +67,11 @@ class _Write(NamedTuple):
 
 
 class _Contents(NamedTuple):
-    """The data folders in use with their partitions, and adopted files less the ``replaced`` partitions."""
+    """The data folders in use with their partitions, and any ``unfiled`` rows less the ``replaced`` partitions."""
 
     folders: dict[str, str]
     replaced: set[str]
-    adopted: str | None
+    unfiled: str | None
 
 
 def _writes_in(root: StoragePath) -> list[_Write]:
@@ -156,14 +156,14 @@ class Table:
         reader = self.spark.read.schema(ddl(self.schema))
         no_rows = self.spark.range(0).drop("id").limit(0)
         rows = reader.parquet(*paths) if paths else conform(no_rows, self.schema, fill_missing=True)
-        if contents.adopted is None:
+        if contents.unfiled is None:
             return rows
-        adopted = scan_parquet_recursive(self.spark, contents.adopted, self.schema)
+        unfiled = scan_parquet_recursive(self.spark, contents.unfiled, self.schema)
         if hidden := contents.replaced | unwanted:
-            adopted = adopted.where(~self.partitioning.label().isin(hidden))
+            unfiled = unfiled.where(~self.partitioning.label().isin(hidden))
         if wanted is not None:
-            adopted = adopted.where(self.partitioning.label().isin(wanted - hidden))
-        return rows.union(adopted)
+            unfiled = unfiled.where(self.partitioning.label().isin(wanted - hidden))
+        return rows.union(unfiled)
 
     def partitions(self) -> Counter[str]:
         """The written partitions, each with the number of writes that its rows are spread over.
@@ -187,9 +187,12 @@ class Table:
             return 0
         return self._write(rows, self._next_folder("append", write_id))
 
-    def replace(self, rows: DataFrame) -> int:
-        """Replace all the rows at once and return the new number."""
-        return self._write(rows, self._next_folder("replace"))
+    def replace(self, rows: DataFrame, *, flat: bool = False) -> int:
+        """Replace all the rows at once and return the new number.
+
+        ``flat`` spares a small table a tiny file for each partition; partitions can still be replaced later.
+        """
+        return self._write(rows, self._next_folder("flat" if flat else "replace"), flat=flat)
 
     def adopt(self, path: str) -> None:
         """Make the Parquet files at ``path`` the table's contents without copying or ever changing them.
@@ -215,9 +218,11 @@ class Table:
 
     def unused_writes(self) -> list[str]:
         """Folders of failed or superseded writes, whose Parquet files a retention job may remove."""
-        in_use = {folder.split("/")[0] for folder in self._contents().folders}
-        earlier = (write for write in _writes_in(self.root)[1:] if write.kind not in ("create", "adopt"))
-        return [str(self.root / write.name) for write in earlier if write.name not in in_use]
+        # The newest write is left out because it may still be under way.
+        earlier = [write for write in _writes_in(self.root)[1:] if write.kind not in ("create", "adopt")]
+        contents, root = self._contents(), str(self.root)
+        in_use = {contents.unfiled, *(f"{root}/{folder.split('/')[0]}" for folder in contents.folders)}
+        return sorted({f"{root}/{write.name}" for write in earlier} - in_use)
 
     def _next_folder(self, kind: str, write_id: str | None = None) -> StoragePath:
         last = max((write.number for write in _writes_in(self.root)), default=0)
@@ -226,9 +231,9 @@ class Table:
             raise ValueError(f"A write id holds only letters, digits, '_' and '-', unlike {write_id!r}")
         return self.root / name
 
-    def _write(self, rows: DataFrame, folder: StoragePath) -> int:
+    def _write(self, rows: DataFrame, folder: StoragePath, *, flat: bool = False) -> int:
         rows = conform(rows, self.schema)
-        folder_columns = [self.partitioning.name] if self.partitioning else []
+        folder_columns = [self.partitioning.name] if self.partitioning and not flat else []
         for name in folder_columns:
             # Rebalancing gathers each small partition in one file and splits hot ones over many tasks.
             rows = rows.withColumn(name, self.partitioning.label()).hint("rebalance", name)
@@ -247,6 +252,8 @@ class Table:
                 continue
             if write.kind == "adopt":
                 return _Contents(live, replaced, (self.root / write.name / _ADOPTED).read_text())
+            if write.kind == "flat":
+                return _Contents(live, replaced, str(self.root / write.name))
             live |= {folder: partition for folder, partition in folders.items() if partition not in replaced}
             if write.kind in ("create", "replace"):
                 break
@@ -260,7 +267,7 @@ class Table:
         A complete write never changes, so it is listed only once however long a stream runs.
         """
         if write not in self._listed and _is_complete(self.root, write):
-            if write.kind in ("create", "adopt"):
+            if write.kind in ("create", "adopt", "flat"):
                 self._listed[write] = {}
             elif self.partitioning is None:
                 self._listed[write] = {write.name: ""}

@@ -87,7 +87,8 @@ def upsert_trips(topic: Topic, target: str) -> StreamJob:
     versions = message_versions(topic.stream())
     by_dropoff_date = Partitioning("dropoff_date", "dropoff_datetime")
     schema = schema_of(latest_versions(versions))
-    trips = FoldingTable(Table.create(versions.sparkSession, f"{target}/trips", schema, by_dropoff_date), latest_versions)
+    table = Table.create(versions.sparkSession, f"{target}/trips", schema, by_dropoff_date)
+    trips = FoldingTable(table, latest_versions)
 
     def write_batch(batch: DataFrame, write_id: str) -> dict[str, int]:
         return {"upserted": trips.add(latest_versions(batch), write_id)}

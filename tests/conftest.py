@@ -48,6 +48,11 @@ def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return datasets.write_tables(tmp_path_factory.mktemp("awkward"), datasets.awkward_tables(seed=7))
 
 
+@pytest.fixture(scope="session")
+def extreme_data(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return datasets.write_tables(tmp_path_factory.mktemp("extreme"), datasets.extreme_tables(seed=1))
+
+
 @pytest.fixture(scope="session")
 def empty_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     return datasets.write_tables(tmp_path_factory.mktemp("empty"), {})

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime, timedelta
+from itertools import cycle
 from pathlib import Path
 from random import Random
 
@@ -52,14 +53,16 @@ class _Awkward(Random):
         days = self.pick(0, 0, 1, -7, -9, -10, -14, -21, -28, 7, 15, 16)
         seconds = self.pick(0, 0, 0.25, -0.000001, 600, 1200.000001, 1800, 3600, -7200, -7500)
         usual = _SKIPPED_HOUR + timedelta(days=days, seconds=seconds)
-        return usual if self.random() < 0.97 else self.pick(datetime(1969, 12, 31, 23, 59, 58, 500000), datetime(2031, 1, 1))
+        far_off = datetime(1969, 12, 31, 23, 59, 58, 500000), datetime(2031, 1, 1)
+        return usual if self.random() < 0.97 else self.choice(far_off)
 
     def later(self, start: datetime, *seconds: float) -> datetime | None:
         return self.mostly(start + timedelta(seconds=self.choice(seconds)), None, start - timedelta(seconds=0.5), start)
 
     def ride(self) -> dict:
         pickup = self.time()
-        fare = self.mostly(self.pick(10.0, 10.0, 10.0, 10.01, 13.0), 13.01, 6.99, 1000.0, 1000.01, 0.0, -10.0, NAN, None)
+        usual_fare = self.pick(10.0, 10.0, 10.0, 10.01, 13.0)
+        fare = self.mostly(usual_fare, 13.01, 6.99, 1000.0, 1000.01, 0.0, -10.0, NAN, None)
         return {
             "pickup_datetime": self.mostly(pickup, pickup, pickup, None),
             "dropoff_datetime": self.later(pickup, 59.999999, 60, 600, 600, 1200, 1800, 3600, 10800.5, 86400, 86400.5),
@@ -146,13 +149,14 @@ class _Awkward(Random):
     def messages(self, count: int) -> list[dict]:
         texts = [self.message_value() for _ in range(count)]
         texts += self.choices(texts, k=count // 5)
+        sent_after = 0, 1, 7200, 7200.000001, -7200, -7201, 86400
         return [
             message(
                 offset // 3,
                 text,
                 msg_partition=offset % 3,
                 msg_key=self.pick("a", None),
-                msg_timestamp=_SKIPPED_HOUR + timedelta(seconds=self.pick(0, 1, 7200, 7200.000001, -7200, -7201, 86400)),
+                msg_timestamp=_SKIPPED_HOUR + timedelta(seconds=self.choice(sent_after)),
             )
             for offset, text in zip(self.sample(range(2 * len(texts)), len(texts)), texts, strict=True)
         ]
@@ -172,7 +176,7 @@ def _zones() -> list[dict]:
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
     random = _Awkward(seed)
-    sound_delivery = [stored_trip(trip_id=f"new-{number}", source_path="2024/03/25/batch_1.parquet") for number in range(9)]
+    sound_delivery = [stored_trip(trip_id=name, source_path="2024/03/25/batch_1.parquet") for name in "rstuvwxyz"]
     return {
         "meter_trips": random.repeated(random.raw, 1500),
         "archive_trips": random.repeated(random.archived, 60),
@@ -182,3 +186,20 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "geo_trips": random.repeated(random.geo, 600),
         "zones": _zones(),
     }
+
+
+def extreme_tables(seed: int) -> dict[str, list[dict]]:
+    """The awkward tables with some values replaced by the largest and smallest that their types hold."""
+    extremes = {
+        "double": (float("inf"), float("-inf"), 1e308, -1e308, 1e15, 5e-324, -0.0),
+        "bigint": (2**63 - 1, -(2**63)),
+        "int": (2**31 - 1, -(2**31)),
+        "timestamp_ntz": (datetime(1, 1, 2), datetime(9999, 12, 1)),
+    }
+    random, tables = Random(seed), awkward_tables(seed)
+    for table, rows in tables.items():
+        columns = [name for name, kind in SCHEMAS[table].items() if kind in extremes]
+        columns = [name for name in columns if name not in ("zone_id", *schemas.MESSAGE_POSITION)]
+        for at, name in zip(random.sample(range(len(rows)), len(rows) // 2), cycle(columns)):
+            rows[at] = rows[at] | {name: random.choice(extremes[SCHEMAS[table][name]])}
+    return tables

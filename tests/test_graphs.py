@@ -26,7 +26,8 @@ LEG = dict.fromkeys(("from_zone", "to_zone", "direct_seconds"), "bigint")
 
 def trips_on(spark, routes: dict):
     ends = Counter(routes).elements()
-    return frame(spark, METER_FILE, [meter_trip(pickup_location_id=start, dropoff_location_id=end) for start, end in ends])
+    trips = [meter_trip(pickup_location_id=start, dropoff_location_id=end) for start, end in ends]
+    return frame(spark, METER_FILE, trips)
 
 
 def routes_of(trips) -> Counter:

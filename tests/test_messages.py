@@ -59,17 +59,19 @@ def test_the_two_consumers_reject_different_messages(spark):
 
 def test_sent_and_failed_rows_add_up_to_the_input(spark, awkward_data, topic, tmp_path):
     data = DataFolder(spark, awkward_data)
-    run = publishing.publish_trip_messages(spark, data.path("meter_trips"), topic, tmp_path / "failed", CLOCK, "first")
+    arguments = spark, data.path("meter_trips"), topic, tmp_path / "failed", CLOCK, "first"
+    run = publishing.publish_trip_messages(*arguments)
     assert run.counts == {"sent": topic.read().count(), "failed": run.result.count()}
     assert sum(run.counts.values()) == data.meter_trips().count()
     assert run.per_second("sent") > 0
-    retry = publishing.publish_trip_messages(spark, data.path("meter_trips"), topic, tmp_path / "failed", CLOCK, "first")
+    retry = publishing.publish_trip_messages(*arguments)
     assert retry.counts == {"sent": 0, "failed": 0}
 
 
 def test_slim_trial_sends_the_first_rows_unkeyed(spark, topic, tmp_path):
     trips = [raw_trip(pickup_datetime=after(hours=1)), raw_trip(passenger_count=None, tip_amount=None)]
-    publishing.publish_slim_messages(spark, write_file(tmp_path / "raw.parquet", schemas.RAW_TRIP, trips), topic, limit=1)
+    source = write_file(tmp_path / "raw.parquet", schemas.RAW_TRIP, trips)
+    publishing.publish_slim_messages(spark, source, topic, limit=1)
     [sent] = topic.read().collect()
     assert sent.msg_key is None
     assert json.loads(sent.msg_value) == json.loads(trip_json(trip_id="2_1711368000.0_186", tip_amount=None))
@@ -82,7 +84,8 @@ def test_partition_audit_does_not_depend_on_its_blocks(spark, awkward_data):
 
 def test_last_of_a_repeated_field_counts(spark):
     drift = topic_audits.field_drift(log_of(spark, '{"a": 1, "a": "1", "b": {"c": 1, "c": 2}}', "{}", "[]"))
-    assert_same_rows(drift.select("field_name", "json_type", "share_pct"), [("a", "string", 50.0), ("b", "object", 50.0)])
+    shares = drift.select("field_name", "json_type", "share_pct")
+    assert_same_rows(shares, [("a", "string", 50.0), ("b", "object", 50.0)])
 
 
 def test_charts_are_delivered_as_json(spark, topic, tmp_path):

@@ -21,7 +21,7 @@ CUTOFF = learning.FORECAST_CUTOFF
 
 def ride(miles: float, minutes: float, **changes) -> dict:
     fare = 3 + 2.5 * miles + 0.5 * minutes
-    return meter_trip(**{"trip_distance": miles, "dropoff_datetime": after(minutes=minutes), "fare_amount": fare, **changes})
+    return meter_trip(trip_distance=miles, dropoff_datetime=after(minutes=minutes), fare_amount=fare) | changes
 
 
 @pytest.mark.parametrize("folder", ["awkward_data", "medium_data"])
@@ -76,8 +76,8 @@ def test_tip_chances_rank_and_add_up_on_held_out_days(spark, medium_data):
 @pytest.mark.parametrize("seen", [0, 1])
 def test_predictors_cope_with_little_training_and_need_no_outcome(spark, seen):
     training = frame(spark, METER_FILE, [meter_trip()] * seen)
-    unseen = frame(spark, METER_FILE, [meter_trip(pickup_location_id=zone, vendor_id=None) for zone in (None, -5, 10**12)])
-    unseen = unseen.drop("dropoff_datetime", "tip_amount", "total_amount")
+    strangers = [meter_trip(pickup_location_id=zone, vendor_id=None) for zone in (None, -5, 10**12)]
+    unseen = frame(spark, METER_FILE, strangers).drop("dropoff_datetime", "tip_amount", "total_amount")
     timed = duration.predict_duration(duration.fit_duration_model(duration.timed_trips(training)), unseen)
     tipped = tipping.predict_tip(tipping.fit_tip_model(tipping.card_trips(training)), unseen)
     assert all(200 < seconds < 1000 for seconds in values(timed, "predicted_seconds"))

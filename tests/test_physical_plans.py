@@ -17,8 +17,15 @@ QUERIES = all_queries()
 
 
 def executed_plan(result: DataFrame) -> str:
-    result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_takes_extreme_values_without_cross_joins_or_python_per_row(spark, extreme_data, name):
+    plan = executed_plan(QUERIES[name](spark, extreme_data))
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
 
 
 def test_cleaning_reaches_the_scan_and_unused_columns_do_not(spark, small_data):

@@ -12,7 +12,18 @@ from farelane.operators import gate, quality
 from farelane.operators import quality_rules as rules
 from farelane.plans import quality_checks
 from farelane.sources.table import Table
-from tests.builders import CLOCK, GEO_FILE, METER_FILE, NAN, frame, geo_trip, meter_trip, stored_trip, values, write_file
+from tests.builders import (
+    CLOCK,
+    GEO_FILE,
+    METER_FILE,
+    NAN,
+    frame,
+    geo_trip,
+    meter_trip,
+    stored_trip,
+    values,
+    write_file,
+)
 from tests.comparing import assert_same_rows
 
 FARE, DISTANCE, PASSENGERS = "Fare Amount Range", "Trip Distance Range", "Passenger Count Range"
@@ -98,7 +109,8 @@ def test_report_is_saved_with_its_profiles(spark, tmp_path):
 
 
 def test_report_on_a_sample(spark, small_data, tmp_path):
-    report = quality_checks.run_quality_report(spark, f"{small_data}/geo_trips.parquet", tmp_path, CLOCK, sample_size=40)
+    source = f"{small_data}/geo_trips.parquet"
+    report = quality_checks.run_quality_report(spark, source, tmp_path, CLOCK, sample_size=40)
     assert set(values(report.result, "total_records")) == {40}
 
 

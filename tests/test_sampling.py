@@ -28,7 +28,7 @@ def data(spark, request):
 
 @pytest.mark.parametrize("size", [1, 700, 1300])
 def test_head_sample_is_the_start_of_a_full_sort(spark, awkward_data, size):
-    trips = DataFolder(spark, awkward_data).meter_trips()
+    trips = DataFolder(spark, awkward_data).meter_trips(with_files=True)
     ordered = without_nan(trips).orderBy(*nulls_last(["source_file", "pickup_datetime", *trips.columns]))
     assert_same_rows(sampling.head_sample(trips.repartition(5), size), ordered.collect()[:size])
 

@@ -190,7 +190,8 @@ def test_diverted_trips_are_kept_whole(spark, tmp_path):
 
 def test_folding_rewrites_only_partitions_in_too_many_pieces(spark, tmp_path):
     schema = {"pickup_datetime": "timestamp_ntz", "trips": "bigint"}
-    counts = FoldingTable(Table.create(spark, tmp_path, schema, BY_PICKUP_DATE), sum_by(["pickup_datetime"]), max_pieces=2)
+    table = Table.create(spark, tmp_path, schema, BY_PICKUP_DATE)
+    counts = FoldingTable(table, sum_by(["pickup_datetime"]), max_pieces=2)
     for batch, days in enumerate([(0, 1, 2), (0, 1), (0,)]):
         counts.add(frame(spark, schema, [{"pickup_datetime": after(days=day), "trips": 1} for day in days]), str(batch))
     assert counts.table.partitions() == {"2024-03-25": 1, "2024-03-26": 2, "2024-03-27": 1}

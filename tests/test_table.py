@@ -104,6 +104,14 @@ def test_partitions_are_read_and_replaced_alone(table, rows):
     assert names(table.read(excluding=[MONDAY])) == "cdg"
 
 
+def test_flat_write_is_one_file_whose_partitions_can_be_replaced(table, rows):
+    table.replace(rows(a=0, b=1, c=2).coalesce(1), flat=True)
+    assert len(table.read().inputFiles()) == 1
+    table.replace_partitions(rows(d=1), [TUESDAY])
+    assert (names(table.read()), names(table.read([MONDAY]))) == ("acd", "a")
+    assert table.unused_writes() == []
+
+
 def test_adopted_files_are_shadowed_but_never_changed(table, rows, tmp_path):
     export = tmp_path / "export.parquet"
     table.adopt(write_file(export, SCHEMA, records(a=0, b=1, c=None)))

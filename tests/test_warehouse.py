@@ -59,14 +59,15 @@ def test_append_retry_adds_nothing_but_a_later_load_does(warehouse, deliver):
 
 
 def test_refresh_leaves_other_days_untouched(warehouse, deliver):
-    before = refresh_daily_summary(warehouse.trips.read(), warehouse).result
+    before = refresh_daily_summary(warehouse).result
     inbox = deliver("first", stored_trip(), stored_trip(pickup_datetime=None))
     for _ in range(2):
         refreshed = deliveries.refresh_changed_days(inbox, warehouse, CLOCK).result
         assert_same_rows(refreshed.select("total_trips", "refreshed"), [(1, False), (3, True)])
     assert_same_rows(refreshed.drop("refreshed"), rollups.daily_summary(warehouse.trips.read()))
-    [shared_file] = set(before.inputFiles()) & set(refreshed.inputFiles())
-    assert "2024-03-24" in shared_file
+    assert set(before.inputFiles()) < set(refreshed.inputFiles())
+    [new_file] = set(refreshed.inputFiles()) - set(before.inputFiles())
+    assert "2024-03-25" in new_file
 
 
 def test_merge_replaces_versions_but_not_refunds_or_namesakes(warehouse, deliver):
