@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farelane.operators import adapters, gate, profiling, reports
 from farelane.plans import batch_load, chart_feed, daily_run, deliveries, publishing, quality_checks
-from farelane.plans.warehouse import Warehouse, compact_trips
+from farelane.plans.warehouse import (
+    Warehouse,
+    compact_trips,
+    refresh_daily_sketches,
+    refresh_daily_summary,
+    refresh_hourly_stats,
+    refresh_minute_rollup,
+)
 from farelane.queries.catalog import all_queries
 from farelane.run_report import log
 from farelane.schemas import STORED_TRIP, ZONE
@@ -91,6 +98,12 @@ def _deliver(spark: SparkSession, options: Options) -> DataFrame:
     return _DELIVERY_JOBS[options.how](options.source, Warehouse(spark, options.warehouse), options.clock).result
 
 
+def _rollups(spark: SparkSession, options: Options) -> None:
+    """Rebuild all of a warehouse's rollups."""
+    for refresh in (refresh_minute_rollup, refresh_hourly_stats, refresh_daily_summary, refresh_daily_sketches):
+        refresh(Warehouse(spark, options.warehouse))
+
+
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite a warehouse's trips without the copies of repeated loads."""
     compact_trips(Warehouse(spark, options.warehouse), options.dates)
@@ -191,6 +204,7 @@ def _parser() -> argparse.ArgumentParser:
     command(_load, "source", "table").add_argument("--recreate", action="store_true")
     command(_adopt, "source", "warehouse")
     command(_deliver, "source", "warehouse", clock=True, how=list(_DELIVERY_JOBS))
+    command(_rollups, "warehouse")
     command(_compact, "warehouse").add_argument("--dates", nargs="+", type=date.fromisoformat)
     publish = command(_publish, "source", "topic", "failed_table", clock=True)
     publish_slim = command(_publish_slim, "source", "topic")

@@ -26,6 +26,7 @@ from farelane.plans.warehouse import (
 from farelane.run_report import Run, RunReport
 from farelane.schemas import DELIVERY_FILE, schema_of
 from farelane.sources.files import read_deliveries
+from farelane.sources.storage import StoragePath
 from farelane.workspace import materialize
 
 _REPORT = {
@@ -37,13 +38,14 @@ _REPORT = {
 }
 
 
-def _load_id(source: str, clock: datetime) -> str:
+def _load_id(source: str, warehouse: Warehouse, clock: datetime) -> str:
     """A run over the same folder at the same clock is a retry, and stores nothing twice."""
-    return f"load-{clock:%Y%m%dT%H%M%S%f}-{hashlib.sha256(str(source).encode()).hexdigest()[:12]}"
+    folder = str(StoragePath(warehouse.spark, source))
+    return f"load-{clock:%Y%m%dT%H%M%S%f}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
 
 
 def warehouse_report(trips: DataFrame) -> DataFrame:
-    """The ``summary``, the ``hourly`` pattern and the ten best of each ``borough`` spelling."""
+    """The ``summary``, the ``hourly`` pattern and a ``borough`` section of the ten with most revenue."""
     return sectioned_report(
         _REPORT,
         summary=reports.summary_stats(trips).withColumn("place", F.lit(0)),
@@ -55,7 +57,8 @@ def warehouse_report(trips: DataFrame) -> DataFrame:
 def append_rollup_and_report(source: str, warehouse: Warehouse, clock: datetime) -> RunReport:
     """Append every delivered row, rebuild the hourly and daily rollups, and report on the whole warehouse."""
     run = Run("append_rollup_and_report")
-    appended = load_append(read_deliveries(warehouse.spark, source), warehouse, clock, _load_id(source, clock))
+    deliveries = read_deliveries(warehouse.spark, source)
+    appended = load_append(deliveries, warehouse, clock, _load_id(source, warehouse, clock))
     trips = warehouse.trips.read()
     counts = {**refresh_hourly_stats(warehouse).counts, **refresh_daily_summary(warehouse).counts}
     return run.finish(warehouse_report(trips), appended=appended, trips=trips.count(), **counts)
@@ -68,7 +71,7 @@ def refresh_changed_days(source: str, warehouse: Warehouse, clock: datetime) ->
     """
     run = Run("refresh_changed_days")
     deliveries = read_deliveries(warehouse.spark, source)
-    appended = load_append(deliveries, warehouse, clock, _load_id(source, clock))
+    appended = load_append(deliveries, warehouse, clock, _load_id(source, warehouse, clock))
     dates = warehouse.trips.partitions_of(deliveries)
     summary = refresh_days(warehouse, dates)
     result = summary.read().withColumn("refreshed", summary.partitioning.label().isin(dates))
@@ -86,7 +89,7 @@ def merge_deliveries(source: str, warehouse: Warehouse, clock: datetime) -> RunR
     trips = warehouse.trips
     deliveries = read_deliveries(warehouse.spark, source)
     quarantine = warehouse.table("trips_without_id", DELIVERY_FILE)
-    set_aside = quarantine.append(deliveries.where(~has_trip_id()), _load_id(source, clock))
+    set_aside = quarantine.append(deliveries.where(~has_trip_id()), _load_id(source, warehouse, clock))
 
     winners = materialize(winning_deliveries(deliveries), "winning-deliveries")
     key_and_date = [*IDENTITY, date_of("pickup_datetime").alias("pickup_datetime")]
@@ -112,30 +115,38 @@ def gate_deliveries(
 
     Verdicts go to ``delivery_log`` before any row moves, and a file that is in the log is never judged
     again. A run first completes the previous one, in case it was stopped between the two steps. The result
-    is the log, with the ``warehouse_rows`` after each file.
+    is the log of this folder's files, with the ``warehouse_rows`` after each.
     """
     run = Run("gate_deliveries")
-    deliveries = read_deliveries(warehouse.spark, source)
-    verdicts = gate.gate_files(deliveries, threshold)
-    log = warehouse.table("delivery_log", {**schema_of(verdicts), "warehouse_rows": "bigint", "intake": "int"})
+    spark, source = warehouse.spark, str(StoragePath(warehouse.spark, source))
+    verdicts = gate.gate_files(read_deliveries(spark, source), threshold)
+    bookkeeping = {"source_folder": "string", "intake": "int"}
+    log = warehouse.table("delivery_log", {**schema_of(verdicts), "warehouse_rows": "bigint", **bookkeeping})
     quarantine = warehouse.table("refused_deliveries", DELIVERY_FILE)
 
-    def move_rows(intake: int) -> dict[str, int]:
-        files = log.read().where(F.col("intake") == intake)
-        accepted = deliveries.join(files.where("accepted"), "source_path", "left_semi")
-        refused = deliveries.join(files.where("NOT accepted"), "source_path", "left_semi")
-        return {
-            "appended": load_append(accepted, warehouse, clock, f"intake-{intake}"),
-            "refused": quarantine.append(refused, f"intake-{intake}"),
-        }
-
-    previous = log.read().agg(F.max("intake")).first()[0] or 0
+    def move_rows(intake: int, folder: str) -> dict[str, int]:
+        write_id = f"intake-{intake}"
+        if quarantine.has_write(write_id):
+            return {}
+        rows, files = read_deliveries(spark, folder), log.read().where(F.col("intake") == intake)
+        accepted = rows.join(files.where("accepted"), "source_path", "left_semi")
+        refused = rows.join(files.where("NOT accepted"), "source_path", "left_semi")
+        appended = load_append(accepted, warehouse, clock, write_id)
+        return {"appended": appended, "refused": quarantine.append(refused, write_id)}
+
+    previous = log.read().orderBy(F.desc("intake")).first()
     if previous:
-        move_rows(previous)
+        move_rows(previous.intake, previous.source_folder)
+    intake = previous.intake + 1 if previous else 1
 
     # One row per file passes through this window: no more than the file listing that Spark already holds.
     added = F.sum(F.when(F.col("accepted"), F.col("row_count")).otherwise(0)).over(Window.orderBy("source_path"))
-    entries = {"warehouse_rows": warehouse.trips.read().count() + added, "intake": F.lit(previous + 1)}
-    new_files = log.append(verdicts.join(log.read(), "source_path", "left_anti").withColumns(entries))
-    moved = move_rows(previous + 1) if new_files else {}
-    return run.finish(log.read().drop("intake"), new_files=new_files, **moved)
+    stamps = {"source_folder": F.lit(source), "intake": F.lit(intake)}
+    from_source = F.col("source_folder") == source
+    new_files = log.append(
+        verdicts.join(log.read().where(from_source), "source_path", "left_anti")
+        .withColumn("warehouse_rows", warehouse.trips.read().count() + added)
+        .withColumns(stamps)
+    )
+    moved = move_rows(intake, source) if new_files else {}
+    return run.finish(log.read().where(from_source).drop(*bookkeeping), new_files=new_files, **moved)

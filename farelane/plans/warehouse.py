@@ -77,11 +77,17 @@ def refresh_daily_sketches(warehouse: Warehouse) -> RunReport:
 
 
 def refresh_days(warehouse: Warehouse, dates: Partitions) -> Table:
-    """Recompute some dates of ``daily_summary`` from those dates' trips alone, and return the table."""
+    """Recompute some dates of ``daily_summary`` from those dates' trips alone, and return the table.
+
+    A rollup that was never built is built in full.
+    """
     dates = list(dates)
     summary = rollups.daily_summary(warehouse.trips.read(dates))
     table = warehouse.table("daily_summary", schema_of(summary), _BY_TRIP_DATE)
-    table.replace_partitions(summary, dates)
+    if table.read().isEmpty():
+        refresh_daily_summary(warehouse)
+    else:
+        table.replace_partitions(summary, dates)
     return table
 
 

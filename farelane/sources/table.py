@@ -7,8 +7,9 @@ every write goes to a new numbered folder and counts only once it is marked comp
     trips/00000002.replace.90ab/pickup_date=2024-03-24/part-0.parquet
     trips/00000003.append.load-0325/pickup_date=2024-03-25/part-0.parquet
 
-Nothing is overwritten or deleted, so a job can read the table that it is replacing. A table takes one
-writer at a time and any number of readers.
+An ``append`` adds to the earlier writes, a ``patch`` hides the partitions that it holds, and every other kind
+starts afresh. Nothing is overwritten or deleted, so a job can read the table that it is replacing. A table
+takes one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
@@ -67,11 +68,16 @@ class _Write(NamedTuple):
 
 
 class _Contents(NamedTuple):
-    """The data folders in use with their partitions, and any ``unfiled`` rows less the ``replaced`` partitions."""
+    """What a table consists of, since the ``base`` write that last set all of it.
 
+    That is the data ``folders``, each with its partition, and any ``unfiled`` files less the rows of the
+    ``replaced`` partitions.
+    """
+
+    base: _Write
     folders: dict[str, str]
-    replaced: set[str]
     unfiled: str | None
+    replaced: set[str]
 
 
 def _writes_in(root: StoragePath) -> list[_Write]:
@@ -217,12 +223,15 @@ class Table:
         return self._write(rows, folder)
 
     def unused_writes(self) -> list[str]:
-        """Folders of failed or superseded writes, whose Parquet files a retention job may remove."""
-        # The newest write is left out because it may still be under way.
-        earlier = [write for write in _writes_in(self.root)[1:] if write.kind not in ("create", "adopt")]
-        contents, root = self._contents(), str(self.root)
-        in_use = {contents.unfiled, *(f"{root}/{folder.split('/')[0]}" for folder in contents.folders)}
-        return sorted({f"{root}/{write.name}" for write in earlier} - in_use)
+        """The folders of failed or superseded writes, which a retention job may remove.
+
+        It should leave time for readers to finish and loads to be retried: a removed write's id is forgotten.
+        """
+        # The newest write may still be under way.
+        earlier = _writes_in(self.root)[1:]
+        contents = self._contents()
+        in_use = {contents.base.name, *(folder.partition("/")[0] for folder in contents.folders)}
+        return [str(self.root / it.name) for it in reversed(earlier) if it.kind != "create" and it.name not in in_use]
 
     def _next_folder(self, kind: str, write_id: str | None = None) -> StoragePath:
         last = max((write.number for write in _writes_in(self.root)), default=0)
@@ -244,22 +253,23 @@ class Table:
         return written.get["rows"]
 
     def _contents(self) -> _Contents:
-        """Go back through the complete writes to the last one that set the whole contents."""
         live, replaced = {}, set()
         for write in _writes_in(self.root):
             folders = self._folders_of(write)
             if folders is None:
                 continue
-            if write.kind == "adopt":
-                return _Contents(live, replaced, (self.root / write.name / _ADOPTED).read_text())
-            if write.kind == "flat":
-                return _Contents(live, replaced, str(self.root / write.name))
             live |= {folder: partition for folder, partition in folders.items() if partition not in replaced}
-            if write.kind in ("create", "replace"):
-                break
             if write.kind == "patch":
                 replaced.update(folders.values())
-        return _Contents(live, replaced, None)
+            elif write.kind != "append":
+                return _Contents(write, live, self._unfiled_in(write), replaced)
+        raise FileNotFoundError(f"There is no table at {self.root}")
+
+    def _unfiled_in(self, write: _Write) -> str | None:
+        folder = self.root / write.name
+        if write.kind == "adopt":
+            return (folder / _ADOPTED).read_text()
+        return str(folder) if write.kind == "flat" else None
 
     def _folders_of(self, write: _Write) -> dict[str, str] | None:
         """A write's data folders with their partitions, or None if it is not complete.

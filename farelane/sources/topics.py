@@ -23,13 +23,14 @@ _OFFSETS_PER_PUBLICATION = 2**33
 class Topic(Protocol):
     """A log of messages with the columns of ``schemas.TOPIC_MESSAGE``.
 
-    Messages are read in enough tasks for all cores, however few or uneven the topic's own partitions are.
+    Parsing JSON costs far more than reading it, so messages that are read ``to_parse`` come in enough tasks for
+    all cores, however few or uneven the topic's own partitions are.
     """
 
-    def read(self) -> DataFrame:
+    def read(self, *, to_parse: bool = True) -> DataFrame:
         """All the messages held now."""
 
-    def stream(self) -> DataFrame:
+    def stream(self, *, to_parse: bool = True) -> DataFrame:
         """The messages from the earliest on. Each consumer's own checkpoint keeps its position."""
 
     def publish(self, messages: DataFrame, publication_id: str) -> int:
@@ -54,14 +55,15 @@ class FolderTopic:
     name: str = DEFAULT_TOPIC
     files_per_batch: int | None = None
 
-    def read(self) -> DataFrame:
-        return spread(self._scan())
+    def read(self, *, to_parse: bool = True) -> DataFrame:
+        return spread(self._scan()) if to_parse else self._scan()
 
-    def stream(self) -> DataFrame:
+    def stream(self, *, to_parse: bool = True) -> DataFrame:
         root = StoragePath(self.spark, self.path)
         if not root.exists():
             root.make_folder()
-        return spread(watch_parquet(self.spark, self.path, TOPIC_MESSAGE, self.files_per_batch), self._scan())
+        messages = watch_parquet(self.spark, self.path, TOPIC_MESSAGE, self.files_per_batch)
+        return spread(messages, like=self._scan()) if to_parse else messages
 
     def publish(self, messages: DataFrame, publication_id: str) -> int:
         root = StoragePath(self.spark, self.path)
@@ -106,20 +108,20 @@ class KafkaTopic:
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def reader_options(self) -> dict[str, str]:
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        subscription = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": cores}
+    def reader_options(self, to_parse: bool = True) -> dict[str, str]:
+        tasks = self.spark.sparkContext.defaultParallelism if to_parse else 1
+        subscription = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": str(tasks)}
         return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
 
     def writer_options(self) -> dict[str, str]:
         delivery = {"topic": self.name, "kafka.acks": "all", "kafka.compression.type": "snappy"}
         return {"kafka.bootstrap.servers": self.servers, **delivery, **self.options}
 
-    def read(self) -> DataFrame:
-        return from_kafka_records(self.spark.read.load(format="kafka", **self.reader_options()))
+    def read(self, *, to_parse: bool = True) -> DataFrame:
+        return from_kafka_records(self.spark.read.load(format="kafka", **self.reader_options(to_parse)))
 
-    def stream(self) -> DataFrame:
-        return from_kafka_records(self.spark.readStream.load(format="kafka", **self.reader_options()))
+    def stream(self, *, to_parse: bool = True) -> DataFrame:
+        return from_kafka_records(self.spark.readStream.load(format="kafka", **self.reader_options(to_parse)))
 
     def publish(self, messages: DataFrame, publication_id: str) -> int:
         records, sent = _counted(messages.selectExpr("msg_key AS key", "msg_value AS value"))

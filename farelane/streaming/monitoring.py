@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farelane.functions.numbers import or_zero
 from farelane.functions.times import time_literal
 from farelane.operators import gate, intervals, topic_audits
 from farelane.schemas import MESSAGE_POSITION, schema_of
@@ -22,7 +21,7 @@ _BY_SENT_DATE = Partitioning("sent_date", "msg_timestamp")
 
 def audit_messages(topic: Topic, target: str) -> StreamJob:
     """Log every message's position, key, time and beginning, valid or not."""
-    previews = topic_audits.message_previews(topic.stream())
+    previews = topic_audits.message_previews(topic.stream(to_parse=False))
     table = Table.create(previews.sparkSession, f"{target}/log", schema_of(previews))
 
     def write_batch(batch: DataFrame, write_id: str) -> dict[str, int]:
@@ -38,9 +37,10 @@ def ingest_metrics(topic: Topic, target: str) -> StreamJob:
     minutes = FoldingTable(Table.create(messages.sparkSession, f"{target}/minutes", schema), sum_by(["minute_start"]))
 
     def write_batch(batch: DataFrame, write_id: str) -> dict[str, int]:
-        with cached(topic_audits.ingest_counts(batch)) as counts:
-            minutes.add(counts, write_id)
-            return counts.agg(*(or_zero(F.sum(name)).alias(name) for name in ("accepted", "failed"))).first().asDict()
+        totals = Observation()
+        sums = (F.sum(name).alias(name) for name in ("accepted", "failed"))
+        written = minutes.add(topic_audits.ingest_counts(batch).observe(totals, *sums), write_id)
+        return totals.get if written else {}
 
     def result() -> DataFrame:
         return minutes.read().withColumn("messages_per_second", F.col("accepted") / 60)

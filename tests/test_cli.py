@@ -28,7 +28,7 @@ def test_queries_are_listed_and_exported(run, tmp_path):
     assert json.loads(exported.read_text())["total_trips"] > 0
 
 
-def test_any_loader_s_table_can_be_reported_on(run):
+def test_tables_of_all_loaders_can_be_reported_on(run):
     assert "summary" in run("load {data}/meter_trips.parquet {out}/batch")
     assert "Unknown" in run("report boroughs {out}/batch")
     run("publish {data}/meter_trips.parquet {out}/topic {out}/failed")
@@ -41,6 +41,8 @@ def test_any_loader_s_table_can_be_reported_on(run):
 def test_warehouse_commands(spark, run, tmp_path):
     run("adopt {data}/stored_trips.parquet {out}")
     assert "warehouse_rows" in run("deliver gate {data}/processed_trips.parquet {out} --clock 2024-04-08T06:00")
+    run("rollups {out}")
+    assert "2024-01-15" in run("show {out}/daily_summary --partitions 2024-01-15")
     run("compact {out} --dates 2024-01-15")
     assert "2024-01-15" in Table.open(spark, tmp_path / "trips").partitions()
 

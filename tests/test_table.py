@@ -112,6 +112,13 @@ def test_flat_write_is_one_file_whose_partitions_can_be_replaced(table, rows):
     assert table.unused_writes() == []
 
 
+def test_write_that_hides_older_ones_is_never_unused(table, rows):
+    table.append(rows(a=1), "old")
+    table.replace(rows(b=0))
+    table.replace_partitions(rows(c=0), [MONDAY])
+    assert [path.rsplit(".", 1)[1] for path in table.unused_writes()] == ["old"]
+
+
 def test_adopted_files_are_shadowed_but_never_changed(table, rows, tmp_path):
     export = tmp_path / "export.parquet"
     table.adopt(write_file(export, SCHEMA, records(a=0, b=1, c=None)))

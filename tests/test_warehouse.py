@@ -70,6 +70,11 @@ def test_refresh_leaves_other_days_untouched(warehouse, deliver):
     assert "2024-03-25" in new_file
 
 
+def test_first_refresh_builds_every_day(warehouse, deliver):
+    summary = deliveries.refresh_changed_days(deliver("first", stored_trip()), warehouse, CLOCK).result
+    assert sorted(values(summary, "total_trips")) == [1, 3]
+
+
 def test_merge_replaces_versions_but_not_refunds_or_namesakes(warehouse, deliver):
     deliver("first", stored_trip(tip_amount=9.0), stored_trip(fare_amount=-10.0), stored_trip(trip_id=""))
     inbox = deliver("second", stored_trip(tip_amount=3.0), stored_trip(dropoff_location_id=7, tip_amount=4.0))
@@ -92,7 +97,7 @@ def test_merge_replaces_versions_but_not_refunds_or_namesakes(warehouse, deliver
     assert values(rows_in(warehouse, "trips_without_id"), "trip_id") == [""]
 
 
-def test_merge_can_move_a_day_s_only_trip_to_another_day(warehouse, deliver):
+def test_merge_can_empty_a_day(warehouse, deliver):
     deliveries.merge_deliveries(deliver("first", {**SUNDAY_TRIP, "pickup_datetime": after(days=-2)}), warehouse, CLOCK)
     assert sorted(values(warehouse.trips.read(), "pickup_datetime")) == [after(days=-2), NOON, NOON]
 
@@ -111,6 +116,16 @@ def test_gate_lets_each_file_in_once(warehouse, deliver, stop_at):
     assert rows_in(warehouse, "refused_deliveries").count() == 19
 
 
+def test_gate_tells_apart_namesakes_in_different_folders(warehouse, deliver, tmp_path):
+    deliver("25/batch", stored_trip())
+    deliver("26/batch", stored_trip(), stored_trip())
+    with stopped_before_commit("trips"):
+        deliveries.gate_deliveries(tmp_path / "inbox/2024/03/25", warehouse, CLOCK)
+    log = deliveries.gate_deliveries(tmp_path / "inbox/2024/03/26", warehouse, CLOCK).result
+    assert log.select("source_path", "warehouse_rows").collect() == [("batch.parquet", 6)]
+    assert warehouse.trips.read().count() == 6
+
+
 def test_compaction_undoes_a_repeated_load(warehouse):
     load_append(warehouse.trips.read(), warehouse, CLOCK)
     monday = compact_trips(warehouse, [NOON.date()]).result
