@@ -243,5 +243,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     if result is not None and options.output:
         result.write.save(options.output, options.format)
     elif result is not None:
-        result.show(options.rows, truncate=False)
+        in_order = result.orderBy(*result.columns[:2]) if "section" in result.columns else result
+        in_order.show(options.rows, truncate=False)
     return 0

@@ -13,7 +13,7 @@ from farelane.models.features import ZONE_SLOTS, Category, Features, size_band
 from farelane.operators.adapters import stack
 from farelane.operators.estimates import TYPICAL_MILES_PER_HOUR
 from farelane.operators.quality_rules import distance_range
-from farelane.workspace import materialize, small_frame
+from farelane.workspace import small_frame
 
 
 def timed_trips(trips: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def fit_duration_model(training: DataFrame) -> LinearRegressionModel:
     log_pace = math.log(3600 / TYPICAL_MILES_PER_HOUR)
     schema = {"log_miles": "double", "label": "double", "weight": "bigint"}
     prior = small_frame(training.sparkSession, schema, [0.0, 1.0], [log_pace, log_pace + 1], [1, 1])
-    examples = features.with_vector(materialize(stack([cells, prior]), "duration-cells"))
+    examples = features.examples(stack([cells, prior]))
     return LinearRegression(weightCol="weight", regParam=1e-3, solver="normal").fit(examples)
 
 

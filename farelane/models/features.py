@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from farelane.functions.columns import ColumnOrName
 from farelane.functions.numbers import known
 from farelane.functions.times import date_of
+from farelane.workspace import materialize
 
 ZONE_SLOTS = 512
 
@@ -56,8 +57,8 @@ class Features:
         """Each category's slot under the category's name, for grouping trips into cells."""
         return [category.slot().alias(name) for name, category in self.categories.items()]
 
-    def with_vector(self, cells: DataFrame) -> DataFrame:
-        """Add ``features`` to cells that have a column for each category's slot and each number."""
+    def examples(self, cells: DataFrame) -> DataFrame:
+        """The stored ``features``, ``label`` and ``weight`` of cells that have a column for each input."""
         names = list(self.categories)
         cells = cells.fillna(0, names)
         for name, category in self.categories.items():
@@ -65,7 +66,8 @@ class Features:
         encoded = [f"{name}_encoded" for name in names]
         encoder = OneHotEncoder(inputCols=names, outputCols=encoded, dropLast=False).fit(cells)
         assembler = VectorAssembler(inputCols=[*encoded, *self.numbers], outputCol="features")
-        return assembler.transform(encoder.transform(cells))
+        vectors = assembler.transform(encoder.transform(cells)).select("features", "label", "weight")
+        return materialize(vectors, "training-cells")
 
     def score(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
         """A fitted model's weighted sum for a trip, as a plain expression that builds no vector per row."""

@@ -11,7 +11,7 @@ from farelane.functions.numbers import is_positive, known, rounded_cents
 from farelane.models.features import ZONE_SLOTS, Category, Features, size_band
 from farelane.operators.adapters import stack
 from farelane.operators.cleaning import with_pickup_time
-from farelane.workspace import materialize, small_frame
+from farelane.workspace import small_frame
 
 # The penalty on each squared weight. A slot with 20 trips gets about half of the weight that they suggest.
 _PENALTY = 5.0
@@ -45,10 +45,10 @@ def fit_tip_model(training: DataFrame) -> LogisticRegressionModel:
     label = F.col("generous").cast("double").alias("label")
     counts = training.groupBy(*features.slots(), label).agg(F.count("*").alias("weight"))
     prior = small_frame(training.sparkSession, {"label": "double", "weight": "bigint"}, [0.0, 1.0], [1, 1])
-    cells = materialize(stack([counts, prior]), "tip-cells")
-    trips = cells.agg(F.sum("weight")).first()[0]
+    examples = features.examples(stack([counts, prior]))
+    trips = examples.agg(F.sum("weight")).first()[0]
     regression = LogisticRegression(weightCol="weight", regParam=_PENALTY / trips, standardization=False, maxIter=20)
-    return regression.fit(features.with_vector(cells))
+    return regression.fit(examples)
 
 
 def predict_tip(model: LogisticRegressionModel, trips: DataFrame) -> DataFrame:

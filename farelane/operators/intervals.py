@@ -47,53 +47,58 @@ def _cut(micros: Column, step: int) -> Column:
     return micros - F.pmod(micros, step)
 
 
-def active_trips(trips: DataFrame, longest: timedelta = timedelta(hours=24)) -> DataFrame:
-    """Per calendar hour: the trips under way, the most at one instant and when, and their seconds in all.
-
-    Trips are cut at the hours, and each piece adds one to a running count at its start and takes it off at
-    its end. The count runs within each minute first and then over the minutes' totals, so no task sorts a
-    whole busy hour. Trips that last longer than ``longest`` or no time at all have a wrong clock.
-    """
+def _count_changes(trips: DataFrame, longest: timedelta) -> DataFrame:
+    """Cut trips at the hours. Per ``hour`` and microsecond ``at``: the pieces ``begun`` and the net ``change``."""
     start, end, hour = F.col("start"), F.col("end"), F.col("hour")
-    pieces = (
-        trips.select(epoch_micros("pickup_datetime").alias("start"), epoch_micros("dropoff_datetime").alias("end"))
-        .where((end - start).between(1, _micros(longest)))
-        .withColumn("hour", F.explode(F.sequence(_cut(start, MICROS_PER_HOUR), end - 1, F.lit(MICROS_PER_HOUR))))
-    )
+    pickup, dropoff = F.col("pickup_datetime"), F.col("dropoff_datetime")
+    hours_touched = F.sequence(_cut(start, MICROS_PER_HOUR), end - 1, F.lit(MICROS_PER_HOUR))
     edges = F.array(
         F.struct(F.greatest(start - hour, F.lit(0)).alias("at"), F.lit(1).alias("change")),
         F.struct(F.least(end - hour, F.lit(MICROS_PER_HOUR)).alias("at"), F.lit(-1).alias("change")),
     )
-    instants = (
-        pieces.select("hour", F.inline(edges))
+    return (
+        trips.where((pickup < dropoff) & (dropoff - pickup <= F.lit(longest)))
+        .select(epoch_micros(pickup).alias("start"), epoch_micros(dropoff).alias("end"))
+        .withColumn("hour", F.explode(hours_touched))
+        .select("hour", F.inline(edges))
         .groupBy("hour", "at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("begun"))
-        .withColumn("busy_micros", -F.col("change").cast("double") * F.col("at"))
-        .withColumn("peak", F.col("change"))
     )
 
-    def combine(spans: DataFrame, *within: str) -> DataFrame:
-        """Join consecutive spans, each with its net ``change`` and its ``peak``, first reached ``at``."""
-        so_far = Window.partitionBy(*within).orderBy("at")
-        level = F.sum("change").over(so_far) - F.col("change") + F.col("peak")
-        highest = F.col("level") == F.max("level").over(Window.partitionBy(*within))
-        return (
-            spans.withColumn("level", level)
-            .withColumn("peak_at", F.when(highest, F.col("at")))
-            .groupBy(*within)
-            .agg(
-                *(F.sum(name).alias(name) for name in ("change", "begun", "busy_micros")),
-                F.max("level").alias("peak"),
-                F.min("peak_at").alias("at"),
-            )
-        )
 
-    minutes = combine(instants.withColumn("minute", _cut(F.col("at"), _MICROS_PER_MINUTE)), "hour", "minute")
-    return combine(minutes, "hour").select(
-        from_epoch_micros(hour).alias("hour_start"),
+def _join_spans(spans: DataFrame, *within: str) -> DataFrame:
+    """Make one span of consecutive ones, each with its net ``change`` and its own ``peak``, first reached ``at``."""
+    earlier = Window.partitionBy(*within).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
+    highest_first = F.min(F.struct((-F.col("peak")).alias("depth"), "at"))
+    sums = (F.sum(name).alias(name) for name in ("change", "begun", "busy_micros"))
+    return (
+        spans.withColumn("peak", or_zero(F.sum("change").over(earlier)) + F.col("peak"))
+        .groupBy(*within)
+        .agg(*sums, (-highest_first["depth"]).alias("peak"), highest_first["at"].alias("at"))
+    )
+
+
+def active_trips(trips: DataFrame, longest: timedelta = timedelta(hours=24)) -> DataFrame:
+    """Per calendar hour: the trips under way, the most at one instant and when, and their seconds in all.
+
+    A trip adds one to a running count at its start and takes it off at its end. The count runs within each
+    minute first and then over the minutes' totals, so no task sorts a whole busy hour. Trips that last longer
+    than ``longest``, or no time at all, have a wrong clock and are left out.
+    """
+    at = F.col("at")
+    instants = _count_changes(trips, longest).withColumns(
+        {
+            "minute": _cut(at, _MICROS_PER_MINUTE),
+            "peak": F.col("change"),
+            # Summed, this is all the ends minus all the starts.
+            "busy_micros": -F.col("change").cast("double") * at,
+        }
+    )
+    return _join_spans(_join_spans(instants, "hour", "minute"), "hour").select(
+        from_epoch_micros("hour").alias("hour_start"),
         F.col("begun").alias("trips_under_way"),
         F.col("peak").alias("peak_trips"),
-        from_epoch_micros(hour + F.col("at")).alias("peak_time"),
+        from_epoch_micros(F.col("hour") + at).alias("peak_time"),
         (F.col("busy_micros") / MICROS_PER_SECOND).alias("busy_seconds"),
     )
 

@@ -25,11 +25,11 @@ def exact_quantiles(
     Null values count as trips but are not ranked. Among n ranked values, the quantile for p percent is the
     one at ascending position p * n / 100, rounded up; it is null if n is 0.
     """
-    group = Window.partitionBy(*keys)
+    ascending = Window.partitionBy(*keys).orderBy("value")
     ranked = F.when(F.col("value").isNotNull(), F.col("frequency")).otherwise(0)
     positions = {
-        "last_position": F.sum(ranked).over(group.orderBy("value")),
-        "group_size": F.sum(ranked).over(group),
+        "last_position": F.sum(ranked).over(ascending.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "group_size": F.sum(ranked).over(ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
     }
 
     def quantile(pct: int) -> Column:

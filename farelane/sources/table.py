@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.times import date_of, iso_text
 from farelane.schemas import Schema, conform, ddl
+from farelane.session import temporary_settings
 from farelane.sources.files import scan_parquet_recursive
 from farelane.sources.storage import StoragePath
 
@@ -39,6 +40,9 @@ _DEFINITION = "definition.json"
 _ADOPTED = "adopted.txt"
 _WRITE_NAME = re.compile(r"(\d{8})\.(create|adopt|flat|replace|patch|append)\.([\w-]+)", re.ASCII)
 
+# Each partition costs a file however few its rows, so small ones must not all be merged into one task.
+_MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+
 
 class Partitioning(NamedTuple):
     """Files rows in folders called ``name``, by the date or the hour of a time column."""
@@ -241,14 +245,15 @@ class Table:
         return self.root / name
 
     def _write(self, rows: DataFrame, folder: StoragePath, *, flat: bool = False) -> int:
-        rows = conform(rows, self.schema)
-        folder_columns = [self.partitioning.name] if self.partitioning and not flat else []
-        for name in folder_columns:
+        rows, folder_columns, settings = conform(rows, self.schema), [], {}
+        if self.partitioning and not flat:
+            folder_columns, settings = [self.partitioning.name], _MANY_SMALL_FILES
             # Rebalancing gathers each small partition in one file and splits hot ones over many tasks.
-            rows = rows.withColumn(name, self.partitioning.label()).hint("rebalance", name)
+            rows = rows.withColumn(*folder_columns, self.partitioning.label()).hint("rebalance", *folder_columns)
         written = Observation()
         rows = rows.observe(written, F.count("*").alias("rows"))
-        rows.write.mode("append").partitionBy(*folder_columns).parquet(str(folder))
+        with temporary_settings(rows.sparkSession, settings):
+            rows.write.mode("append").partitionBy(*folder_columns).parquet(str(folder))
         (folder / _COMPLETE).write_text("")
         return written.get["rows"]
 

@@ -30,8 +30,8 @@ class FoldingTable:
     """A table to which each micro-batch appends its own aggregate, and which ``fold`` combines again.
 
     ``fold`` must give the same result however the rows were batched, and must only combine rows of one
-    partition. A batch then costs what it holds, not what the table holds, and a row of any age can still be
-    added. A partition is rewritten in one piece once it has more than ``max_pieces``.
+    partition. Most batches then only append, and a row of any age can still be added. A partition is
+    rewritten in one piece once it has more than ``max_pieces``.
     """
 
     table: Table

@@ -1,4 +1,4 @@
-"""Stopping a job at a chosen point, as a lost cluster would."""
+"""Stopping a job at a chosen point, as a lost executor or cluster would."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from contextlib import contextmanager
 from unittest.mock import patch
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from farelane.sources.storage import StoragePath
 
@@ -25,3 +27,14 @@ def stopped_before_commit(table: str, commits_first: int = 0) -> Iterator[None]:
 
     with patch.object(StoragePath, "write_text", failing), pytest.raises(Exception, match="stopped on purpose"):
         yield
+
+
+def with_failing_tasks(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has passed them all on."""
+
+    def fail_once(batches: Iterator) -> Iterator:
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost on purpose")
+
+    return rows.mapInArrow(fail_once, rows.schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from farelane.queries.catalog import all_queries, all_sql
@@ -25,4 +27,5 @@ def test_query_without_sql_takes_empty_tables(spark, empty_data, name):
 
 
 def test_every_query_is_described():
-    assert all(query.__doc__ for query in QUERIES.values())
+    listing = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert [name for name, query in QUERIES.items() if f"| `{name}` | {query.__doc__} |" not in listing] == []

@@ -14,6 +14,7 @@ from farelane.sources import files
 from farelane.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from tests.builders import ARCHIVE_FILE, column, frame, message, raw_trip, stored_trip, values, write_file
 from tests.comparing import assert_same_rows
+from tests.faults import with_failing_tasks
 
 
 @pytest.fixture
@@ -61,7 +62,7 @@ def test_only_input_in_few_pieces_is_spread(spark):
 
 def test_folder_topic_takes_each_publication_once(spark, tmp_path):
     topic = FolderTopic(spark, str(tmp_path / "topic"))
-    messages = frame(spark, schemas.TOPIC_MESSAGE, [message(0, "{}")] * 5)
+    messages = with_failing_tasks(frame(spark, schemas.TOPIC_MESSAGE, [message(0, "{}")] * 5))
     assert [topic.publish(messages, name) for name in ("first", "first", "second")] == [5, 0, 5]
     assert topic.read().select(*schemas.MESSAGE_POSITION).distinct().count() == 10
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farelane.sources.table import BY_PICKUP_DATE, UNDATED, Table
 from tests.builders import after, frame, values, write_file
-from tests.faults import stopped_before_commit
+from tests.faults import stopped_before_commit, with_failing_tasks
 
 SCHEMA = {"name": "string", "pickup_datetime": "timestamp_ntz"}
 MONDAY, TUESDAY = date(2024, 3, 25), date(2024, 3, 26)
@@ -77,6 +77,12 @@ def test_failing_tasks_leave_the_previous_rows(table, rows):
     assert names(table.read()) == "a"
 
 
+def test_retried_tasks_write_and_count_each_row_once(table, rows):
+    assert table.replace(with_failing_tasks(rows(a=0, b=1)), flat=True) == 2
+    assert table.append(with_failing_tasks(rows(c=0, d=1))) == 2
+    assert names(table.read()) == "abcd"
+
+
 def test_unfinished_append_is_invisible_and_can_be_repeated(table, rows):
     with stopped_before_commit("trips"):
         table.append(rows(a=0), "load")
