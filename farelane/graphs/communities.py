@@ -7,6 +7,7 @@ networks"), returning to single zones after each merge so that no zone is left i
 from __future__ import annotations
 
 from collections import Counter, defaultdict
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,14 @@ _Grouping = dict[int, int]
 _RESULT = {"zone_id": "bigint", "trips": "bigint", "community_id": "bigint", "modularity": "double"}
 
 
+class _Assessment(NamedTuple):
+    """A grouping: each zone's community, each zone's trips with each community, and the modularity."""
+
+    members: DataFrame
+    pulls: DataFrame
+    modularity: float
+
+
 def zone_communities(
     trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4, max_links_in_memory: int = MAX_LINKS_IN_MEMORY
 ) -> DataFrame:
@@ -53,12 +62,13 @@ def _search_in_memory(links: DataFrame, boroughs: DataFrame) -> DataFrame:
     by_borough = _named_by_lowest({row.zone_id: row.group for row in boroughs.collect()})
     candidates = [_louvain(graph, start) for start in (by_borough, {zone: zone for zone in graph})]
     best = _named_by_lowest(max(candidates, key=lambda grouping: _modularity(graph, grouping)))
-    weights = [graph[zone].total() for zone in best]
-    modularity = [_modularity(graph, best)] * len(best)
-    return small_frame(links.sparkSession, _RESULT, list(best), weights, list(best.values()), modularity)
+    modularity = _modularity(graph, best)
+    rows = ((zone, graph[zone].total(), community, modularity) for zone, community in best.items())
+    return small_frame(links.sparkSession, _RESULT, rows)
 
 
 def _named_by_lowest(groups: dict) -> _Grouping:
+    """The same groups, each named after its lowest zone."""
     lowest = {}
     return {zone: lowest.setdefault(groups[zone], zone) for zone in sorted(groups)}
 
@@ -92,7 +102,8 @@ def _move_nodes(graph: _Graph, grouping: _Grouping) -> _Grouping:
             pull = Counter({home: -graph[node][node]})
             for neighbour, link in graph[node].items():
                 pull[grouping[neighbour]] += link
-            *_, best = max((pull[group] * total - weight * sizes[group], group == home, group) for group in pull)
+            gains = {group: pull[group] * total - weight * sizes[group] for group in (home, *sorted(pull))}
+            best = max(gains, key=gains.get)
             grouping[node] = best
             sizes[best] += weight
             moved |= best != home
@@ -100,6 +111,7 @@ def _move_nodes(graph: _Graph, grouping: _Grouping) -> _Grouping:
 
 
 def _louvain(graph: _Graph, grouping: _Grouping) -> _Grouping:
+    """Move single zones, then whole groups, until neither raises the modularity."""
     while True:
         grouping = _move_nodes(graph, grouping)
         apart = {group: group for group in grouping.values()}
@@ -112,22 +124,22 @@ def _louvain(graph: _Graph, grouping: _Grouping) -> _Grouping:
 def _search_by_joins(links: DataFrame, boroughs: DataFrame, min_gain: float) -> DataFrame:
     """Climb from the boroughs, moving many zones at once if that pays and else only the best one."""
     total = float(links.agg(_trips()).first()[0])
-    members, pulls, modularity = _assess(links, boroughs, total)
+    current = _assess(links, boroughs, total)
     while True:
-        moves = materialize(_best_moves(members, pulls, total).where(F.col("gain") > min_gain), "zone-moves")
+        moves = materialize(_best_moves(current, total).where(F.col("gain") > min_gain), "zone-moves")
         best = moves.orderBy(F.desc("gain"), "zone_id").first()
         if best is None:
-            return members.withColumn("modularity", F.lit(modularity))
+            return current.members.withColumn("modularity", F.lit(current.modularity))
         for chosen in (F.lit(True), F.col("gain") > best.gain / 2, F.col("zone_id") == best.zone_id):
-            moved = members.join(moves.where(chosen), "zone_id", "left")
+            moved = current.members.join(moves.where(chosen), "zone_id", "left")
             trial = _assess(links, moved.withColumn("group", F.coalesce("target", "community_id")), total)
-            if trial[-1] >= modularity + best.gain:
+            if trial.modularity >= current.modularity + best.gain:
                 break
-        members, pulls, modularity = trial
+        current = trial
 
 
-def _assess(links: DataFrame, grouped: DataFrame, total: float) -> tuple[DataFrame, DataFrame, float]:
-    """For zones with a ``group``: their communities, their trips with each community, and the modularity."""
+def _assess(links: DataFrame, grouped: DataFrame, total: float) -> _Assessment:
+    """Assess zones that are labelled with a ``group``."""
     grouped = grouped.select("zone_id", "trips", "group")
     names = grouped.groupBy("group").agg(F.min("zone_id").alias("community_id"))
     members = materialize(join_null_safe(grouped, names, ["group"]).drop("group"), "zone-communities")
@@ -136,17 +148,17 @@ def _assess(links: DataFrame, grouped: DataFrame, total: float) -> tuple[DataFra
     pulls = materialize(pulls.join(members, "zone_id"), "zone-pulls")
     inside = or_zero(F.sum(F.when(F.col("target") == F.col("community_id"), F.col("pull"))))
     terms = pulls.groupBy("community_id").agg((inside / total - (F.sum("pull") / total) ** 2).alias("term"))
-    return members, pulls, terms.agg(F.sum("term")).first()[0]
+    return _Assessment(members, pulls, terms.agg(F.sum("term")).first()[0])
 
 
-def _best_moves(members: DataFrame, pulls: DataFrame, total: float) -> DataFrame:
+def _best_moves(current: _Assessment, total: float) -> DataFrame:
     """Each zone's best other community, ``target``, and the ``gain`` in modularity if it alone moved there."""
-    sizes = members.groupBy("community_id").agg(F.sum("trips").alias("home_size"))
+    sizes = current.members.groupBy("community_id").agg(F.sum("trips").alias("home_size"))
     at_home = F.col("target") == F.col("community_id")
     crowding = F.col("trips") / total * (F.col("target_size") - F.col("home_size") + F.col("trips"))
     option = F.struct((F.col("pull") - crowding).alias("appeal"), "target")
     return (
-        pulls.join(sizes, "community_id")
+        current.pulls.join(sizes, "community_id")
         .join(sizes.toDF("target", "target_size"), "target")
         .groupBy("zone_id")
         .agg(F.max(F.when(~at_home, option)).alias("best"), F.sum(F.when(at_home, F.col("pull"))).alias("held"))

@@ -35,13 +35,8 @@ def pickup_hotspots(
     all_pickups = cells.agg(F.sum("pickups")).scalar()
     dense = cells.where((F.col("pickups") >= min_pickups) & (F.col("pickups") * one_in >= all_pickups))
     hotspot_of = _connect(map(tuple, dense.select(*grid).collect()))
-    labels = small_frame(
-        trips.sparkSession,
-        dict.fromkeys((*grid, "hotspot"), "bigint"),
-        [y for y, _ in hotspot_of],
-        [x for _, x in hotspot_of],
-        list(hotspot_of.values()),
-    )
+    labelled = ((*cell, hotspot) for cell, hotspot in hotspot_of.items())
+    labels = small_frame(trips.sparkSession, dict.fromkeys((*grid, "hotspot"), "bigint"), labelled)
     figures = {
         "cells": F.count("*"),
         "pickups": F.sum("pickups"),

@@ -49,7 +49,7 @@ def _scores_in_memory(links: DataFrame, damping: float, tolerance: float) -> Dat
         followed = np.bincount(destination, scores[origin] * chance, len(zones))
         previous, scores = scores, followed + (1 - followed.sum()) * uniform
         change = np.abs(scores - previous).sum()
-    return small_frame(links.sparkSession, {"zone_id": "bigint", "score": "double"}, zones, scores)
+    return small_frame(links.sparkSession, {"zone_id": "bigint", "score": "double"}, zip(zones, scores, strict=True))
 
 
 def _scores_by_joins(links: DataFrame, zones: DataFrame, damping: float, tolerance: float) -> DataFrame:

@@ -28,17 +28,18 @@ from farelane.workspace import materialize, small_frame
 
 REASONS = ("route_length", "distance_for_route", "duration_for_distance", "fare_for_trip", "tip_for_fare")
 
+_ORDINARY_SCORE = 6.0
 _MIN_ROUTE_TRIPS = 3
 _MAX_TIP_RATE = 1e6
 # Added to every variance: a deviation of a few percent is never a surprise, even among identical trips.
 _NOISE_FLOOR = 0.03**2
 
 
-def score_trip_anomalies(trips: DataFrame, limit: float = 6.0) -> DataFrame:
+def score_trip_anomalies(trips: DataFrame, limit: float = _ORDINARY_SCORE) -> DataFrame:
     """Add an ``anomaly_score``, its ``main_reason`` and ``is_anomaly`` to the trips that pass the rules.
 
     The score is the Mahalanobis distance from the normal trip of the same rate: about 2 is typical, and one
-    above ``limit`` is an anomaly. The model is fitted a second time without the first fit's anomalies, so
+    above ``limit`` is an anomaly. The model is fitted a second time without the first fit's oddest trips, so
     that they do not widen what counts as normal.
     """
     plausible, _ = split_by_rules(
@@ -46,7 +47,7 @@ def score_trip_anomalies(trips: DataFrame, limit: float = 6.0) -> DataFrame:
     )
     described = _with_figures(plausible.where(all_present("pickup_datetime", "dropoff_datetime")))
     first_scores = _score(described, _fit(described))
-    scored = _score(described, _fit(first_scores.where(F.col("anomaly_score") <= max(limit, len(REASONS)))))
+    scored = _score(described, _fit(first_scores.where(F.col("anomaly_score") <= _ORDINARY_SCORE)))
     strongest = F.array_position("surprises", F.array_max("surprises")).cast("int")
     return scored.select(
         *trips.columns,
@@ -87,13 +88,9 @@ def _fit(described: DataFrame) -> DataFrame:
         covariance[np.triu_indices(size)] += upper_triangle
         return np.linalg.inv(np.linalg.cholesky(covariance.T)).ravel().tolist()
 
-    return small_frame(
-        described.sparkSession,
-        {"rate": "bigint", "means": "array<double>", "whitening": "array<double>"},
-        [rate for rate, _, _ in moments],
-        [means for _, means, _ in moments],
-        [whitening(covariance) for _, _, covariance in moments],
-    )
+    schema = {"rate": "bigint", "means": "array<double>", "whitening": "array<double>"}
+    rows = ((rate, means, whitening(covariance)) for rate, means, covariance in moments)
+    return small_frame(described.sparkSession, schema, rows)
 
 
 def _score(described: DataFrame, model: DataFrame) -> DataFrame:

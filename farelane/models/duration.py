@@ -44,7 +44,7 @@ def fit_duration_model(training: DataFrame) -> LinearRegressionModel:
     )
     log_pace = math.log(3600 / TYPICAL_MILES_PER_HOUR)
     schema = {"log_miles": "double", "label": "double", "weight": "bigint"}
-    prior = small_frame(training.sparkSession, schema, [0.0, 1.0], [log_pace, log_pace + 1], [1, 1])
+    prior = small_frame(training.sparkSession, schema, [(0.0, log_pace, 1), (1.0, log_pace + 1, 1)])
     examples = features.examples(stack([cells, prior]))
     return LinearRegression(weightCol="weight", regParam=1e-3, solver="normal").fit(examples)
 

@@ -44,7 +44,7 @@ def fit_tip_model(training: DataFrame) -> LogisticRegressionModel:
     features = _features()
     label = F.col("generous").cast("double").alias("label")
     counts = training.groupBy(*features.slots(), label).agg(F.count("*").alias("weight"))
-    prior = small_frame(training.sparkSession, {"label": "double", "weight": "bigint"}, [0.0, 1.0], [1, 1])
+    prior = small_frame(training.sparkSession, {"label": "double", "weight": "bigint"}, [(0.0, 1), (1.0, 1)])
     examples = features.examples(stack([counts, prior]))
     trips = examples.agg(F.sum("weight")).first()[0]
     regression = LogisticRegression(weightCol="weight", regParam=_PENALTY / trips, standardization=False, maxIter=20)

@@ -32,23 +32,29 @@ def cluster_pickups(
 
     Starting centers are found on a fixed grid that summarises all the pickups. Passes over the pickups
     themselves, usually one or two, then move each center until it is within ``tolerance_miles`` of its mean.
-    A center that is missing or left empty is replaced by the pickup that is served worst.
     """
     points = trips.where(area.holds("pickup_latitude", "pickup_longitude"))
     points = points.selectExpr("pickup_latitude AS latitude", "pickup_longitude AS longitude")
     centers, clusters = _starting_centers(points, area, count, seed), []
     while centers:
         clusters = _assign(points, centers)
-        means = [(cluster.latitude, cluster.longitude) for cluster in clusters]
-        occupied = [centers[cluster.cluster_id - 1] for cluster in clusters]
-        settled = MILES_PER_DEGREE * max(map(math.dist, means, occupied)) <= tolerance_miles
-        worst_served = sorted((cluster.farthest for cluster in clusters), reverse=True)
-        spare = [(point.latitude, point.longitude) for point in worst_served if point.squared > 0]
-        previous, centers = centers, sorted(set(((occupied if settled else means) + spare)[:count]))
-        if centers == previous:
+        improved = _improved_centers(centers, clusters, count, tolerance_miles)
+        if improved == centers:
             break
-    rows = [(it.cluster_id, *centers[it.cluster_id - 1], it.pickups, it.sum_sq_miles) for it in clusters]
-    return small_frame(trips.sparkSession, _RESULT, *([row[at] for row in rows] for at in range(len(_RESULT))))
+        centers = improved
+    rows = ((it.cluster_id, *centers[it.cluster_id - 1], it.pickups, it.sum_sq_miles) for it in clusters)
+    return small_frame(trips.sparkSession, _RESULT, rows)
+
+
+def _improved_centers(centers: list[_Point], clusters: list[Row], count: int, tolerance_miles: float) -> list[_Point]:
+    """Move the centers to their means unless all are close, and fill vacancies with the worst-served pickups."""
+    occupied = [centers[cluster.cluster_id - 1] for cluster in clusters]
+    means = [(cluster.latitude, cluster.longitude) for cluster in clusters]
+    all_close = MILES_PER_DEGREE * max(map(math.dist, means, occupied)) <= tolerance_miles
+    kept = occupied if all_close else means
+    worst_served = sorted((cluster.farthest for cluster in clusters if cluster.farthest.squared > 0), reverse=True)
+    added = [(point.latitude, point.longitude) for point in worst_served[: count - len(kept)]]
+    return sorted({*kept, *added})
 
 
 def _mean_point() -> list[Column]:

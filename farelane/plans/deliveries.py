@@ -27,6 +27,7 @@ from farelane.run_report import Run, RunReport
 from farelane.schemas import DELIVERY_FILE, schema_of
 from farelane.sources.files import read_deliveries
 from farelane.sources.storage import StoragePath
+from farelane.sources.table import BY_DROPOFF_DATE
 from farelane.workspace import materialize
 
 _REPORT = {
@@ -72,39 +73,49 @@ def refresh_changed_days(source: str, warehouse: Warehouse, clock: datetime) ->
     run = Run("refresh_changed_days")
     deliveries = read_deliveries(warehouse.spark, source)
     appended = load_append(deliveries, warehouse, clock, _load_id(source, warehouse, clock))
-    dates = warehouse.trips.partitions_of(deliveries)
+    dates = warehouse.trips.partitioning.labels_in(deliveries)
     summary = refresh_days(warehouse, dates)
     result = summary.read().withColumn("refreshed", summary.partitioning.label().isin(dates))
     return run.finish(result, appended=appended, days=len(dates))
 
 
+def _stored_versions(trips: DataFrame, winners: DataFrame) -> DataFrame:
+    """The identities of the delivered trips that are stored already, with the pickup dates that hold them.
+
+    The dropoff time is part of an identity, so only trips that ended on a delivered date need to be joined.
+    """
+    candidates = with_identity(trips.where(BY_DROPOFF_DATE.label().isin(BY_DROPOFF_DATE.labels_in(winners))))
+    matches = join_null_safe(candidates, winners, IDENTITY, "left_semi")
+    return matches.select(*IDENTITY, date_of("pickup_datetime").alias("pickup_datetime")).distinct()
+
+
+def _upsert(trips: DataFrame, winners: DataFrame, outdated: DataFrame) -> DataFrame:
+    """The trips without their ``outdated`` identities, and the winners, each with its ``action``."""
+    kept = join_null_safe(with_identity(trips), outdated, IDENTITY, "left_anti").withColumn("action", F.lit("kept"))
+    updates = outdated.select(*IDENTITY, F.lit("updated").alias("action")).distinct()
+    return stack([kept, join_null_safe(winners, updates, IDENTITY, "left").fillna("inserted", ["action"])])
+
+
 def merge_deliveries(source: str, warehouse: Warehouse, clock: datetime) -> RunReport:
     """Upsert delivered trips, so that resent and corrected ones replace their earlier versions.
 
-    A scan of the key columns finds the pickup dates that hold a delivered trip, and only those and the
-    deliveries' own dates are rewritten. Rows without an id go to ``trips_without_id``. The result is the
-    whole warehouse, with each row's ``action``: ``inserted``, ``updated`` or ``kept``.
+    Only the pickup dates of the deliveries and of those versions are rewritten. Rows without an id go to
+    ``trips_without_id``. The result is the whole warehouse, with each row's ``action``: ``inserted``,
+    ``updated`` or ``kept``.
     """
     run = Run("merge_deliveries")
-    trips = warehouse.trips
     deliveries = read_deliveries(warehouse.spark, source)
     quarantine = warehouse.table("trips_without_id", DELIVERY_FILE)
     set_aside = quarantine.append(deliveries.where(~has_trip_id()), _load_id(source, warehouse, clock))
 
-    winners = materialize(winning_deliveries(deliveries), "winning-deliveries")
-    key_and_date = [*IDENTITY, date_of("pickup_datetime").alias("pickup_datetime")]
-    matches = join_null_safe(with_identity(trips.read()), winners, IDENTITY, "left_semi")
-    outdated = materialize(matches.select(*key_and_date).distinct(), "outdated-trips")
-    dates = trips.partitions_of(outdated.union(winners.select(*key_and_date)))
-
-    kept = F.lit("kept")
-    unchanged = join_null_safe(with_identity(trips.read(dates)), outdated, IDENTITY, "left_anti")
-    updates = outdated.select(*IDENTITY, F.lit("updated").alias("action")).distinct()
-    incoming = join_null_safe(stamped(winners, clock), updates, IDENTITY, "left").fillna("inserted", ["action"])
+    trips = warehouse.trips
+    winners = materialize(stamped(winning_deliveries(deliveries), clock), "winning-deliveries")
+    outdated = materialize(_stored_versions(trips.read(), winners), "outdated-trips")
+    dates = trips.partitioning.labels_in(stack([winners, outdated]))
     with_actions = trips.with_extra_columns({"action": "string"})
-    rewritten = with_actions.replace_partitions(stack([unchanged.withColumn("action", kept), incoming]), dates)
+    rewritten = with_actions.replace_partitions(_upsert(trips.read(dates), winners, outdated), dates)
 
-    merged = stack([with_actions.read(dates), trips.read(excluding=dates).withColumn("action", kept)])
+    merged = stack([with_actions.read(dates), trips.read(excluding=dates)]).fillna("kept", ["action"])
     return run.finish(without_nan(merged), rewritten=rewritten, set_aside=set_aside)
 
 

@@ -30,8 +30,8 @@ SINGLE_MACHINE_SETTINGS = {
 
 
 def is_single_machine(master: str) -> bool:
-    """Whether a master URL runs every task inside the application's own process."""
-    return master == "local" or master.startswith("local[")
+    """Whether a master URL runs every task on this machine."""
+    return master.partition("[")[0] in ("local", "local-cluster")
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:

@@ -57,8 +57,13 @@ class Partitioning(NamedTuple):
         text = F.substring_index(iso_text(time), ":", 1) if self.hourly else date_of(time).cast("string")
         return F.coalesce(text, F.lit(UNDATED))
 
+    def labels_in(self, rows: DataFrame) -> list[str]:
+        """The partitions in which ``rows`` belong. The calendar bounds their number, not the row count."""
+        return sorted(label for (label,) in rows.select(self.label()).distinct().collect())
+
 
 BY_PICKUP_DATE = Partitioning("pickup_date", "pickup_datetime")
+BY_DROPOFF_DATE = Partitioning("dropoff_date", "dropoff_datetime")
 
 
 class _Write(NamedTuple):
@@ -105,9 +110,7 @@ def _definition_in(root: StoragePath) -> tuple[Schema, Partitioning | None] | No
 class Table:
     """A typed table in a folder. Get one from ``Table.create`` or ``Table.open``."""
 
-    def __init__(
-        self, spark: SparkSession, root: StoragePath, schema: Schema, partitioning: Partitioning | None
-    ):
+    def __init__(self, spark: SparkSession, root: StoragePath, schema: Schema, partitioning: Partitioning | None):
         self.spark = spark
         self.root = root
         self.schema = dict(schema)
@@ -163,9 +166,10 @@ class Table:
             for folder, partition in contents.folders.items()
             if partition not in unwanted and (wanted is None or partition in wanted)
         ]
-        reader = self.spark.read.schema(ddl(self.schema))
-        no_rows = self.spark.range(0).drop("id").limit(0)
-        rows = reader.parquet(*paths) if paths else conform(no_rows, self.schema, fill_missing=True)
+        if paths:
+            rows = self.spark.read.schema(ddl(self.schema)).parquet(*paths)
+        else:
+            rows = conform(self.spark.range(0).select().limit(0), self.schema, fill_missing=True)
         if contents.unfiled is None:
             return rows
         unfiled = scan_parquet_recursive(self.spark, contents.unfiled, self.schema)
@@ -182,10 +186,6 @@ class Table:
         """
         return Counter(self._contents().folders.values())
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which ``rows`` belong. The calendar bounds their number, not the row count."""
-        return sorted(label for (label,) in rows.select(self.partitioning.label()).distinct().collect())
-
     def has_write(self, write_id: str) -> bool:
         """Whether a write with this id has completed."""
         attempts = (write for write in _writes_in(self.root) if write.write_id == write_id)

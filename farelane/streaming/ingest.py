@@ -15,7 +15,7 @@ from farelane.operators.cleaning import clean_trips
 from farelane.operators.trip_versions import IDENTITY, latest_versions, message_versions
 from farelane.schemas import MESSAGE_POSITION, METER_TRIP, TOPIC_MESSAGE, Schema, schema_of
 from farelane.sources.files import watch_raw_trips
-from farelane.sources.table import BY_PICKUP_DATE, Partitioning, Table
+from farelane.sources.table import BY_DROPOFF_DATE, BY_PICKUP_DATE, Table
 from farelane.sources.topics import Topic
 from farelane.streaming.folding import FoldingTable
 from farelane.streaming.job import StreamJob
@@ -72,7 +72,7 @@ def deduplicate_messages(topic: Topic, target: str) -> StreamJob:
         if not table.partitions():
             return {"delivered": table.append(distinct, write_id)}
         with cached(distinct):
-            stored = table.read(table.partitions_of(distinct)).select("digest")
+            stored = table.read(BY_PICKUP_DATE.labels_in(distinct)).select("digest")
             repeats = stored.join(distinct, "digest", "left_semi")
             return {"delivered": table.append(distinct.join(repeats, "digest", "left_anti"), write_id)}
 
@@ -85,9 +85,8 @@ def deduplicate_messages(topic: Topic, target: str) -> StreamJob:
 def upsert_trips(topic: Topic, target: str) -> StreamJob:
     """Keep each trip's latest version and its number of ``versions``. An older message never wins."""
     versions = message_versions(topic.stream())
-    by_dropoff_date = Partitioning("dropoff_date", "dropoff_datetime")
     schema = schema_of(latest_versions(versions))
-    table = Table.create(versions.sparkSession, f"{target}/trips", schema, by_dropoff_date)
+    table = Table.create(versions.sparkSession, f"{target}/trips", schema, BY_DROPOFF_DATE)
     trips = FoldingTable(table, latest_versions)
 
     def write_batch(batch: DataFrame, write_id: str) -> dict[str, int]:

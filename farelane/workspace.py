@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -53,6 +53,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def small_frame(spark: SparkSession, schema: Schema, *columns: Sequence) -> DataFrame:
-    """A DataFrame of a few values given column by column. Spark knows its size and needs no Python worker."""
-    return spark.createDataFrame(pa.table(dict(zip(schema, columns, strict=True))), ddl(schema))
+def small_frame(spark: SparkSession, schema: Schema, rows: Iterable[Sequence]) -> DataFrame:
+    """A DataFrame of a few rows. Sent through Arrow, it needs no Python worker and Spark knows its size."""
+    rows = list(rows)
+    columns = {name: [row[at] for row in rows] for at, name in enumerate(schema)}
+    return spark.createDataFrame(pa.table(columns), ddl(schema))

@@ -36,7 +36,7 @@ def rows_in(warehouse: Warehouse, table: str):
     return Table.open(warehouse.spark, f"{warehouse.root}/{table}").read()
 
 
-def test_full_refresh_replaces_and_survives_a_bad_file(spark, tmp_path):
+def test_full_refresh_replaces_and_survives_bad_sources(spark, tmp_path):
     source, target = tmp_path / "raw", tmp_path / "trips"
     write_file(source / "march.parquet", schemas.RAW_TRIP, [raw_trip(), raw_trip(), raw_trip(fare_amount=0.0)])
     assert [batch_load.load_full_refresh(spark, source, target).counts for _ in range(2)] == [{"loaded": 2}] * 2
@@ -44,6 +44,9 @@ def test_full_refresh_replaces_and_survives_a_bad_file(spark, tmp_path):
     (source / "april.parquet").write_text("cut off in transit")
     with pytest.raises(Exception, match="april.parquet"):
         batch_load.load_full_refresh(spark, source, target)
+    (tmp_path / "unmounted").mkdir()
+    with pytest.raises(FileNotFoundError, match="no Parquet files"):
+        batch_load.load_full_refresh(spark, tmp_path / "unmounted", target)
     assert Table.open(spark, target).read().count() == 2
 
 
