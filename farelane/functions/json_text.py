@@ -2,8 +2,8 @@
 
 ``from_json`` alone is too forgiving for deciding what to reject: it takes single quotes and NaN, stops at
 the end of the first value, and cannot tell ``{}`` from rubbish. So the text is parsed as the first item of
-a two-item list, with the lenient options off. Anything but exactly one JSON value then fails to parse or
-changes the length of the list.
+a two-item list, with the lenient options off. Cut-off text, or text with more after its first value, then
+fails to parse or changes the length of the list.
 """
 
 from __future__ import annotations

@@ -23,6 +23,7 @@ VENDOR_NAMES = {1: "Brindlewick Meters", 2: "Tarnhollow Cab Systems"}
 RATE_NAMES = {1: "Standard rate", 2: "Airport flat", 3: "Cross river", 4: "Out of town", 5: "Negotiated fare"}
 STANDARD_RATE = 1
 
+# The zone ids of the two airports.
 AIRPORT_ZONES = (132, 138)
 
 

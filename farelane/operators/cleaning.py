@@ -25,6 +25,14 @@ def with_pickup_time(trips: DataFrame) -> DataFrame:
     return trips.where(F.col("pickup_datetime").isNotNull())
 
 
+def with_pickup_period(trips: DataFrame, name: str, length: str) -> DataFrame:
+    """The trips that have a pickup time, with the start of its period, such as ``1 hour``, under ``name``.
+
+    A tumbling window is plain integer arithmetic, and so much cheaper per row than calendar functions.
+    """
+    return trips.withColumn(name, F.window("pickup_datetime", length)["start"])
+
+
 def cleaning_funnel(trips: DataFrame) -> DataFrame:
     """Per source file, the trips and money that cleaning keeps or removes, by the first reason found."""
     total, distance, fare = known("total_amount"), known("trip_distance"), known("fare_amount")

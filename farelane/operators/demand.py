@@ -14,7 +14,7 @@ from farelane.functions.columns import all_present, first_that_applies, percent
 from farelane.functions.labels import CARD, or_unknown
 from farelane.functions.numbers import exact_sum, known, or_zero
 from farelane.functions.times import HOURS_PER_WEEK, date_of, hour_of_week, hour_start
-from farelane.operators.cleaning import with_pickup_time
+from farelane.operators.cleaning import with_pickup_period, with_pickup_time
 from farelane.operators.places import name_zones
 from farelane.workspace import materialize
 
@@ -26,8 +26,8 @@ def located_pickups(trips: DataFrame) -> DataFrame:
 
 def hourly_pickups(trips: DataFrame) -> DataFrame:
     """The trips of each pickup zone and calendar hour that has any."""
-    hour = hour_start("pickup_datetime").alias("hour_start")
-    return located_pickups(trips).groupBy("pickup_location_id", hour).agg(measures.trips())
+    hourly = with_pickup_period(located_pickups(trips), "hour_start", "1 hour")
+    return hourly.groupBy("pickup_location_id", "hour_start").agg(measures.trips())
 
 
 def weekday_hour_demand(trips: DataFrame, zones: DataFrame) -> DataFrame:

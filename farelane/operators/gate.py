@@ -16,6 +16,7 @@ from farelane.functions.numbers import known, or_zero
 from farelane.functions.times import hour_start
 from farelane.operators.decoding import read_fields
 
+# The lowest score that passes.
 THRESHOLD = 95.0
 
 

@@ -13,6 +13,7 @@ from farelane.functions.numbers import or_zero, rounded_cents
 from farelane.functions.times import iso_text, leading_date, time_literal
 from farelane.operators.quality_rules import COMPLETENESS, Rule
 
+# The percentages of good rows from which a check passes, and from which it only warns.
 PASS_MARK = 98
 WARN_MARK = 95
 

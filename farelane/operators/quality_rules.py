@@ -16,6 +16,7 @@ COMPLETENESS = "completeness"
 VALIDITY = "validity"
 CONSISTENCY = "consistency"
 
+# The fields whose completeness the quality report scores.
 CRITICAL_FIELDS = (
     "trip_id",
     "pickup_datetime",
@@ -24,6 +25,8 @@ CRITICAL_FIELDS = (
     "fare_amount",
     "total_amount",
 )
+
+# How far a total may be from the sum of its parts.
 TOTAL_TOLERANCE_CENTS = 10
 
 
@@ -43,16 +46,19 @@ def completeness(fields: Sequence[str] = CRITICAL_FIELDS) -> list[Rule]:
 
 
 def fare_range(most: float = 1000) -> Rule:
+    """A free ride is valid. Here and below NaN fails, since Spark ranks it above every number."""
     violation = ~F.col("fare_amount").between(0, most)
     return Rule("Fare Amount Range", violation, f"the fare is from 0 to {most} dollars")
 
 
 def distance_range(most: float = 100) -> Rule:
+    """A trip that went nowhere is not valid."""
     violation = (F.col("trip_distance") <= 0) | (F.col("trip_distance") > most)
     return Rule("Trip Distance Range", violation, f"the distance is above 0 and at most {most} miles")
 
 
 def passenger_range(most: int = 6) -> Rule:
+    """A cab is neither empty nor overfull."""
     violation = ~F.col("passenger_count").between(1, most)
     return Rule("Passenger Count Range", violation, f"there are 1 to {most} passengers")
 
@@ -64,6 +70,7 @@ def time_order() -> Rule:
 
 
 def pickup_in_area(area: Box = SERVICE_AREA) -> Rule:
+    """One coordinate outside is enough, even if the other is missing. The dropoff may be anywhere."""
     violation = ~area.holds("pickup_latitude", "pickup_longitude")
     return Rule("GPS Coordinates", violation, "the pickup lies in the service area")
 

@@ -24,8 +24,8 @@ from farelane.functions.columns import (
 )
 from farelane.functions.labels import AIRPORT_ZONES, CARD, CASH, PAYMENT_NAMES, or_unknown, payment_name
 from farelane.functions.numbers import exact_mean, for_display, without_nan
-from farelane.functions.times import hour_from_text, hour_start
-from farelane.operators.cleaning import with_pickup_time
+from farelane.functions.times import hour_from_text
+from farelane.operators.cleaning import with_pickup_period, with_pickup_time
 
 
 def displayed(report: DataFrame) -> DataFrame:
@@ -95,8 +95,7 @@ def peak_hours(trips: DataFrame, peaks: int = 5) -> DataFrame:
 
 def revenue_timeseries(trips: DataFrame) -> DataFrame:
     """Trips and revenue for each calendar hour that has a pickup."""
-    hours = with_pickup_time(trips).groupBy(hour_start("pickup_datetime").alias("time"))
-    return hours.agg(measures.trips(), measures.revenue())
+    return with_pickup_period(trips, "time", "1 hour").groupBy("time").agg(measures.trips(), measures.revenue())
 
 
 def _boroughs_by_revenue(boroughs: DataFrame, limit: int | None = None) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -24,10 +25,18 @@ from farelane.workspace import materialize
 def write_quality_report(document: DataFrame, folder: str, clock: datetime) -> str:
     """Save a ``report_document`` as a JSON file named after the clock, and return its path.
 
-    A report is a record of its time, so one that exists is never overwritten.
+    The file appears whole or not at all. It is a record of its time, so saving the same report again does
+    nothing, and saving a different one under its name is an error.
     """
-    path = StoragePath(document.sparkSession, folder) / f"quality_report_{clock:%Y%m%d_%H%M%S}.json"
-    path.write_text(document.select(F.to_json(F.struct("*"), {"pretty": "true"})).first()[0])
+    text = document.select(F.to_json(F.struct("*"), {"pretty": "true"})).first()[0]
+    root = StoragePath(document.sparkSession, folder)
+    path = root / f"quality_report_{clock:%Y%m%d_%H%M%S}.json"
+    if not path.exists():
+        draft = root / f"_draft-{uuid.uuid4().hex}"
+        draft.write_text(text)
+        draft.rename(path)
+    elif path.read_text() != text:
+        raise FileExistsError(f"A different report is already saved as {path}")
     return str(path)
 
 
@@ -50,9 +59,10 @@ def run_quality_report(
     if sample_size is not None:
         trips = materialize(random_sample(trips, sample_size, file_position()), "quality-sample")
 
-    for profile in (profiling.numeric_profile, profiling.value_counts):
-        rows = profile(trips).withColumn("reported_at", time_literal(clock))
-        table = Table.create(spark, f"{report_folder}/{profile.__name__}", schema_of(rows))
+    profiles = {"numeric_profile": profiling.numeric_profile(trips), "value_counts": profiling.value_counts(trips)}
+    for name, profile in profiles.items():
+        rows = profile.withColumn("reported_at", time_literal(clock))
+        table = Table.create(spark, f"{report_folder}/{name}", schema_of(rows))
         table.append(rows, f"report-{clock:%Y%m%d_%H%M%S}")
 
     report = materialize(quality.quality_report(trips, rules), "quality-report")

@@ -23,6 +23,7 @@ RAW_NAMES = {
     "dropoff_location_id": "dolocationid",
 }
 
+# A row of the batch trip table: everything that a meter records.
 METER_TRIP: Schema = {
     "vendor_id": "bigint",
     "pickup_datetime": "timestamp_ntz",
@@ -37,11 +38,13 @@ METER_TRIP: Schema = {
     **dict.fromkeys((*BASIC_CHARGES, "total_amount", *FEES), "double"),
 }
 
+# The same row in a monthly file.
 RAW_TRIP: Schema = {
     **{RAW_NAMES.get(name, name): kind for name, kind in METER_TRIP.items()},
     "source_file": "string",
 }
 
+# What the warehouse keeps of a trip. It adds the load time, and delivered files carry more.
 DELIVERED_TRIP: Schema = {
     "trip_id": "string",
     "vendor_id": "string",
@@ -62,6 +65,7 @@ STORED_TRIP: Schema = {**DELIVERED_TRIP, "ingestion_time": "timestamp_ntz"}
 
 DELIVERY_FILE: Schema = {**DELIVERED_TRIP, "tolls_amount": "double", "source_path": "string"}
 
+# The union of all trip shapes, which every report can read.
 CANONICAL_TRIP: Schema = {
     "trip_id": "string",
     "vendor_id": "bigint",

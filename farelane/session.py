@@ -46,10 +46,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the length of a block."""
-    usual = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Change SQL settings for the length of a block.
+
+    A setting that has the value already is left alone, so overlapping blocks in two threads cannot make it stick.
+    """
+    usual = {key: current for key, value in settings.items() if (current := spark.conf.get(key)) != value}
+    for key in usual:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

@@ -47,7 +47,7 @@ class FolderTopic:
     """Messages in Parquet files: an archived topic, or one for running without a broker.
 
     A publication appears whole or not at all, and repeating its id sends nothing. This needs a file system
-    that renames folders atomically.
+    that renames folders atomically. Each sending task is a partition of its own, whatever the keys.
     """
 
     spark: SparkSession

@@ -61,3 +61,10 @@ def assert_matches_sql(result: DataFrame, statement: str, folder: str | Path) ->
     columns = list(zip(expected.columns, types, strict=True))
     assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
     assert_same_rows(result, expected.fetchall())
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution ended with."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return execution.executedPlan().toString().rsplit("== Initial Plan ==", 1)[0]

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import json
 from datetime import date, datetime
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -95,6 +97,33 @@ def test_json_must_be_exactly_one_standard_value(spark):
     assert values(column(spark, "string", invalid), json_text.object_variant("x").isNull()) == [True] * len(invalid)
 
 
+def damaged_texts(count: int) -> list[str]:
+    """A made-up message with a few characters dropped, added or replaced at random."""
+    random, texts = Random(2), []
+    for _ in range(count):
+        text = list('{"id": "a\\n\\u00e9🚕", "count": 12, "amount": -1.5e1, "more": [true, {"b": null}]}')
+        for _ in range(random.randint(1, 3)):
+            at = random.randint(0, len(text))
+            text[at : at + random.randint(0, 1)] = random.choice(["", *'{}[]",:\\/\' \n\t0.-+ex'])
+        texts.append("".join(text))
+    return texts
+
+
+def test_damaged_json_is_judged_as_a_strict_parser_would(spark):
+    def verdicts(text: str) -> tuple[bool, bool, bool]:
+        try:
+            is_object = isinstance(json.loads(text), dict)
+        except ValueError:
+            return False, False, False
+        return True, is_object, is_object
+
+    texts = damaged_texts(5000)
+    fields = json_text.object_fields("x", {"id": "string", "count": "int", "amount": "double"})
+    judged = F.struct(json_text.is_json("x"), fields.isNotNull(), json_text.object_variant("x").isNotNull())
+    found = zip(texts, values(column(spark, "string", texts), judged), strict=True)
+    assert [(text, verdict) for text, verdict in found if verdict != verdicts(text)] == []
+
+
 def test_numbers_must_fit_their_types(spark):
     expected = {
         '{"count": 2, "amount": 3}': (2, 3.0, None),

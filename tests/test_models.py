@@ -6,6 +6,7 @@ from datetime import timedelta
 from random import Random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from farelane.models.features import split_by_day
 from farelane.queries import learning
 from farelane.queries.data_folder import DataFolder
 from tests.builders import GEO_FILE, METER_FILE, NAN, after, frame, geo_trip, meter_trip, values
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows
 
 CUTOFF = learning.FORECAST_CUTOFF
 
@@ -27,16 +28,11 @@ def ride(miles: float, minutes: float, **changes) -> dict:
 @pytest.mark.parametrize("folder", ["awkward_data", "medium_data"])
 def test_tariff_is_the_least_squares_solution(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    used = run_sql(
-        """
-        SELECT source_file, fare_amount, 1 AS base, trip_distance,
-            date_diff('microsecond', tpep_pickup_datetime, tpep_dropoff_datetime) / 6e7 AS minutes
-        FROM meter_trips WHERE ratecodeid = 1 AND minutes BETWEEN 1 AND 180
-        """,
-        folder,
-    ).df()
+    rows = pd.read_parquet(f"{folder}/meter_trips.parquet").assign(base=1)
+    rows["minutes"] = (rows.tpep_dropoff_datetime - rows.tpep_pickup_datetime) / timedelta(minutes=1)
+    used = "ratecodeid == 1 and 0 < fare_amount <= 1000 and 0 < trip_distance <= 100 and 1 <= minutes <= 180"
     expected = []
-    for name, trips in used.query("0 < fare_amount <= 1000 and 0 < trip_distance <= 100").groupby("source_file"):
+    for name, trips in rows.query(used).groupby("source_file"):
         rates, [squares], *_ = np.linalg.lstsq(trips[["base", "trip_distance", "minutes"]], trips.fare_amount)
         expected.append((name, len(trips), *rates.tolist(), float(squares / len(trips)) ** 0.5))
     assert_same_rows(learning.fit_fare_tariff(spark, folder), expected)

@@ -5,29 +5,16 @@ from __future__ import annotations
 import re
 
 import pytest
-from pyspark.sql import DataFrame
 
 from farelane.operators import charts, decoding
 from farelane.queries.catalog import all_queries, all_sql
 from farelane.queries.data_folder import DataFolder
 from farelane.session import temporary_settings
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, executed_plan
 
 QUERIES = all_queries()
 
 
-def executed_plan(result: DataFrame) -> str:
-    execution = result._jdf.queryExecution()
-    execution.toRdd().count()
-    return execution.executedPlan().toString().split("== Initial Plan ==")[0]
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_takes_extreme_values_without_cross_joins_or_python_per_row(spark, extreme_data, name):
-    plan = executed_plan(QUERIES[name](spark, extreme_data))
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
-
-
 def test_cleaning_reaches_the_scan_and_unused_columns_do_not(spark, small_data):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = executed_plan(QUERIES["payment_shares"](spark, small_data))

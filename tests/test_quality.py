@@ -94,7 +94,10 @@ def test_failed_gate_stops_the_caller(spark):
 def test_report_is_saved_with_its_profiles(spark, tmp_path):
     trips = [geo_trip()] * 3 + [geo_trip(trip_id=None, passenger_count=9)]
     source = write_file(tmp_path / "trips.parquet", GEO_FILE, trips)
-    quality_checks.run_quality_report(spark, source, tmp_path, CLOCK)
+    for _ in range(2):
+        quality_checks.run_quality_report(spark, source, tmp_path, CLOCK)
+    with pytest.raises(FileExistsError):
+        quality_checks.run_quality_report(spark, source, tmp_path, CLOCK, rules=rules.row_rules())
 
     saved = json.loads((tmp_path / "quality_report_20240408_060000.json").read_text())
     checks = saved.pop("metrics")

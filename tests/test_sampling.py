@@ -18,7 +18,7 @@ from farelane.queries.data_folder import DataFolder
 from farelane.queries.quality import sampled_quality_estimate
 from farelane.session import temporary_settings
 from tests.builders import values
-from tests.comparing import assert_same_rows, run_sql
+from tests.comparing import assert_same_rows
 
 
 @pytest.fixture(params=["awkward_data", "medium_data"])
@@ -88,16 +88,17 @@ def test_percentiles_are_values_near_their_positions(spark, data):
 
 
 def test_distinct_counts_are_within_five_percent(spark, data):
-    exact = run_sql(
-        """
-        SELECT
-            ['day', 'month', '', 'all'][grouping(month, day) + 1], coalesce(day, month), count(*),
-            count(DISTINCT nullif(trip_id, '')), count(DISTINCT pickup_location_id || '-' || dropoff_location_id)
-        FROM (SELECT *, pickup_datetime::DATE AS day, date_trunc('month', day)::DATE AS month FROM stored_trips)
-        WHERE day IS NOT NULL
-        GROUP BY ROLLUP (month, day)
-        """,
-        data.root,
-    )
-    expected = {row[:3]: pytest.approx(row[3:], rel=0.05, abs=2) for row in exact.fetchall()}
-    assert {row[:3]: row[3:] for row in exploration.approx_distinct_trips(spark, data.root).collect()} == expected
+    periods = defaultdict(list)
+    for trip in data.stored_trips().dropna(subset=["pickup_datetime"]).collect():
+        day = trip.pickup_datetime.date()
+        for period in (("day", day), ("month", day.replace(day=1)), ("all", None)):
+            periods[period].append(trip)
+
+    def distinct_counts(trips: list) -> tuple[int, int]:
+        routes = {(trip.pickup_location_id, trip.dropoff_location_id) for trip in trips}
+        return len({trip.trip_id for trip in trips if trip.trip_id}), sum(None not in route for route in routes)
+
+    assert {row[:3]: row[3:] for row in exploration.approx_distinct_trips(spark, data.root).collect()} == {
+        (*period, len(trips)): pytest.approx(distinct_counts(trips), rel=0.05, abs=2)
+        for period, trips in periods.items()
+    }

@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from farelane.session import temporary_settings
 from farelane.sources.table import BY_PICKUP_DATE, UNDATED, Table
 from tests.builders import after, frame, values, write_file
 from tests.faults import stopped_before_commit, with_failing_tasks
@@ -110,6 +111,14 @@ def test_partitions_are_read_and_replaced_alone(table, rows):
     assert names(table.read(excluding=[MONDAY])) == "cdg"
 
 
+def test_hot_partition_is_written_by_several_tasks(spark, table):
+    pickup = "IF(id % 1000 = 0, timestamp_ntz'2024-03-26', timestamp_ntz'2024-03-25') AS pickup_datetime"
+    with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
+        table.append(spark.range(0, 80_000, numPartitions=8).selectExpr("id AS name", pickup))
+    assert len(table.read([MONDAY]).inputFiles()) >= 4
+    assert len(table.read([TUESDAY]).inputFiles()) == 1
+
+
 def test_flat_write_is_one_file_whose_partitions_can_be_replaced(table, rows):
     table.replace(rows(a=0, b=1, c=2).coalesce(1), flat=True)
     assert len(table.read().inputFiles()) == 1
