@@ -36,10 +36,14 @@ def avg_tip() -> Column:
     return exact_mean("tip_amount").alias("avg_tip")
 
 
+def tip_pct() -> Column:
+    """One trip's tip as a percentage of its fare; 0 if the fare is not positive."""
+    return F.when(is_positive("fare_amount"), 100 * known("tip_amount") / F.col("fare_amount")).otherwise(0)
+
+
 def avg_tip_pct() -> Column:
-    """The mean of each trip's tip as a percentage of its fare; a trip without a positive fare counts as 0."""
-    tip_pct = F.when(is_positive("fare_amount"), 100 * known("tip_amount") / F.col("fare_amount"))
-    return F.avg(tip_pct.otherwise(0)).alias("avg_tip_pct")
+    """The mean of the trips' tip percentages, so that a short trip weighs as much as a long one."""
+    return F.avg(tip_pct()).alias("avg_tip_pct")
 
 
 def first_trip() -> Column:

@@ -98,7 +98,8 @@ def revenue_timeseries(trips: DataFrame) -> DataFrame:
     return with_pickup_period(trips, "time", "1 hour").groupBy("time").agg(measures.trips(), measures.revenue())
 
 
-def _boroughs_by_revenue(boroughs: DataFrame, limit: int | None = None) -> DataFrame:
+def boroughs_by_revenue(boroughs: DataFrame, limit: int | None = None) -> DataFrame:
+    """Rank one row per borough by its revenue, and only then show the missing borough as ``Unknown``."""
     order = [F.desc_nulls_last("revenue"), F.asc_nulls_last("borough")]
     return _ranked(boroughs, order, limit).withColumn("borough", or_unknown("borough"))
 
@@ -106,13 +107,13 @@ def _boroughs_by_revenue(boroughs: DataFrame, limit: int | None = None) -> DataF
 def borough_stats(trips: DataFrame) -> DataFrame:
     """Displayed trips, revenue and mean distance for each spelling of a borough, highest revenue first."""
     boroughs = trips.groupBy("borough").agg(measures.trips(), measures.revenue(), measures.avg_distance())
-    return _boroughs_by_revenue(displayed(boroughs))
+    return boroughs_by_revenue(displayed(boroughs))
 
 
 def top_boroughs(trips: DataFrame, limit: int = 10) -> DataFrame:
     """The boroughs with most revenue, with their mean distance and tip percentage."""
     figures = measures.trips(), measures.revenue(), measures.avg_distance(), measures.avg_tip_pct()
-    return _boroughs_by_revenue(trips.groupBy("borough").agg(*figures), limit)
+    return boroughs_by_revenue(trips.groupBy("borough").agg(*figures), limit)
 
 
 def payment_breakdown(trips: DataFrame) -> DataFrame:

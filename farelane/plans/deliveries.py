@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farelane.functions.numbers import without_nan
 from farelane.functions.times import date_of
-from farelane.operators import gate, reports
+from farelane.operators import gate, reports, rollups
 from farelane.operators.adapters import stack
 from farelane.operators.joins import join_null_safe
 from farelane.operators.trip_versions import IDENTITY, has_trip_id, winning_deliveries, with_identity
@@ -45,13 +45,16 @@ def _load_id(source: str, warehouse: Warehouse, clock: datetime) -> str:
     return f"load-{clock:%Y%m%dT%H%M%S%f}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}"
 
 
-def warehouse_report(trips: DataFrame) -> DataFrame:
-    """The ``summary``, the ``hourly`` pattern and a ``borough`` section of the ten with most revenue."""
+def warehouse_report(hours: DataFrame, boroughs: int = 10) -> DataFrame:
+    """From ``borough_hours``: the ``summary``, the ``hourly`` pattern, and a ``borough`` ranking by revenue."""
+    summary = rollups.pooled_hours(hours).withColumn("place", F.lit(0))
+    hourly = rollups.pooled_hours(hours, F.hour("hour_start").alias("place")).dropna(subset=["place"])
+    ranking = reports.boroughs_by_revenue(rollups.pooled_hours(hours, "borough"), boroughs)
     return sectioned_report(
         _REPORT,
-        summary=reports.summary_stats(trips).withColumn("place", F.lit(0)),
-        hourly=reports.hourly_pattern(trips).selectExpr("hour AS place", "trips", "avg_fare"),
-        borough=reports.top_boroughs(trips),
+        summary=summary.select("place", "trips", "revenue", "avg_fare", "avg_distance", "first_trip", "last_trip"),
+        hourly=hourly.select("place", "trips", "avg_fare"),
+        borough=ranking.select("place", "borough", "trips", "revenue", "avg_distance", "avg_tip_pct"),
     )
 
 
@@ -60,9 +63,13 @@ def append_rollup_and_report(source: str, warehouse: Warehouse, clock: datetime)
     run = Run("append_rollup_and_report")
     deliveries = read_deliveries(warehouse.spark, source)
     appended = load_append(deliveries, warehouse, clock, _load_id(source, warehouse, clock))
-    trips = warehouse.trips.read()
-    counts = {**refresh_hourly_stats(warehouse).counts, **refresh_daily_summary(warehouse).counts}
-    return run.finish(warehouse_report(trips), appended=appended, trips=trips.count(), **counts)
+    hours = materialize(rollups.borough_hours(warehouse.trips.read()), "borough-hours")
+    table_rows = {
+        "trips": hours.agg(F.sum("trips")).first()[0] or 0,
+        **refresh_hourly_stats(warehouse, hours).counts,
+        **refresh_daily_summary(warehouse, hours).counts,
+    }
+    return run.finish(warehouse_report(hours), appended=appended, **table_rows)
 
 
 def refresh_changed_days(source: str, warehouse: Warehouse, clock: datetime) -> RunReport:

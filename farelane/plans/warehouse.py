@@ -56,14 +56,18 @@ def refresh_rollup(
     return run.finish(table.read(), **{name: rows})
 
 
-def refresh_hourly_stats(warehouse: Warehouse) -> RunReport:
-    """Rebuild ``hourly_stats``."""
-    return refresh_rollup("hourly_stats", rollups.hourly_stats(warehouse.trips.read()), warehouse)
+def _hours_of(warehouse: Warehouse, hours: DataFrame | None) -> DataFrame:
+    return rollups.borough_hours(warehouse.trips.read()) if hours is None else hours
 
 
-def refresh_daily_summary(warehouse: Warehouse) -> RunReport:
-    """Rebuild ``daily_summary``, of which ``refresh_days`` can later replace single days."""
-    return refresh_rollup("daily_summary", rollups.daily_summary(warehouse.trips.read()), warehouse, _BY_TRIP_DATE)
+def refresh_hourly_stats(warehouse: Warehouse, hours: DataFrame | None = None) -> RunReport:
+    """Rebuild ``hourly_stats`` from the trips, or from their ``borough_hours`` if those are at hand."""
+    return refresh_rollup("hourly_stats", rollups.hourly_stats(_hours_of(warehouse, hours)), warehouse)
+
+
+def refresh_daily_summary(warehouse: Warehouse, hours: DataFrame | None = None) -> RunReport:
+    """Rebuild ``daily_summary`` in the same way. ``refresh_days`` can later replace single days of it."""
+    return refresh_rollup("daily_summary", rollups.daily_summary(_hours_of(warehouse, hours)), warehouse, _BY_TRIP_DATE)
 
 
 def refresh_minute_rollup(warehouse: Warehouse, dimensions: Sequence[str] = rollups.MINUTE_DIMENSIONS) -> RunReport:
@@ -82,7 +86,7 @@ def refresh_days(warehouse: Warehouse, dates: Partitions) -> Table:
     A rollup that was never built is built in full.
     """
     dates = list(dates)
-    summary = rollups.daily_summary(warehouse.trips.read(dates))
+    summary = rollups.daily_summary(rollups.borough_hours(warehouse.trips.read(dates)))
     table = warehouse.table("daily_summary", schema_of(summary), _BY_TRIP_DATE)
     if table.read().isEmpty():
         refresh_daily_summary(warehouse)

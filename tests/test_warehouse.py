@@ -67,7 +67,7 @@ def test_refresh_leaves_other_days_untouched(warehouse, deliver):
     for _ in range(2):
         refreshed = deliveries.refresh_changed_days(inbox, warehouse, CLOCK).result
         assert_same_rows(refreshed.select("total_trips", "refreshed"), [(1, False), (3, True)])
-    assert_same_rows(refreshed.drop("refreshed"), rollups.daily_summary(warehouse.trips.read()))
+    assert_same_rows(refreshed.drop("refreshed"), rollups.daily_summary(rollups.borough_hours(warehouse.trips.read())))
     assert set(before.inputFiles()) < set(refreshed.inputFiles())
     [new_file] = set(refreshed.inputFiles()) - set(before.inputFiles())
     assert "2024-03-25" in new_file
