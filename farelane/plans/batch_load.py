@@ -28,13 +28,14 @@ _REPORT = {
 def load_full_refresh(spark: SparkSession, source: str, target: str, *, recreate: bool = False) -> RunReport:
     """Replace the table at ``target`` with the clean trips of the files in ``source``, and return its rows.
 
-    Its reports read the whole table, so it is not partitioned and the load needs no shuffle.
+    ``recreate`` lets it replace a table of another shape. Either way a failed load leaves the previous table.
+    Reports read the whole table, so it is not partitioned and the load needs no shuffle.
     """
     run = Run("load_full_refresh")
     raw = read_raw_trips(spark, source, with_files=False)
     if raw.select().isEmpty() and not raw.inputFiles():
         raise FileNotFoundError(f"There are no Parquet files in {source}, so the table is left as it is.")
-    table = Table.create(spark, target, METER_TRIP, recreate=recreate)
+    table = Table(spark, target, METER_TRIP) if recreate else Table.create(spark, target, METER_TRIP)
     loaded = table.replace(clean_trips(from_raw_names(raw)))
     return run.finish(table.read(), loaded=loaded)
 

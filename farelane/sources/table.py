@@ -3,17 +3,18 @@
 Overwriting a Parquet folder empties it before the new rows exist, and appending twice doubles them. Here
 every write goes to a new numbered folder and counts only once it is marked complete::
 
-    trips/00000001.create.6f1c/definition.json
-    trips/00000002.replace.90ab/pickup_date=2024-03-24/part-0.parquet
-    trips/00000003.append.load-0325/pickup_date=2024-03-25/part-0.parquet
+    trips/00000001.create.6f1c/_definition.json
+    trips/00000002.append.load-0324/pickup_date=2024-03-24/part-0.parquet
+    trips/00000003.patch.90ab/pickup_date=2024-03-24/part-0.parquet
 
-An ``append`` adds to the earlier writes, a ``patch`` hides the partitions that it holds, and every other kind
-starts afresh. Nothing is overwritten or deleted, so a job can read the table that it is replacing. A table
-takes one writer at a time and any number of readers.
+An ``append`` adds to the earlier writes and a ``patch`` hides the partitions that it holds. Every other kind
+starts afresh and records the table's definition. Nothing is overwritten or deleted, so a job can read the table
+that it is replacing. A table takes one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
+import copy
 import json
 import re
 import uuid
@@ -36,8 +37,7 @@ UNDATED = "undated"
 Partitions = Iterable[str | date]
 
 _COMPLETE = "_COMPLETE"
-_DEFINITION = "definition.json"
-_ADOPTED = "adopted.txt"
+_DEFINITION = "_definition.json"
 _WRITE_NAME = re.compile(r"(\d{8})\.(create|adopt|flat|replace|patch|append)\.([\w-]+)", re.ASCII)
 
 # Each partition costs a file however few its rows, so small ones must not all be merged into one task.
@@ -75,18 +75,17 @@ class _Write(NamedTuple):
     def name(self) -> str:
         return f"{self.number:08d}.{self.kind}.{self.write_id}"
 
+    @property
+    def starts_afresh(self) -> bool:
+        return self.kind not in ("append", "patch")
 
-class _Contents(NamedTuple):
-    """What a table consists of, since the ``base`` write that last set all of it.
 
-    That is the data ``folders``, each with its partition, and any ``unfiled`` files less the rows of the
-    ``replaced`` partitions.
-    """
+class _Contents(NamedTuple):
+    """The last write that started afresh, the data folders in use with their partitions, and those patched."""
 
     base: _Write
     folders: dict[str, str]
-    unfiled: str | None
-    replaced: set[str]
+    patched: set[str]
 
 
 def _writes_in(root: StoragePath) -> list[_Write]:
@@ -96,64 +95,57 @@ def _writes_in(root: StoragePath) -> list[_Write]:
 
 
 def _is_complete(root: StoragePath, write: _Write) -> bool:
-    return (root / f"{write.name}/{_COMPLETE}").exists()
+    return (root / write.name / _COMPLETE).exists()
 
 
-def _definition_in(root: StoragePath) -> tuple[Schema, Partitioning | None] | None:
-    for write in _writes_in(root):
-        if write.kind == "create" and _is_complete(root, write):
-            stored = json.loads((root / write.name / _DEFINITION).read_text())
-            return stored["schema"], stored["partitioning"] and Partitioning(*stored["partitioning"])
-    return None
+def _definition_of(root: StoragePath, write: _Write) -> dict:
+    return json.loads((root / write.name / _DEFINITION).read_text())
 
 
 class Table:
-    """A typed table in a folder. Get one from ``Table.create`` or ``Table.open``."""
+    """A typed table in a folder. Get one from ``Table.create`` or ``Table.open``.
 
-    def __init__(self, spark: SparkSession, root: StoragePath, schema: Schema, partitioning: Partitioning | None):
+    The constructor neither looks at the folder nor writes to it. Calling ``replace`` on such a table recreates
+    it: the new definition and rows take the place of any old ones in one step.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: Schema, partitioning: Partitioning | None = None):
         self.spark = spark
-        self.root = root
+        self.root = StoragePath(spark, path)
         self.schema = dict(schema)
         self.partitioning = partitioning
+        self._definition = {"schema": self.schema, "partitioning": partitioning}
         self._listed: dict[_Write, dict[str, str]] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
         """An existing table, with the schema and partitioning that it was created with."""
         root = StoragePath(spark, path)
-        definition = _definition_in(root)
-        if definition is None:
-            raise FileNotFoundError(f"There is no table at {root}")
-        return cls(spark, root, *definition)
+        for write in _writes_in(root):
+            if write.starts_afresh and _is_complete(root, write):
+                stored = _definition_of(root, write)
+                partitioning = Partitioning(*stored["partitioning"]) if stored["partitioning"] else None
+                return cls(spark, path, stored["schema"], partitioning)
+        raise FileNotFoundError(f"There is no table at {root}")
 
     @classmethod
-    def create(
-        cls,
-        spark: SparkSession,
-        path: str,
-        schema: Schema,
-        partitioning: Partitioning | None = None,
-        *,
-        recreate: bool = False,
-    ) -> Table:
-        """Create the table if it is missing, or start it afresh if ``recreate`` is set.
-
-        A table that exists in another shape is an error, so two loaders cannot mix their rows.
-        """
-        table = cls(spark, StoragePath(spark, path), schema, partitioning)
-        existing = None if recreate else _definition_in(table.root)
-        if existing is None:
-            folder = table._next_folder("create")
-            definition = {"schema": table.schema, "partitioning": partitioning}
-            (folder / _DEFINITION).write_text(json.dumps(definition))
-            (folder / _COMPLETE).write_text("")
-        elif existing != (table.schema, partitioning):
+    def create(cls, spark: SparkSession, path: str, schema: Schema, partitioning: Partitioning | None = None) -> Table:
+        """Create the table if it is missing. One of another shape is an error, so loaders cannot mix their rows."""
+        table = cls(spark, path, schema, partitioning)
+        try:
+            existing = cls.open(spark, path)._definition
+        except FileNotFoundError:
+            (table._begin("create") / _COMPLETE).write_text("")
+            return table
+        if existing != table._definition:
             raise ValueError(f"The table at {table.root} exists with another definition: {existing}")
         return table
 
     def with_extra_columns(self, extra: Schema) -> Table:
         """The same table for a job that stores notes beside its rows; other readers do not see them."""
-        return Table(self.spark, self.root, {**self.schema, **extra}, self.partitioning)
+        wider = copy.copy(self)
+        wider.schema = {**self.schema, **extra}
+        return wider
 
     def read(self, partitions: Partitions | None = None, *, excluding: Partitions = ()) -> DataFrame:
         """The rows as of now, or only those of some partitions. Later writes do not change the result."""
@@ -170,17 +162,12 @@ class Table:
             rows = self.spark.read.schema(ddl(self.schema)).parquet(*paths)
         else:
             rows = conform(self.spark.range(0).select().limit(0), self.schema, fill_missing=True)
-        if contents.unfiled is None:
-            return rows
-        unfiled = scan_parquet_recursive(self.spark, contents.unfiled, self.schema)
-        if hidden := contents.replaced | unwanted:
-            unfiled = unfiled.where(~self.partitioning.label().isin(hidden))
-        if wanted is not None:
-            unfiled = unfiled.where(self.partitioning.label().isin(wanted - hidden))
-        return rows.union(unfiled)
+        if contents.base.kind in ("adopt", "flat"):
+            return rows.union(self._read_unfiled(contents.base, wanted, unwanted | contents.patched))
+        return rows
 
     def partitions(self) -> Counter[str]:
-        """The written partitions, each with the number of writes that its rows are spread over.
+        """The partitions that have folders, each with the number of writes that its rows are spread over.
 
         A table without partitioning has the single partition ``""``.
         """
@@ -195,54 +182,56 @@ class Table:
         """Add rows and return their number. Repeating a completed ``write_id`` adds nothing."""
         if write_id and self.has_write(write_id):
             return 0
-        return self._write(rows, self._next_folder("append", write_id))
+        return self._write(rows, self._begin("append", write_id))
 
     def replace(self, rows: DataFrame, *, flat: bool = False) -> int:
         """Replace all the rows at once and return the new number.
 
         ``flat`` spares a small table a tiny file for each partition; partitions can still be replaced later.
         """
-        return self._write(rows, self._next_folder("flat" if flat else "replace"), flat=flat)
-
-    def adopt(self, path: str) -> None:
-        """Make the Parquet files at ``path`` the table's contents without copying or ever changing them.
-
-        They must stay in place until the next ``replace``, and until then reading a partition scans them.
-        """
-        files = StoragePath(self.spark, path)
-        if not files.exists():
-            raise FileNotFoundError(str(files))
-        folder = self._next_folder("adopt")
-        (folder / _ADOPTED).write_text(str(files))
-        (folder / _COMPLETE).write_text("")
+        flat = flat and self.partitioning is not None
+        return self._write(rows, self._begin("flat" if flat else "replace"), flat=flat)
 
     def replace_partitions(self, rows: DataFrame, partitions: Partitions) -> int:
         """Replace some partitions at once with ``rows``, which belong in them, and leave the others alone."""
         if self.partitioning is None:
             return self.replace(rows)
-        folder = self._next_folder("patch")
+        folder = self._begin("patch")
         # A partition that gets no rows still needs its folder, to hide the rows that it had.
         for partition in partitions:
             (folder / f"{self.partitioning.name}={partition}").make_folder()
         return self._write(rows, folder)
 
+    def adopt(self, path: str) -> None:
+        """Make the Parquet files at ``path`` the table's contents without copying or ever changing them.
+
+        They must stay in place until the next ``replace``, and until then reading a partition scans them.
+        """
+        files = StoragePath(self.spark, path)
+        if not files.exists():
+            raise FileNotFoundError(str(files))
+        (self._begin("adopt", adopted=str(files)) / _COMPLETE).write_text("")
+
     def unused_writes(self) -> list[str]:
         """The folders of failed or superseded writes, which a retention job may remove.
 
         It should leave time for readers to finish and loads to be retried: a removed write's id is forgotten.
         """
-        # The newest write may still be under way.
-        earlier = _writes_in(self.root)[1:]
+        # The newest write may still be under way, and a creation holds no rows.
+        earlier = [write for write in _writes_in(self.root)[1:] if write.kind != "create"]
         contents = self._contents()
         in_use = {contents.base.name, *(folder.partition("/")[0] for folder in contents.folders)}
-        return [str(self.root / it.name) for it in reversed(earlier) if it.kind != "create" and it.name not in in_use]
+        return [str(self.root / write.name) for write in reversed(earlier) if write.name not in in_use]
 
-    def _next_folder(self, kind: str, write_id: str | None = None) -> StoragePath:
+    def _begin(self, kind: str, write_id: str | None = None, **notes: str) -> StoragePath:
         last = max((write.number for write in _writes_in(self.root)), default=0)
-        name = _Write(last + 1, kind, write_id or uuid.uuid4().hex).name
-        if not _WRITE_NAME.fullmatch(name):
+        write = _Write(last + 1, kind, write_id or uuid.uuid4().hex)
+        if not _WRITE_NAME.fullmatch(write.name):
             raise ValueError(f"A write id holds only letters, digits, '_' and '-', unlike {write_id!r}")
-        return self.root / name
+        folder = self.root / write.name
+        if write.starts_afresh:
+            (folder / _DEFINITION).write_text(json.dumps(self._definition | notes))
+        return folder
 
     def _write(self, rows: DataFrame, folder: StoragePath, *, flat: bool = False) -> int:
         rows, folder_columns, settings = conform(rows, self.schema), [], {}
@@ -258,24 +247,18 @@ class Table:
         return written.get["rows"]
 
     def _contents(self) -> _Contents:
-        live, replaced = {}, set()
+        live, patched = {}, set()
         for write in _writes_in(self.root):
             folders = self._folders_of(write)
             if folders is None:
                 continue
-            live |= {folder: partition for folder, partition in folders.items() if partition not in replaced}
+            live |= {folder: partition for folder, partition in folders.items() if partition not in patched}
+            if write.starts_afresh:
+                return _Contents(write, live, patched)
             if write.kind == "patch":
-                replaced.update(folders.values())
-            elif write.kind != "append":
-                return _Contents(write, live, self._unfiled_in(write), replaced)
+                patched.update(folders.values())
         raise FileNotFoundError(f"There is no table at {self.root}")
 
-    def _unfiled_in(self, write: _Write) -> str | None:
-        folder = self.root / write.name
-        if write.kind == "adopt":
-            return (folder / _ADOPTED).read_text()
-        return str(folder) if write.kind == "flat" else None
-
     def _folders_of(self, write: _Write) -> dict[str, str] | None:
         """A write's data folders with their partitions, or None if it is not complete.
 
@@ -290,3 +273,11 @@ class Table:
                 names = (self.root / write.name).names()
                 self._listed[write] = {f"{write.name}/{name}": name.partition("=")[2] for name in names}
         return self._listed.get(write)
+
+    def _read_unfiled(self, write: _Write, wanted: set[str] | None, unwanted: set[str]) -> DataFrame:
+        """Adopted and flat files have no partition folders, so their partitions are picked by filtering."""
+        path = _definition_of(self.root, write).get("adopted") or str(self.root / write.name)
+        rows = scan_parquet_recursive(self.spark, path, self.schema)
+        if unwanted:
+            rows = rows.where(~self.partitioning.label().isin(unwanted))
+        return rows if wanted is None else rows.where(self.partitioning.label().isin(wanted - unwanted))

@@ -49,14 +49,21 @@ def test_missing_table_cannot_be_opened(spark, tmp_path):
         Table.open(spark, tmp_path)
 
 
-def test_creating_again_keeps_rows_unless_asked(spark, table, rows):
+def test_creating_again_keeps_the_rows_and_checks_the_shape(spark, table, rows):
     table.append(rows(a=0))
     assert names(Table.create(spark, table.root, SCHEMA, BY_PICKUP_DATE).read()) == "a"
     with pytest.raises(ValueError, match="another definition"):
         Table.create(spark, table.root, {"name": "string"})
-    Table.create(spark, table.root, {"name": "string"}, recreate=True)
-    assert Table.open(spark, table.root).read().columns == ["name"]
-    assert Table.open(spark, table.root).read().isEmpty()
+
+
+def test_recreating_changes_shape_and_rows_in_one_step(spark, table, rows):
+    table.append(rows(a=0))
+    reshaped = Table(spark, table.root, {"name": "string"})
+    with stopped_before_commit("trips"):
+        reshaped.replace(rows(b=0))
+    assert Table.open(spark, table.root).read().collect() == [("a", after())]
+    reshaped.replace(rows(b=0))
+    assert Table.open(spark, table.root).read().collect() == [("b",)]
 
 
 def test_append_with_an_id_happens_once(table, rows):

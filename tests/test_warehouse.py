@@ -50,6 +50,14 @@ def test_full_refresh_replaces_and_survives_bad_sources(spark, tmp_path):
     assert Table.open(spark, target).read().count() == 2
 
 
+def test_full_refresh_replaces_another_shape_only_on_request(spark, warehouse, tmp_path):
+    source, target = write_file(tmp_path / "march.parquet", schemas.RAW_TRIP, [raw_trip()]), warehouse.trips.root
+    with pytest.raises(ValueError, match="another definition"):
+        batch_load.load_full_refresh(spark, source, target)
+    assert batch_load.load_full_refresh(spark, source, target, recreate=True).counts == {"loaded": 1}
+    assert Table.open(spark, target).schema == schemas.METER_TRIP
+
+
 def test_append_retry_adds_nothing_but_a_later_load_does(warehouse, deliver):
     inbox = deliver("first", stored_trip(borough="Bronx"))
     with stopped_before_commit("daily_summary"):
