@@ -42,7 +42,12 @@ class StreamJob:
     def run(self) -> RunReport:
         """Process everything that has arrived since the last run, then end."""
         run = Run(self.name)
-        self._start(availableNow=True).awaitTermination()
+        query = self._start(availableNow=True)
+        try:
+            query.awaitTermination()
+        finally:
+            # An interrupted caller must not leave a second writer behind for its retry.
+            query.stop()
         if self.settle:
             self.settle()
         return run.finish(self.result(), **self.totals)
