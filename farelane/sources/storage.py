@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import copy
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -50,6 +52,16 @@ class StoragePath:
         self._file_system.deleteOnExit(child._path)
         return child
 
+    @contextmanager
+    def passing_child(self, prefix: str) -> Iterator[StoragePath]:
+        """Make a new, uniquely named folder in this one, and remove it when the block ends."""
+        child = self.temporary_child(prefix)
+        try:
+            yield child
+        finally:
+            self._file_system.delete(child._path, True)
+            self._file_system.cancelDeleteOnExit(child._path)
+
     def rename(self, target: StoragePath) -> None:
         """Give the file or folder a name that is not in use yet."""
         if target.exists():

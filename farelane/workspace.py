@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
+import itertools
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+import time
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelane.schemas import Schema, ddl
 from farelane.session import is_single_machine
 from farelane.sources.storage import StoragePath
 
+Store = Callable[[DataFrame], DataFrame]
+
+BROADCAST_BYTES_SETTING = "spark.farelane.maxBroadcastBytes"
+_BROADCAST_BYTES = 8 << 20
+_LONG_STEP_SECONDS = 3
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a single-machine session may leave it unset."""
@@ -38,9 +47,34 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     if they are under ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles both sides, where
     adaptive execution splits hot keys.
     """
-    folder = scratch_folder(rows.sparkSession, purpose)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+@contextmanager
+def steps(spark: SparkSession, purpose: str) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables last only as long as the block."""
+    numbers = itertools.count()
+    with StoragePath(spark, shared_folder(spark)).passing_child(purpose) as folder:
+        yield lambda rows: _written(rows, str(folder / f"step-{next(numbers)}"))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    spark, began = rows.sparkSession, time.monotonic()
     rows.write.mode("append").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    if time.monotonic() - began > _LONG_STEP_SECONDS:
+        # Spark frees a finished step's shuffle files only once its plan has been garbage collected.
+        spark._jvm.System.gc()
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a materialized table for broadcast if its files measure at most ``spark.farelane.maxBroadcastBytes``.
+
+    The default is 8 MiB. A larger table is joined by a shuffle, with the same result.
+    """
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return F.broadcast(table) if size <= limit else table
 
 
 @contextmanager
