@@ -6,12 +6,15 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.operators import adapters, gate, profiling, reports
 from farelane.plans import batch_load, chart_feed, daily_run, deliveries, publishing, quality_checks
+from farelane.plans.backfill import backfill
+from farelane.plans.recovery import recover_messages
+from farelane.plans.replay import BATCH_ROWS, replay_in_batches
 from farelane.plans.warehouse import (
     Warehouse,
     compact_trips,
@@ -24,9 +27,10 @@ from farelane.queries.catalog import all_queries
 from farelane.run_report import log
 from farelane.schemas import STORED_TRIP, ZONE
 from farelane.session import build_session
-from farelane.sources.files import read_periods, scan_parquet, watch_parquet
+from farelane.sources.files import scan_parquet, watch_parquet
+from farelane.sources.monthly import read_periods
 from farelane.sources.table import Table
-from farelane.sources.topics import open_topic
+from farelane.sources.topics import Topic, open_topic
 from farelane.streaming import ingest, live, monitoring
 from farelane.streaming.job import DEFAULT_INTERVAL
 
@@ -70,6 +74,15 @@ _TOP_REPORTS = {
 }
 
 
+def _topic(spark: SparkSession, address: str, options: Options) -> Topic:
+    return open_topic(spark, address, options.batch_size, dict(options.option))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def _query(spark: SparkSession, options: Options) -> DataFrame:
     """Run a ready-made query over a folder of tables."""
     return all_queries()[options.name](spark, options.data_dir)
@@ -111,27 +124,52 @@ def _compact(spark: SparkSession, options: Options) -> None:
 
 def _publish(spark: SparkSession, options: Options) -> None:
     """Publish the monthly files as keyed sixteen-field messages."""
-    topic = open_topic(spark, options.topic)
+    topic = _topic(spark, options.topic, options)
     publishing.publish_trip_messages(spark, options.source, topic, options.failed_table, options.clock, options.id)
 
 
 def _publish_slim(spark: SparkSession, options: Options) -> DataFrame:
     """Publish the monthly files as unkeyed twelve-field messages."""
-    topic = open_topic(spark, options.topic)
+    topic = _topic(spark, options.topic, options)
     return publishing.publish_slim_messages(spark, options.source, topic, options.limit, options.id).result
 
 
+def _backfill(spark: SparkSession, options: Options) -> DataFrame:
+    """Load a trip table and fill a topic from monthly files of any layouts."""
+    topic = _topic(spark, options.topic, options)
+    return backfill(spark, options.source, options.target, topic, options.clock).result
+
+
+def _replay(spark: SparkSession, options: Options) -> DataFrame:
+    """Publish the monthly files in paced batches, and log each batch."""
+    arguments = options.source, _topic(spark, options.topic, options), options.log_table, options.clock
+    pause = timedelta(seconds=options.pause)
+    return replay_in_batches(spark, *arguments, options.batch_size or BATCH_ROWS, pause, wait=options.wait).result
+
+
+def _recover(spark: SparkSession, options: Options) -> DataFrame:
+    """Repair what can be saved of a stopped consumer's rejected messages, and load it."""
+    quarantine, trips = Table.open(spark, options.quarantine), Table.open(spark, options.table)
+    return recover_messages(quarantine, trips, options.clock).result.groupBy("outcome").count()
+
+
+def _unused(spark: SparkSession, options: Options) -> None:
+    """List the folders of a table that it no longer needs."""
+    print(*Table.open(spark, options.table).unused_writes(), sep="\n")
+
+
 def _stream(spark: SparkSession, options: Options) -> DataFrame:
     """Process what is new on a topic or in a folder, once or at an interval."""
     if options.job in _TOPIC_STREAMS:
-        job = _TOPIC_STREAMS[options.job](open_topic(spark, options.source), options.target)
+        job = _TOPIC_STREAMS[options.job](_topic(spark, options.source, options), options.target)
     elif options.job in _TRIP_STREAMS:
-        job = _TRIP_STREAMS[options.job](watch_parquet(spark, options.source, STORED_TRIP), options.target)
+        trips = watch_parquet(spark, options.source, STORED_TRIP, options.batch_size, dict(options.option))
+        job = _TRIP_STREAMS[options.job](trips, options.target)
     elif options.job == "files":
-        job = ingest.load_files(spark, options.source, options.target)
+        job = ingest.load_files(spark, options.source, options.target, options.batch_size, dict(options.option))
     elif options.zones:
         zones = scan_parquet(spark, options.zones, ZONE)
-        job = live.zone_demand(open_topic(spark, options.source), zones, options.target)
+        job = live.zone_demand(_topic(spark, options.source, options), zones, options.target)
     else:
         raise SystemExit("zone-demand needs --zones")
     if options.every is None:
@@ -142,7 +180,7 @@ def _stream(spark: SparkSession, options: Options) -> DataFrame:
 
 def _daily(spark: SparkSession, options: Options) -> DataFrame:
     """Publish new files, consume them, check the quality gate and report. A failed gate exits with 1."""
-    arguments = options.source, open_topic(spark, options.topic), options.target, options.clock
+    arguments = options.source, _topic(spark, options.topic, options), options.target, options.clock
     return daily_run.daily_ingest_gate_report(spark, *arguments, options.threshold).result
 
 
@@ -159,7 +197,8 @@ def _quarantine(spark: SparkSession, options: Options) -> None:
 
 def _charts(spark: SparkSession, options: Options) -> DataFrame:
     """Rebuild the dashboard's chart feed from a topic."""
-    return chart_feed.publish_chart_feed(open_topic(spark, options.topic), options.table).result.select("chart", "json")
+    feed = chart_feed.publish_chart_feed(_topic(spark, options.topic, options), options.table)
+    return feed.result.select("chart", "json")
 
 
 def _report(spark: SparkSession, options: Options) -> DataFrame:
@@ -194,6 +233,11 @@ def _parser() -> argparse.ArgumentParser:
             own.add_argument(argument, choices=values, metavar=argument, help="one of: %(choices)s")
         for path in paths:
             own.add_argument(path)
+        if "topic" in paths or run is _stream:
+            about = "messages from Kafka, files from a folder, or rows of a replay, per batch"
+            own.add_argument("--batch-size", type=int, help=about)
+            about = "an option for the Kafka connector or the file source and writer; may be repeated"
+            own.add_argument("--option", type=_setting, action="append", default=[], metavar="NAME=VALUE", help=about)
         if clock:
             about = "the load time; repeat it to retry a run (default: now)"
             own.add_argument("--clock", type=datetime.fromisoformat, default=datetime.now(), help=about)
@@ -211,6 +255,12 @@ def _parser() -> argparse.ArgumentParser:
     publish_slim.add_argument("--limit", type=int, help="publish only the first rows, as a trial")
     for publisher in (publish, publish_slim):
         publisher.add_argument("--id", help="a name for the publication; repeat it to retry a run")
+    command(_backfill, "source", "topic", "target", clock=True)
+    replay = command(_replay, "source", "topic", "log_table", clock=True)
+    replay.add_argument("--pause", type=float, default=0.1, help="seconds between batches")
+    replay.add_argument("--wait", action="store_true", help="really wait, instead of only stamping the times")
+    command(_recover, "quarantine", "table", clock=True)
+    command(_unused, "table")
     stream = command(_stream, "source", "target", job=[*_TOPIC_STREAMS, *_TRIP_STREAMS, "files", "zone-demand"])
     stream.add_argument("--every", nargs="?", const=DEFAULT_INTERVAL, help="keep running (every %(const)s)")
     stream.add_argument("--zones", help="the zone table, for zone-demand")

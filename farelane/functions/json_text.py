@@ -1,9 +1,10 @@
 """Strict reading of JSON text whose producers follow no schema.
 
 ``from_json`` alone is too forgiving for deciding what to reject: it takes single quotes and NaN, stops at
-the end of the first value, and cannot tell ``{}`` from rubbish. So the text is parsed as the first item of
-a two-item list, with the lenient options off. Cut-off text, or text with more after its first value, then
-fails to parse or changes the length of the list.
+the end of the first value, and cannot tell ``{}`` from rubbish. So the text is parsed as the middle item of
+a three-item list, with the lenient options off. Cut-off text, or text with more after its first value, then
+fails to parse or changes the list. The outer items hold the text's own hash, which the text cannot supply, so
+it cannot close the list or begin another unnoticed.
 """
 
 from __future__ import annotations
@@ -22,8 +23,10 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
+_MARK_FIELD = "_text_hash"
 _INTEGER = r"^[+-]?\d++\z"
 _NUMBER = r"^[+-]?(\d++\.?\d*+|\.\d++)([eE][+-]?\d++)?\z"
+_LIKE_OTHER_JSON = r'^([\[{"]|(true|false|-?Infinity|[-+.\deE]++)\z)'
 _INFINITY = float("inf")
 
 
@@ -32,24 +35,47 @@ def _once(costly: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(costly), use)[0]
 
 
-def _parse(text: ColumnOrName, kind: str, then: Callable[[Column], Column]) -> Column:
-    """``then`` of the text's one JSON value, read as ``kind``; null if the text is anything else."""
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+def _mark(text: ColumnOrName) -> Column:
+    return F.xxhash64(text).cast("string")
+
+
+def _parse(text: ColumnOrName, fields: Schema | None, then: Callable[[Column], Column]) -> Column:
+    """``then`` of the text's one JSON value, read as an object with ``fields`` or without them as text.
+
+    It is null if the text is anything else.
+    """
+    mark = _mark(text)
+    guard = F.concat(F.lit(f'{{"{_MARK_FIELD}":"'), mark, F.lit('"}')) if fields else mark
+    kind = f"struct<{ddl({**fields, _MARK_FIELD: 'string'})}>" if fields else "string"
+    wrapped = F.concat(F.lit('{"items":['), guard, F.lit(","), text, F.lit(","), guard, F.lit("]}"))
     parsed = F.from_json(wrapped, f"items array<{kind}>, unreadable string", _STRICT)
 
     def use(outcome: Column) -> Column:
-        is_one_value = outcome["unreadable"].isNull() & (F.size(outcome["items"]) == 2)
-        return F.when(is_one_value, then(outcome["items"][0]))
+        items = outcome["items"]
+        marks = items[_MARK_FIELD] if fields else items
+        is_guarded = (F.size(items) == 3) & (F.get(marks, 0) == mark) & (F.get(marks, 2) == F.get(marks, 0))
+        value = items[1].dropFields(_MARK_FIELD) if fields else items[1]
+        return F.when(outcome["unreadable"].isNull() & is_guarded, _once(value, then))
 
     return _once(parsed, use)
 
 
 def is_json(text: ColumnOrName) -> Column:
     """Whether the text is one valid JSON value of any kind."""
-    return _parse(text, "string", lambda _: F.lit(True)).isNotNull()
+    return _parse(text, None, lambda _: F.lit(True)).isNotNull()
+
+
+def was_sent_as_text(text: ColumnOrName, name: str) -> Column:
+    """Whether the top-level field that has been read into the text column ``name`` is a JSON string.
+
+    Other values are read as their JSON text, so only a column that looks like one needs a second parse.
+    """
+    is_string = _parse(text, {name: "variant"}, lambda fields: json_type(fields[name]) == "string")
+    return F.when(F.col(name).rlike(_LIKE_OTHER_JSON), is_string.eqNullSafe(True)).otherwise(F.isnotnull(name))
 
 
-def _from_text(text: Column, kind: str) -> Column:
+def from_text(text: Column, kind: str) -> Column:
+    """A field's text as a value of the given type; null if it is not one."""
     if kind == "string":
         return text
     number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
@@ -79,25 +105,25 @@ def object_fields(text: ColumnOrName, fields: Schema) -> Column:
         return F.when(usable, F.struct(values.alias("values"), F.lit(None).cast("string").alias("misfit")))
 
     def checked(texts: Column) -> Column:
-        typed = {name: _from_text(texts[name], kind) for name, kind in fields.items()}
+        typed = {name: from_text(texts[name], kind) for name, kind in fields.items()}
         misfit = first_that_applies({name: texts[name].isNotNull() & typed[name].isNull() for name in numbers})
         values = F.struct(*(value.alias(name) for name, value in typed.items()))
         return F.when(texts.isNotNull(), F.struct(values.alias("values"), misfit.alias("misfit")))
 
-    direct = _parse(text, f"struct<{ddl(fields)}>", as_they_are)
+    direct = _parse(text, fields, as_they_are)
     if not numbers:
         return direct
-    return F.coalesce(direct, _parse(text, f"struct<{ddl(dict.fromkeys(fields, 'string'))}>", checked))
+    return F.coalesce(direct, _parse(text, dict.fromkeys(fields, "string"), checked))
 
 
 def object_variant(text: ColumnOrName) -> Column:
     """A JSON object with whatever fields it has, as a variant; null unless the text is one."""
 
     def only_item(items: Column) -> Column:
-        first, second, third = (F.try_variant_get(items, f"$[{at}]", "variant") for at in range(3))
-        return F.when(F.is_variant_null(second) & third.isNull(), first)
+        first, third = (F.try_variant_get(items, f"$[{at}]", "variant") for at in (0, 2))
+        return F.when((F.try_variant_get(items, "$[1]", "string") == _mark(text)) & third.isNull(), first)
 
-    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(",null]")))
+    items = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _mark(text), F.lit("]")))
     return F.when(as_column(text).rlike(r"^\s*\{"), _once(items, only_item))
 
 

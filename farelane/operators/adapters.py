@@ -29,21 +29,24 @@ def stack(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda rows, part: rows.unionByName(part, allowMissingColumns=True), parts)
 
 
-def union_periods(*periods: DataFrame) -> DataFrame:
-    """Stack monthly files whose columns differ in order, case, type and presence.
+def in_usual_types(period: DataFrame) -> DataFrame:
+    """A monthly file's rows with the usual columns first, in their usual types, and then its others.
 
-    The usual columns come first, in their usual types, then any others by name, so the order of the periods
-    does not matter. Older files hold counts and codes as doubles; one that is not a whole number is null.
+    Older files hold counts and codes as doubles; one that is not a whole number is null.
     """
+    period = period.toDF(*map(str.lower, period.columns))
+    floating = [name for name, kind in period.dtypes if kind in ("double", "float")]
+    integers = {name: whole_number(name) for name in floating if RAW_TRIP.get(name) == "bigint"}
+    others = {name: kind for name, kind in period.dtypes if name not in RAW_TRIP}
+    return conform(period.withColumns(integers), {**RAW_TRIP, **others}, fill_missing=True)
+
 
-    def in_usual_types(period: DataFrame) -> DataFrame:
-        period = without_nan(period.toDF(*map(str.lower, period.columns)))
-        floating = [name for name, kind in period.dtypes if kind in ("double", "float")]
-        integers = {name: whole_number(name) for name in floating if RAW_TRIP.get(name) == "bigint"}
-        others = {name: kind for name, kind in period.dtypes if name not in RAW_TRIP}
-        return conform(period.withColumns(integers), {**RAW_TRIP, **others}, fill_missing=True)
+def union_periods(*periods: DataFrame) -> DataFrame:
+    """Stack monthly files whose columns differ in order, case, type and presence, with NaN as null.
 
-    stacked = stack(map(in_usual_types, periods))
+    The usual columns come first and then any others by name, so the order of the periods does not matter.
+    """
+    stacked = without_nan(stack(map(in_usual_types, periods)))
     return stacked.select(*RAW_TRIP, *sorted(set(stacked.columns) - set(RAW_TRIP)))
 
 

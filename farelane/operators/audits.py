@@ -18,7 +18,6 @@ from farelane.operators.places import name_zones
 from farelane.operators.quality_rules import TOTAL_TOLERANCE_CENTS
 from farelane.operators.quantiles import exact_quantiles, histogram
 from farelane.schemas import BASIC_CHARGES, FEES, METER_TRIP, ROUTE
-from farelane.workspace import materialize
 
 
 def total_amount_reconciliation(trips: DataFrame) -> DataFrame:
@@ -46,21 +45,20 @@ def total_amount_reconciliation(trips: DataFrame) -> DataFrame:
 def trip_id_collisions(trips: DataFrame) -> DataFrame:
     """The ids that several rows share, with how many different rows and different trips hide behind each.
 
-    A pass over three columns finds the shared ids, and only their rows are compared in full. Three
-    aggregations then narrow the key step by step. Each combines on the map side, so neither a heap of copies
-    nor a hot id gathers in one task.
+    Three aggregations narrow the key step by step, from the whole row to the id. Each combines on the map
+    side, so neither a heap of copies nor a hot id gathers in one task.
     """
     start = ["vendor_id", "pickup_datetime", "pickup_location_id"]
-    shared = trips.where(all_present(*start)).groupBy(*start).count().where(F.col("count") > 1)
     row_count = F.sum("row_count").alias("row_count")
     return (
-        without_nan(trips.join(materialize(shared.select(*start), "shared-ids"), start, "left_semi"))
+        without_nan(trips.where(all_present(*start)))
         .groupBy(*METER_TRIP)
         .agg(F.count("*").alias("row_count"))
         .groupBy(*start, "dropoff_datetime", "dropoff_location_id")
         .agg(row_count, F.count("*").alias("distinct_rows"))
         .groupBy(*start)
         .agg(row_count, F.sum("distinct_rows").alias("distinct_rows"), F.count("*").alias("distinct_trips"))
+        .where(F.col("row_count") > 1)
         .select(trip_id().alias("trip_id"), "row_count", "distinct_rows", "distinct_trips")
     )
 

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farelane.functions.columns import percent
+from farelane.functions.columns import named, percent
 from farelane.functions.numbers import known, or_zero
 from farelane.functions.times import hour_start
 from farelane.operators.decoding import read_fields
@@ -40,21 +40,31 @@ def _incoming_faults() -> dict[str, Column]:
     }
 
 
+def audit_counts() -> dict[str, Column]:
+    """Aggregates that count the rows, the missing ids, totals and pickup times, and the negative fares."""
+    return {
+        "total_records": F.count("*"),
+        "null_trip_ids": F.count_if(F.isnull("trip_id")),
+        "null_amounts": F.count_if(known("total_amount").isNull()),
+        "null_datetimes": F.count_if(F.isnull("pickup_datetime")),
+        "negative_fares": F.count_if(F.col("fare_amount") < 0),
+    }
+
+
 def null_audit(trips: DataFrame) -> DataFrame:
-    """One row that counts the rows, the missing ids, totals and pickup times, and the negative fares."""
-    return trips.agg(
-        F.count("*").alias("total_records"),
-        F.count_if(F.isnull("trip_id")).alias("null_trip_ids"),
-        F.count_if(known("total_amount").isNull()).alias("null_amounts"),
-        F.count_if(F.isnull("pickup_datetime")).alias("null_datetimes"),
-        F.count_if(F.col("fare_amount") < 0).alias("negative_fares"),
-    )
+    """One row of ``audit_counts``."""
+    return trips.agg(*named(audit_counts()))
 
 
-def quality_gate(trips: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """``null_audit`` with a score and verdict. Missing pickup times cost nothing; no rows score 0."""
+def with_verdict(audit: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Add the score of a ``null_audit`` and whether it passed. Missing pickup times cost nothing; no rows score 0."""
     score = _score("total_records", ["null_trip_ids", "null_amounts", "negative_fares"])
-    return null_audit(trips).withColumns({"quality_score": score, "passed": score >= threshold})
+    return audit.withColumns({"quality_score": score, "passed": score >= threshold})
+
+
+def quality_gate(trips: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``null_audit`` with its score and verdict."""
+    return with_verdict(null_audit(trips), threshold)
 
 
 def require_pass(audit: DataFrame) -> None:

@@ -17,11 +17,12 @@ from farelane.functions.times import (
     from_epoch_micros,
 )
 from farelane.operators.adapters import stack
-from farelane.operators.decoding import read_objects
 from farelane.operators.demand import located_pickups
 from farelane.operators.joins import join_null_safe
+from farelane.operators.quantiles import exact_quantiles, histogram
+from farelane.operators.routes import on_a_route
 from farelane.operators.running import with_running_totals
-from farelane.operators.trip_versions import has_trip_id
+from farelane.operators.trip_versions import messages_with_ids
 from farelane.schemas import MESSAGE_POSITION, TOPIC_MESSAGE, Schema
 
 SPELL_GAP = timedelta(minutes=10)
@@ -145,11 +146,21 @@ def join_spells(pieces: DataFrame, gap: timedelta = SPELL_GAP, *, within_days: b
 
 def message_payments(messages: DataFrame) -> DataFrame:
     """The messages that charge or refund money for a trip with an id."""
-    trips = read_objects(messages, {"trip_id": "string", "total_amount": "double"})
-    paying = trips.where(has_trip_id() & (F.col("total_amount") != 0))
+    paying = messages_with_ids(messages, {"total_amount": "double"}).where(F.col("total_amount") != 0)
     return paying.select(*MESSAGE_POSITION, "msg_timestamp", "trip_id", "total_amount")
 
 
+def related_payments(payments: DataFrame, new: DataFrame, window: timedelta = REFUND_WINDOW) -> DataFrame:
+    """The payments of the same trip and amount as a new one, from its time slot or the two next to it.
+
+    A slot is as long as the window, so these hold every refund that a new payment bears on, and its candidates.
+    """
+    key = {"cents": cents(F.abs("total_amount")), "slot": _cut(epoch_micros("msg_timestamp"), _micros(window))}
+    around = F.explode(F.array(*(F.col("slot") + slots * _micros(window) for slots in (-1, 0, 1))))
+    touched = new.withColumns(key).select("trip_id", "cents", around.alias("slot")).distinct()
+    return join_null_safe(payments.withColumns(key), touched, touched.columns, "left_semi").drop(*key)
+
+
 def refund_candidates(payments: DataFrame, window: timedelta = REFUND_WINDOW) -> DataFrame:
     """For each refund, how many charges of its trip and amount were sent within ``window`` before it.
 
@@ -180,3 +191,23 @@ def refund_candidates(payments: DataFrame, window: timedelta = REFUND_WINDOW) ->
         "candidates",
         F.when(F.col("candidates") > 0, from_epoch_micros("latest")).alias("charged_at"),
     )
+
+
+def next_pickup_waits(trips: DataFrame) -> DataFrame:
+    """Per dropoff zone and hour of the day, the median and 90th percentile of the wait for that zone's next pickup.
+
+    Going backwards in time, the next pickup is a running minimum, so dropoffs are never paired with pickups and a
+    busy zone is worked on hour by hour. ``followed`` counts the dropoffs that have a later pickup at all.
+    """
+    used = on_a_route(trips).where(F.col("dropoff_datetime") > F.col("pickup_datetime"))
+    used = used.withColumns({end: epoch_micros(f"{end}_datetime") for end in ("pickup", "dropoff")})
+    # A dropoff is entered a microsecond late, so that a pickup at the same instant does not follow it.
+    events = used.selectExpr(
+        "stack(2, pickup_location_id, -pickup, pickup, NULL, dropoff_location_id, -dropoff - 1, NULL, dropoff)"
+        " AS (zone_id, backwards, pickup, dropoff)"
+    )
+    dropoffs = with_running_totals(events, ["zone_id"], "backwards", MICROS_PER_HOUR, {"pickup": F.min})
+    dropoffs = dropoffs.where(F.isnotnull("dropoff")).withColumn("hour", F.hour(from_epoch_micros("dropoff")))
+    waits = histogram(dropoffs, ["zone_id", "hour"], F.expr(f"(running_pickup - dropoff) div {MICROS_PER_SECOND}"))
+    figures = exact_quantiles(waits, ["zone_id", "hour"], {"median_wait_seconds": 50, "p90_wait_seconds": 90})
+    return figures.withColumnsRenamed({"trips": "dropoffs", "ranked_trips": "followed"})

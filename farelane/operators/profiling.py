@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from farelane.functions import measures
@@ -37,36 +37,48 @@ def column_profile(rows: DataFrame) -> DataFrame:
     return _row_per_struct(rows, [profile(at, *column) for at, column in enumerate(rows.dtypes, start=1)])
 
 
-def numeric_profile(trips: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
-    """Each field's minimum, maximum and mean, the last to two decimals."""
-
-    def profile(field: str) -> Column:
-        return F.struct(
+def numeric_profiles(fields: Sequence[str] = NUMERIC_FIELDS) -> list[Column]:
+    """For each field, an aggregate struct of its minimum, maximum and mean, the last to two decimals."""
+    return [
+        F.struct(
             F.lit(field).alias("field_name"),
             F.min(known(field)).alias("min_value"),
             F.max(known(field)).alias("max_value"),
             F.round(exact_mean(field), 2).alias("avg_value"),
         )
+        for field in fields
+    ]
 
-    return _row_per_struct(trips, [profile(field) for field in fields])
+
+def numeric_profile(trips: DataFrame, fields: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
+    """A row for each of the ``numeric_profiles``."""
+    return _row_per_struct(trips, numeric_profiles(fields))
 
 
 def value_counts(trips: DataFrame, columns: Sequence[str] = CATEGORY_FIELDS) -> DataFrame:
     """Trips for each value of some category columns, exactly as spelled, most frequent first."""
-    return (
-        trips.select(*(F.col(name).cast("string") for name in columns))
-        .unpivot([], list(columns), "column_name", "column_value")
-        .groupBy("column_name", "column_value")
-        .agg(measures.trips())
-        .select("*", place(F.desc("trips"), F.asc_nulls_last("column_value"), within=["column_name"]))
-    )
+    return ranked_values(by_value(trips, columns).agg(measures.trips()))
+
+
+def by_value(trips: DataFrame, columns: Sequence[str | None] = CATEGORY_FIELDS) -> GroupedData:
+    """Group the trips once by each column, as ``column_name`` and ``column_value``. None stands for all trips."""
+    pairs = (F.struct(F.lit(name), F.col(name) if name else F.lit(None)) for name in columns)
+    pairs = (pair.cast("struct<column_name: string, column_value: string>") for pair in pairs)
+    return trips.select("*", F.inline(F.array(*pairs))).groupBy("column_name", "column_value")
+
+
+def ranked_values(counts: DataFrame) -> DataFrame:
+    """Number the values of each column by their ``trips``."""
+    order = place(F.desc("trips"), F.asc_nulls_last("column_value"), within=["column_name"])
+    return counts.select("column_name", "column_value", "trips", order)
 
 
 def file_row_counts(rows: DataFrame) -> DataFrame:
     """The rows of each ``source_file``, and a total that is there even without rows."""
-    files = rows.groupBy("source_file").agg(F.lit(False).alias("is_total"), F.count("*").alias("row_count"))
-    total = files.agg(F.lit(True).alias("is_total"), or_zero(F.sum("row_count")).alias("row_count"))
-    return stack([files, total])
+    files = rows.groupBy("source_file").count()
+    twice = files.selectExpr("stack(2, source_file, false, NULL, true) AS (source_file, is_total)", "count")
+    counted = stack([twice, rows.sparkSession.sql("SELECT true AS is_total, 0L AS count")])
+    return counted.groupBy("source_file", "is_total").agg(F.sum("count").alias("row_count"))
 
 
 def quick_stats(trips: DataFrame) -> DataFrame:

@@ -22,8 +22,8 @@ def _banded(pct: Column, best: str, middle: str, worst: str) -> Column:
     return first_that_applies({best: pct >= PASS_MARK, middle: pct >= WARN_MARK}, worst)
 
 
-def check_rules(trips: DataFrame, rules: Sequence[Rule], by: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """One row per rule and group, with its counts, the unrounded ``pct`` that pass, and a ``status``."""
+def rule_counts(rules: Sequence[Rule]) -> list[Column]:
+    """Two aggregates: the ``total_records``, and the ``checks``, which hold each rule's number of failures."""
     if len({rule.name for rule in rules}) < len(rules):
         raise ValueError("Every rule needs a name of its own.")
     failures = [
@@ -34,8 +34,16 @@ def check_rules(trips: DataFrame, rules: Sequence[Rule], by: Sequence[ColumnOrNa
         )
         for rule in rules
     ]
-    counted = trips.groupBy(*by).agg(F.count("*").alias("total_records"), F.array(*failures).alias("checks"))
-    groups = counted.columns[: len(by)]
+    return [F.count("*").alias("total_records"), F.array(*failures).alias("checks")]
+
+
+def check_rules(trips: DataFrame, rules: Sequence[Rule], by: Sequence[ColumnOrName] = ()) -> DataFrame:
+    """One row per rule and group, with its counts, the unrounded ``pct`` that pass, and a ``status``."""
+    counted = trips.groupBy(*by).agg(*rule_counts(rules))
+    return _row_per_check(counted, counted.columns[: len(by)])
+
+
+def _row_per_check(counted: DataFrame, groups: Sequence[str] = ()) -> DataFrame:
     return (
         counted.select(*groups, "total_records", F.inline("checks"))
         .select(*groups, "category", "check_name", "total_records", "invalid_count")
@@ -47,11 +55,16 @@ def check_rules(trips: DataFrame, rules: Sequence[Rule], by: Sequence[ColumnOrNa
 
 def quality_report(trips: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """``check_rules`` with rounded percentages, their mean as ``overall_score``, and its ``grade``."""
+    return graded(trips.agg(*rule_counts(rules)), rules)
+
+
+def graded(counted: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """The ``quality_report`` of one row of ``rule_counts``."""
     every_check = Window.partitionBy()
     hundredths = F.sum(rounded_cents("pct")).over(every_check)
     overall = hundredths / (100 * len(rules))
     return (
-        check_rules(trips, rules)
+        _row_per_check(counted)
         .withColumn("pct", F.round("pct", 2))
         .withColumn("overall_score", F.round(overall, 2))
         .withColumn("grade", _banded(overall, "EXCELLENT", "GOOD", "POOR"))

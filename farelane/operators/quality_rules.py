@@ -9,7 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from farelane.functions.geo import SERVICE_AREA, Box
-from farelane.functions.numbers import rounded_cents
+from farelane.functions.numbers import or_zero, rounded_cents
 from farelane.schemas import BASIC_CHARGES, COORDINATES
 
 COMPLETENESS = "completeness"
@@ -75,10 +75,14 @@ def pickup_in_area(area: Box = SERVICE_AREA) -> Rule:
     return Rule("GPS Coordinates", violation, "the pickup lies in the service area")
 
 
-def total_consistency(parts: Sequence[str] = BASIC_CHARGES) -> Rule:
-    """Compared in whole cents, so that floating-point error cannot tip a total over the tolerance."""
-    gap = rounded_cents("total_amount") - rounded_cents(sum(map(F.col, parts)))
-    description = f"the total is within {TOTAL_TOLERANCE_CENTS} cents of {' + '.join(parts)}"
+def total_consistency(parts: Sequence[str] = BASIC_CHARGES, optional_parts: Sequence[str] = ()) -> Rule:
+    """Compared in whole cents, so that floating-point error cannot tip a total over the tolerance.
+
+    An optional part that is missing counts as 0.
+    """
+    charged = sum(map(F.col, parts)) + sum(or_zero(part) for part in optional_parts)
+    gap = rounded_cents("total_amount") - rounded_cents(charged)
+    description = f"the total is within {TOTAL_TOLERANCE_CENTS} cents of {' + '.join((*parts, *optional_parts))}"
     return Rule("Total Amount Calculation", F.abs(gap) > TOTAL_TOLERANCE_CENTS, description, CONSISTENCY)
 
 

@@ -33,7 +33,7 @@ def displayed(report: DataFrame) -> DataFrame:
     return report.withColumns({name: for_display(name) for name, kind in report.dtypes if kind == "double"})
 
 
-def _ranked(groups: DataFrame, order: Sequence[Column], limit: int | None = None) -> DataFrame:
+def ranked(groups: DataFrame, order: Sequence[Column], limit: int | None = None) -> DataFrame:
     """Put ``place`` before the columns. With a limit, each task passes on only its own best rows."""
     best = groups if limit is None else groups.orderBy(*order).limit(limit)
     return best.select(place(*order), "*")
@@ -101,7 +101,7 @@ def revenue_timeseries(trips: DataFrame) -> DataFrame:
 def boroughs_by_revenue(boroughs: DataFrame, limit: int | None = None) -> DataFrame:
     """Rank one row per borough by its revenue, and only then show the missing borough as ``Unknown``."""
     order = [F.desc_nulls_last("revenue"), F.asc_nulls_last("borough")]
-    return _ranked(boroughs, order, limit).withColumn("borough", or_unknown("borough"))
+    return ranked(boroughs, order, limit).withColumn("borough", or_unknown("borough"))
 
 
 def borough_stats(trips: DataFrame) -> DataFrame:
@@ -124,7 +124,7 @@ def payment_breakdown(trips: DataFrame) -> DataFrame:
         measures.revenue(),
         measures.avg_tip(),
     )
-    return _ranked(codes, [F.desc("trips"), F.asc_nulls_last("payment_type")])
+    return ranked(codes, [F.desc("trips"), F.asc_nulls_last("payment_type")])
 
 
 def payment_totals(trips: DataFrame) -> DataFrame:
@@ -146,9 +146,7 @@ def payment_shares(trips: DataFrame) -> DataFrame:
 def top_pickup_zones(trips: DataFrame, limit: int = 5) -> DataFrame:
     """The zones with most pickups, with their shares of all trips."""
     zones = trips.groupBy(F.col("pickup_location_id").alias("zone_id")).agg(measures.trips())
-    all_trips = zones.agg(F.sum("trips")).scalar()
-    busiest = _ranked(zones, [F.desc("trips"), F.asc_nulls_last("zone_id")], limit)
-    return busiest.withColumn("share_pct", percent("trips", all_trips))
+    return ranked(zones.select("*", share_of_total("trips")), [F.desc("trips"), F.asc_nulls_last("zone_id")], limit)
 
 
 def segment_kpis(trips: DataFrame, airports: Sequence[int] = AIRPORT_ZONES) -> DataFrame:
@@ -168,4 +166,4 @@ def recent_trips(trips: DataFrame, limit: int = 10) -> DataFrame:
     """The most recently loaded trips. A load stamps many rows alike, so the shown columns break ties."""
     shown = ["trip_id", "pickup_datetime", "borough", "trip_distance", "total_amount", "payment_type"]
     order = [F.desc_nulls_last("ingestion_time"), *nulls_last(shown)]
-    return _ranked(without_nan(trips.select("ingestion_time", *shown)), order, limit).drop("ingestion_time")
+    return ranked(without_nan(trips.select("ingestion_time", *shown)), order, limit).drop("ingestion_time")

@@ -12,7 +12,7 @@ from farelane.functions.times import minute_start
 from farelane.operators.decoding import TEXT_TIME_FIELDS, decode_messages
 from farelane.operators.running import with_running_totals
 from farelane.schemas import MESSAGE_POSITION
-from farelane.session import temporary_settings
+from farelane.session import in_session, with_settings
 from farelane.workspace import materialize
 
 
@@ -72,8 +72,8 @@ def field_drift(messages: DataFrame) -> DataFrame:
 
     If an object repeats a name, the last one counts. Shares are of all JSON objects, ``{}`` included.
     """
-    with temporary_settings(messages.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
-        fields = materialize(_field_counts(messages), "message-fields")
+    lenient = with_settings(messages, {"spark.sql.variant.allowDuplicateKeys": "true"})
+    fields = in_session(materialize(_field_counts(lenient), "message-fields"), messages.sparkSession)
     share = percent("messages", fields.agg(F.sum("objects_begun")).scalar()).alias("share_pct")
     listed = fields.where(all_present("field_name"))
     return listed.select("field_name", "json_type", "messages", share, "first_seen", "last_seen")

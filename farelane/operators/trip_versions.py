@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farelane.functions.json_text import was_sent_as_text
 from farelane.functions.numbers import without_nan
 from farelane.operators.decoding import read_objects
-from farelane.schemas import DELIVERED_TRIP, MESSAGE_POSITION
+from farelane.schemas import DELIVERED_TRIP, MESSAGE_POSITION, Schema
 
 # Ids collide, so a trip is known by where and when it ended as well. Its refund is a trip of its own.
 IDENTITY = ("trip_id", "dropoff_datetime", "dropoff_location_id", "is_refund")
@@ -20,6 +21,12 @@ def has_trip_id() -> Column:
     return F.nullif("trip_id", F.lit("")).isNotNull()
 
 
+def messages_with_ids(messages: DataFrame, fields: Schema) -> DataFrame:
+    """The JSON objects whose ``trip_id`` was sent as non-empty text, with that id and the other typed fields."""
+    trips = read_objects(messages, {"trip_id": "string", **fields})
+    return trips.where(has_trip_id() & was_sent_as_text("msg_value", "trip_id"))
+
+
 def with_identity(trips: DataFrame) -> DataFrame:
     """Add ``is_refund``, the one column of ``IDENTITY`` that trips do not store."""
     return trips.withColumn("is_refund", (F.col("fare_amount") < 0).eqNullSafe(True))
@@ -49,8 +56,8 @@ def collapse_copies(stored: DataFrame) -> DataFrame:
 
 def message_versions(messages: DataFrame) -> DataFrame:
     """Each message that has a trip id, as one version of its trip."""
-    fields = {"trip_id": "string", "dropoff_datetime": "string", "dropoff_location_id": "bigint"}
-    trips = read_objects(messages, fields | dict.fromkeys(_AMOUNTS, "double")).where(has_trip_id())
+    fields = {"dropoff_datetime": "string", "dropoff_location_id": "bigint"}
+    trips = messages_with_ids(messages, fields | dict.fromkeys(_AMOUNTS, "double"))
     stamps = {"updated_at": F.col("msg_timestamp"), "versions": F.lit(1)}
     return with_identity(trips).withColumns(stamps)
 

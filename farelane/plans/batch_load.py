@@ -5,15 +5,19 @@ from __future__ import annotations
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from farelane.operators import reports
+from farelane.functions import measures
+from farelane.functions.labels import payment_name
+from farelane.operators import reports, rollups
 from farelane.operators.adapters import from_raw_names
 from farelane.operators.cleaning import clean_trips
 from farelane.plans.sections import sectioned_report
 from farelane.run_report import Run, RunReport
 from farelane.schemas import METER_TRIP
-from farelane.sources.files import read_raw_trips
+from farelane.sources.monthly import read_monthly_files
 from farelane.sources.table import Table
+from farelane.workspace import materialize
 
 _REPORT = {
     "code": "bigint",
@@ -32,23 +36,24 @@ def load_full_refresh(spark: SparkSession, source: str, target: str, *, recreate
     Reports read the whole table, so it is not partitioned and the load needs no shuffle.
     """
     run = Run("load_full_refresh")
-    raw = read_raw_trips(spark, source, with_files=False)
-    if raw.select().isEmpty() and not raw.inputFiles():
-        raise FileNotFoundError(f"There are no Parquet files in {source}, so the table is left as it is.")
+    raw = read_monthly_files(spark, source, with_files=False)
     table = Table(spark, target, METER_TRIP) if recreate else Table.create(spark, target, METER_TRIP)
     loaded = table.replace(clean_trips(from_raw_names(raw)))
     return run.finish(table.read(), loaded=loaded)
 
 
 def load_report(trips: DataFrame) -> DataFrame:
-    """The ``summary``, the ``hourly`` pattern with bars, and the ``payment`` methods of a trip table."""
-    hourly = reports.with_bars(reports.hourly_pattern(trips))
-    payments = reports.payment_breakdown(trips)
+    """The ``summary``, the ``hourly`` pattern with bars, and the ``payment`` methods of a trip table, from one scan."""
+    by_hour = trips.withColumn("hour", F.hour("pickup_datetime"))
+    totals = rollups.kpi_totals(by_hour, ["hour", "payment_type"], measures.first_trip(), measures.last_trip())
+    totals, figures = materialize(totals, "load-totals"), rollups.pooled_kpis()
+    summary = totals.agg(*figures, F.min("first_trip").alias("first_trip"), F.max("last_trip").alias("last_trip"))
+    hourly, payments = (totals.groupBy(F.col(key).alias("code")).agg(*figures) for key in ("hour", "payment_type"))
     return sectioned_report(
         _REPORT,
-        summary=reports.summary_stats(trips).fillna(0),
-        hourly=hourly.selectExpr("hour AS code", "trips", "avg_fare", "bar"),
-        payment=payments.withColumnsRenamed({"payment_type": "code", "payment_method": "label"}),
+        summary=summary.drop("avg_tip").fillna(0),
+        hourly=reports.with_bars(hourly.dropna(subset=["code"]).select("code", "trips", "avg_fare")),
+        payment=payments.select("code", payment_name("code").alias("label"), "trips", "revenue", "avg_tip"),
     )
 
 

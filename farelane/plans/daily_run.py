@@ -7,18 +7,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.functions.columns import named
 from farelane.functions.labels import payment_name_or_number
+from farelane.functions.numbers import or_zero
 from farelane.functions.times import time_literal
-from farelane.operators import gate, reports
+from farelane.operators import gate, reports, rollups
 from farelane.operators.adapters import canonical_from_stored, stack
 from farelane.plans.publishing import publish_new_files
 from farelane.plans.sections import sectioned_report
 from farelane.run_report import Run, RunReport
-from farelane.schemas import schema_of
+from farelane.schemas import SLIM_MESSAGE, schema_of
 from farelane.sources.table import Table
 from farelane.sources.topics import Topic
 from farelane.streaming.ingest import ingest_trips
-from farelane.workspace import materialize
+from farelane.workspace import materialize, small_frame
 
 _REPORT = {
     "code": "bigint",
@@ -36,17 +38,26 @@ def gate_section(audit: DataFrame) -> DataFrame:
     return sectioned_report(_REPORT, gate=verdict)
 
 
-def daily_report(trips: DataFrame) -> DataFrame:
-    """The ``summary``, ``payment`` mix, busiest of each pickup ``zone`` and ``hourly`` counts of consumed trips."""
-    code = F.col("payment_type")
+def daily_totals(trips: DataFrame) -> DataFrame:
+    """Totals per pickup hour of the day, payment code and pickup zone: one scan for the gate and the whole report."""
+    by_hour = canonical_from_stored(trips).withColumn("hour", F.hour("pickup_datetime"))
+    return rollups.kpi_totals(by_hour, ["hour", "payment_type", "pickup_location_id"], *named(gate.audit_counts()))
+
+
+def daily_report(totals: DataFrame, zones: int = 5) -> DataFrame:
+    """From ``daily_totals``: the ``summary``, ``payment`` mix, busiest pickup ``zone`` and ``hourly`` counts."""
+    figures = rollups.pooled_kpis()
+
+    def by(key: str) -> DataFrame:
+        return totals.groupBy(F.col(key).alias("code")).agg(*figures)
+
+    busiest = reports.ranked(by("pickup_location_id"), [F.desc("trips"), F.asc_nulls_last("code")], zones)
     return sectioned_report(
         _REPORT,
-        summary=reports.kpi_summary(trips),
-        payment=reports.payment_breakdown(trips).select(
-            code.alias("code"), payment_name_or_number(code).alias("label"), "trips", "revenue"
-        ),
-        zone=reports.top_pickup_zones(trips).selectExpr("zone_id AS code", "place AS label", "trips"),
-        hourly=reports.hourly_from_text(trips).selectExpr("hour AS code", "trips"),
+        summary=totals.agg(*figures),
+        payment=by("payment_type").select("code", payment_name_or_number("code").alias("label"), "trips", "revenue"),
+        zone=busiest.selectExpr("code", "place AS label", "trips"),
+        hourly=by("hour").dropna(subset=["code"]).select("code", "trips"),
     )
 
 
@@ -61,14 +72,17 @@ def daily_ingest_gate_report(
     """
     run = Run("daily_ingest_gate_report")
     published = publish_new_files(spark, source, topic, f"{target}/publisher").run()
-    consumed = ingest_trips(topic, f"{target}/consumer", clock).run()
+    # The consumer takes the very types that are published, so no published row can fail to fit.
+    consumed = ingest_trips(topic, f"{target}/consumer", clock, SLIM_MESSAGE).run()
 
-    audit = materialize(gate.quality_gate(canonical_from_stored(consumed.result), threshold), "gate-audit")
+    totals = materialize(daily_totals(consumed.result), "daily-totals")
+    audit = totals.agg(*(or_zero(F.sum(name)).alias(name) for name in gate.audit_counts()))
+    audit = gate.with_verdict(small_frame(spark, schema_of(audit), audit.collect()), threshold)
     entry = audit.withColumn("checked_at", time_literal(clock))
     Table.create(spark, f"{target}/gate_log", schema_of(entry)).append(entry)
     gate.require_pass(audit)
 
-    report = stack([gate_section(audit), daily_report(consumed.result)])
+    report = stack([gate_section(audit), daily_report(totals)])
     table = Table.create(spark, f"{target}/report", schema_of(report))
     table.replace(report)
     return run.finish(table.read(), **published.counts, **consumed.counts)

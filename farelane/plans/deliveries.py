@@ -17,6 +17,7 @@ from farelane.operators.trip_versions import IDENTITY, has_trip_id, winning_deli
 from farelane.plans.sections import sectioned_report
 from farelane.plans.warehouse import (
     Warehouse,
+    daily_summary_table,
     load_append,
     refresh_daily_summary,
     refresh_days,
@@ -27,7 +28,7 @@ from farelane.run_report import Run, RunReport
 from farelane.schemas import DELIVERY_FILE, schema_of
 from farelane.sources.files import read_deliveries
 from farelane.sources.storage import StoragePath
-from farelane.sources.table import BY_DROPOFF_DATE
+from farelane.sources.table import BY_PICKUP_DATE, Table
 from farelane.workspace import materialize
 
 _REPORT = {
@@ -37,6 +38,7 @@ _REPORT = {
     **dict.fromkeys(("revenue", "avg_fare", "avg_distance", "avg_tip_pct"), "double"),
     **dict.fromkeys(("first_trip", "last_trip"), "timestamp_ntz"),
 }
+_INTAKE = {"source_folder": "string", "intake": "int"}
 
 
 def _load_id(source: str, warehouse: Warehouse, clock: datetime) -> str:
@@ -73,25 +75,56 @@ def append_rollup_and_report(source: str, warehouse: Warehouse, clock: datetime)
 
 
 def refresh_changed_days(source: str, warehouse: Warehouse, clock: datetime) -> RunReport:
-    """Append every delivered row and rewrite only those days of ``daily_summary`` that they touch.
+    """Append the rows of the files not loaded before, and rewrite only the days of ``daily_summary`` that they touch.
 
-    The result is the whole rollup, with the rewritten days marked ``refreshed``.
+    Files go to ``loaded_files`` before any row moves, and a run first completes the previous one, so repeating the
+    refresh changes nothing, at any clock. The result is the whole rollup, with the days of the latest intake of
+    files marked ``refreshed``. A rollup that was never built is built in full first.
     """
     run = Run("refresh_changed_days")
-    deliveries = read_deliveries(warehouse.spark, source)
-    appended = load_append(deliveries, warehouse, clock, _load_id(source, warehouse, clock))
-    dates = warehouse.trips.partitioning.labels_in(deliveries)
-    summary = refresh_days(warehouse, dates)
+    spark, source = warehouse.spark, str(StoragePath(warehouse.spark, source))
+    log = warehouse.table("loaded_files", {"source_path": "string", **_INTAKE})
+    summary = daily_summary_table(warehouse)
+    if summary.read().isEmpty():
+        refresh_daily_summary(warehouse)
+    warehouse.file_trips()
+
+    def take_in(intake: int, folder: str) -> tuple[int, list[str]]:
+        files, write_id = log.read().where(F.col("intake") == intake), f"refresh.{intake}"
+        rows = read_deliveries(spark, folder).join(files, "source_path", "left_semi")
+        appended, dates = load_append(rows, warehouse, clock, write_id), BY_PICKUP_DATE.labels_in(rows)
+        if not summary.has_write(write_id):
+            refresh_days(warehouse, dates, write_id)
+        return appended, dates
+
+    intake, folder = _latest_intake(log)
+    if intake and not summary.has_write(f"refresh.{intake}"):
+        take_in(intake, folder)
+    if log.append(_new_files(read_deliveries(spark, source).select("source_path").distinct(), log, source, intake + 1)):
+        intake, folder = intake + 1, source
+    appended, dates = take_in(intake, folder) if folder == source else (0, [])
     result = summary.read().withColumn("refreshed", summary.partitioning.label().isin(dates))
     return run.finish(result, appended=appended, days=len(dates))
 
 
-def _stored_versions(trips: DataFrame, winners: DataFrame) -> DataFrame:
+def _latest_intake(log: Table) -> tuple[int, str | None]:
+    """The number of the last run that logged files, and the folder that it took them from."""
+    return log.read().select("intake", "source_folder").orderBy(F.desc("intake")).first() or (0, None)
+
+
+def _new_files(files: DataFrame, log: Table, source: str, intake: int) -> DataFrame:
+    """Those of a folder's files that are not in the log, stamped for it."""
+    logged = log.read().where(F.col("source_folder") == source)
+    stamps = {"source_folder": F.lit(source), "intake": F.lit(intake)}
+    return files.join(logged, "source_path", "left_anti").withColumns(stamps)
+
+
+def _stored_versions(warehouse: Warehouse, winners: DataFrame) -> DataFrame:
     """The identities of the delivered trips that are stored already, with the pickup dates that hold them.
 
-    The dropoff time is part of an identity, so only trips that ended on a delivered date need to be joined.
+    The dropoff time is part of an identity, so only dates with trips that ended on a delivered date are read.
     """
-    candidates = with_identity(trips.where(BY_DROPOFF_DATE.label().isin(BY_DROPOFF_DATE.labels_in(winners))))
+    candidates = with_identity(warehouse.trips.read(warehouse.dates_ending_like(winners)))
     matches = join_null_safe(candidates, winners, IDENTITY, "left_semi")
     return matches.select(*IDENTITY, date_of("pickup_datetime").alias("pickup_datetime")).distinct()
 
@@ -117,7 +150,7 @@ def merge_deliveries(source: str, warehouse: Warehouse, clock: datetime) -> RunR
 
     trips = warehouse.trips
     winners = materialize(stamped(winning_deliveries(deliveries), clock), "winning-deliveries")
-    outdated = materialize(_stored_versions(trips.read(), winners), "outdated-trips")
+    outdated = materialize(_stored_versions(warehouse, winners), "outdated-trips")
     dates = trips.partitioning.labels_in(stack([winners, outdated]))
     with_actions = trips.with_extra_columns({"action": "string"})
     rewritten = with_actions.replace_partitions(_upsert(trips.read(dates), winners, outdated), dates)
@@ -138,12 +171,11 @@ def gate_deliveries(
     run = Run("gate_deliveries")
     spark, source = warehouse.spark, str(StoragePath(warehouse.spark, source))
     verdicts = gate.gate_files(read_deliveries(spark, source), threshold)
-    bookkeeping = {"source_folder": "string", "intake": "int"}
-    log = warehouse.table("delivery_log", {**schema_of(verdicts), "warehouse_rows": "bigint", **bookkeeping})
+    log = warehouse.table("delivery_log", {**schema_of(verdicts), "warehouse_rows": "bigint", **_INTAKE})
     quarantine = warehouse.table("refused_deliveries", DELIVERY_FILE)
 
     def move_rows(intake: int, folder: str) -> dict[str, int]:
-        write_id = f"intake-{intake}"
+        write_id = f"intake.{intake}"
         if quarantine.has_write(write_id):
             return {}
         rows, files = read_deliveries(spark, folder), log.read().where(F.col("intake") == intake)
@@ -152,19 +184,13 @@ def gate_deliveries(
         appended = load_append(accepted, warehouse, clock, write_id)
         return {"appended": appended, "refused": quarantine.append(refused, write_id)}
 
-    previous = log.read().orderBy(F.desc("intake")).first()
-    if previous:
-        move_rows(previous.intake, previous.source_folder)
-    intake = previous.intake + 1 if previous else 1
+    intake, folder = _latest_intake(log)
+    if intake:
+        move_rows(intake, folder)
 
     # One row per file passes through this window: no more than the file listing that Spark already holds.
     added = F.sum(F.when(F.col("accepted"), F.col("row_count")).otherwise(0)).over(Window.orderBy("source_path"))
-    stamps = {"source_folder": F.lit(source), "intake": F.lit(intake)}
-    from_source = F.col("source_folder") == source
-    new_files = log.append(
-        verdicts.join(log.read().where(from_source), "source_path", "left_anti")
-        .withColumn("warehouse_rows", warehouse.trips.read().count() + added)
-        .withColumns(stamps)
-    )
-    moved = move_rows(intake, source) if new_files else {}
-    return run.finish(log.read().where(from_source).drop(*bookkeeping), new_files=new_files, **moved)
+    judged = _new_files(verdicts, log, source, intake + 1)
+    new_files = log.append(judged.withColumn("warehouse_rows", warehouse.trips.read().count() + added))
+    moved = move_rows(intake + 1, source) if new_files else {}
+    return run.finish(log.read().where(F.col("source_folder") == source).drop(*_INTAKE), new_files=new_files, **moved)

@@ -9,6 +9,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farelane.functions import measures
 from farelane.functions.times import time_literal
 from farelane.operators import decoding, profiling, quality
 from farelane.operators.quality_rules import Rule, report_rules, row_rules
@@ -59,13 +60,20 @@ def run_quality_report(
     if sample_size is not None:
         trips = materialize(random_sample(trips, sample_size, file_position()), "quality-sample")
 
-    profiles = {"numeric_profile": profiling.numeric_profile(trips), "value_counts": profiling.value_counts(trips)}
+    # One scan gives the figures of every category value and, under a null name, those of all trips.
+    figures = [*quality.rule_counts(rules), F.array(*profiling.numeric_profiles()).alias("profiles"), measures.trips()]
+    groups = materialize(profiling.by_value(trips, [None, *profiling.CATEGORY_FIELDS]).agg(*figures), "quality-figures")
+    overall = trips.agg(*figures) if groups.isEmpty() else groups.where(F.isnull("column_name"))
+    profiles = {
+        "numeric_profile": overall.select(F.inline("profiles")),
+        "value_counts": profiling.ranked_values(groups.where(F.isnotnull("column_name"))),
+    }
     for name, profile in profiles.items():
         rows = profile.withColumn("reported_at", time_literal(clock))
         table = Table.create(spark, f"{report_folder}/{name}", schema_of(rows))
         table.append(rows, f"report-{clock:%Y%m%d_%H%M%S}")
 
-    report = materialize(quality.quality_report(trips, rules), "quality-report")
+    report = quality.graded(overall, rules)
     write_quality_report(quality.report_document(report, rules, clock), report_folder, clock)
     return run.finish(report, checks=len(rules))
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farelane.functions.numbers import without_nan
 from farelane.functions.times import time_literal
@@ -14,7 +15,7 @@ from farelane.operators import rollups, sketches
 from farelane.operators.trip_versions import collapse_copies
 from farelane.run_report import Run, RunReport
 from farelane.schemas import STORED_TRIP, Schema, schema_of
-from farelane.sources.table import BY_PICKUP_DATE, Partitioning, Partitions, Table
+from farelane.sources.table import BY_DROPOFF_DATE, BY_PICKUP_DATE, Partitioning, Partitions, Table
 
 _BY_TRIP_DATE = Partitioning("pickup_date", "trip_date")
 
@@ -35,6 +36,28 @@ class Warehouse:
         """The trips, uncleaned and filed by pickup date. ``adopt`` starts it from an existing export."""
         return self.table("trips", STORED_TRIP, BY_PICKUP_DATE)
 
+    def file_trips(self) -> None:
+        """Copy adopted trips into their dates' folders, once, so that work on a few dates reads only those."""
+        if not self.trips.is_filed():
+            self.trips.replace(self.trips.read())
+
+    def dates_ending_like(self, others: DataFrame) -> list[str]:
+        """The pickup dates that hold a trip with the dropoff date, or the missing dropoff, of one of ``others``.
+
+        Clocks can be wrong by years, so no fixed look-back would do. The small table ``trip_days`` lists instead the
+        pairs of pickup and dropoff date in each write, and a write is scanned for it only once.
+        """
+        self.file_trips()
+        days = self.table("trip_days", dict.fromkeys(("trips_write", "pickup_date", "dropoff_date"), "string"))
+        indexed = {write for (write,) in days.read().select("trips_write").distinct().collect()}
+        pieces, dropoff_date = self.trips.pieces(), BY_DROPOFF_DATE.label().alias("dropoff_date")
+        if new := [piece for piece in pieces if piece.write not in indexed]:
+            found = self.trips.scan(new).select("write", "pickup_date", dropoff_date).distinct()
+            gone = indexed - {piece.write for piece in pieces}
+            days.replace(days.read().where(~F.col("trips_write").isin(gone)).union(found))
+        holding = days.read().join(others.select(dropoff_date).distinct(), "dropoff_date", "left_semi")
+        return [date for (date,) in holding.select("pickup_date").distinct().collect()]
+
 
 def stamped(trips: DataFrame, clock: datetime) -> DataFrame:
     """Trips as the warehouse stores them when it loads them at ``clock``."""
@@ -80,19 +103,17 @@ def refresh_daily_sketches(warehouse: Warehouse) -> RunReport:
     return refresh_rollup("daily_sketches", sketches.daily_sketches(warehouse.trips.read()), warehouse)
 
 
-def refresh_days(warehouse: Warehouse, dates: Partitions) -> Table:
-    """Recompute some dates of ``daily_summary`` from those dates' trips alone, and return the table.
+def daily_summary_table(warehouse: Warehouse) -> Table:
+    summary = rollups.daily_summary(rollups.borough_hours(warehouse.trips.read([])))
+    return warehouse.table("daily_summary", schema_of(summary), _BY_TRIP_DATE)
 
-    A rollup that was never built is built in full.
-    """
+
+def refresh_days(warehouse: Warehouse, dates: Partitions, write_id: str | None = None) -> None:
+    """Recompute some dates of ``daily_summary`` from those dates' trips alone."""
     dates = list(dates)
+    warehouse.file_trips()
     summary = rollups.daily_summary(rollups.borough_hours(warehouse.trips.read(dates)))
-    table = warehouse.table("daily_summary", schema_of(summary), _BY_TRIP_DATE)
-    if table.read().isEmpty():
-        refresh_daily_summary(warehouse)
-    else:
-        table.replace_partitions(summary, dates)
-    return table
+    warehouse.table("daily_summary", schema_of(summary), _BY_TRIP_DATE).replace_partitions(summary, dates, write_id)
 
 
 def compact_trips(warehouse: Warehouse, dates: Partitions | None = None) -> RunReport:

@@ -70,6 +70,11 @@ def active_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return intervals.active_trips(DataFolder(spark, data_dir).clean_trips())
 
 
+def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after a dropoff the next pickup comes in the same zone, by zone and hour of the day."""
+    return intervals.next_pickup_waits(DataFolder(spark, data_dir).clean_trips())
+
+
 def zone_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely a cab that keeps following passengers is to be in each zone."""
     return rank.zone_rank(DataFolder(spark, data_dir).clean_trips())

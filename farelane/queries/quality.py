@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from farelane.operators import gate, quality
+from farelane.operators.adapters import from_raw_names, in_usual_types, stack
+from farelane.operators.cleaning import clean_trips
+from farelane.operators.drift import distribution_shift
 from farelane.operators.quality_rules import report_rules, row_rules
 from farelane.operators.sampling import random_sample
 from farelane.plans import quality_checks
@@ -48,3 +51,10 @@ def sampled_quality_estimate(spark: SparkSession, data_dir: str, size: int = 10_
     sample = random_sample(DataFolder(spark, data_dir).geo_trips(), size, file_position())
     checks = quality.check_rules(sample, row_rules())
     return checks.selectExpr("check_name", "total_records AS sample_size", "pct AS est_validity_pct")
+
+
+def monthly_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each monthly file's distances, fares, totals, passengers and durations are from the previous file's."""
+    data = DataFolder(spark, data_dir)
+    trips = from_raw_names(stack(map(in_usual_types, (data.raw_trips(), data.table("archive_trips")))))
+    return distribution_shift(clean_trips(trips))

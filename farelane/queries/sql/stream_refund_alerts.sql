@@ -1,5 +1,7 @@
 WITH payments AS (
-    SELECT *, round(abs(total_amount)::DECIMAL(24, 6), 2) AS amount FROM {{messages}} WHERE trip_id <> ''
+    SELECT *, round(abs(total_amount)::DECIMAL(24, 6), 2) AS amount
+    FROM {{messages}}
+    WHERE trip_id <> '' AND json_type(doc, 'trip_id') = 'VARCHAR'
 )
 SELECT
     refund.msg_partition, refund.msg_offset, refund.trip_id, -refund.total_amount AS refund_amount,

@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -44,17 +43,13 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
-@contextmanager
-def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change SQL settings for the length of a block.
-
-    A setting that has the value already is left alone, so overlapping blocks in two threads cannot make it stick.
-    """
-    usual = {key: current for key, value in settings.items() if (current := spark.conf.get(key)) != value}
-    for key in usual:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key, value in usual.items():
-            spark.conf.set(key, value)
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """The same rows in a copy of their session that has other SQL settings. The caller's session is not touched."""
+    spark = rows.sparkSession
+    return in_session(rows, SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings)))
+
+
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same plan, to be run by another session of the application."""
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, rows._jdf.logicalPlan()), spark)

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from farelane.schemas import DELIVERY_FILE, RAW_TRIP, Schema, ddl
 from farelane.sources.storage import StoragePath
 
 _NESTED_PARQUET_FILES = {"recursiveFileLookup": "true", "pathGlobFilter": "*.parquet"}
+_BATCH_BYTES = 4 << 30
 
 
 def scan_parquet(spark: SparkSession, path: str, schema: Schema | None = None) -> DataFrame:
@@ -25,18 +29,30 @@ def scan_parquet_recursive(spark: SparkSession, folder: str, schema: Schema) ->
 
 
 def watch_parquet(
-    spark: SparkSession, folder: str, schema: Schema, files_per_batch: int | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: Schema,
+    files_per_batch: int | None = None,
+    options: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Like ``scan_parquet_recursive``, as a stream that delivers each file once, however old it is."""
-    reader = spark.readStream.schema(ddl(schema)).options(**_NESTED_PARQUET_FILES)
+    """Like ``scan_parquet_recursive``, as a stream."""
+    return watch_files(spark.readStream.format("parquet").schema(ddl(schema)), folder, files_per_batch, options)
+
+
+def watch_files(
+    reader: DataStreamReader, folder: str, files_per_batch: int | None, options: Mapping[str, str] | None
+) -> DataFrame:
+    """Deliver each ``.parquet`` file under a folder once, however old it is, in batches of a limited size.
+
+    The limit is ``files_per_batch``, or else the option ``maxBytesPerTrigger``, which is 4 GiB by default.
+    """
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": _BATCH_BYTES}
     # By default Spark passes over files dated a week before the newest, as copied archives often are.
-    reader = reader.option("maxFileAge", "36500d")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    reader = reader.option("maxFileAge", "36500d").options(**_NESTED_PARQUET_FILES, **limit)
+    return reader.options(**(options or {})).load(str(folder))
 
 
-def _with_source_file(files: DataFrame) -> DataFrame:
+def with_source_file(files: DataFrame) -> DataFrame:
     """Name each row's file, unless the row already says which file it first came from."""
     name = F.col("_metadata.file_name")
     recorded = "source_file" in files.columns
@@ -44,29 +60,18 @@ def _with_source_file(files: DataFrame) -> DataFrame:
 
 
 def read_raw_trips(spark: SparkSession, folder: str, *, with_files: bool = True) -> DataFrame:
-    """The meters' monthly files under their own column names, by default with each row's ``source_file``.
+    """Monthly files that are known to have the current types, by default with each row's ``source_file``.
 
+    No footer is read beforehand; ``monthly.read_monthly_files`` does that, and takes older files too.
     Spark keeps producing file metadata even if the column is later dropped, so leave it out when unused.
     """
     trips = scan_parquet_recursive(spark, folder, RAW_TRIP)
-    return _with_source_file(trips) if with_files else trips.drop("source_file")
-
-
-def watch_raw_trips(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """``read_raw_trips`` as a stream of new files."""
-    return _with_source_file(watch_parquet(spark, folder, RAW_TRIP, files_per_batch))
+    return with_source_file(trips) if with_files else trips.drop("source_file")
 
 
 def read_source_files(spark: SparkSession, folder: str) -> DataFrame:
     """Only each row's ``source_file``, which works whatever other columns and types the files have."""
-    return _with_source_file(scan_parquet_recursive(spark, folder, {"source_file": "string"}))
-
-
-def read_periods(spark: SparkSession, folder: str) -> list[DataFrame]:
-    """One DataFrame for each ``.parquet`` entry of a folder, each with its own columns and types."""
-    root = StoragePath(spark, folder)
-    periods = [name for name in root.names() if name.endswith(".parquet")]
-    return [_with_source_file(scan_parquet(spark, str(root / name))) for name in periods]
+    return with_source_file(scan_parquet_recursive(spark, folder, {"source_file": "string"}))
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:

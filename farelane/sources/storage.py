@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import copy
+import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# What reading a file raises while it is being written, or after its writer was stopped.
+_HALF_WRITTEN = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
+
 
 class StoragePath:
     """A path on HDFS, an object store or the local disk, with the session's Hadoop settings."""
@@ -18,6 +23,7 @@ class StoragePath:
         path = self._new_path(str(location))
         self._file_system = path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self._path = self._file_system.makeQualified(path)
+        self._is_own = False
 
     def __truediv__(self, name: str) -> StoragePath:
         child = copy.copy(self)
@@ -27,6 +33,10 @@ class StoragePath:
     def __str__(self) -> str:
         return self._path.toString()
 
+    @property
+    def name(self) -> str:
+        return self._path.getName()
+
     def uri_path(self) -> str:
         """The path without scheme and host, percent-encoded as in Spark's ``_metadata.file_path``."""
         return self._path.toUri().getRawPath()
@@ -34,6 +44,10 @@ class StoragePath:
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files under the folder."""
+        return self._file_system.getContentSummary(self._path).getLength()
+
     def names(self) -> list[str]:
         """The folder's entries in order, without those that Spark treats as hidden."""
         if not self.exists():
@@ -45,22 +59,33 @@ class StoragePath:
         if not self._file_system.mkdirs(self._path):
             raise OSError(f"Cannot create {self}")
 
-    def temporary_child(self, prefix: str) -> StoragePath:
-        """Make a new, uniquely named folder in this one, to be removed when the application ends."""
-        child = self / f"{prefix}-{uuid.uuid4().hex}"
+    def new_child(self, prefix: str) -> StoragePath:
+        """Make a new, uniquely named folder in this one. Only such a folder, or what is in it, can be removed."""
+        child = self / f"{prefix}{uuid.uuid4().hex}"
         child.make_folder()
+        child._is_own = True
+        return child
+
+    def remove(self) -> None:
+        if not self._is_own:
+            raise PermissionError(f"{self} was not made in this run")
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
+
+    def temporary_child(self, prefix: str) -> StoragePath:
+        """A new folder in this one that is removed when the application ends."""
+        child = self.new_child(f"{prefix}-")
         self._file_system.deleteOnExit(child._path)
         return child
 
     @contextmanager
     def passing_child(self, prefix: str) -> Iterator[StoragePath]:
-        """Make a new, uniquely named folder in this one, and remove it when the block ends."""
+        """A new folder in this one that is removed when the block ends."""
         child = self.temporary_child(prefix)
         try:
             yield child
         finally:
-            self._file_system.delete(child._path, True)
-            self._file_system.cancelDeleteOnExit(child._path)
+            child.remove()
 
     def rename(self, target: StoragePath) -> None:
         """Give the file or folder a name that is not in use yet."""
@@ -69,11 +94,11 @@ class StoragePath:
         if not self._file_system.rename(self._path, target._path):
             raise OSError(f"Cannot rename {self} to {target}")
 
-    def write_text(self, text: str) -> None:
-        """Write a new small file. An existing file is never overwritten."""
-        if self.exists():
+    def write_text(self, text: str, *, overwrite: bool = False) -> None:
+        """Write a small file. An existing one is an error unless ``overwrite`` is set."""
+        if not overwrite and self.exists():
             raise FileExistsError(str(self))
-        stream = self._file_system.create(self._path, False)
+        stream = self._file_system.create(self._path, overwrite)
         try:
             stream.write(text.encode())
         finally:
@@ -85,3 +110,35 @@ class StoragePath:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+
+class Pointer:
+    """A folder's small JSON state, which one writer replaces and anyone reads, without listing or renaming.
+
+    Versions go into two files in turn, so the previous one is still whole if a write is cut short.
+    """
+
+    def __init__(self, folder: StoragePath):
+        self.folder = folder
+        self._slots = [folder / f"_state-{slot}.json" for slot in range(2)]
+
+    def read(self) -> dict | None:
+        return self._latest()[1]
+
+    def write(self, state: dict) -> None:
+        version = self._latest()[0] + 1
+        self._slots[version % 2].write_text(json.dumps([version, state]), overwrite=True)
+
+    def _latest(self) -> tuple[int, dict | None]:
+        return max(map(self._held_by, self._slots), key=lambda held: held[0])
+
+    @staticmethod
+    def _held_by(slot: StoragePath) -> tuple[int, dict | None]:
+        try:
+            return json.loads(slot.read_text()) if slot.exists() else (0, None)
+        except json.JSONDecodeError:
+            return 0, None
+        except Py4JJavaError as error:
+            if error.java_exception.getClass().getName() not in _HALF_WRITTEN:
+                raise
+            return 0, None

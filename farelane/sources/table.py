@@ -1,25 +1,20 @@
 """Parquet tables that a failed or repeated job cannot damage.
 
-Overwriting a Parquet folder empties it before the new rows exist, and appending twice doubles them. Here
-every write goes to a new numbered folder and counts only once it is marked complete::
+Overwriting a Parquet folder empties it before the new rows exist, and appending twice doubles them. Here every write
+goes to a new folder, and then one small pointer is switched to the *pieces* that make up the table::
 
-    trips/00000001.create.6f1c/_definition.json
-    trips/00000002.append.load-0324/pickup_date=2024-03-24/part-0.parquet
-    trips/00000003.patch.90ab/pickup_date=2024-03-24/part-0.parquet
+    trips/_state-0.json
+    trips/write=6f1c/pickup_date=2024-03-24/part-0.parquet
 
-An ``append`` adds to the earlier writes and a ``patch`` hides the partitions that it holds. Every other kind
-starts afresh and records the table's definition. Nothing is overwritten or deleted, so a job can read the table
-that it is replacing. A table takes one writer at a time and any number of readers.
+So a job can read the table that it is replacing. A table takes one writer at a time and any number of readers.
 """
 
 from __future__ import annotations
 
 import copy
-import json
 import re
-import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -28,18 +23,14 @@ from pyspark.sql import functions as F
 
 from farelane.functions.times import date_of, iso_text
 from farelane.schemas import Schema, conform, ddl
-from farelane.session import temporary_settings
+from farelane.session import with_settings
 from farelane.sources.files import scan_parquet_recursive
-from farelane.sources.storage import StoragePath
+from farelane.sources.storage import Pointer, StoragePath
 
 UNDATED = "undated"
 
 Partitions = Iterable[str | date]
 
-_COMPLETE = "_COMPLETE"
-_DEFINITION = "_definition.json"
-_WRITE_NAME = re.compile(r"(\d{8})\.(create|adopt|flat|replace|patch|append)\.([\w-]+)", re.ASCII)
-
 # Each partition costs a file however few its rows, so small ones must not all be merged into one task.
 _MANY_SMALL_FILES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
@@ -58,7 +49,7 @@ class Partitioning(NamedTuple):
         return F.coalesce(text, F.lit(UNDATED))
 
     def labels_in(self, rows: DataFrame) -> list[str]:
-        """The partitions in which ``rows`` belong. The calendar bounds their number, not the row count."""
+        """The partitions in which ``rows`` belong: no more names than a table of them has folders."""
         return sorted(label for (label,) in rows.select(self.label()).distinct().collect())
 
 
@@ -66,79 +57,52 @@ BY_PICKUP_DATE = Partitioning("pickup_date", "pickup_datetime")
 BY_DROPOFF_DATE = Partitioning("dropoff_date", "dropoff_datetime")
 
 
-class _Write(NamedTuple):
-    number: int
-    kind: str
-    write_id: str
+class Piece(NamedTuple):
+    """What one write put in one partition. A table without partitioning has the single partition ``""``."""
 
-    @property
-    def name(self) -> str:
-        return f"{self.number:08d}.{self.kind}.{self.write_id}"
+    folder: str
+    partition: str
+    size: int
 
     @property
-    def starts_afresh(self) -> bool:
-        return self.kind not in ("append", "patch")
-
-
-class _Contents(NamedTuple):
-    """The last write that started afresh, the data folders in use with their partitions, and those patched."""
-
-    base: _Write
-    folders: dict[str, str]
-    patched: set[str]
-
-
-def _writes_in(root: StoragePath) -> list[_Write]:
-    """Every write that was begun, complete or not, newest first."""
-    matches = filter(None, map(_WRITE_NAME.fullmatch, reversed(root.names())))
-    return [_Write(int(match[1]), match[2], match[3]) for match in matches]
-
+    def write(self) -> str:
+        return self.folder.partition("/")[0].removeprefix("write=")
 
-def _is_complete(root: StoragePath, write: _Write) -> bool:
-    return (root / write.name / _COMPLETE).exists()
 
-
-def _definition_of(root: StoragePath, write: _Write) -> dict:
-    return json.loads((root / write.name / _DEFINITION).read_text())
+def _writer_and_number(write_id: str) -> tuple[str, int]:
+    if not (match := re.fullmatch(r"([\w-]+)(?:\.(\d+))?", write_id, re.ASCII)):
+        raise ValueError(f"A write id is a name of letters, digits, '_' and '-', or name.number, unlike {write_id!r}")
+    return match[1], int(match[2] or 0)
 
 
 class Table:
     """A typed table in a folder. Get one from ``Table.create`` or ``Table.open``.
 
-    The constructor neither looks at the folder nor writes to it. Calling ``replace`` on such a table recreates
-    it: the new definition and rows take the place of any old ones in one step.
+    The constructor does not look at the folder. Calling ``replace`` on such a table recreates it in one step.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: Schema, partitioning: Partitioning | None = None):
-        self.spark = spark
+        self.spark, self.schema, self.partitioning = spark, dict(schema), partitioning
         self.root = StoragePath(spark, path)
-        self.schema = dict(schema)
-        self.partitioning = partitioning
-        self._definition = {"schema": self.schema, "partitioning": partitioning}
-        self._listed: dict[_Write, dict[str, str]] = {}
+        self.own_writes: dict[str, StoragePath] = {}
+        self._pointer = Pointer(self.root)
+        self._definition = {"schema": self.schema, "partitioning": partitioning and list(partitioning)}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
         """An existing table, with the schema and partitioning that it was created with."""
-        root = StoragePath(spark, path)
-        for write in _writes_in(root):
-            if write.starts_afresh and _is_complete(root, write):
-                stored = _definition_of(root, write)
-                partitioning = Partitioning(*stored["partitioning"]) if stored["partitioning"] else None
-                return cls(spark, path, stored["schema"], partitioning)
-        raise FileNotFoundError(f"There is no table at {root}")
+        if not (state := Pointer(StoragePath(spark, path)).read()):
+            raise FileNotFoundError(f"There is no table at {path}")
+        return cls(spark, path, state["schema"], state["partitioning"] and Partitioning(*state["partitioning"]))
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, schema: Schema, partitioning: Partitioning | None = None) -> Table:
         """Create the table if it is missing. One of another shape is an error, so loaders cannot mix their rows."""
         table = cls(spark, path, schema, partitioning)
-        try:
-            existing = cls.open(spark, path)._definition
-        except FileNotFoundError:
-            (table._begin("create") / _COMPLETE).write_text("")
-            return table
-        if existing != table._definition:
-            raise ValueError(f"The table at {table.root} exists with another definition: {existing}")
+        if not (state := table._pointer.read()):
+            table._commit([])
+        elif state | table._definition != state:
+            raise ValueError(f"The table at {table.root} exists with another definition: {state['schema']}")
         return table
 
     def with_extra_columns(self, extra: Schema) -> Table:
@@ -147,137 +111,106 @@ class Table:
         wider.schema = {**self.schema, **extra}
         return wider
 
-    def read(self, partitions: Partitions | None = None, *, excluding: Partitions = ()) -> DataFrame:
-        """The rows as of now, or only those of some partitions. Later writes do not change the result."""
-        contents = self._contents()
-        wanted = None if partitions is None else set(map(str, partitions))
-        unwanted = set(map(str, excluding))
-        root = str(self.root)
-        paths = [
-            f"{root}/{folder}"
-            for folder, partition in contents.folders.items()
-            if partition not in unwanted and (wanted is None or partition in wanted)
-        ]
-        if paths:
-            rows = self.spark.read.schema(ddl(self.schema)).parquet(*paths)
-        else:
-            rows = conform(self.spark.range(0).select().limit(0), self.schema, fill_missing=True)
-        if contents.base.kind in ("adopt", "flat"):
-            return rows.union(self._read_unfiled(contents.base, wanted, unwanted | contents.patched))
-        return rows
+    def pieces(self) -> list[Piece]:
+        return [Piece(*piece) for piece in self._state()["pieces"]]
 
     def partitions(self) -> Counter[str]:
-        """The partitions that have folders, each with the number of writes that its rows are spread over.
-
-        A table without partitioning has the single partition ``""``.
-        """
-        return Counter(self._contents().folders.values())
+        """The partitions that have folders, each with its number of pieces."""
+        return Counter(piece.partition for piece in self.pieces())
+
+    def is_filed(self) -> bool:
+        """Whether all rows are in pieces, and none in adopted or flat files, which every read has to scan."""
+        return not self._state()["unfiled"]
+
+    def scan(self, pieces: Sequence[Piece]) -> DataFrame:
+        """The rows of some pieces, with their ``write`` and partition as columns by which Spark prunes files."""
+        folders = ["write", self.partitioning.name] if self.partitioning else ["write"]
+        schema = self.schema | dict.fromkeys(folders, "string")
+        if not pieces:
+            return conform(self.spark.range(0).select().limit(0), schema, fill_missing=True)
+        root = str(self.root)
+        paths = (f"{root}/{piece.folder}" for piece in pieces)
+        return self.spark.read.schema(ddl(schema)).option("basePath", root).parquet(*paths)
+
+    def read(
+        self, partitions: Partitions | None = None, *, excluding: Partitions = (), labelled: bool = False
+    ) -> DataFrame:
+        """The rows as of now, or those of some partitions. ``labelled`` adds the partition, to filter or join on."""
+        state, wanted = self._state(), None if partitions is None else set(map(str, partitions))
+        rows = self.scan([Piece(*piece) for piece in state["pieces"] if wanted is None or piece[1] in wanted])
+        if state["unfiled"]:
+            unfiled = scan_parquet_recursive(self.spark, str(self.root / state["unfiled"]), self.schema)
+            if self.partitioning:
+                label = self.partitioning.label()
+                unfiled = unfiled.withColumn(self.partitioning.name, label).where(~label.isin(state["hidden"]))
+            rows = rows.unionByName(unfiled, allowMissingColumns=True)
+        if not self.partitioning:
+            return rows.drop("write")
+        label = F.col(self.partitioning.name)
+        rows = rows.where(~label.isin(*map(str, excluding)) & (wanted is None or label.isin(wanted)))
+        return rows.drop("write") if labelled else rows.drop("write", label)
 
     def has_write(self, write_id: str) -> bool:
-        """Whether a write with this id has completed."""
-        attempts = (write for write in _writes_in(self.root) if write.write_id == write_id)
-        return any(_is_complete(self.root, write) for write in attempts)
+        """Whether a write with this id has completed. Of ids like ``name.7``, only the highest number is kept."""
+        writer, number = _writer_and_number(write_id)
+        return self._state()["writers"].get(writer, -1) >= number
 
     def append(self, rows: DataFrame, write_id: str | None = None) -> int:
         """Add rows and return their number. Repeating a completed ``write_id`` adds nothing."""
-        if write_id and self.has_write(write_id):
-            return 0
-        return self._write(rows, self._begin("append", write_id))
+        return 0 if write_id and self.has_write(write_id) else self.replace_pieces(rows, [], write_id)
 
     def replace(self, rows: DataFrame, *, flat: bool = False) -> int:
-        """Replace all the rows at once and return the new number.
+        """Replace all the rows at once. ``flat`` spares a small table a tiny file for each partition."""
+        count, pieces = self._write(rows, None if flat else self.partitioning)
+        unfiled = pieces.pop().folder if flat and pieces else None
+        self._commit(pieces, unfiled=unfiled, hidden=[])
+        return count
 
-        ``flat`` spares a small table a tiny file for each partition; partitions can still be replaced later.
-        """
-        flat = flat and self.partitioning is not None
-        return self._write(rows, self._begin("flat" if flat else "replace"), flat=flat)
-
-    def replace_partitions(self, rows: DataFrame, partitions: Partitions) -> int:
+    def replace_partitions(self, rows: DataFrame, partitions: Partitions, write_id: str | None = None) -> int:
         """Replace some partitions at once with ``rows``, which belong in them, and leave the others alone."""
-        if self.partitioning is None:
-            return self.replace(rows)
-        folder = self._begin("patch")
-        # A partition that gets no rows still needs its folder, to hide the rows that it had.
-        for partition in partitions:
-            (folder / f"{self.partitioning.name}={partition}").make_folder()
-        return self._write(rows, folder)
+        partitions = set(map(str, partitions))
+        outdated = [piece for piece in self.pieces() if piece.partition in partitions]
+        hidden = [] if self.is_filed() else sorted(partitions.union(self._state()["hidden"]))
+        return self.replace_pieces(rows, outdated, write_id, hidden=hidden)
 
-    def adopt(self, path: str) -> None:
-        """Make the Parquet files at ``path`` the table's contents without copying or ever changing them.
+    def replace_pieces(self, rows: DataFrame, outdated: Iterable[Piece], write_id: str | None = None, **changes) -> int:
+        """Put ``rows`` in the place of some pieces at once, and return their number."""
+        count, pieces = self._write(rows, self.partitioning)
+        self._commit(sorted(set(self.pieces()).difference(outdated)) + pieces, write_id, **changes)
+        return count
 
-        They must stay in place until the next ``replace``, and until then reading a partition scans them.
-        """
+    def adopt(self, path: str) -> None:
+        """Make the Parquet files at ``path`` the table's contents, until the next ``replace``, without copying them."""
         files = StoragePath(self.spark, path)
         if not files.exists():
             raise FileNotFoundError(str(files))
-        (self._begin("adopt", adopted=str(files)) / _COMPLETE).write_text("")
+        self._commit([], unfiled=str(files), hidden=[])
 
     def unused_writes(self) -> list[str]:
-        """The folders of failed or superseded writes, which a retention job may remove.
-
-        It should leave time for readers to finish and loads to be retried: a removed write's id is forgotten.
-        """
-        # The newest write may still be under way, and a creation holds no rows.
-        earlier = [write for write in _writes_in(self.root)[1:] if write.kind != "create"]
-        contents = self._contents()
-        in_use = {contents.base.name, *(folder.partition("/")[0] for folder in contents.folders)}
-        return [str(self.root / write.name) for write in reversed(earlier) if write.name not in in_use]
-
-    def _begin(self, kind: str, write_id: str | None = None, **notes: str) -> StoragePath:
-        last = max((write.number for write in _writes_in(self.root)), default=0)
-        write = _Write(last + 1, kind, write_id or uuid.uuid4().hex)
-        if not _WRITE_NAME.fullmatch(write.name):
-            raise ValueError(f"A write id holds only letters, digits, '_' and '-', unlike {write_id!r}")
-        folder = self.root / write.name
-        if write.starts_afresh:
-            (folder / _DEFINITION).write_text(json.dumps(self._definition | notes))
-        return folder
-
-    def _write(self, rows: DataFrame, folder: StoragePath, *, flat: bool = False) -> int:
-        rows, folder_columns, settings = conform(rows, self.schema), [], {}
-        if self.partitioning and not flat:
-            folder_columns, settings = [self.partitioning.name], _MANY_SMALL_FILES
+        """The folders of failed or superseded writes. While nothing writes, a retention job may remove them."""
+        in_use = {self._state()["unfiled"], *(f"write={piece.write}" for piece in self.pieces())}
+        return [str(self.root / name) for name in self.root.names() if name.startswith("write=") and name not in in_use]
+
+    def _state(self) -> dict:
+        return self._pointer.read() or {"pieces": [], "writers": {}, "unfiled": None, "hidden": []}
+
+    def _commit(self, pieces: list[Piece], write_id: str | None = None, **changes) -> None:
+        state = self._state() | self._definition | changes | {"pieces": pieces}
+        state["writers"].update([_writer_and_number(write_id)] if write_id else [])
+        self._pointer.write(state)
+
+    def _write(self, rows: DataFrame, partitioning: Partitioning | None) -> tuple[int, list[Piece]]:
+        rows, folder, written = conform(rows, self.schema), self.root.new_child("write="), Observation()
+        by = [partitioning.name] if partitioning else []
+        if partitioning:
             # Rebalancing gathers each small partition in one file and splits hot ones over many tasks.
-            rows = rows.withColumn(*folder_columns, self.partitioning.label()).hint("rebalance", *folder_columns)
-        written = Observation()
-        rows = rows.observe(written, F.count("*").alias("rows"))
-        with temporary_settings(rows.sparkSession, settings):
-            rows.write.mode("append").partitionBy(*folder_columns).parquet(str(folder))
-        (folder / _COMPLETE).write_text("")
-        return written.get["rows"]
-
-    def _contents(self) -> _Contents:
-        live, patched = {}, set()
-        for write in _writes_in(self.root):
-            folders = self._folders_of(write)
-            if folders is None:
-                continue
-            live |= {folder: partition for folder, partition in folders.items() if partition not in patched}
-            if write.starts_afresh:
-                return _Contents(write, live, patched)
-            if write.kind == "patch":
-                patched.update(folders.values())
-        raise FileNotFoundError(f"There is no table at {self.root}")
-
-    def _folders_of(self, write: _Write) -> dict[str, str] | None:
-        """A write's data folders with their partitions, or None if it is not complete.
-
-        A complete write never changes, so it is listed only once however long a stream runs.
-        """
-        if write not in self._listed and _is_complete(self.root, write):
-            if write.kind in ("create", "adopt", "flat"):
-                self._listed[write] = {}
-            elif self.partitioning is None:
-                self._listed[write] = {write.name: ""}
-            else:
-                names = (self.root / write.name).names()
-                self._listed[write] = {f"{write.name}/{name}": name.partition("=")[2] for name in names}
-        return self._listed.get(write)
-
-    def _read_unfiled(self, write: _Write, wanted: set[str] | None, unwanted: set[str]) -> DataFrame:
-        """Adopted and flat files have no partition folders, so their partitions are picked by filtering."""
-        path = _definition_of(self.root, write).get("adopted") or str(self.root / write.name)
-        rows = scan_parquet_recursive(self.spark, path, self.schema)
-        if unwanted:
-            rows = rows.where(~self.partitioning.label().isin(unwanted))
-        return rows if wanted is None else rows.where(self.partitioning.label().isin(wanted - unwanted))
+            rows = with_settings(rows, _MANY_SMALL_FILES).withColumn(*by, partitioning.label()).hint("rebalance", *by)
+        rows.observe(written, F.count("*").alias("rows")).write.mode("append").partitionBy(*by).parquet(str(folder))
+        if not (count := written.get["rows"]):
+            folder.remove()
+            return 0, []
+        self.own_writes[write := folder.name] = folder
+        if not partitioning:
+            return count, [Piece(write, "", folder.size())]
+        sizes = {name: (folder / name).size() for name in folder.names()}
+        return count, [Piece(f"{write}/{name}", name.partition("=")[2], size) for name, size in sizes.items()]

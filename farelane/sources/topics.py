@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.schemas import TOPIC_MESSAGE, conform
 from farelane.sources.files import scan_parquet_recursive, spread, watch_parquet
-from farelane.sources.storage import StoragePath
+from farelane.sources.storage import Pointer, StoragePath
 
 DEFAULT_TOPIC = "cab-trips"
 
-# ``monotonically_increasing_id`` numbers the rows of a task in its lowest 33 bits.
-_OFFSETS_PER_PUBLICATION = 2**33
+_KAFKA_BATCH_MESSAGES = 10_000_000
 
 
 class Topic(Protocol):
@@ -34,12 +32,15 @@ class Topic(Protocol):
         """The messages from the earliest on. Each consumer's own checkpoint keeps its position."""
 
     def publish(self, messages: DataFrame, publication_id: str) -> int:
-        """Send ``msg_key`` and ``msg_value`` of each row, and return how many were sent."""
+        """Send ``msg_key`` and ``msg_value`` of each row, and return how many were sent.
 
+        Rows may bring their own ``msg_timestamp``. Equal keys go to the same partition.
+        """
 
-def _counted(messages: DataFrame) -> tuple[DataFrame, Observation]:
+
+def _counted(messages: DataFrame, *others: Column) -> tuple[DataFrame, Observation]:
     sent = Observation()
-    return messages.observe(sent, F.count("*").alias("messages")), sent
+    return messages.observe(sent, F.count("*").alias("messages"), *others), sent
 
 
 @dataclass(frozen=True)
@@ -47,13 +48,17 @@ class FolderTopic:
     """Messages in Parquet files: an archived topic, or one for running without a broker.
 
     A publication appears whole or not at all, and repeating its id sends nothing. This needs a file system
-    that renames folders atomically. Each sending task is a partition of its own, whatever the keys.
+    that renames folders atomically. Offsets rise from one publication to the next, and within one follow the rows'
+    ``msg_sequence`` if they have one. ``options`` go to Spark's file source and Parquet writer, for example
+    ``maxBytesPerTrigger`` and ``maxRecordsPerFile``.
     """
 
     spark: SparkSession
     path: str
     name: str = DEFAULT_TOPIC
     files_per_batch: int | None = None
+    options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 12
 
     def read(self, *, to_parse: bool = True) -> DataFrame:
         return spread(self._scan()) if to_parse else self._scan()
@@ -62,28 +67,34 @@ class FolderTopic:
         root = StoragePath(self.spark, self.path)
         if not root.exists():
             root.make_folder()
-        messages = watch_parquet(self.spark, self.path, TOPIC_MESSAGE, self.files_per_batch)
+        messages = watch_parquet(self.spark, self.path, TOPIC_MESSAGE, self.files_per_batch, self.options)
         return spread(messages, like=self._scan()) if to_parse else messages
 
     def publish(self, messages: DataFrame, publication_id: str) -> int:
         root = StoragePath(self.spark, self.path)
-        earlier = root.names()
-        folder = f"publication-{publication_id}"
-        if folder in earlier:
+        folder, position = root / f"publication-{publication_id}", Pointer(root)
+        if folder.exists():
             return 0
-        row_in_task = F.monotonically_increasing_id() % _OFFSETS_PER_PUBLICATION
+        first = (position.read() or {"next_offset": self._offset_after_archive(root)})["next_offset"]
+        defaults = {"msg_sequence": F.monotonically_increasing_id(), "msg_timestamp": F.localtimestamp()}
+        messages = messages.withColumns({name: defaults[name] for name in defaults.keys() - messages.columns})
         envelope = {
             "msg_topic": F.lit(self.name),
-            "msg_partition": F.spark_partition_id(),
-            "msg_offset": row_in_task + len(earlier) * _OFFSETS_PER_PUBLICATION,
-            "msg_timestamp": F.localtimestamp(),
+            "msg_partition": F.pmod(F.nvl2("msg_key", F.xxhash64("msg_key"), "msg_sequence"), self.partitions),
+            "msg_offset": F.col("msg_sequence") + first,
         }
-        log, sent = _counted(conform(messages.withColumns(envelope), TOPIC_MESSAGE))
-        hidden = root / f"_sending-{uuid.uuid4().hex}"
-        log.write.parquet(str(hidden))
-        hidden.rename(root / folder)
+        next_offset = F.coalesce(F.max("msg_offset") + 1, F.lit(first)).alias("next_offset")
+        log, sent = _counted(conform(messages.withColumns(envelope), TOPIC_MESSAGE), next_offset)
+        hidden = root.new_child("_sending-")
+        log.write.mode("append").options(**self.options).parquet(str(hidden))
+        position.write({"next_offset": sent.get["next_offset"]})
+        hidden.rename(folder)
         return sent.get["messages"]
 
+    def _offset_after_archive(self, root: StoragePath) -> int:
+        last = self._scan().agg(F.max("msg_offset")).first()[0] if root.names() else None
+        return 0 if last is None else last + 1
+
     def _scan(self) -> DataFrame:
         return scan_parquet_recursive(self.spark, self.path, TOPIC_MESSAGE)
 
@@ -98,7 +109,7 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 class KafkaTopic:
     """A Kafka topic. The session needs the ``spark-sql-kafka-0-10`` package.
 
-    ``options`` go to the connector, for example ``maxOffsetsPerTrigger`` or ``kafka.security.protocol``.
+    ``options`` go to the connector, for example ``kafka.security.protocol``. It stamps messages when it sends them.
     Spark sends to Kafka at least once: a retried task or run can repeat messages, which
     ``streaming.ingest.deduplicate_messages`` removes.
     """
@@ -107,11 +118,13 @@ class KafkaTopic:
     servers: str
     name: str = DEFAULT_TOPIC
     options: Mapping[str, str] = field(default_factory=dict)
+    messages_per_batch: int = _KAFKA_BATCH_MESSAGES
 
     def reader_options(self, to_parse: bool = True) -> dict[str, str]:
         tasks = self.spark.sparkContext.defaultParallelism if to_parse else 1
         subscription = {"subscribe": self.name, "startingOffsets": "earliest", "minPartitions": str(tasks)}
-        return {"kafka.bootstrap.servers": self.servers, **subscription, **self.options}
+        pacing = {"maxOffsetsPerTrigger": str(self.messages_per_batch)}
+        return {"kafka.bootstrap.servers": self.servers, **subscription, **pacing, **self.options}
 
     def writer_options(self) -> dict[str, str]:
         delivery = {"topic": self.name, "kafka.acks": "all", "kafka.compression.type": "snappy"}
@@ -129,9 +142,14 @@ class KafkaTopic:
         return sent.get["messages"]
 
 
-def open_topic(spark: SparkSession, address: str) -> Topic:
-    """The topic at ``kafka://host:9092,other:9092/name``, or in the folder that any other address names."""
+def open_topic(
+    spark: SparkSession, address: str, batch_size: int | None = None, options: Mapping[str, str] | None = None
+) -> Topic:
+    """The topic at ``kafka://host:9092,other:9092/name``, or in the folder that any other address names.
+
+    A stream takes at most ``batch_size`` messages of Kafka, or files of a folder, at a time.
+    """
     if not address.startswith("kafka://"):
-        return FolderTopic(spark, address)
+        return FolderTopic(spark, address, files_per_batch=batch_size, options=options or {})
     servers, _, name = address.removeprefix("kafka://").partition("/")
-    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC)
+    return KafkaTopic(spark, servers, name or DEFAULT_TOPIC, options or {}, batch_size or _KAFKA_BATCH_MESSAGES)

@@ -1,19 +1,26 @@
-"""A stream's running aggregate, kept in its output table."""
+"""Tables that a stream can add to for months: in few pieces, and without old copies piling up."""
 
 from __future__ import annotations
 
+import math
+import time
+from collections import Counter, defaultdict, deque
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import exact_sum
 from farelane.schemas import conform
-from farelane.sources.table import Table
+from farelane.sources.table import Piece, Table
 
 Fold = Callable[[DataFrame], DataFrame]
 
+# Pieces under the first size count as equally small, and those over the second are worth a folder of their own.
+_TINY_BYTES, _FULL_BYTES = 1 << 16, 1 << 30
+
 
 def sum_by(keys: Sequence[str]) -> Fold:
     """The fold that adds up every column but the keys."""
@@ -25,34 +32,77 @@ def sum_by(keys: Sequence[str]) -> Fold:
     return fold
 
 
+def keep_all(pieces: DataFrame) -> DataFrame:
+    """The fold of a plain log, which only packs the rows into fewer files."""
+    return pieces.hint("rebalance")
+
+
 @dataclass(frozen=True)
 class FoldingTable:
-    """A table to which each micro-batch appends its own aggregate, and which ``fold`` combines again.
+    """A table to which each micro-batch appends its own rows or aggregate, and which ``fold`` combines again.
 
-    ``fold`` must give the same result however the rows were batched, and must only combine rows of one
-    partition. Most batches then only append, and a row of any age can still be added. A partition is
-    rewritten in one piece once it has more than ``max_pieces``.
+    ``fold`` must give the same result however the rows were batched, and must only combine rows of one partition.
+    When a partition has ``fan_in`` pieces of like size, they are folded into one. So the number of pieces, and how
+    often a row is rewritten, grow only with the logarithm of the number of batches. Folded pieces that this run wrote
+    are removed once readers have had ``grace`` to finish.
     """
 
     table: Table
-    fold: Fold
-    max_pieces: int = 16
-
-    def add(self, aggregate: DataFrame, write_id: str) -> int:
-        """Add one batch's aggregate, which has one row per key, and return the number of rows."""
-        added = self.table.append(aggregate, write_id)
-        self.settle(self.max_pieces)
+    fold: Fold = keep_all
+    fan_in: int = 8
+    grace: timedelta = timedelta(minutes=30)
+    _folded: deque[tuple[float, list[Piece]]] = field(default_factory=deque, init=False)
+
+    def add(self, rows: DataFrame, write_id: str) -> int:
+        """Add one batch, which is folded in itself, and return its number of rows."""
+        added = self.table.append(rows, write_id)
+        alike = defaultdict(list)
+        for piece in self.table.pieces():
+            if piece.size < _FULL_BYTES or self.fold is not keep_all:
+                alike[piece.partition, int(math.log(max(piece.size / _TINY_BYTES, 1), self.fan_in))].append(piece)
+        self._fold([piece for pieces in alike.values() if len(pieces) >= self.fan_in for piece in pieces])
         return added
 
-    def settle(self, max_pieces: int = 1) -> None:
-        """Fold and rewrite the partitions that are in more pieces than this."""
-        split = [partition for partition, pieces in self.table.partitions().items() if pieces > max_pieces]
-        if split:
-            self.table.replace_partitions(self.fold(self.table.read(split)), split)
+    def replace(self, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of all that the table holds."""
+        outdated = self.table.pieces()
+        self.table.replace(rows)
+        self._retire(outdated)
+
+    def settle(self) -> None:
+        """Leave every partition in one piece, and so with one row per key."""
+        self._fold(self._split(self.table.pieces()))
 
     def read(self) -> DataFrame:
         """The aggregate of all batches so far. Only partitions that are still in pieces are folded."""
-        pieces = self.table.partitions()
-        split = {partition for partition in pieces if pieces[partition] > 1}
-        settled = self.table.read(pieces.keys() - split)
-        return settled.union(conform(self.fold(self.table.read(split)), self.table.schema)) if split else settled
+        pieces = self.table.pieces()
+        split = self._split(pieces) if self.fold is not keep_all else []
+        settled = self._rows(sorted(set(pieces).difference(split)))
+        return settled.union(conform(self.fold(self._rows(split)), self.table.schema)) if split else settled
+
+    @staticmethod
+    def _split(pieces: list[Piece]) -> list[Piece]:
+        counts = Counter(piece.partition for piece in pieces)
+        return [piece for piece in pieces if counts[piece.partition] > 1]
+
+    def _rows(self, pieces: list[Piece]) -> DataFrame:
+        return conform(self.table.scan(pieces), self.table.schema)
+
+    def _fold(self, pieces: list[Piece]) -> None:
+        if pieces:
+            self.table.replace_pieces(self.fold(self._rows(pieces)), pieces)
+        self._retire(pieces)
+
+    def _retire(self, pieces: list[Piece]) -> None:
+        if pieces:
+            self._folded.append((time.monotonic() + self.grace.total_seconds(), pieces))
+        while self._folded and self._folded[0][0] <= time.monotonic():
+            for piece in self._folded.popleft()[1]:
+                self._remove_if_own(*piece.folder.split("/"))
+
+    def _remove_if_own(self, write: str, partition: str | None = None) -> None:
+        if folder := self.table.own_writes.get(write):
+            if partition:
+                (folder / partition).remove()
+            if not partition or not folder.names():
+                self.table.own_writes.pop(write).remove()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,7 +15,7 @@ from farelane.operators.adapters import from_raw_names
 from farelane.operators.cleaning import clean_trips
 from farelane.operators.trip_versions import IDENTITY, latest_versions, message_versions
 from farelane.schemas import MESSAGE_POSITION, METER_TRIP, TOPIC_MESSAGE, Schema, schema_of
-from farelane.sources.files import watch_raw_trips
+from farelane.sources.monthly import read_landed, watch_monthly_files
 from farelane.sources.table import BY_DROPOFF_DATE, BY_PICKUP_DATE, Table
 from farelane.sources.topics import Topic
 from farelane.streaming.folding import FoldingTable
@@ -26,14 +27,15 @@ def _consume(name: str, topic: Topic, target: str, fields: Schema, stamp: str, c
     """Append the messages that fit ``fields`` to ``trips`` and the others to ``rejected``, under ``target``."""
     decoded = decoding.decode_messages(topic.stream(), fields)
     position = {column: TOPIC_MESSAGE[column] for column in MESSAGE_POSITION}
-    trips = Table.create(decoded.sparkSession, f"{target}/trips", {**position, **fields, stamp: "timestamp_ntz"})
-    rejected = Table.create(decoded.sparkSession, f"{target}/rejected", decoding.REJECTED_MESSAGE)
+    spark = decoded.sparkSession
+    trips = FoldingTable(Table.create(spark, f"{target}/trips", {**position, **fields, stamp: "timestamp_ntz"}))
+    rejected = FoldingTable(Table.create(spark, f"{target}/rejected", decoding.REJECTED_MESSAGE))
 
     def write_batch(batch: DataFrame, write_id: str) -> dict[str, int]:
         with cached(batch):
             return {
-                "accepted": trips.append(decoding.accepted_messages(batch), write_id),
-                "rejected": rejected.append(decoding.rejected_messages(batch), write_id),
+                "accepted": trips.add(decoding.accepted_messages(batch), write_id),
+                "rejected": rejected.add(decoding.rejected_messages(batch), write_id),
             }
 
     # Only rejected messages need their text, which keeps the cached batch small.
@@ -42,12 +44,14 @@ def _consume(name: str, topic: Topic, target: str, fields: Schema, stamp: str, c
     return StreamJob(name, rows, target, write_batch, trips.read)
 
 
-def ingest_trips(topic: Topic, target: str, clock: datetime | None = None) -> StreamJob:
+def ingest_trips(
+    topic: Topic, target: str, clock: datetime | None = None, fields: Schema = decoding.TEXT_TIME_FIELDS
+) -> StreamJob:
     """Store the topic's trips with their times as text. Nothing is cleaned, merged or dropped as late.
 
     Rows are stamped with ``clock``, or without one with the time of their batch.
     """
-    return _consume("ingest_trips", topic, target, decoding.TEXT_TIME_FIELDS, "ingestion_timestamp", clock)
+    return _consume("ingest_trips", topic, target, fields, "ingestion_timestamp", clock)
 
 
 def ingest_typed_trips(topic: Topic, target: str, clock: datetime | None = None) -> StreamJob:
@@ -65,16 +69,17 @@ def deduplicate_messages(topic: Topic, target: str) -> StreamJob:
     fields = {"trip_id": "string", "pickup_datetime": "timestamp_ntz"}
     schema = {"msg_value": "string", **fields, "digest": "binary"}
     table = Table.create(messages.sparkSession, f"{target}/messages", schema, BY_PICKUP_DATE)
+    delivered = FoldingTable(table)
 
     def write_batch(batch: DataFrame, write_id: str) -> dict[str, int]:
         distinct = decoding.read_objects(batch.distinct(), fields)
         distinct = distinct.withColumn("digest", F.unhex(F.sha2("msg_value", 256)))
         if not table.partitions():
-            return {"delivered": table.append(distinct, write_id)}
+            return {"delivered": delivered.add(distinct, write_id)}
         with cached(distinct):
             stored = table.read(BY_PICKUP_DATE.labels_in(distinct)).select("digest")
             repeats = stored.join(distinct, "digest", "left_semi")
-            return {"delivered": table.append(distinct.join(repeats, "digest", "left_anti"), write_id)}
+            return {"delivered": delivered.add(distinct.join(repeats, "digest", "left_anti"), write_id)}
 
     def result() -> DataFrame:
         return table.read().select("msg_value", "trip_id")
@@ -99,12 +104,19 @@ def upsert_trips(topic: Topic, target: str) -> StreamJob:
     return StreamJob("upsert_trips", versions.select(*schema), target, write_batch, result, trips.settle)
 
 
-def load_files(spark: SparkSession, source: str, target: str, files_per_batch: int | None = None) -> StreamJob:
+def load_files(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    files_per_batch: int | None = None,
+    options: Mapping[str, str] | None = None,
+) -> StreamJob:
     """Append the clean trips of each file that lands in ``source``, once, under their own pickup dates."""
-    table = Table.create(spark, f"{target}/trips", {**METER_TRIP, "source_file": "string"}, BY_PICKUP_DATE)
+    schema = {**METER_TRIP, "source_file": "string"}
+    trips = FoldingTable(Table.create(spark, f"{target}/trips", schema, BY_PICKUP_DATE))
 
-    def write_batch(batch: DataFrame, write_id: str) -> dict[str, int]:
-        return {"loaded": table.append(batch, write_id)}
+    def write_batch(files: DataFrame, write_id: str) -> dict[str, int]:
+        return {"loaded": trips.add(clean_trips(from_raw_names(read_landed(files))), write_id)}
 
-    trips = clean_trips(from_raw_names(watch_raw_trips(spark, source, files_per_batch)))
-    return StreamJob("load_files", trips, target, write_batch, table.read)
+    landing = watch_monthly_files(spark, source, files_per_batch, options)
+    return StreamJob("load_files", landing, target, write_batch, trips.read)

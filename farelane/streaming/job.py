@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from farelane.run_report import Run, RunReport, log
-from farelane.session import temporary_settings
+from farelane.session import with_settings
 
 DEFAULT_INTERVAL = "30 seconds"
 
@@ -58,18 +58,17 @@ class StreamJob:
 
     def _start(self, **trigger: str | bool) -> StreamingQuery:
         self.totals.clear()
-        writer = (
-            self.rows.writeStream.outputMode("complete" if self.complete else "append")
+        rows = with_settings(self.rows, _SMALL_STATE) if self.complete else self.rows
+        return (
+            rows.writeStream.outputMode("complete" if self.complete else "append")
             .foreachBatch(self._process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
+            .start()
         )
-        # A query copies the session's settings when it starts, so the change can be undone at once.
-        with temporary_settings(self.rows.sparkSession, _SMALL_STATE if self.complete else {}):
-            return writer.start()
 
     def _process(self, batch: DataFrame, batch_number: int) -> None:
         # The query's id lives in its checkpoint, so a stream begun afresh is not mistaken for a repeat.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.totals.update(self.write_batch(batch, f"{query_id}-{batch_number}"))
+        self.totals.update(self.write_batch(batch, f"{query_id}.{batch_number}"))
         log.info("%s after batch %d: %s", self.name, batch_number, dict(self.totals))

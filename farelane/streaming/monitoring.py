@@ -7,7 +7,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from farelane.functions.times import time_literal
+from farelane.functions.times import date_of
 from farelane.operators import gate, intervals, topic_audits
 from farelane.schemas import MESSAGE_POSITION, schema_of
 from farelane.sources.table import Partitioning, Table
@@ -22,10 +22,10 @@ _BY_SENT_DATE = Partitioning("sent_date", "msg_timestamp")
 def audit_messages(topic: Topic, target: str) -> StreamJob:
     """Log every message's position, key, time and beginning, valid or not."""
     previews = topic_audits.message_previews(topic.stream(to_parse=False))
-    table = Table.create(previews.sparkSession, f"{target}/log", schema_of(previews))
+    table = FoldingTable(Table.create(previews.sparkSession, f"{target}/log", schema_of(previews)))
 
     def write_batch(batch: DataFrame, write_id: str) -> dict[str, int]:
-        return {"consumed": table.append(batch, write_id)}
+        return {"consumed": table.add(batch, write_id)}
 
     return StreamJob("audit_messages", previews, target, write_batch, table.read)
 
@@ -51,8 +51,8 @@ def ingest_metrics(topic: Topic, target: str) -> StreamJob:
 def quality_alerts(topic: Topic, target: str, threshold: float = gate.THRESHOLD) -> StreamJob:
     """Keep every hour's quality score in ``scores``, and the hours below the threshold in ``alerts``."""
     hours = gate.gate_message_hours(topic.stream(), threshold)
-    scores = Table.create(hours.sparkSession, f"{target}/scores", schema_of(hours))
-    alerts = Table.create(hours.sparkSession, f"{target}/alerts", schema_of(hours))
+    scores = FoldingTable(Table.create(hours.sparkSession, f"{target}/scores", schema_of(hours)))
+    alerts = FoldingTable(Table.create(hours.sparkSession, f"{target}/alerts", schema_of(hours)))
 
     def write_batch(batch: DataFrame, write_id: str) -> dict[str, int]:
         scores.replace(batch)
@@ -72,26 +72,24 @@ def refund_alerts(topic: Topic, target: str, window: timedelta = intervals.REFUN
     """For each refund, count the charges that it may reverse; one with no ``candidates`` needs a look.
 
     A charge can arrive after its refund, so payments are stored, and each batch looks again at the refunds
-    within ``window`` of its own messages.
+    that its own messages bear on: those of the same trip and amount, sent around the same time.
     """
     stream = intervals.message_payments(topic.stream())
     spark = stream.sparkSession
-    payments = Table.create(spark, f"{target}/payments", schema_of(stream), _BY_SENT_DATE)
+    payments = FoldingTable(Table.create(spark, f"{target}/payments", schema_of(stream), _BY_SENT_DATE))
     refunds = FoldingTable(Table.create(spark, f"{target}/refunds", intervals.REFUND, _BY_SENT_DATE), _best_known)
 
-    def payments_near(batch: DataFrame) -> DataFrame:
-        first, last = batch.agg(F.min("msg_timestamp"), F.max("msg_timestamp")).first()
-        if first is None:
-            return batch
-        first, last = first - window, last + window
-        dates = [date for date in payments.partitions() if str(first.date()) <= date <= str(last.date())]
-        return payments.read(dates).where(F.col("msg_timestamp").between(time_literal(first), time_literal(last)))
+    def dates_near(batch: DataFrame) -> list[str]:
+        sent, reach = F.col("msg_timestamp"), F.lit(2 * window)
+        dates = F.explode(F.sequence(date_of(sent - reach), date_of(sent + reach)))
+        return _BY_SENT_DATE.labels_in(batch.select(dates.alias("msg_timestamp")))
 
     def write_batch(batch: DataFrame, write_id: str) -> dict[str, int]:
         with cached(batch):
-            stored = payments.append(batch, write_id)
-            nearby = payments_near(batch)
-        checked = refunds.add(intervals.refund_candidates(nearby, window), write_id)
+            stored = payments.add(batch, write_id)
+            related = intervals.related_payments(payments.table.read(dates_near(batch)), batch, window)
+            with cached(related):
+                checked = refunds.add(intervals.refund_candidates(related, window), write_id)
         return {"payments": stored, "refunds_checked": checked}
 
     def result() -> DataFrame:

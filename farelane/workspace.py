@@ -4,23 +4,21 @@ from __future__ import annotations
 
 import itertools
 import tempfile
-import time
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.schemas import Schema, ddl
-from farelane.session import is_single_machine
+from farelane.session import is_single_machine, with_settings
 from farelane.sources.storage import StoragePath
 
 Store = Callable[[DataFrame], DataFrame]
 
 BROADCAST_BYTES_SETTING = "spark.farelane.maxBroadcastBytes"
 _BROADCAST_BYTES = 8 << 20
-_LONG_STEP_SECONDS = 3
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -47,23 +45,31 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     if they are under ``spark.sql.autoBroadcastJoinThreshold``, and otherwise shuffles both sides, where
     adaptive execution splits hot keys.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+    return _written(rows.sparkSession, rows, scratch_folder(rows.sparkSession, purpose))
 
 
 @contextmanager
 def steps(spark: SparkSession, purpose: str) -> Iterator[Store]:
-    """A function like ``materialize`` whose tables last only as long as the block."""
+    """A function like ``materialize`` for jobs of many steps, whose tables last only as long as the block."""
     numbers = itertools.count()
     with StoragePath(spark, shared_folder(spark)).passing_child(purpose) as folder:
-        yield lambda rows: _written(rows, str(folder / f"step-{next(numbers)}"))
+        yield lambda rows: _written(spark, freeing_shuffles(rows), str(folder / f"step-{next(numbers)}"))
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    spark, began = rows.sparkSession, time.monotonic()
+def measured(store: Store, rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, tuple]:
+    """Store rows, of which there must be some, and take aggregates of them in the same pass."""
+    figures = Observation()
+    stored = store(rows.observe(figures, *(figure.alias(f"figure_{at}") for at, figure in enumerate(aggregates))))
+    return stored, tuple(figures.get[f"figure_{at}"] for at in range(len(aggregates)))
+
+
+def freeing_shuffles(rows: DataFrame) -> DataFrame:
+    """The same rows for a single action, after which their shuffle files go at once, not at some garbage collection."""
+    return with_settings(rows, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"})
+
+
+def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    if time.monotonic() - began > _LONG_STEP_SECONDS:
-        # Spark frees a finished step's shuffle files only once its plan has been garbage collected.
-        spark._jvm.System.gc()
     return spark.read.schema(rows.schema).parquet(folder)
 
 

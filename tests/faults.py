@@ -10,22 +10,21 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from farelane.sources.storage import StoragePath
+from farelane.sources.storage import Pointer
 
 
 @contextmanager
 def stopped_before_commit(table: str, commits_first: int = 0) -> Iterator[None]:
     """Expect the block to fail once it has written rows to ``table`` but has not yet marked them complete."""
-    write_text = StoragePath.write_text
+    write = Pointer.write
     allowed = iter(range(commits_first))
 
-    def failing(path: StoragePath, text: str) -> None:
-        *_, folder, write, name = str(path).split("/")
-        if folder == table and name == "_COMPLETE" and ".create." not in write and next(allowed, None) is None:
+    def failing(pointer: Pointer, state: dict) -> None:
+        if pointer.folder.name == table and pointer.read() and next(allowed, None) is None:
             raise OSError("stopped on purpose")
-        write_text(path, text)
+        write(pointer, state)
 
-    with patch.object(StoragePath, "write_text", failing), pytest.raises(Exception, match="stopped on purpose"):
+    with patch.object(Pointer, "write", failing), pytest.raises(Exception, match="stopped on purpose"):
         yield
 
 

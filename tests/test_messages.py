@@ -88,6 +88,20 @@ def test_last_of_a_repeated_field_counts(spark):
     assert_same_rows(shares, [("a", "string", 50.0), ("b", "object", 50.0)])
 
 
+def test_text_cannot_break_out_of_its_wrapper(spark):
+    # Messages corrupted on purpose for this test.
+    log = log_of(
+        spark,
+        '{"trip_id":"a","total_amount":5},null]} junk',
+        '{"trip_id":"b"},null],"x":[1',
+        '{"trip_id":"c"},{}]}',
+        '{"trip_id":"d"},null]',
+        '{}],"items":[{},{"trip_id":"e"}',
+    )
+    assert values(decoding.rejected_messages(decoding.decode_messages(log)), "reason") == ["malformed"] * 5
+    assert topic_audits.field_drift(log).isEmpty()
+
+
 def test_charts_are_delivered_as_json(spark, topic, tmp_path):
     topic.publish(log_of(spark, trip_json(), trip_json(payment_type="5"), trip_json(payment_type=5)), "all")
     feed = publish_chart_feed(topic, tmp_path / "charts").result
@@ -113,6 +127,12 @@ class TestDailyRun:
             run()
         assert set(values(run().result, "trips")) == {2}
 
+    def test_codes_beyond_32_bits_are_ingested(self, land, run):
+        land("monday", [raw_trip(), raw_trip(passenger_count=2**31), raw_trip(payment_type=2**31)])
+        report = run().result
+        assert values(report.where("section IN ('gate', 'summary')"), "trips") == [3, 3]
+        assert f"Type {2**31}" in values(report, "label")
+
     def test_failed_gate_is_logged_and_leaves_the_last_report(self, spark, land, run, tmp_path):
         land("monday", [raw_trip(), raw_trip(payment_type=None)])
         first = run()

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from farelane.operators import charts, decoding
+from farelane.operators import charts, decoding, profiling, reports
 from farelane.queries.catalog import all_queries, all_sql
 from farelane.queries.data_folder import DataFolder
-from farelane.session import temporary_settings
 from tests.comparing import assert_matches_sql, executed_plan
+from tests.settings import NO_BROADCASTS, temporary_settings
 
 QUERIES = all_queries()
 
@@ -24,12 +26,49 @@ def test_cleaning_reaches_the_scan_and_unused_columns_do_not(spark, small_data):
 
 @pytest.mark.parametrize(
     "name",
-    ["quality_report_document", "column_profile", "value_counts", "revenue_cube", "route_matrix", "active_trips"],
+    [
+        *("quality_report_document", "column_profile", "value_counts", "revenue_cube", "route_matrix", "active_trips"),
+        "trip_id_collisions",
+    ],
 )
 def test_many_figures_take_one_scan(spark, small_data, name):
     assert executed_plan(QUERIES[name](spark, small_data)).count("FileScan") == 1
 
 
+def test_totals_come_from_the_aggregated_rows(spark, small_data):
+    trips = DataFolder(spark, small_data).meter_trips(with_files=True)
+    for report in (reports.top_pickup_zones, profiling.file_row_counts):
+        assert executed_plan(report(trips)).count("FileScan") == 1
+
+
+@pytest.mark.parametrize(
+    ("name", "scanned"),
+    [
+        ("daily_ingest_gate_report", "/consumer/trips/"),
+        ("batch_load_and_report", "/trips-"),
+        ("quality_report", "geo_trips"),
+    ],
+)
+def test_report_jobs_scan_their_trips_once(spark, small_data, name, scanned):
+    plans, write = [], DataFrameWriter.parquet
+
+    def recording(writer, *arguments):
+        plans.append(writer._df._jdf.queryExecution().sparkPlan().toString())
+        write(writer, *arguments)
+
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        with patch.object(DataFrameWriter, "parquet", recording):
+            plans.append(executed_plan(QUERIES[name](spark, small_data)))
+    assert sum("FileScan" in line and scanned in line for plan in plans for line in plan.splitlines()) == 1
+
+
+def test_a_hot_trip_id_is_combined_before_every_shuffle(spark, small_data):
+    with temporary_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
+        lines = executed_plan(QUERIES["trip_id_collisions"](spark, small_data)).splitlines()
+    shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line]
+    assert len(shuffled) == 3 and all("partial_" in line for line in shuffled) and "Join" not in "".join(lines)
+
+
 def test_both_charts_take_one_scan(spark, small_data):
     assert executed_plan(charts.dashboard_charts(DataFolder(spark, small_data).topic().read())).count("FileScan") == 1
 

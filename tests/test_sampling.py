@@ -16,9 +16,9 @@ from farelane.operators.quality_rules import row_rules
 from farelane.queries import exploration
 from farelane.queries.data_folder import DataFolder
 from farelane.queries.quality import sampled_quality_estimate
-from farelane.session import temporary_settings
 from tests.builders import values
 from tests.comparing import assert_same_rows
+from tests.settings import temporary_settings
 
 
 @pytest.fixture(params=["awkward_data", "medium_data"])

@@ -5,16 +5,19 @@ from __future__ import annotations
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import SparkSession
 
 from farelane import schemas, workspace
 from farelane.operators.adapters import union_periods
 from farelane.operators.profiling import file_row_counts
-from farelane.session import temporary_settings
-from farelane.sources import files
+from farelane.session import with_settings
+from farelane.sources import files, monthly
+from farelane.sources.storage import StoragePath
 from farelane.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic
 from tests.builders import ARCHIVE_FILE, column, frame, message, raw_trip, stored_trip, values, write_file
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, executed_plan
 from tests.faults import with_failing_tasks
+from tests.settings import temporary_settings
 
 
 @pytest.fixture
@@ -39,13 +42,21 @@ def test_files_with_different_columns_are_counted(spark, monthly_files):
 
 
 def test_periods_stack_in_any_order(spark, monthly_files):
-    periods = files.read_periods(spark, monthly_files)
+    periods = monthly.read_periods(spark, monthly_files)
     stacked = union_periods(*periods)
     assert_same_rows(stacked.select("vendorid", "passenger_count"), [(1, 3), (2, 2), (2, None)])
     assert union_periods(*reversed(periods)).dtypes == stacked.dtypes
     assert_same_rows(union_periods(*reversed(periods)), stacked)
 
 
+def test_files_of_mixed_types_are_read_with_one_scan_per_layout(spark, monthly_files):
+    layout = {"VendorID": "int", "passenger_count": "bigint", "Airport_fee": "double"}
+    write_file(monthly_files / "year=2024/[late] 100%+.parquet", layout, [{"passenger_count": 4}])
+    trips = monthly.read_monthly_files(spark, monthly_files)
+    assert dict(trips.dtypes) == schemas.RAW_TRIP and executed_plan(trips).count("FileScan") == 2
+    assert_same_rows(trips.select("vendorid", "passenger_count"), [(2, 2), (2, None), (1, 3), (None, 4)])
+
+
 def test_deliveries_are_found_in_nested_folders(spark, tmp_path):
     paths = ["2024/03/25/batch_0.parquet", "2024/03/26/batch_0.parquet"]
     for path in paths:
@@ -67,6 +78,23 @@ def test_folder_topic_takes_each_publication_once(spark, tmp_path):
     assert topic.read().select(*schemas.MESSAGE_POSITION).distinct().count() == 10
 
 
+def test_equal_keys_share_a_partition_and_later_publications_come_later(spark, tmp_path):
+    write_file(tmp_path / "archive.parquet", schemas.TOPIC_MESSAGE, [message(10**15, "0")])
+    topic = FolderTopic(spark, str(tmp_path))
+    for name in "12":
+        topic.publish(spark.range(200).selectExpr("string(id % 50) AS msg_key", f"'{name}' AS msg_value"), name)
+    log = topic.read().orderBy("msg_offset").collect()
+    assert [row.msg_value for row in log] == ["0", *"1" * 200, *"2" * 200]
+    assert len({(row.msg_key, row.msg_partition) for row in log[1:]}) == 50
+    assert len({row.msg_partition for row in log}) > 8
+
+
+def test_kafka_batches_are_limited_and_options_reach_the_connector(spark):
+    assert "maxOffsetsPerTrigger" in open_topic(spark, "kafka://one:9092").reader_options()
+    topic = open_topic(spark, "kafka://one:9092", 500, {"kafka.linger.ms": "10"})
+    assert topic.reader_options()["maxOffsetsPerTrigger"] == "500" and topic.writer_options()["kafka.linger.ms"] == "10"
+
+
 def test_kafka_address(spark):
     topic = open_topic(spark, "kafka://one:9092,two:9092/trips")
     assert topic == KafkaTopic(spark, "one:9092,two:9092", "trips")
@@ -95,7 +123,23 @@ def test_a_cluster_must_name_its_shared_folder():
         workspace.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_temporary_settings_are_undone_after_a_failure(spark):
-    with pytest.raises(KeyError), temporary_settings(spark, {"spark.sql.shuffle.partitions": "99"}):
-        raise KeyError
+def test_own_settings_do_not_touch_the_callers_session(spark):
+    rows = with_settings(spark.range(9), {"spark.sql.shuffle.partitions": "7", "spark.sql.adaptive.enabled": "false"})
+    assert rows.repartition("id").rdd.getNumPartitions() == 7
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
+    assert SparkSession.getActiveSession().conf.get("spark.sql.shuffle.partitions") == "4"
+
+
+def test_steps_leave_nothing_behind_and_given_folders_cannot_be_removed(spark, tmp_path):
+    with workspace.steps(spark, "numbers") as store:
+        [file] = store(spark.range(0, 3, numPartitions=1)).inputFiles()
+    assert not StoragePath(spark, file).exists()
+    with pytest.raises(PermissionError):
+        StoragePath(spark, tmp_path).remove()
+
+
+def test_only_a_table_of_checked_size_is_broadcast(spark):
+    table = workspace.materialize(spark.range(1000), "numbers")
+    assert workspace.broadcast_if_small(table) is not table
+    with temporary_settings(spark, {workspace.BROADCAST_BYTES_SETTING: "1000"}):
+        assert workspace.broadcast_if_small(table) is table

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 from functools import partial
 from pathlib import Path
 
@@ -15,7 +16,7 @@ from farelane.queries.catalog import all_sql
 from farelane.queries.data_folder import DataFolder
 from farelane.sources.files import watch_parquet
 from farelane.sources.table import BY_PICKUP_DATE, Table
-from farelane.sources.topics import FolderTopic
+from farelane.sources.topics import FolderTopic, open_topic
 from farelane.streaming import ingest, live, monitoring
 from farelane.streaming.folding import FoldingTable, sum_by
 from tests.builders import CLOCK, NOON, after, frame, message, raw_trip, stored_trip, trip_json, values, write_file
@@ -149,6 +150,33 @@ def test_charge_that_arrives_after_its_refund_clears_the_alert(topic, send, tmp_
     assert job.run().result.select("candidates", "charged_at").collect() == [(1, after(hours=11))]
 
 
+def test_batch_rechecks_only_the_refunds_that_it_bears_on(topic, send, tmp_path):
+    job = monitoring.refund_alerts(topic, tmp_path / "out")
+    send(*(message(hour, trip_json(total_amount=-13.8), msg_timestamp=after(hours=hour)) for hour in range(0, 240, 8)))
+    assert job.run().counts["refunds_checked"] == 30
+    send(message(300, trip_json(trip_id="b")), message(301, trip_json(total_amount=5), msg_timestamp=after(days=9)))
+    assert job.run().counts == {"payments": 2, "refunds_checked": 0}
+    send(message(302, trip_json(), msg_timestamp=after(hours=7)))
+    run = job.run()
+    assert run.counts["refunds_checked"] == 1 and values(run.result.where("candidates = 1"), "msg_offset") == [8]
+
+
+def test_ids_that_were_not_sent_as_text_are_no_ids(topic, send, tmp_path):
+    texts, others = ["123", '{"a":1}', "true", "2_1.0_3"], [123, {"a": 1}, ["a"], True, 1.5]
+    send(*(message(at, trip_json(trip_id=trip_id, total_amount=-1)) for at, trip_id in enumerate(texts + others)))
+    for job in (ingest.upsert_trips, monitoring.refund_alerts):
+        assert sorted(values(job(topic, tmp_path / job.__name__).run().result, "trip_id")) == sorted(texts)
+
+
+def test_backlog_is_cut_into_batches_by_size(spark, send, tmp_path):
+    for offset in range(4):
+        send(message(offset, trip_json()))
+    two_files = {"maxBytesPerTrigger": str(2 * (tmp_path / "inbox/0.parquet").stat().st_size)}
+    run = ingest.ingest_trips(open_topic(spark, str(tmp_path / "inbox"), options=two_files), tmp_path / "out").run()
+    assert sorted(values(run.result, "msg_offset")) == [0, 1, 2, 3]
+    assert len(Table.open(spark, tmp_path / "out/trips").pieces()) == 2
+
+
 def test_older_version_never_overwrites_the_written_table(spark, topic, send, tmp_path):
     send(message(0, trip_json(tip_amount=5.0), msg_timestamp=after(days=2)))
     send(message(1, trip_json(tip_amount=1.0)))
@@ -191,8 +219,33 @@ def test_diverted_trips_are_kept_whole(spark, tmp_path):
 def test_folding_rewrites_only_partitions_in_too_many_pieces(spark, tmp_path):
     schema = {"pickup_datetime": "timestamp_ntz", "trips": "bigint"}
     table = Table.create(spark, tmp_path, schema, BY_PICKUP_DATE)
-    counts = FoldingTable(table, sum_by(["pickup_datetime"]), max_pieces=2)
+    counts = FoldingTable(table, sum_by(["pickup_datetime"]), fan_in=3)
     for batch, days in enumerate([(0, 1, 2), (0, 1), (0,)]):
         counts.add(frame(spark, schema, [{"pickup_datetime": after(days=day), "trips": 1} for day in days]), str(batch))
     assert counts.table.partitions() == {"2024-03-25": 1, "2024-03-26": 2, "2024-03-27": 1}
     assert_same_rows(counts.read(), [(after(days=day), 3 - day) for day in range(3)])
+
+
+@pytest.mark.parametrize("partitioning", [None, BY_PICKUP_DATE])
+def test_long_stream_keeps_few_folders_and_removes_only_its_own(spark, tmp_path, partitioning):
+    schema = {"pickup_datetime": "timestamp_ntz"}
+    row, path = frame(spark, schema, [{"pickup_datetime": NOON}]), tmp_path / "log"
+    Table.create(spark, path, schema, partitioning).append(row, "stream.0")
+    [of_earlier_run] = path.glob("write=*")
+    log = FoldingTable(Table.open(spark, path), fan_in=3, grace=timedelta(0))
+    for batch in range(13):
+        log.add(row, f"stream.{batch}")
+    assert log.read().count() == 13
+    assert len(list(path.rglob("*.parquet"))) == 2 and max(slot.stat().st_size for slot in path.glob("_state-*")) < 600
+    assert [Path(folder).name for folder in log.table.unused_writes()] == [of_earlier_run.name]
+
+
+def test_large_piece_is_not_rewritten_with_small_ones_and_readers_get_their_grace(spark, tmp_path):
+    log = FoldingTable(Table.create(spark, tmp_path, {"id": "bigint"}), fan_in=2)
+    log.add(spark.range(50_000).selectExpr("xxhash64(id) AS id"), "stream.0")
+    [large] = log.table.pieces()
+    log.add(spark.range(1), "stream.1")
+    reader = log.read()
+    log.add(spark.range(1), "stream.2")
+    assert large in log.table.pieces() and len(log.table.pieces()) == 2
+    assert (reader.count(), log.read().count()) == (50_001, 50_002)

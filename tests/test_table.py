@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from farelane.session import temporary_settings
 from farelane.sources.table import BY_PICKUP_DATE, UNDATED, Table
 from tests.builders import after, frame, values, write_file
+from tests.comparing import executed_plan
 from tests.faults import stopped_before_commit, with_failing_tasks
+from tests.settings import temporary_settings
 
 SCHEMA = {"name": "string", "pickup_datetime": "timestamp_ntz"}
 MONDAY, TUESDAY = date(2024, 3, 25), date(2024, 3, 26)
@@ -97,7 +100,19 @@ def test_unfinished_append_is_invisible_and_can_be_repeated(table, rows):
     assert table.read().isEmpty()
     assert table.append(rows(a=0), "load") == 1
     assert names(table.read()) == "a"
-    assert [path.rsplit("/", 1)[1] for path in table.unused_writes()] == ["00000002.append.load"]
+    [unused] = table.unused_writes()
+    assert not any(Path(unused).name in path for path in table.read().inputFiles())
+
+
+def test_pointer_cut_off_in_mid_write_leaves_the_previous_rows(table, rows, tmp_path):
+    table.append(rows(a=0), "load.1")
+    table.append(rows(b=0), "load.2")
+    # The newest state, corrupted on purpose for this test.
+    newest = max((tmp_path / "trips").glob("_state-*"), key=lambda slot: slot.stat().st_size)
+    newest.write_bytes(newest.read_bytes()[:-9])
+    assert names(table.read()) == "a"
+    assert [table.append(rows(c=0), write_id) for write_id in ("load.1", "load.2")] == [0, 1]
+    assert names(table.read()) == "ac"
 
 
 def test_reader_keeps_the_rows_it_began_with(table, rows):
@@ -118,6 +133,13 @@ def test_partitions_are_read_and_replaced_alone(table, rows):
     assert names(table.read(excluding=[MONDAY])) == "cdg"
 
 
+def test_spark_prunes_by_the_partition_column(table, rows):
+    table.append(rows(a=0, b=1))
+    for monday in (table.read([MONDAY]), table.read(labelled=True).where(f"pickup_date = '{MONDAY}'")):
+        assert names(monday) == "a"
+        assert re.search(rf"PartitionFilters: \[[^\]]*pickup_date#\d+ = {MONDAY}", executed_plan(monday))
+
+
 def test_hot_partition_is_written_by_several_tasks(spark, table):
     pickup = "IF(id % 1000 = 0, timestamp_ntz'2024-03-26', timestamp_ntz'2024-03-25') AS pickup_datetime"
     with temporary_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k"}):
@@ -134,11 +156,15 @@ def test_flat_write_is_one_file_whose_partitions_can_be_replaced(table, rows):
     assert table.unused_writes() == []
 
 
-def test_write_that_hides_older_ones_is_never_unused(table, rows):
-    table.append(rows(a=1), "old")
-    table.replace(rows(b=0))
-    table.replace_partitions(rows(c=0), [MONDAY])
-    assert [path.rsplit(".", 1)[1] for path in table.unused_writes()] == ["old"]
+def test_only_writes_without_a_live_piece_are_unused(table, rows):
+    table.append(rows(a=1))
+    [replaced] = table.pieces()
+    table.replace(rows(b=0, c=1))
+    table.append(rows(d=0))
+    patched = table.pieces()[-1]
+    table.replace_partitions(rows(e=0), [MONDAY])
+    assert {path.rsplit("=", 1)[1] for path in table.unused_writes()} == {replaced.write, patched.write}
+    assert names(table.read()) == "ce"
 
 
 def test_adopted_files_are_shadowed_but_never_changed(table, rows, tmp_path):

@@ -81,6 +81,36 @@ def test_refresh_leaves_other_days_untouched(warehouse, deliver):
     assert "2024-03-25" in new_file
 
 
+@pytest.mark.parametrize("stop_at", ["loaded_files", "trips", "daily_summary"])
+def test_refresh_takes_each_file_once_whatever_the_clock(warehouse, deliver, stop_at):
+    refresh_daily_summary(warehouse)
+    with stopped_before_commit(stop_at):
+        deliveries.refresh_changed_days(deliver("first", SUNDAY_TRIP), warehouse, CLOCK)
+    inbox = deliver("second", stored_trip())
+    for days in (30, 31):
+        summary = deliveries.refresh_changed_days(inbox, warehouse, after(days=days)).result
+        assert values(summary.orderBy("trip_date"), "total_trips") == [2, 3]
+
+
+@pytest.mark.parametrize("job", [deliveries.refresh_changed_days, deliveries.merge_deliveries])
+def test_incremental_jobs_do_not_read_other_days(warehouse, deliver, tmp_path, job):
+    old_trip = stored_trip(pickup_datetime=after(days=-9), dropoff_datetime=after(days=-9))
+    job(deliver("first", old_trip), warehouse, CLOCK)
+    inbox = write_file(tmp_path / "later/batch.parquet", schemas.DELIVERED_TRIP, [stored_trip(tip_amount=7.0)])
+    warehouse.dates_ending_like(warehouse.trips.read())
+    # The files of a day that the delivery does not touch, corrupted on purpose for this test.
+    for file in (tmp_path / "warehouse/trips").glob("*/pickup_date=2024-03-16/*.parquet"):
+        file.write_text("unreadable")
+    job(inbox, warehouse, CLOCK)
+    assert 7.0 in values(warehouse.trips.read([NOON.date()]), "tip_amount")
+
+
+def test_merge_finds_a_version_whose_pickup_clock_was_years_off(warehouse, deliver):
+    deliveries.merge_deliveries(deliver("first", stored_trip(pickup_datetime=after(days=-5000))), warehouse, CLOCK)
+    deliveries.merge_deliveries(deliver("second", stored_trip()), warehouse, CLOCK)
+    assert sorted(values(warehouse.trips.read(), "pickup_datetime")) == [after(days=-1), NOON]
+
+
 def test_first_refresh_builds_every_day(warehouse, deliver):
     summary = deliveries.refresh_changed_days(deliver("first", stored_trip()), warehouse, CLOCK).result
     assert sorted(values(summary, "total_trips")) == [1, 3]
