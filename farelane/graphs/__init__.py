@@ -1,9 +1,5 @@
 """The city as a graph of zones joined by trips.
 
-Spark first reduces the trips to one row per pair of zones, which is nearly all the work. A city's few hundred
-zones then leave a graph of a few megabytes however many trips there were, and iterating on it in memory
-beats scheduling a shuffle per step. Its size is always counted first: beyond ``MAX_LINKS_IN_MEMORY`` each
-algorithm iterates by joins instead, saving every step in the shared checkpoint folder.
+Spark first reduces the trips to one row per pair of zones. The algorithms then iterate by joins, in the same way at
+every size. Each step is one write to the shared checkpoint folder, which also measures whether to go on.
 """
-
-MAX_LINKS_IN_MEMORY = 250_000

@@ -1,166 +1,127 @@
 """Service areas: groups of zones within which most trips stay, found by raising modularity.
 
-The search in memory is the Louvain method (Blondel et al., 2008, "Fast unfolding of communities in large
-networks"), returning to single zones after each merge so that no zone is left in the wrong group.
+This is the Louvain method (Blondel et al., 2008, "Fast unfolding of communities in large networks") with many nodes
+moving at once. It returns to single zones after each merge, so that no zone is left in the wrong group. Gains are
+compared as exact integers, so neither rounding nor the order of rows decides anything.
 """
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import or_zero
-from farelane.graphs import MAX_LINKS_IN_MEMORY
 from farelane.operators.joins import join_null_safe
 from farelane.operators.places import name_zones
 from farelane.operators.routes import route_counts
-from farelane.workspace import materialize, small_frame
+from farelane.workspace import Store, materialize, measured, steps
 
-_Graph = dict[int, Counter[int]]
-_Grouping = dict[int, int]
 
-_RESULT = {"zone_id": "bigint", "trips": "bigint", "community_id": "bigint", "modularity": "double"}
+class _Grouping(NamedTuple):
+    """Each ``node`` with its ``trips``, its ``community``, and the ``gain`` of moving it alone to its best ``target``.
 
+    Gains and the modularity are multiplied by the square of the graph's total weight, which makes them whole.
+    """
 
-class _Assessment(NamedTuple):
-    """A grouping: each zone's community, each zone's trips with each community, and the modularity."""
-
-    members: DataFrame
-    pulls: DataFrame
-    modularity: float
+    nodes: DataFrame
+    modularity: int
+    best_gain: int
+    best_node: int | None
 
 
-def zone_communities(
-    trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4, max_links_in_memory: int = MAX_LINKS_IN_MEMORY
-) -> DataFrame:
+def zone_communities(trips: DataFrame, zones: DataFrame, min_gain: float = 1e-4) -> DataFrame:
     """Each zone's trips to and from other zones, its ``community_id`` and the grouping's ``modularity``.
 
-    A community is named after its lowest zone. The grouping is at least as good as that by borough, no single
-    zone can raise it more than ``min_gain`` by moving, and the same input always gives the same grouping.
+    A community is named after its lowest zone. The grouping is at least as good as that by borough, neither moving a
+    zone nor merging two communities can raise it more than ``min_gain``, and the same input always gives the same one.
     """
-    routes = route_counts(trips).toDF("zone_id", "neighbour", "trips").where("zone_id != neighbour")
-    both_ways = routes.union(routes.select("neighbour", "zone_id", "trips"))
-    links = materialize(both_ways.groupBy("zone_id", "neighbour").agg(_trips()), "zone-links")
-    boroughs = name_zones(links.groupBy("zone_id").agg(_trips()), zones, "zone_id", group="borough")
-    if links.count() <= max_links_in_memory:
-        return _search_in_memory(links, boroughs)
-    return _search_by_joins(links, boroughs, min_gain)
-
-
-def _trips() -> Column:
-    return F.sum("trips").alias("trips")
-
-
-def _search_in_memory(links: DataFrame, boroughs: DataFrame) -> DataFrame:
-    """Climb from the boroughs and from single zones, and keep the better end."""
-    graph: _Graph = defaultdict(Counter)
-    for zone, neighbour, weight in zip(*links.toArrow().to_pydict().values(), strict=True):
-        graph[zone][neighbour] = weight
-    by_borough = _named_by_lowest({row.zone_id: row.group for row in boroughs.collect()})
-    candidates = [_louvain(graph, start) for start in (by_borough, {zone: zone for zone in graph})]
-    best = _named_by_lowest(max(candidates, key=lambda grouping: _modularity(graph, grouping)))
-    modularity = _modularity(graph, best)
-    rows = ((zone, graph[zone].total(), community, modularity) for zone, community in best.items())
-    return small_frame(links.sparkSession, _RESULT, rows)
-
-
-def _named_by_lowest(groups: dict) -> _Grouping:
-    """The same groups, each named after its lowest zone."""
-    lowest = {}
-    return {zone: lowest.setdefault(groups[zone], zone) for zone in sorted(groups)}
-
-
-def _merged(graph: _Graph, grouping: _Grouping) -> _Graph:
-    """The graph whose nodes are the groups; links within a group become its link to itself."""
-    merged: _Graph = defaultdict(Counter)
-    for node, neighbours in graph.items():
-        for neighbour, weight in neighbours.items():
-            merged[grouping[node]][grouping[neighbour]] += weight
-    return merged
-
-
-def _modularity(graph: _Graph, grouping: _Grouping) -> float:
-    groups = _merged(graph, grouping)
-    total = sum(links.total() for links in groups.values()) or 1
-    return sum(links[group] * total - links.total() ** 2 for group, links in groups.items()) / total**2
-
-
-def _move_nodes(graph: _Graph, grouping: _Grouping) -> _Grouping:
-    """Move nodes to their best group until all stay. Gains are integers, so rounding decides nothing."""
-    grouping = dict(grouping)
-    sizes = Counter({group: links.total() for group, links in _merged(graph, grouping).items()})
-    total = sizes.total()
-    moved = True
-    while moved:
-        moved = False
-        for node in sorted(graph):
-            home, weight = grouping[node], graph[node].total()
-            sizes[home] -= weight
-            pull = Counter({home: -graph[node][node]})
-            for neighbour, link in graph[node].items():
-                pull[grouping[neighbour]] += link
-            gains = {group: pull[group] * total - weight * sizes[group] for group in (home, *sorted(pull))}
-            best = max(gains, key=gains.get)
-            grouping[node] = best
-            sizes[best] += weight
-            moved |= best != home
-    return grouping
-
-
-def _louvain(graph: _Graph, grouping: _Grouping) -> _Grouping:
-    """Move single zones, then whole groups, until neither raises the modularity."""
-    while True:
-        grouping = _move_nodes(graph, grouping)
-        apart = {group: group for group in grouping.values()}
-        joined = _move_nodes(_merged(graph, grouping), apart)
-        if joined == apart:
-            return grouping
-        grouping = {zone: joined[group] for zone, group in grouping.items()}
-
-
-def _search_by_joins(links: DataFrame, boroughs: DataFrame, min_gain: float) -> DataFrame:
-    """Climb from the boroughs, moving many zones at once if that pays and else only the best one."""
-    total = float(links.agg(_trips()).first()[0])
-    current = _assess(links, boroughs, total)
-    while True:
-        moves = materialize(_best_moves(current, total).where(F.col("gain") > min_gain), "zone-moves")
-        best = moves.orderBy(F.desc("gain"), "zone_id").first()
-        if best is None:
-            return current.members.withColumn("modularity", F.lit(current.modularity))
-        for chosen in (F.lit(True), F.col("gain") > best.gain / 2, F.col("zone_id") == best.zone_id):
-            moved = current.members.join(moves.where(chosen), "zone_id", "left")
-            trial = _assess(links, moved.withColumn("group", F.coalesce("target", "community_id")), total)
-            if trial.modularity >= current.modularity + best.gain:
-                break
-        current = trial
-
-
-def _assess(links: DataFrame, grouped: DataFrame, total: float) -> _Assessment:
-    """Assess zones that are labelled with a ``group``."""
-    grouped = grouped.select("zone_id", "trips", "group")
-    names = grouped.groupBy("group").agg(F.min("zone_id").alias("community_id"))
-    members = materialize(join_null_safe(grouped, names, ["group"]).drop("group"), "zone-communities")
-    targets = members.selectExpr("zone_id AS neighbour", "community_id AS target")
-    pulls = links.join(targets, "neighbour").groupBy("zone_id", "target").agg(F.sum("trips").alias("pull"))
-    pulls = materialize(pulls.join(members, "zone_id"), "zone-pulls")
-    inside = or_zero(F.sum(F.when(F.col("target") == F.col("community_id"), F.col("pull"))))
-    terms = pulls.groupBy("community_id").agg((inside / total - (F.sum("pull") / total) ** 2).alias("term"))
-    return _Assessment(members, pulls, terms.agg(F.sum("term")).first()[0])
-
-
-def _best_moves(current: _Assessment, total: float) -> DataFrame:
-    """Each zone's best other community, ``target``, and the ``gain`` in modularity if it alone moved there."""
-    sizes = current.members.groupBy("community_id").agg(F.sum("trips").alias("home_size"))
-    at_home = F.col("target") == F.col("community_id")
-    crowding = F.col("trips") / total * (F.col("target_size") - F.col("home_size") + F.col("trips"))
-    option = F.struct((F.col("pull") - crowding).alias("appeal"), "target")
-    return (
-        current.pulls.join(sizes, "community_id")
-        .join(sizes.toDF("target", "target_size"), "target")
-        .groupBy("zone_id")
-        .agg(F.max(F.when(~at_home, option)).alias("best"), F.sum(F.when(at_home, F.col("pull"))).alias("held"))
-        .select("zone_id", "best.target", (2 * (F.col("best.appeal") - or_zero("held")) / total).alias("gain"))
-    )
+    with steps(trips.sparkSession, "zone-communities") as store:
+        routes = route_counts(trips).toDF("node", "neighbour", "weight").where("node != neighbour")
+        both_ways = routes.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)", "weight")
+        links = store(_summed(both_ways))
+        search = _Search(store, links.agg(F.sum("weight")).first()[0] or 0, min_gain)
+        nodes = store(links.groupBy("node").agg(F.sum("weight").alias("trips")).withColumn("community", F.col("node")))
+        modularity = 0.0
+        if search.total:
+            found = search.louvain(links, search.assess(links, nodes))
+            boroughs = name_zones(nodes.drop("community"), zones, "node", community="borough")
+            by_borough = search.assess(links, _named_by_lowest(boroughs))
+            if found.modularity < by_borough.modularity:
+                found = search.louvain(links, by_borough)
+            nodes, modularity = _named_by_lowest(found.nodes), found.modularity / search.total**2
+        result = nodes.selectExpr("node AS zone_id", "trips", "community AS community_id")
+        return materialize(result.withColumn("modularity", F.lit(modularity)), "zone-communities")
+
+
+def _summed(links: DataFrame) -> DataFrame:
+    return links.groupBy("node", "neighbour").agg(F.sum("weight").alias("weight"))
+
+
+def _named_by_lowest(nodes: DataFrame) -> DataFrame:
+    names = nodes.groupBy("community").agg(F.min("node").alias("lowest"))
+    return join_null_safe(nodes, names, ["community"]).selectExpr("node", "trips", "lowest AS community")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The steps of the search on a graph whose links, counted from both ends, weigh ``total``."""
+
+    store: Store
+    total: int
+    min_gain: float
+
+    def louvain(self, links: DataFrame, grouping: _Grouping) -> _Grouping:
+        """Move single nodes, then whole communities, until neither pays."""
+        while True:
+            grouping = self.climb(links, grouping)
+            members = grouping.nodes.select("node", "community")
+            between = links.join(members, "node").join(members.toDF("neighbour", "other"), "neighbour")
+            between = self.store(_summed(between.selectExpr("community AS node", "other AS neighbour", "weight")))
+            wholes = grouping.nodes.groupBy("community").agg(F.sum("trips").alias("trips"))
+            merged = self.climb(between, self.assess(between, wholes.withColumn("node", F.col("community"))))
+            if merged.modularity == grouping.modularity:
+                return grouping
+            mergers = merged.nodes.selectExpr("node AS community", "community AS merged")
+            regrouped = grouping.nodes.join(mergers, "community")
+            grouping = self.assess(links, regrouped.withColumn("community", F.col("merged")))
+
+    def climb(self, links: DataFrame, grouping: _Grouping) -> _Grouping:
+        """Move all nodes that would gain; if they get in each other's way, the better ones, or else only the best."""
+        while grouping.best_gain > self.min_gain * self.total**2:
+            shares = (F.expr(f"may_join AND 2 * gain > {least}BD") for least in (0, grouping.best_gain))
+            for moves in (*shares, F.col("node") == grouping.best_node):
+                community = F.when(moves, F.col("target")).otherwise(F.col("community"))
+                trial = self.assess(links, grouping.nodes.withColumn("community", community))
+                if trial.modularity >= grouping.modularity + grouping.best_gain:
+                    break
+            grouping = trial
+        return grouping
+
+    def assess(self, links: DataFrame, nodes: DataFrame) -> _Grouping:
+        """Measure the grouping of ``node``, ``trips`` and ``community``, and find each node's best move."""
+        sizes = nodes.groupBy("community").agg(F.sum("trips").cast("decimal(18)").alias("size"))
+        sized = nodes.join(sizes, "community").select("node", "trips", "community", "size")
+        pulls = links.join(sized.toDF("neighbour", "its_trips", "target", "target_size"), "neighbour")
+        pulls = pulls.groupBy("node", "target", "target_size").agg(
+            F.sum("weight").alias("pull"), F.expr("sum(IF(node = neighbour, weight, 0))").alias("loop")
+        )
+        total, at_home = F.expr(f"{self.total}BD"), F.col("target") == F.col("community")
+        appeal = total * F.col("pull") - F.expr("trips * (target_size - size + trips)")
+        # Two lone nodes would swap for ever, so one of them only joins a larger community, or an equal and lower one.
+        may_join = F.expr("size > trips OR target_size > size OR target_size = size AND target < community")
+        option = F.struct(appeal.alias("appeal"), "target", may_join.alias("may_join"))
+        options = pulls.join(sized, "node").groupBy(*sized.columns)
+        options = options.agg(
+            F.max(F.when(~at_home, option)).alias("best"),
+            or_zero(F.sum(F.when(at_home, F.col("pull")))).alias("inside"),
+            F.sum("loop").alias("loop"),
+        )
+        gain = 2 * (F.col("best.appeal") - total * F.expr("inside - loop"))
+        term = total * F.col("inside") - F.expr("trips * size")
+        moves = options.select("node", "trips", "community", "best.*", gain.alias("gain"), term.alias("term"))
+        best = F.max(F.struct("gain", "node"))
+        moves, (modularity, best_gain, best_node) = measured(self.store, moves, F.sum("term"), best.gain, best.node)
+        return _Grouping(moves, int(modularity), int(best_gain or 0), best_node)

@@ -2,20 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.times import PLAUSIBLE_TRIP_SECONDS, trip_seconds
-from farelane.graphs import MAX_LINKS_IN_MEMORY
+from farelane.operators.adapters import stack
 from farelane.operators.quantiles import exact_quantiles, histogram
-from farelane.workspace import materialize
+from farelane.workspace import materialize, measured, steps
 
 _PAIR = ["from_zone", "to_zone"]
-_STARTS_PER_TASK = 128
 
 
 def observed_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
@@ -29,58 +24,26 @@ def observed_legs(trips: DataFrame, min_trips: int = 3) -> DataFrame:
     return medians.where(F.col("trips") >= min_trips).select(*_PAIR, "direct_seconds")
 
 
-def fastest_paths(legs: DataFrame, max_links_in_memory: int = MAX_LINKS_IN_MEMORY) -> DataFrame:
-    """For each pair of zones that ``legs`` connect: the least time, and the fewest legs that achieve it."""
-    legs = materialize(legs, "zone-legs")
-    search = _search_in_tasks if legs.count() <= max_links_in_memory else _search_by_joins
-    return search(legs).join(legs, _PAIR, "left")
-
-
-def _search_in_tasks(legs: DataFrame) -> DataFrame:
-    """Broadcast the legs and share out the starting zones; a task relaxes all legs until nothing improves."""
-    spark = legs.sparkSession
-    *ends, seconds = (column.to_numpy() for column in legs.toArrow().columns)
-    zone_ids = np.union1d(*ends)
-    # One integer cost orders paths by seconds and then by legs, of which there are fewer than zones.
-    scale = len(zone_ids) + 1
-    graph = spark.sparkContext.broadcast((zone_ids, *np.searchsorted(zone_ids, ends), seconds * scale + 1))
-    unreached = 2**62
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        zones, origin, destination, leg_cost = graph.value
-        for batch in batches:
-            for start in batch["id"].to_numpy():
-                cost = np.full(len(zones), unreached)
-                cost[start] = 0
-                while (better := cost[origin] + leg_cost < cost[destination]).any():
-                    np.minimum.at(cost, destination[better], cost[origin[better]] + leg_cost[better])
-                found = (cost > 0) & (cost < unreached)
-                best_seconds, leg_count = np.divmod(cost[found], scale)
-                yield pa.record_batch(
-                    {
-                        "from_zone": np.full(found.sum(), zones[start]),
-                        "to_zone": zones[found],
-                        "best_seconds": best_seconds,
-                        "legs": leg_count.astype(np.int32),
-                    }
-                )
-
-    starts = spark.range(0, len(zone_ids), numPartitions=len(zone_ids) // _STARTS_PER_TASK + 1)
-    return starts.mapInArrow(search, "from_zone bigint, to_zone bigint, best_seconds bigint, legs int")
-
-
-def _search_by_joins(legs: DataFrame) -> DataFrame:
-    """Lengthen by one leg those paths that improved in the last step, until none does."""
-    paths = legs.selectExpr(*_PAIR, "direct_seconds AS best_seconds", "1 AS legs")
-    onward = legs.toDF("to_zone", "next_zone", "leg_seconds")
-    length = 1
-    while not (improved := paths.where(F.col("legs") == length)).isEmpty():
-        longer = (
-            improved.join(onward, "to_zone")
-            .where(F.col("from_zone") != F.col("next_zone"))
-            .selectExpr("from_zone", "next_zone", "best_seconds + leg_seconds", "legs + 1")
-        )
-        best = paths.union(longer).groupBy(*_PAIR).agg(F.min(F.struct("best_seconds", "legs")).alias("best"))
-        paths = materialize(best.select(*_PAIR, "best.*"), "zone-paths")
-        length += 1
-    return paths
+def fastest_paths(legs: DataFrame) -> DataFrame:
+    """For each pair of zones that ``legs`` connect: the least time, and the fewest legs that achieve it.
+
+    Each step lengthens by one leg the paths that improved in the step before, until none does.
+    """
+    with steps(legs.sparkSession, "zone-paths") as store:
+        legs = store(legs)
+        paths = legs.selectExpr(*_PAIR, "direct_seconds AS best_seconds", "1 AS legs")
+        onward = legs.toDF("to_zone", "next_zone", "leg_seconds")
+        length, longest = 1, int(not legs.isEmpty())
+        while longest == length:
+            longer = (
+                paths.where(F.col("legs") == length)
+                .join(onward, "to_zone")
+                .where(F.col("from_zone") != F.col("next_zone"))
+                .selectExpr("from_zone", "next_zone AS to_zone", "best_seconds + leg_seconds AS new_seconds")
+            )
+            length += 1
+            known, new = F.min("best_seconds"), F.min("new_seconds")
+            fewest = F.when(known.isNull() | (new < known), length).otherwise(F.min("legs"))
+            best = stack([paths, longer]).groupBy(*_PAIR).agg(F.least(known, new), fewest).toDF(*paths.columns)
+            paths, (longest,) = measured(store, best, F.max("legs"))
+        return materialize(paths.join(legs, _PAIR, "left"), "zone-paths")

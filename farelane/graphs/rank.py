@@ -2,23 +2,16 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import or_zero
-from farelane.graphs import MAX_LINKS_IN_MEMORY
 from farelane.operators.adapters import stack
 from farelane.operators.routes import route_counts
-from farelane.workspace import materialize, small_frame
+from farelane.workspace import materialize, measured, steps
 
 
-def zone_rank(
-    trips: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    max_links_in_memory: int = MAX_LINKS_IN_MEMORY,
-) -> DataFrame:
+def zone_rank(trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
     """Each zone's pickups, dropoffs and long-run probability, ``score``.
 
     With probability ``damping`` the cab follows one of its zone's trips; otherwise, and always where nobody
@@ -26,43 +19,26 @@ def zone_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError("The damping must be at least 0 and below 1.")
-    links = materialize(route_counts(trips).toDF("origin", "destination", "trips"), "zone-links")
-    ends = [
-        links.selectExpr("origin AS zone_id", "trips AS pickups"),
-        links.selectExpr("destination AS zone_id", "trips AS dropoffs"),
-    ]
-    totals = (or_zero(F.sum(name)).alias(name) for name in ("pickups", "dropoffs"))
-    zones = stack(ends).groupBy("zone_id").agg(*totals)
-    if links.count() <= max_links_in_memory:
-        return zones.join(_scores_in_memory(links, damping, tolerance), "zone_id")
-    return zones.join(_scores_by_joins(links, zones, damping, tolerance), "zone_id")
-
-
-def _scores_in_memory(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    *ends, trips = (column.to_numpy() for column in links.toArrow().columns)
-    zones = np.union1d(*ends)
-    origin, destination = np.searchsorted(zones, ends)
-    chance = damping * trips / np.bincount(origin, trips)[origin]
-    uniform = np.ones(len(zones)) / max(len(zones), 1)
-    scores, change = uniform, 1.0
-    while change >= tolerance:
-        followed = np.bincount(destination, scores[origin] * chance, len(zones))
-        previous, scores = scores, followed + (1 - followed.sum()) * uniform
-        change = np.abs(scores - previous).sum()
-    return small_frame(links.sparkSession, {"zone_id": "bigint", "score": "double"}, zip(zones, scores, strict=True))
-
-
-def _scores_by_joins(links: DataFrame, zones: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    chance = damping * F.col("trips") / F.sum("trips").over(Window.partitionBy("origin"))
-    moves = materialize(links.select("origin", "destination", chance.alias("chance")), "zone-moves")
-    zone_count = zones.count()
-    scores, change = zones.select("zone_id", F.lit(1 / zone_count).alias("score")), 1.0
-    while change >= tolerance:
-        arrivals = moves.join(scores, F.col("origin") == F.col("zone_id"))
-        flows = [arrivals.selectExpr("destination AS zone_id", "score * chance AS followed"), scores]
-        sums = or_zero(F.sum("followed")).alias("followed"), F.sum("score").alias("previous")
-        step = materialize(stack(flows).groupBy("zone_id").agg(*sums), "zone-scores")
-        score = F.col("followed") + (1 - step.agg(F.sum("followed")).first()[0]) / zone_count
-        change = step.agg(F.sum(F.abs(score - F.col("previous")))).first()[0]
-        scores = step.select("zone_id", score.alias("score"))
-    return scores
+    with steps(trips.sparkSession, "zone-rank") as store:
+        links = store(route_counts(trips).toDF("zone_id", "destination", "trips"))
+        ends = [
+            links.selectExpr("zone_id", "trips AS pickups"),
+            links.selectExpr("destination AS zone_id", "trips AS dropoffs"),
+        ]
+        totals = (or_zero(F.sum(name)).alias(name) for name in ("pickups", "dropoffs"))
+        zones = store(stack(ends).groupBy("zone_id").agg(*totals))
+        chance = (damping * F.col("trips") / F.col("pickups")).alias("chance")
+        moves = store(links.join(zones, "zone_id").select("zone_id", "destination", chance))
+
+        # A score is the probability that arrives by following trips, plus an equal share of all the rest.
+        zone_count = zones.count()
+        arrived = zones.select("zone_id", F.lit(0.0).alias("followed"))
+        score, change = F.lit(1 / max(zone_count, 1)), 1.0
+        while zone_count and change >= tolerance:
+            flows = moves.join(arrived, "zone_id").select("destination", score * F.col("chance"))
+            step = stack([flows.toDF("zone_id", "followed"), arrived.selectExpr("zone_id", "followed AS before")])
+            step = step.groupBy("zone_id").agg(*(or_zero(F.sum(name)).alias(name) for name in ("followed", "before")))
+            moved = F.sum(F.abs(F.col("followed") - F.col("before")))
+            arrived, (followed, change) = measured(store, step, F.sum("followed"), moved)
+            score = F.col("followed") + (1 - followed) / zone_count
+        return materialize(zones.join(arrived.select("zone_id", score.alias("score")), "zone_id"), "zone-scores")

@@ -1,4 +1,4 @@
-"""Graph algorithms against brute force, both in memory and by joins."""
+"""Graph algorithms against brute force."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ import numpy as np
 import pytest
 
 from farelane import schemas
-from farelane.graphs import MAX_LINKS_IN_MEMORY
 from farelane.graphs.communities import zone_communities
 from farelane.graphs.hotspots import CELLS_PER_DEGREE, pickup_hotspots
 from farelane.graphs.paths import fastest_paths, observed_legs
@@ -20,7 +19,6 @@ from farelane.queries.data_folder import DataFolder
 from tests.builders import GEO_FILE, METER_FILE, after, frame, geo_trip, meter_trip
 from tests.comparing import assert_same_rows
 
-BOTH_WAYS = pytest.mark.parametrize("limit", [MAX_LINKS_IN_MEMORY, 0], ids=["in_memory", "by_joins"])
 LEG = dict.fromkeys(("from_zone", "to_zone", "direct_seconds"), "bigint")
 
 
@@ -87,18 +85,16 @@ def check_communities(result, routes: Counter, zones) -> dict:
     return grouping
 
 
-@BOTH_WAYS
-def test_rank_with_loops_dead_ends_and_missing_zones(spark, limit):
+def test_rank_with_loops_dead_ends_and_missing_zones(spark):
     trips = trips_on(spark, {(1, 1): 3, (1, 2): 2, (1, 3): 1, (2, 1): 4, (2, 2): 2, (2, 3): 1, (4, None): 5})
-    assert_same_rows(zone_rank(trips, max_links_in_memory=limit), exact_ranks(routes_of(trips)))
+    assert_same_rows(zone_rank(trips), exact_ranks(routes_of(trips)))
 
 
-@BOTH_WAYS
-def test_paths_on_a_random_graph_with_ties_and_an_island(spark, limit):
+def test_paths_on_a_random_graph_with_ties_and_an_island(spark):
     random = Random(3)
     legs = {tuple(random.sample(range(12), 2)): random.choice([60, 120, 180, 600]) for _ in range(30)} | {(50, 51): 60}
     rows = frame(spark, LEG, [dict(zip(LEG, (*pair, seconds), strict=True)) for pair, seconds in legs.items()])
-    assert_same_rows(fastest_paths(rows, max_links_in_memory=limit), exact_paths(legs))
+    assert_same_rows(fastest_paths(rows), exact_paths(legs))
 
 
 def test_leg_is_the_lower_median_of_plausible_trips(spark):
@@ -111,22 +107,29 @@ def test_leg_is_the_lower_median_of_plausible_trips(spark):
     assert observed_legs(frame(spark, METER_FILE, trips)).collect() == [(186, 132, 100)]
 
 
-@BOTH_WAYS
-def test_communities_correct_misleading_boroughs(spark, limit):
+def test_communities_correct_misleading_boroughs(spark):
     routes = {(a, b): 5 for a, b in product(range(9), repeat=2) if a // 3 == b // 3} | {(0, 3): 1, (4, 8): 1}
     boroughs = ["x", "x", "y", "y", "y", None, None, "x"]
     zones = frame(spark, schemas.ZONE, [{"zone_id": zone, "borough": name} for zone, name in enumerate(boroughs)])
-    result = zone_communities(trips_on(spark, routes), zones, max_links_in_memory=limit)
+    result = zone_communities(trips_on(spark, routes), zones)
     assert check_communities(result, Counter(routes), zones) == {zone: zone // 3 * 3 for zone in range(9)}
 
 
-@BOTH_WAYS
-def test_two_zones_do_not_swap_for_ever(spark, limit):
+def test_two_zones_do_not_swap_for_ever(spark):
     zones = frame(spark, schemas.ZONE, [{"zone_id": 1, "borough": "x"}])
-    result = zone_communities(trips_on(spark, {(1, 2): 3}), zones, max_links_in_memory=limit)
+    result = zone_communities(trips_on(spark, {(1, 2): 3}), zones)
     assert_same_rows(result, [(1, 3, 1, 0.0), (2, 3, 1, 0.0)])
 
 
+def test_communities_merge_where_no_single_zone_would_move(spark):
+    pairs = {(zone, zone + 1): 10 for zone in range(0, 16, 2)}
+    routes = pairs | {(zone + one, zone + other): 2 for zone in range(0, 16, 4) for one in (0, 1) for other in (2, 3)}
+    assert Modularity(Counter(routes)).best_single_move({zone: zone // 2 for zone in range(16)}) <= 0
+    zones = frame(spark, schemas.ZONE, [])
+    result = zone_communities(trips_on(spark, routes), zones)
+    assert check_communities(result, Counter(routes), zones) == {zone: zone // 4 * 4 for zone in range(16)}
+
+
 @pytest.mark.parametrize("folder", ["awkward_data", "medium_data"])
 def test_queries_on_whole_tables(spark, request, folder):
     data = DataFolder(spark, request.getfixturevalue(folder))
@@ -137,6 +140,7 @@ def test_queries_on_whole_tables(spark, request, folder):
     communities = analytics.zone_communities(spark, data.root)
     check_communities(communities, routes, data.zones())
     assert_same_rows(zone_communities(data.clean_trips().repartition(5), data.zones()), communities)
+    assert folder != "medium_data" or communities.first().modularity > 0.295
 
 
 def test_hotspot_follows_a_long_diagonal_chain(spark):
