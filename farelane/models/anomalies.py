@@ -20,10 +20,10 @@ from farelane.functions.times import trip_seconds
 from farelane.operators.cleaning import clean_trips
 from farelane.operators.estimates import STANDARD_TARIFF
 from farelane.operators.quality import split_by_rules
-from farelane.operators.quality_rules import distance_range, fare_range, passenger_range, time_order
+from farelane.operators.quality_rules import distance_range, fare_range, passenger_range, time_order, total_consistency
 from farelane.operators.quantiles import exact_quantiles, histogram
 from farelane.operators.routes import on_a_route
-from farelane.schemas import ROUTE
+from farelane.schemas import FEES, ROUTE
 from farelane.workspace import materialize, small_frame
 
 REASONS = ("route_length", "distance_for_route", "duration_for_distance", "fare_for_trip", "tip_for_fare")
@@ -45,7 +45,7 @@ def score_trip_anomalies(trips: DataFrame, limit: float = _ORDINARY_SCORE) -> Da
     plausible, _ = split_by_rules(
         clean_trips(trips), [fare_range(), distance_range(), passenger_range(), time_order()]
     )
-    described = _with_figures(plausible.where(all_present("pickup_datetime", "dropoff_datetime")))
+    described = _with_figures(plausible.where(all_present("pickup_datetime", "dropoff_datetime") & _total_adds_up()))
     first_scores = _score(described, _fit(described))
     scored = _score(described, _fit(first_scores.where(F.col("anomaly_score") <= _ORDINARY_SCORE)))
     strongest = F.array_position("surprises", F.array_max("surprises")).cast("int")
@@ -57,6 +57,12 @@ def score_trip_anomalies(trips: DataFrame, limit: float = _ORDINARY_SCORE) -> Da
     )
 
 
+def _total_adds_up() -> Column:
+    """Whether the total passes its rule, with the fees or, as one vendor counts them among the extras, without."""
+    with_fees = total_consistency(optional_parts=FEES)
+    return ~(total_consistency().violation & with_fees.violation).eqNullSafe(True)
+
+
 def _with_figures(trips: DataFrame) -> DataFrame:
     """Add ``rate`` and one column per reason. A rare route is taken to be as long as the trip itself."""
     hundredths = histogram(on_a_route(trips), ROUTE, F.ceil(100 * F.col("trip_distance")))

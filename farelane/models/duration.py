@@ -4,16 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.times import PLAUSIBLE_TRIP_SECONDS, rhythm_hour, trip_seconds
-from farelane.models.features import ZONE_SLOTS, Category, Features, size_band
+from farelane.models.features import Features, LinearModel, size_band
 from farelane.operators.adapters import stack
 from farelane.operators.estimates import TYPICAL_MILES_PER_HOUR
 from farelane.operators.quality_rules import distance_range
-from farelane.workspace import small_frame
+from farelane.workspace import materialize, small_frame
 
 
 def timed_trips(trips: DataFrame) -> DataFrame:
@@ -23,21 +23,18 @@ def timed_trips(trips: DataFrame) -> DataFrame:
 
 
 def _features() -> Features:
-    categories = {
-        "zone": Category(F.col("pickup_location_id"), ZONE_SLOTS),
-        "hour": Category(rhythm_hour("pickup_datetime"), 49),
-    }
+    categories = {"zone": F.col("pickup_location_id"), "hour": rhythm_hour("pickup_datetime")}
     return Features(categories, {"log_miles": F.log("trip_distance")})
 
 
-def fit_duration_model(training: DataFrame) -> LinearRegressionModel:
+def fit_duration_model(training: DataFrame) -> LinearModel:
     """Learn from ``timed_trips``: a power of the distance, times factors for the pickup zone and the hour.
 
     The model is linear in logarithms, so it can be fitted to the means of cells of similar trips. Two
     imaginary trips at the typical speed keep it defined when there is little or nothing to learn from.
     """
     features = _features()
-    cells = training.groupBy(*features.slots(), size_band("trip_distance", 1).alias("band")).agg(
+    cells = training.groupBy(*features.codes(), size_band("trip_distance", 1).alias("band")).agg(
         F.avg(features.numbers["log_miles"]).alias("log_miles"),
         F.avg(F.log("actual_seconds")).alias("label"),
         F.count("*").alias("weight"),
@@ -45,12 +42,12 @@ def fit_duration_model(training: DataFrame) -> LinearRegressionModel:
     log_pace = math.log(3600 / TYPICAL_MILES_PER_HOUR)
     schema = {"log_miles": "double", "label": "double", "weight": "bigint"}
     prior = small_frame(training.sparkSession, schema, [(0.0, log_pace, 1), (1.0, log_pace + 1, 1)])
-    examples = features.examples(stack([cells, prior]))
-    return LinearRegression(weightCol="weight", regParam=1e-3, solver="normal").fit(examples)
+    cells = materialize(stack([cells, prior]), "duration-cells")
+    return features.fit(cells, LinearRegression(weightCol="weight", regParam=1e-3))
 
 
-def predict_duration(model: LinearRegressionModel, trips: DataFrame) -> DataFrame:
+def predict_duration(model: LinearModel, trips: DataFrame) -> DataFrame:
     """Add ``predicted_seconds``, kept within the plausible range of durations."""
     shortest, longest = map(F.lit, PLAUSIBLE_TRIP_SECONDS)
-    seconds = F.exp(_features().score(model))
-    return trips.withColumn("predicted_seconds", F.least(F.greatest(seconds, shortest), longest))
+    seconds = F.least(F.greatest(F.exp("predicted_seconds"), shortest), longest)
+    return model.with_score(trips, "predicted_seconds").withColumn("predicted_seconds", seconds)

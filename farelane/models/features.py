@@ -2,23 +2,19 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import NamedTuple
 
-from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.regression import LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.columns import ColumnOrName
-from farelane.functions.numbers import known
+from farelane.functions.numbers import known, or_zero
 from farelane.functions.times import date_of
-from farelane.workspace import materialize
-
-ZONE_SLOTS = 512
+from farelane.workspace import materialize, small_frame
 
 
 def split_by_day(trips: DataFrame, every: int = 5) -> tuple[DataFrame, DataFrame]:
@@ -35,44 +31,57 @@ def size_band(value: ColumnOrName, bands_per_doubling: int) -> Column:
     return F.floor(F.log2(known(value)) * bands_per_doubling)
 
 
-class Category(NamedTuple):
-    """An integer code folded into a fixed number of slots, so that no pass is needed to learn its values."""
-
-    code: Column
-    slots: int
-
-    def slot(self) -> Column:
-        """The code's slot. Slot 0 is that of null."""
-        return F.coalesce(F.pmod(self.code, self.slots - 1) + 1, F.lit(0)).cast("int")
-
-
 @dataclass(frozen=True)
 class Features:
-    """The inputs of a linear model: a weight for each slot of each category, and one for each number."""
+    """The inputs of a linear model: integer codes, each value of which has a weight, and numbers."""
 
-    categories: Mapping[str, Category]
+    categories: Mapping[str, Column]
     numbers: Mapping[str, Column] = field(default_factory=dict)
 
-    def slots(self) -> list[Column]:
-        """Each category's slot under the category's name, for grouping trips into cells."""
-        return [category.slot().alias(name) for name, category in self.categories.items()]
-
-    def examples(self, cells: DataFrame) -> DataFrame:
-        """The stored ``features``, ``label`` and ``weight`` of cells that have a column for each input."""
-        names = list(self.categories)
-        cells = cells.fillna(0, names)
-        for name, category in self.categories.items():
-            cells = cells.withMetadata(name, {"ml_attr": {"type": "nominal", "num_vals": category.slots}})
+    def codes(self) -> list[Column]:
+        """Each category's code under its name, for grouping trips into cells."""
+        return [code.cast("bigint").alias(name) for name, code in self.categories.items()]
+
+    def fit(self, cells: DataFrame, estimator: LinearRegression | LogisticRegression) -> LinearModel:
+        """Fit to a materialized table that has a column for each input, a ``label`` and a ``weight``.
+
+        Every code seen gets a slot of its own. Slot 0 is for null, and later for the codes that were not seen.
+        """
+        spark, names = cells.sparkSession, list(self.categories)
+        seen = cells.agg(*(F.sort_array(F.collect_set(name)).alias(name) for name in names)).first().asDict()
+        for name, codes in seen.items():
+            slots = small_frame(spark, {"slot": "int", name: "bigint"}, enumerate(codes, 1))
+            # The encoder wants two values at least and drops the last, so one is declared that never occurs.
+            kinds = {"ml_attr": {"type": "nominal", "num_vals": len(codes) + 2}}
+            cells = cells.join(slots, name, "left").withColumn(name, or_zero("slot")).drop("slot")
+            cells = cells.withMetadata(name, kinds)
         encoded = [f"{name}_encoded" for name in names]
-        encoder = OneHotEncoder(inputCols=names, outputCols=encoded, dropLast=False).fit(cells)
+        encoder = OneHotEncoder(inputCols=names, outputCols=encoded).fit(cells)
         assembler = VectorAssembler(inputCols=[*encoded, *self.numbers], outputCol="features")
         vectors = assembler.transform(encoder.transform(cells)).select("features", "label", "weight")
-        return materialize(vectors, "training-cells")
-
-    def score(self, model: LinearRegressionModel | LogisticRegressionModel) -> Column:
-        """A fitted model's weighted sum for a trip, as a plain expression that builds no vector per row."""
-        weights, score = model.coefficients.toArray().tolist(), F.lit(model.intercept)
-        for category in self.categories.values():
-            own, weights = weights[: category.slots], weights[category.slots :]
-            score += F.from_json(F.lit(json.dumps(own)), "array<double>")[category.slot()]
-        return score + sum(weight * number for weight, number in zip(weights, self.numbers.values(), strict=True))
+        fitted = estimator.fit(materialize(vectors, "training-cells"))
+
+        weights = iter(fitted.coefficients.toArray().tolist())
+        by_code = {name: {code: next(weights) for code in (None, *codes)} for name, codes in seen.items()}
+        return LinearModel(self, fitted.intercept, by_code, dict(zip(self.numbers, weights, strict=True)))
+
+
+@dataclass(frozen=True)
+class LinearModel:
+    """Fitted weights: one for each code of each category, where None stands for all others, and each number."""
+
+    features: Features
+    intercept: float
+    code_weights: Mapping[str, Mapping[int | None, float]]
+    slopes: Mapping[str, float]
+
+    def with_score(self, trips: DataFrame, name: str) -> DataFrame:
+        """Add each trip's weighted sum, by looking its codes up. No vector is built per row."""
+        scored, score = trips, F.lit(self.intercept)
+        for category, weights in self.code_weights.items():
+            code, weight = f"{category}_code", f"{category}_weight"
+            lookup = small_frame(trips.sparkSession, {code: "bigint", weight: "double"}, weights.items())
+            scored = scored.join(lookup, self.features.categories[category] == F.col(code), "left")
+            score += F.coalesce(weight, F.lit(weights[None]))
+        score += sum(slope * self.features.numbers[number] for number, slope in self.slopes.items())
+        return scored.select(*trips.columns, score.alias(name))

@@ -14,18 +14,18 @@ from farelane.workspace import materialize
 
 _ZONE = "pickup_location_id"
 
-# A day with less than this share of the busiest day's trips holds only strays and is not history.
-_MIN_DAY_SHARE = 0.05
+# Keeps the weight of a day from centuries ago above zero, in case there is no other.
+_LEAST_RECENCY = 1e-100
 
 
 def forecast_zone_demand(
-    trips: DataFrame, cutoff: datetime, weeks: int = 12, half_life_weeks: float = 6, prior_trips: float = 10
+    trips: DataFrame, cutoff: datetime, half_life_weeks: float = 6, prior_trips: float = 10
 ) -> DataFrame:
     """For each zone seen before the midnight ``cutoff``, a week of ``forecast_trips`` and ``actual_trips``.
 
     A forecast is the city's rate for that hour of the week, times the zone's share of the city at that hour
     of a working day or weekend. A quiet zone's share is drawn toward its share over all hours, as if it had
-    ``prior_trips`` more trips there. The last ``weeks`` count, the recent ones more.
+    ``prior_trips`` more trips there. All history counts, recent and ordinary days most.
     """
     if cutoff.time() != time.min:
         raise ValueError("The cutoff must be a midnight.")
@@ -35,11 +35,11 @@ def forecast_zone_demand(
     history = counts.where(F.col("hour_start") < start)
     actual = counts.where(F.col("hour_start") >= start)
 
-    days_ago = F.date_diff(date_of(start), date_of("hour_start"))
     calendar = {"week_hour": hour_of_week("hour_start"), "rhythm_hour": rhythm_hour("hour_start")}
-    recent = history.where(days_ago <= 7 * weeks).withColumns(calendar)
-    recent = recent.withColumn("weight", F.pow(F.lit(0.5), days_ago / (7 * half_life_weeks)))
-    overall_shares, hourly_trips = _zone_shares(recent)
+    dated = history.withColumns({**calendar, "date": date_of("hour_start")})
+    days = materialize(_day_weights(dated, start, half_life_weeks), "day-weights")
+    weighted = dated.join(days, "date")
+    overall_shares, hourly_trips = _zone_shares(weighted)
 
     # With no trips at an hour the share is the prior's; with many it is the observed one.
     expected = F.col("overall_share") * F.col("city_trips")
@@ -51,7 +51,7 @@ def forecast_zone_demand(
         .select(_ZONE, hours_ahead)
         .withColumn("hour_start", F.timestamp_add("HOUR", "hours_ahead", start))
         .withColumns(calendar)
-        .join(_city_rates(recent), "week_hour", "left")
+        .join(_city_rates(weighted, days), "week_hour", "left")
         .join(overall_shares, _ZONE, "left")
         .join(hourly_trips, [_ZONE, "rhythm_hour"], "left")
         .join(actual, [_ZONE, "hour_start"], "left")
@@ -68,17 +68,30 @@ def _weighted_trips() -> Column:
     return F.sum(F.col("trips") * F.col("weight"))
 
 
-def _city_rates(recent: DataFrame) -> DataFrame:
-    """Per hour of the week, the city's mean trips, and its weighted trips in all hours of that rhythm."""
-    days = recent.groupBy(date_of("hour_start").alias("date"), "weight").agg(F.sum("trips").alias("trips"))
-    covered = F.col("trips") >= _MIN_DAY_SHARE * F.max("trips").over(Window.partitionBy())
-    exposure = (
-        days.withColumn("covered", covered)
-        .groupBy(F.weekday("date").alias("weekday"))
-        .agg(F.coalesce(F.sum(F.when(F.col("covered"), F.col("weight"))), F.sum("weight")).alias("days"))
+def _day_weights(history: DataFrame, start: Column, half_life_weeks: float) -> DataFrame:
+    """The ``weekday`` and ``weight`` of each ``date`` with trips. There is one row a day, however many trips.
+
+    The weight halves with age. It also falls with the square of the factor by which the day is busier or quieter than
+    the median of its weekday, so neither a flood of trips nor a few with a stray date move the forecast much.
+    """
+    recency = F.pow(F.lit(0.5), F.date_diff(date_of(start), "date") / (7 * half_life_weeks))
+    weekday, trips, usual = Window.partitionBy("weekday"), F.col("trips"), F.col("usual")
+    in_upper_half = 2 * F.sum("recency").over(weekday.orderBy("trips")) > F.sum("recency").over(weekday)
+    return (
+        history.groupBy("date")
+        .agg(F.sum("trips").alias("trips"))
+        .withColumns({"weekday": F.weekday("date"), "recency": F.greatest(recency, F.lit(_LEAST_RECENCY))})
+        .withColumn("usual", F.when(in_upper_half, trips))
+        .withColumn("usual", F.min("usual").over(weekday))
+        .select("date", "weekday", (F.col("recency") * F.least(trips / usual, usual / trips) ** 2).alias("weight"))
     )
+
+
+def _city_rates(weighted: DataFrame, days: DataFrame) -> DataFrame:
+    """Per hour of the week, the city's mean trips, and its weighted trips in all hours of that rhythm."""
+    exposure = days.groupBy("weekday").agg(F.sum("weight").alias("days"))
     return (
-        recent.groupBy(F.weekday(date_of("hour_start")).alias("weekday"), "week_hour", "rhythm_hour")
+        weighted.groupBy("weekday", "week_hour", "rhythm_hour")
         .agg(_weighted_trips().alias("weighted"))
         .join(exposure, "weekday")
         .select(
@@ -89,9 +102,9 @@ def _city_rates(recent: DataFrame) -> DataFrame:
     )
 
 
-def _zone_shares(recent: DataFrame) -> tuple[DataFrame, DataFrame]:
+def _zone_shares(weighted: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each zone's share of all weighted trips, and its weighted trips per hour of the rhythm."""
-    everywhere = recent.agg(_weighted_trips()).scalar()
-    overall = recent.groupBy(_ZONE).agg(_weighted_trips().alias("weighted"))
+    everywhere = weighted.agg(_weighted_trips()).scalar()
+    overall = weighted.groupBy(_ZONE).agg(_weighted_trips().alias("weighted"))
     overall = overall.select(_ZONE, (F.col("weighted") / everywhere).alias("overall_share"))
-    return overall, recent.groupBy(_ZONE, "rhythm_hour").agg(_weighted_trips().alias("zone_trips"))
+    return overall, weighted.groupBy(_ZONE, "rhythm_hour").agg(_weighted_trips().alias("zone_trips"))

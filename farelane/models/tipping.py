@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.functions.labels import CARD
 from farelane.functions.numbers import is_positive, known, rounded_cents
-from farelane.models.features import ZONE_SLOTS, Category, Features, size_band
+from farelane.models.features import Features, LinearModel, size_band
 from farelane.operators.adapters import stack
 from farelane.operators.cleaning import with_pickup_time
-from farelane.workspace import small_frame
+from farelane.workspace import materialize, small_frame
 
-# The penalty on each squared weight. A slot with 20 trips gets about half of the weight that they suggest.
+# The penalty on each squared weight. A code with 20 trips gets about half of the weight that they suggest.
 _PENALTY = 5.0
 
 
@@ -28,29 +28,29 @@ def _features() -> Features:
     """The total is left out: it includes the tip."""
     return Features(
         {
-            "zone": Category(F.col("pickup_location_id"), ZONE_SLOTS),
-            "part_of_day": Category(F.floor(F.hour("pickup_datetime") / 2), 13),
-            "vendor": Category(F.col("vendor_id"), 16),
-            "fare_band": Category(size_band("fare_amount", 2), 48),
+            "zone": F.col("pickup_location_id"),
+            "part_of_day": F.floor(F.hour("pickup_datetime") / 2),
+            "vendor": F.col("vendor_id"),
+            "fare_band": size_band("fare_amount", 2),
         }
     )
 
 
-def fit_tip_model(training: DataFrame) -> LogisticRegressionModel:
+def fit_tip_model(training: DataFrame) -> LinearModel:
     """Learn from ``card_trips`` by logistic regression on the counts of each kind of trip.
 
     One imaginary trip of either outcome keeps the model defined when only one outcome, or none, was seen.
     """
     features = _features()
     label = F.col("generous").cast("double").alias("label")
-    counts = training.groupBy(*features.slots(), label).agg(F.count("*").alias("weight"))
+    counts = training.groupBy(*features.codes(), label).agg(F.count("*").alias("weight"))
     prior = small_frame(training.sparkSession, {"label": "double", "weight": "bigint"}, [(0.0, 1), (1.0, 1)])
-    examples = features.examples(stack([counts, prior]))
-    trips = examples.agg(F.sum("weight")).first()[0]
+    cells = materialize(stack([counts, prior]), "tip-cells")
+    trips = cells.agg(F.sum("weight")).first()[0]
     regression = LogisticRegression(weightCol="weight", regParam=_PENALTY / trips, standardization=False, maxIter=20)
-    return regression.fit(examples)
+    return features.fit(cells, regression)
 
 
-def predict_tip(model: LogisticRegressionModel, trips: DataFrame) -> DataFrame:
+def predict_tip(model: LinearModel, trips: DataFrame) -> DataFrame:
     """Add the ``probability`` of a generous tip."""
-    return trips.withColumn("probability", 1 / (1 + F.exp(-_features().score(model))))
+    return model.with_score(trips, "probability").withColumn("probability", 1 / (1 + F.exp(-F.col("probability"))))

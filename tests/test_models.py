@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from datetime import timedelta
 from random import Random
 
@@ -14,6 +15,7 @@ from farelane.models import anomalies, duration, forecast, tariff, tipping, wait
 from farelane.models.features import split_by_day
 from farelane.queries import learning
 from farelane.queries.data_folder import DataFolder
+from farelane.schemas import BASIC_CHARGES
 from tests.builders import GEO_FILE, METER_FILE, NAN, after, frame, geo_trip, meter_trip, values
 from tests.comparing import assert_same_rows
 
@@ -80,6 +82,33 @@ def test_predictors_cope_with_little_training_and_need_no_outcome(spark, seen):
     assert all(0.4 < chance < 0.8 for chance in values(tipped, "probability"))
 
 
+def test_every_zone_learns_its_own_weight(spark):
+    slow_and_mean = meter_trip(pickup_location_id=643, dropoff_datetime=after(minutes=40), tip_amount=0.0)
+    training = frame(spark, METER_FILE, [meter_trip(pickup_location_id=132), slow_and_mean] * 300)
+    zones = frame(spark, METER_FILE, [meter_trip(pickup_location_id=zone) for zone in (132, 643, 1154, None)])
+    timed = duration.predict_duration(duration.fit_duration_model(duration.timed_trips(training)), zones)
+    tipped = tipping.predict_tip(tipping.fit_tip_model(tipping.card_trips(training)), zones)
+    seconds = dict(timed.select("pickup_location_id", "predicted_seconds").collect())
+    chances = dict(tipped.select("pickup_location_id", "probability").collect())
+    assert (seconds[132], seconds[643], seconds[1154]) == pytest.approx((600, 2400, seconds[None]), rel=0.02)
+    assert chances[643] < 0.1 < chances[1154] == chances[None] < 0.9 < chances[132]
+
+
+def weekly_forecast(spark, trips_by_days_ago: dict[int, int]) -> float:
+    trips = [meter_trip(pickup_datetime=after(days=-days)) for days in Counter(trips_by_days_ago).elements()]
+    return sum(values(forecast.forecast_zone_demand(frame(spark, METER_FILE, trips), CUTOFF), "forecast_trips"))
+
+
+def test_forecast_uses_history_of_any_age(spark):
+    assert weekly_forecast(spark, dict.fromkeys(range(85, 365), 10)) == pytest.approx(70)
+    assert weekly_forecast(spark, {700_000: 3}) == pytest.approx(3)
+
+
+@pytest.mark.parametrize("flood", [199, 201, 5000])
+def test_one_busy_day_hardly_moves_the_forecast(spark, flood):
+    assert weekly_forecast(spark, dict.fromkeys(range(1, 57), 10) | {3: flood}) == pytest.approx(70, rel=0.01)
+
+
 def test_forecast_beats_a_flat_one(spark, data_root):
     data = DataFolder(spark, str(data_root / "sf0.1"))
     history = data.clean_trips().select("pickup_location_id", "pickup_datetime").dropna().toPandas()
@@ -147,11 +176,19 @@ def test_planted_anomalies_are_found_with_their_reasons(spark):
     trips += [usual(9, ratecode_id=2, fare_amount=70.0) for _ in range(30)]
     trips += [usual(3, pickup_location_id=None, tip_amount=NAN), usual(3, passenger_count=9, source_file="invalid")]
     trips += [trip | {"source_file": reason, "dropoff_location_id": 3} for reason, trip in planted.items()]
+    trips = [trip | {"total_amount": np.nansum([trip[charge] for charge in BASIC_CHARGES])} for trip in trips]
     scored = anomalies.score_trip_anomalies(frame(spark, METER_FILE, trips)).collect()
     assert len(scored) == len(trips) - 1 and all(row.anomaly_score >= 0 for row in scored)
     assert {row.source_file: row.main_reason for row in scored if row.is_anomaly} == {name: name for name in planted}
 
 
+def test_only_trips_whose_total_adds_up_with_or_without_fees_are_scored(spark):
+    totals = (13.8, 15.0, 16.4, 16.41)
+    trips = [meter_trip(congestion_surcharge=2.5, airport_fee=None, total_amount=total) for total in totals]
+    scored = anomalies.score_trip_anomalies(frame(spark, METER_FILE, trips))
+    assert sorted(values(scored, "total_amount")) == [13.8, 16.4]
+
+
 def test_few_real_trips_are_anomalies(spark, medium_data):
     scored = learning.score_trip_anomalies(spark, medium_data)
     assert 0 < scored.agg(F.avg(F.col("is_anomaly").cast("int"))).first()[0] < 0.03
