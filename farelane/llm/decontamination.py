@@ -59,7 +59,8 @@ def _contaminated(docs: DataFrame, items: DataFrame, width: int, threshold: floa
     docs = keyed(docs)
     with steps(docs.sparkSession, "decontamination") as store:
         items = store(_item_sets(items, width, Fraction(threshold).limit_denominator(10**6)))
-        candidates = store(_candidates(docs, items, width, store).groupBy(*KEY).agg(F.collect_list("item").alias("items")))
+        candidates = _candidates(docs, items, width, store)
+        candidates = store(candidates.groupBy(*KEY).agg(F.collect_list("item").alias("items")))
         suspects = attach(docs, candidates, "inner").withColumn("held", _shingles(width, _spelled_out))
         pairs = suspects.select(*KEY, "held", F.explode("items").alias("item"))
         pairs = pairs.join(broadcast_if_small(items.drop("hashes")), "item")

@@ -53,8 +53,9 @@ def train_language_models(docs: DataFrame, order: int = 4, max_grams: int = 600_
     numbered = small_frame(spark, {"number": "bigint", "lang": "string"}, enumerate(languages))
     labelled = docs.select("lang", "text").join(F.broadcast(numbered), "lang").drop("lang")
     with steps(spark, "language-counts") as store:
-        counts = store(count_keys(labelled, labelled_grams)).withColumn("number", F.shiftright("key", _GRAM_BITS))
-        kept = most_frequent(counts, max_grams // len(languages), by=["number"]).toArrow()
+        counts = store(count_keys(labelled, labelled_grams))
+        counts = counts.withColumn("number", F.shiftright("key", _GRAM_BITS).cast("int"))
+        kept = most_frequent(counts, max_grams // len(languages), by="number").toArrow()
 
     keys, seen, numbers = (kept[name].to_numpy() for name in ("key", "count", "number"))
     grams = keys.view(np.uint64) & tokens.LOW_BYTES[order + 1]

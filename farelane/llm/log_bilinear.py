@@ -68,7 +68,8 @@ class LogBilinear:
     def _by_unit(self, units: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         """The sum of the vectors that belong to each unit."""
         cells = units[:, None] * self.dimensions + np.arange(self.dimensions)
-        return np.bincount(cells.ravel(), vectors.ravel(), len(self.prior) * self.dimensions).reshape(len(self.prior), -1)
+        totals = np.bincount(cells.ravel(), vectors.ravel(), len(self.prior) * self.dimensions)
+        return totals.reshape(-1, self.dimensions)
 
     def log_probabilities(self, contexts: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The natural log of each target's probability, normalised over all units by batched matrix products."""

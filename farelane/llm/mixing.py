@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.functions.numbers import known
 from farelane.llm.documents import WORD, text, unused_name
 from farelane.operators.running import with_running_totals
 from farelane.workspace import broadcast_if_small, materialize, steps
@@ -83,7 +84,8 @@ def _planned(
         targets = store(_targets(draws, weights, budget, max_epochs))
         drawn = with_running_totals(draws, ["source"], "key", _KEY_BLOCK, {"size": F.sum})
         is_closer = F.col("running_size") - F.col("size") / 2 < F.expr("plan.target - plan.epochs * plan.source_size")
-        plans = _with_plan(drawn, targets, "plan").groupBy("plan").agg(F.max(F.when(is_closer, F.col("key"))).alias("last"))
+        last = F.max(F.when(is_closer, F.col("key")))
+        plans = _with_plan(drawn, targets, "plan").groupBy("plan").agg(last.alias("last"))
         plans = materialize(plans.select("plan.*", "last"), "mixing-plans")
 
     plan = F.col(held)
@@ -99,7 +101,7 @@ def _with_plan(rows: DataFrame, plans: DataFrame, held: str) -> DataFrame:
 
 def _sampling_key(quality: Column, seed: int) -> Column:
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", text()), 12) + 0.5) / 2**52
-    weight = F.least(F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(_LEAST_QUALITY)), F.lit(_MOST_QUALITY))
+    weight = F.least(F.greatest(known(quality.cast("double")), F.lit(_LEAST_QUALITY)), F.lit(_MOST_QUALITY))
     return F.floor(F.log(-F.log(uniform) / weight) * _KEY_SCALE)
 
 

@@ -53,7 +53,7 @@ def likeness(one: Column, other: Column) -> Column:
 
 
 def near_fingerprints(docs: DataFrame, radius: int = 3, max_bucket: int = 256) -> DataFrame:
-    """Every pair of different fingerprints that differ in at most ``radius`` bits, once: ``low``, ``high``, ``distance``.
+    """``low``, ``high`` and ``distance`` for each pair of different fingerprints at most ``radius`` bits apart.
 
     The bits are cut into ``radius + 3`` blocks, so a close pair agrees on three whole blocks. There is a table for
     each choice of three, and fingerprints are compared only within its buckets. A bucket of more than ``max_bucket``

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farelane.functions.columns import translated
 from farelane.llm.tokens import Texts, chunks
-from farelane.workspace import broadcast_if_small, materialize
+from farelane.workspace import freeing_shuffles
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -60,7 +61,8 @@ def sum_over_partitions(rows: DataFrame, add: Callable[[Batches, np.ndarray], No
 
     schema = "first long, values binary"
     total = np.zeros(size, dtype)
-    for first, values in rows.mapInArrow(scatter, schema).repartition("first").mapInArrow(gather, schema).collect():
+    summed = rows.mapInArrow(scatter, schema).repartition("first").mapInArrow(gather, schema)
+    for first, values in freeing_shuffles(summed).collect():
         total[first : first + _SLICE_LENGTH] = unpacked(first, values)
     return total
 
@@ -87,14 +89,16 @@ def count_keys(rows: DataFrame, keys_of: Callable[[Batches], Iterable[np.ndarray
     return rows.mapInArrow(count, "key long, count long").groupBy("key").agg(F.sum("count").alias("count"))
 
 
-def most_frequent(counts: DataFrame, limit: int, by: Sequence[str] = ()) -> DataFrame:
-    """At most ``limit`` rows of a materialized ``key`` and ``count`` table for each group, the highest counts.
+def most_frequent(counts: DataFrame, limit: int, by: str | None = None) -> DataFrame:
+    """At most ``limit`` rows of a materialized ``key`` and ``count`` table, those with the highest counts.
 
-    The cut is found on a histogram of the counts, so the keys are never sorted. Their hashes break ties.
+    ``by`` names a column with few values, each of which gets its own limit. The cut is found on a histogram of the
+    counts, so the keys are never sorted. Their hashes break ties.
     """
     strength = F.col("count") * _TIE_BREAKS + F.pmod(F.xxhash64("key"), _TIE_BREAKS)
-    graded = counts.withColumns({"strength": strength, "group": F.xxhash64(F.lit(0), *by)})
+    group = F.col(by) if by else F.lit("all")
+    histogram = counts.groupBy(group.alias("group"), strength.alias("strength")).count()
     stronger = F.sum("count").over(Window.partitionBy("group").orderBy(F.desc("strength")))
-    fitting = graded.groupBy("group", "strength").count().withColumn("keys", stronger).where(F.col("keys") <= limit)
-    cuts = materialize(fitting.groupBy("group").agg(F.min("strength").alias("cut")), "count-cuts")
-    return graded.join(broadcast_if_small(cuts), "group").where("strength >= cut").select(*counts.columns)
+    fitting = histogram.withColumn("keys", stronger).where(F.col("keys") <= limit)
+    cuts = dict(fitting.groupBy("group").agg(F.min("strength")).collect())
+    return counts.where(strength >= translated(group, cuts)) if cuts else counts.limit(0)
