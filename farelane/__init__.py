@@ -5,4 +5,4 @@ DataFrames, ``sources`` reads and writes, ``plans`` and ``streaming`` hold the j
 schedules, and ``queries`` runs all of them over a folder of tables.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
