@@ -14,9 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farelane.llm import spans
-from farelane.llm.anchors import BYTES, stretches
-from farelane.workspace import Store, steps
+from farelane.llm.seed_ranks import seed_ranks
+from farelane.workspace import Store
 
 # Pairs are sorted and reranked in blocks of 2 ** _BLOCK_BITS consecutive ranks.
 _BLOCK_BITS = 10
@@ -32,67 +31,12 @@ def repeated_prefixes(passages: DataFrame, length: int, seed_length: int, store:
     lengths = [length]
     while lengths[0] > seed_length:
         lengths.insert(0, (lengths[0] + 1) // 2)
-    runs = _seed_ranks(passages, lengths[0], store)
+    runs = seed_ranks(passages, lengths[0], store)
     for ranked, longer in zip(lengths, lengths[1:]):
-        if runs.isEmpty():
-            break
         runs = store(_reranked(store(_in_blocks(_rank_pairs(runs, offset=longer - ranked))), store))
     return _shared_ranks(_in_blocks(runs), store)
 
 
-def _seed_ranks(passages: DataFrame, length: int, store: Store) -> DataFrame:
-    """Runs in which a position's rank is the lowest address at which its first ``length`` bytes occur.
-
-    Equal prefixes have equal anchors. Where all stretches of an anchor are copies, they take the addresses of the
-    first one. Only where they differ are the prefixes compared one by one.
-    """
-    variant = ["anchor", "digest"]
-    with steps(passages.sparkSession, "seed-ranks") as briefly:
-        found = briefly(stretches(passages, BYTES, length, reach=(3 * length + 4) // 5))
-        variants = briefly(
-            found.groupBy(*variant).agg(
-                F.min("passage").alias("passage"),
-                F.min(F.col("passage") + F.col("start")).alias("address"),
-                F.min(F.col("end") - F.col("start")).alias("size"),
-            )
-        )
-        contested = variants.groupBy("anchor").count().where("count > 1")
-        contested = briefly(variants.join(contested, "anchor", "left_semi"))
-        with steps(passages.sparkSession, "prefixes") as meanwhile:
-            pieces = briefly(_compared_one_by_one(contested, passages, length, meanwhile))
-
-        whole = F.array(F.struct(F.lit(0).alias("start"), F.col("size").alias("end"), F.col("address").alias("base")))
-        named = variants.join(pieces, variant, "left").select(*variant, F.coalesce("pieces", whole).alias("pieces"))
-        runs = found.join(briefly(named), variant).withColumn("piece", F.explode("pieces"))
-        runs = runs.select(
-            "passage",
-            "copies",
-            (F.col("piece.base") - F.col("start")).alias("base"),
-            (F.col("piece.start") + F.col("start")).alias("start"),
-            (F.col("piece.end") + F.col("start")).alias("end"),
-        )
-        return store(spans.merge_spans(briefly(runs), ["passage", "copies", "base"]))
-
-
-def _compared_one_by_one(variants: DataFrame, passages: DataFrame, length: int, store: Store) -> DataFrame:
-    """Each of these different stretches with its ``pieces``: its runs, counted from the start of the stretch."""
-    wanted = variants.groupBy("passage").agg(F.collect_list(F.struct("anchor", "address", "size")).alias("stretches"))
-    text, start, at = F.col("text"), F.col("start"), (F.col("address") - F.col("passage")).cast("int")
-    prefixes = store(
-        passages.join(wanted, "passage")
-        .select("passage", "text", F.inline("stretches"))
-        .withColumn("text", spans.cut_bytes(text, at, at + F.col("size") + length - 1))
-        .withColumn("start", F.explode(F.sequence(F.lit(0), F.col("size") - 1)))
-        .select("anchor", F.xxhash64(spans.cut_bytes(text, start, start + length)).alias("prefix"), "address", start)
-    )
-    ranks = prefixes.groupBy("anchor", "prefix").agg(F.min(F.col("address") + F.col("start")).alias("rank"))
-    ranked = prefixes.join(store(ranks), ["anchor", "prefix"])
-    ranked = ranked.withColumns({"base": F.col("rank") - F.col("start"), "end": F.col("start") + 1})
-    pieces = spans.merge_spans(ranked, ["address", "base"]).groupBy("address")
-    pieces = pieces.agg(F.collect_list(F.struct("start", "end", "base")).alias("pieces"))
-    return variants.join(pieces, "address").select("anchor", "digest", "pieces")
-
-
 def _rank_pairs(runs: DataFrame, offset: int) -> DataFrame:
     """Runs of positions that are ranked both themselves and ``offset`` further on, where the rank is ``gap`` higher.
 
