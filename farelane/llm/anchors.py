@@ -103,7 +103,8 @@ def candidate_passages(docs: DataFrame, unit: Unit, window: int, store: Store) -
     docs = keyed(docs)
     with steps(docs.sparkSession, "anchors") as briefly:
         found = briefly(stretches(docs, unit, window, reach=(3 * window + 4) // 5, digests=False))
-        shared = found.groupBy("anchor").count().where("count > 1").select("anchor")
+        # Adaptive execution splits a hot anchor only in a join of two stored tables.
+        shared = briefly(found.groupBy("anchor").count().where("count > 1").select("anchor"))
         covering = found.join(shared, "anchor", "left_semi").withColumn("end", F.col("end") + window - 1)
         wanted = briefly(spans.span_lists(covering, KEY, "spans"))
         pieces = attach(docs, wanted, "inner").withColumn("symbols", unit.split(F.col("text")))
