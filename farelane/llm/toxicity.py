@@ -24,9 +24,10 @@ from farelane.workspace import steps
 
 _STEM_BYTES = (5, 7)
 _MAX_CANDIDATES = 1 << 18
-# The log-likelihood ratio by which a feature has to be commoner in toxic texts than in unlabelled ones.
-_MIN_EVIDENCE = 5.0
-_STEPS, _LEARNING_RATE, _PENALTY = 600, 0.1, 0.02
+# Evidence is the log-likelihood ratio of a feature being commoner in toxic texts than in unlabelled ones. It takes the
+# first amount to become a cue, and the second to be trusted fully from the start.
+_MIN_EVIDENCE, _FULL_EVIDENCE = 3.0, 8.0
+_STEPS, _LEARNING_RATE, _PENALTY = 600, 0.1, 0.002
 
 
 @dataclass(frozen=True)
@@ -53,12 +54,10 @@ def train_toxicity_model(
     toxic_rows, unlabelled_rows = toxic.count(), unlabelled.count()
     if not toxic_rows or not unlabelled_rows:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), bias)
-    cues, purity = _cues(toxic.select("text"), toxic_rows, unlabelled.select("text"), unlabelled_rows, prior, max_cues)
+    cues, start = _cues(toxic.select("text"), toxic_rows, unlabelled.select("text"), unlabelled_rows, prior, max_cues)
     positives = _sample(toxic, toxic_rows, cues, max_examples)
     others = _sample(unlabelled, unlabelled_rows, cues, max_examples)
-    # The sigmoid loss is flat far from the boundary, so each cue starts at the odds that it would give alone.
-    start = np.append(_log_odds(np.minimum(purity, 0.95)) - bias, bias)
-    parameters = fit_non_negative_risk(positives, others, prior, start)
+    parameters = fit_non_negative_risk(positives, others, prior, np.append(start, bias))
     return ToxicityModel(cues, parameters[:-1], float(parameters[-1]))
 
 
@@ -128,7 +127,7 @@ def _held(texts: tokens.Texts, wanted: pd.Index) -> tokens.Ragged:
 def _cues(
     toxic: DataFrame, toxic_rows: int, unlabelled: DataFrame, unlabelled_rows: int, prior: float, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features with the strongest evidence of being commoner in toxic texts, and the purity of each."""
+    """The features with the strongest evidence of being commoner in toxic texts, and their starting weights."""
 
     def once_per_text(batches: Batches) -> Iterator[np.ndarray]:
         return (tokens.distinct(_features(texts)).values for _, texts in tokens.chunks(batches))
@@ -149,9 +148,11 @@ def _cues(
     evidence = in_toxic * np.log(toxic_rate / pooled) + in_unlabelled * np.log(unlabelled_rate / pooled)
     # By Bayes' rule, this is the share of the texts with the feature that are toxic.
     purity = prior * toxic_rate / unlabelled_rate
-    telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (purity >= (1 + 2 * prior) / 3))
+    telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (purity >= (1 + 3 * prior) / 4))
     chosen = telling[np.argsort(-evidence[telling], kind="stable")[:limit]]
-    return keys[chosen], purity[chosen]
+    # The sigmoid loss is flat far from the boundary, so a trusted cue starts at the odds that it would give alone.
+    alone = _log_odds(np.minimum(purity[chosen], 0.95)) - _log_odds(prior)
+    return keys[chosen], alone * np.minimum(evidence[chosen] / _FULL_EVIDENCE, 1)
 
 
 def _sample(docs: DataFrame, rows: int, cues: np.ndarray, limit: int) -> tokens.Ragged:
