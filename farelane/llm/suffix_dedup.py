@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.llm import spans
 from farelane.llm.anchors import BYTES, candidate_passages
-from farelane.llm.documents import KEY, attach, text
+from farelane.llm.documents import KEY, attach, evaluated_once, text
 from farelane.llm.prefix_doubling import repeated_prefixes
 from farelane.workspace import materialize, steps
 
@@ -42,13 +42,19 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 200, seed_bytes: int
         removed = spans.span_lists(places.join(repeats, "passage").withColumns(in_documents), KEY, "removed_spans")
         removed = materialize(removed, "repeated-bytes")
 
-    data, removed_spans = text().cast("binary"), spans.or_no_spans(F.col("removed_spans"))
-    kept = F.transform(spans.gaps(removed_spans, F.length(data)), lambda gap: spans.cut_bytes(data, gap.start, gap.end))
+    removed_spans = spans.or_no_spans(F.col("removed_spans"))
+
+    def remainder(data: Column) -> Column:
+        gaps = spans.gaps(removed_spans, F.length(data))
+        pieces = F.transform(gaps, lambda gap: spans.cut_bytes(data, gap["start"], gap["end"]))
+        # Only text can be joined in one pass. The casts and the join leave every byte as it is.
+        return F.array_join(pieces.cast("array<string>"), "").cast("binary")
+
     results = {
         "removed_spans": removed_spans,
         "n_bytes": F.octet_length(text()).cast("long"),
         "n_removed": spans.covered(removed_spans),
-        "kept_bytes": F.aggregate(kept, F.lit(b""), lambda joined, piece: F.concat(joined, piece)),
+        "kept_bytes": evaluated_once(text().cast("binary"), remainder),
     }
     return attach(docs, removed).withColumns(results)
 

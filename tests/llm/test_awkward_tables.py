@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
 from unittest.mock import patch
 
@@ -70,8 +71,7 @@ def docs(spark):
     return documents(spark, rows * 2, "lang", "source").withColumns(dict.fromkeys(CLASHING, F.lit("mine")))
 
 
-@pytest.mark.parametrize("name", OPERATORS)
-def test_other_columns_pass_through_and_no_rows_give_no_rows(docs, name):
+def passes_other_columns_through(docs, name: str, folder: str) -> None:
     operator, added = OPERATORS[name]
     result, untouched = operator(docs), [quoted(column) for column in docs.columns if column not in added.split()]
     assert result.columns == docs.columns
@@ -81,15 +81,33 @@ def test_other_columns_pass_through_and_no_rows_give_no_rows(docs, name):
     assert of_nothing.dtypes == result.dtypes and of_nothing.collect() == []
 
 
-@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
-def test_stages_invent_no_rows_and_take_an_empty_table(spark, docs, small_data, name):
-    stage = dict(corpus_pipeline.STAGES)[name]
-    result = stage(spark, docs, small_data)
+def stage_invents_no_rows(docs, name: str, folder: str) -> None:
+    spark, stage = docs.sparkSession, dict(corpus_pipeline.STAGES)[name]
+    result = stage(spark, docs, folder)
     added = ("size", "shard", "slot") if name == "sharding" else ()
     untouched = [quoted(column) for column in docs.columns if column not in added]
     assert result.columns == docs.columns
     assert set() < tally(result, *untouched).keys() <= tally(docs, *untouched).keys()
-    assert stage(spark, docs.where("doc_id = 0"), small_data).collect() == []
+    assert stage(spark, docs.where("doc_id = 0"), folder).collect() == []
+
+
+CASES = [
+    *((name, passes_other_columns_through) for name in OPERATORS),
+    *((name, stage_invents_no_rows) for name, _ in corpus_pipeline.STAGES),
+]
+
+
+@pytest.fixture(scope="module")
+def findings(docs, small_data, request):
+    """The selected cases mostly wait for planning, so they run several at a time."""
+    selected = [item.callspec.params["case"] for item in request.session.items if "findings" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {(name, check): pool.submit(check, docs, name, small_data) for name, check in selected}
+
+
+@pytest.mark.parametrize("case", CASES, ids=[f"{name}-{check.__name__}" for name, check in CASES])
+def test_clashing_names_and_no_rows(findings, case):
+    findings[case].result()
 
 
 @pytest.mark.parametrize("name", ["mixing", "decontamination", "simhash", "sharding"])
