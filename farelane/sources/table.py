@@ -91,8 +91,7 @@ class Table:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Table:
         """An existing table, with the schema and partitioning that it was created with."""
-        if not (state := Pointer(StoragePath(spark, path)).read()):
-            raise FileNotFoundError(f"There is no table at {path}")
+        state = cls(spark, path, {})._state()
         return cls(spark, path, state["schema"], state["partitioning"] and Partitioning(*state["partitioning"]))
 
     @classmethod
@@ -192,10 +191,13 @@ class Table:
         return [str(self.root / name) for name in self.root.names() if name.startswith("write=") and name not in in_use]
 
     def _state(self) -> dict:
-        return self._pointer.read() or {"pieces": [], "writers": {}, "unfiled": None, "hidden": []}
+        if not (state := self._pointer.read()):
+            raise FileNotFoundError(f"There is no table at {self.root}")
+        return state
 
     def _commit(self, pieces: list[Piece], write_id: str | None = None, **changes) -> None:
-        state = self._state() | self._definition | changes | {"pieces": pieces}
+        state = self._pointer.read() or {"writers": {}, "unfiled": None}
+        state |= self._definition | changes | {"pieces": pieces}
         state["writers"].update([_writer_and_number(write_id)] if write_id else [])
         self._pointer.write(state)
 
