@@ -1,8 +1,9 @@
 """A toxicity classifier learned from confirmed toxic texts and unlabelled ones, with no confirmed clean text.
 
-The features are the words and word beginnings that a text holds anywhere, so one insult counts as much in a long
-text as in a short one. Those that stand out in the toxic texts become *cues*, and a logistic model over the cues
-minimises the non-negative positive-unlabelled risk (Kiryo, Niu, du Plessis and Sugiyama, 2017).
+The features are the words and word beginnings that a text holds anywhere, and those that stand out in the toxic texts
+become *cues*. A logistic model over the cues minimises the non-negative positive-unlabelled risk (Kiryo, Niu, du
+Plessis and Sugiyama, 2017). It also has a weight for each band of vocabulary size, since a text of many different
+words holds more cues by chance.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from farelane.llm.tasks import Batches, count_keys, most_frequent, sum_over_part
 from farelane.workspace import steps
 
 _STEM_BYTES = (5, 7)
+_SIZE_BANDS = 32
+# A cue counts once if it occurs at all, and up to three times if it recurs that often on every page of features.
+_MAX_REPEATS, _PAGE_FEATURES = 3, 2000
 _MAX_CANDIDATES = 1 << 18
 # Evidence is the log-likelihood ratio of a feature being commoner in toxic texts than in unlabelled ones. It takes the
 # first amount to become a cue, and the second to be trusted fully from the start.
@@ -32,7 +36,7 @@ _STEPS, _LEARNING_RATE, _PENALTY = 600, 0.1, 0.002
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A text's log odds of being toxic are ``bias`` plus the ``weights`` of the ``cues`` that it holds."""
+    """A text's log odds of being toxic are ``bias`` plus the ``weights`` of its ``cues`` and of its size band."""
 
     cues: np.ndarray
     weights: np.ndarray
@@ -53,23 +57,26 @@ def train_toxicity_model(
     bias = float(_log_odds(prior))
     toxic_rows, unlabelled_rows = toxic.count(), unlabelled.count()
     if not toxic_rows or not unlabelled_rows:
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), bias)
+        return ToxicityModel(np.empty(0, np.int64), np.zeros(_SIZE_BANDS), bias)
     cues, start = _cues(toxic.select("text"), toxic_rows, unlabelled.select("text"), unlabelled_rows, prior, max_cues)
     positives = _sample(toxic, toxic_rows, cues, max_examples)
     others = _sample(unlabelled, unlabelled_rows, cues, max_examples)
-    parameters = fit_non_negative_risk(positives, others, prior, np.append(start, bias))
+    parameters = fit_non_negative_risk(positives, others, prior, np.hstack([start, np.zeros(_SIZE_BANDS), bias]))
+    # A size band without examples takes its weight from the nearest that have some.
+    bands, seen = parameters[len(cues) : -1], np.unique(others.values[others.values >= len(cues)]) - len(cues)
+    bands[:] = np.interp(np.arange(_SIZE_BANDS), seen, bands[seen])
     return ToxicityModel(cues, parameters[:-1], float(parameters[-1]))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from a score of 0.5. Only the whole text is used.
 
-    A null or empty text has no cue, and scores as any other text without one.
+    A null or empty text has no cue and lies in the lowest size band.
     """
 
     def score(texts: tokens.Texts) -> dict[str, np.ndarray]:
-        held = _held(texts, pd.Index(model.cues))
-        scores = sigmoid(model.bias + tokens.sums(model.weights[held.values], held.offsets))
+        inputs = _inputs(texts, model.cues)
+        scores = sigmoid(model.bias + tokens.sums(model.weights[inputs.values], inputs.offsets))
         return {"score": scores, "predicted": (scores >= 0.5).astype(np.int32)}
 
     return with_fields(docs, text_results("score double, predicted int", score))
@@ -78,7 +85,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def fit_non_negative_risk(
     positives: tokens.Ragged, unlabelled: tokens.Ragged, prior: float, parameters: np.ndarray
 ) -> np.ndarray:
-    """Fit the cue weights and, last, the bias, under the sigmoid loss. An example is its list of cue numbers.
+    """Fit the weights and, last, the bias, under the sigmoid loss. An example lists the weights that apply to it.
 
     The loss on clean texts is estimated as that of calling all unlabelled texts clean, less ``prior`` times that of
     calling the positives clean. It cannot truly be negative. When it is, the model is learning the positives by
@@ -124,6 +131,21 @@ def _held(texts: tokens.Texts, wanted: pd.Index) -> tokens.Ragged:
     return tokens.distinct(features._replace(values=numbers).where(numbers >= 0))
 
 
+def _inputs(texts: tokens.Texts, cues: np.ndarray) -> tokens.Ragged:
+    """The numbers of the weights that apply to each text: of its cues, with repeats, and of its size band."""
+    features = _features(texts)
+    numbers = pd.Index(cues).get_indexer(features.values)
+    found = features._replace(values=numbers).where(numbers >= 0)
+    bands = len(cues) + np.log2(tokens.distinct(features).sizes() + 1).astype(np.int64)
+    width = len(cues) + _SIZE_BANDS
+    rows = np.arange(len(texts.offsets)) * width
+    cells = np.concatenate([rows[:-1].repeat(found.sizes()) + found.values, rows[:-1] + bands])
+    cells, counts = np.unique(cells, return_counts=True)
+    pages = features.sizes() // _PAGE_FEATURES + 1
+    cells = cells.repeat(np.clip(counts // pages[cells // width], 1, _MAX_REPEATS))
+    return tokens.Ragged(cells % width, np.searchsorted(cells, rows))
+
+
 def _cues(
     toxic: DataFrame, toxic_rows: int, unlabelled: DataFrame, unlabelled_rows: int, prior: float, limit: int
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -156,16 +178,16 @@ def _cues(
 
 
 def _sample(docs: DataFrame, rows: int, cues: np.ndarray, limit: int) -> tokens.Ragged:
-    """The cue numbers of at most ``limit`` documents, those with the lowest hashes."""
+    """The inputs of at most ``limit`` documents, those with the lowest hashes."""
 
     def encode(batches: Batches) -> Batches:
         for batch, texts in tokens.chunks(batches):
-            yield tokens.with_arrays(batch, cues=_held(texts, pd.Index(cues)).to_arrow())
+            yield tokens.with_arrays(batch, inputs=_inputs(texts, cues).to_arrow())
 
     drawn = docs.select((F.xxhash64("doc_id", text()) / 2.0**64 + 0.5).alias("draw"), "text")
     likely = drawn.where(F.col("draw") <= 1.1 * limit / rows)
     # Only a table of a few endlessly repeated rows can leave nothing under the threshold.
     drawn = drawn if likely.isEmpty() else likely
-    lists = drawn.mapInArrow(encode, "draw double, cues array<long>").orderBy("draw").limit(limit).toArrow()
-    lists = lists["cues"].cast(pa.large_list(pa.int64())).combine_chunks()
+    lists = drawn.mapInArrow(encode, "draw double, inputs array<long>").orderBy("draw").limit(limit).toArrow()
+    lists = lists["inputs"].cast(pa.large_list(pa.int64())).combine_chunks()
     return tokens.Ragged(lists.values.to_numpy(), lists.offsets.to_numpy())

@@ -44,7 +44,8 @@ def test_nothing_is_flagged_without_evidence(spark, confirmed):
     docs = documents(spark, odd_rows("some text"))
     model = train_toxicity_model(documents(spark, confirmed), docs, 0.1)
     scores = {row.score for row in score_toxicity(docs, model).collect()}
-    assert len(scores) == 1 and 0 < min(scores) < 0.5
+    assert 0 < min(scores) <= max(scores) < 0.5
+    assert confirmed or [*scores] == [pytest.approx(0.1)]
 
 
 def test_held_out_labels_are_predicted(spark, data_root):
