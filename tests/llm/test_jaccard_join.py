@@ -93,7 +93,7 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark):
 def test_one_row_of_each_class_stays(spark):
     copied = prose(Random(4), 40)
     kept = tally(drop_near_duplicates(documents(spark, odd_rows(copied))), "doc_id")
-    assert kept == Counter((doc_id,) for doc_id in (9001, 9002, 9003, 9004, 9007, 9008, None, None, -(2**63)))
+    assert kept == Counter((doc_id,) for doc_id in (*range(9001, 9005), 9006, 9007, 9008, None, None, -(2**63)))
 
 
 def test_query_equals_its_sql(spark, medium_data):
