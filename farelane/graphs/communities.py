@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farelane.functions.numbers import or_zero
@@ -102,8 +102,8 @@ class _Search:
 
     def assess(self, links: DataFrame, nodes: DataFrame) -> _Grouping:
         """Measure the grouping of ``node``, ``trips`` and ``community``, and find each node's best move."""
-        sizes = nodes.groupBy("community").agg(F.sum("trips").cast("decimal(18)").alias("size"))
-        sized = nodes.join(sizes, "community").select("node", "trips", "community", "size")
+        size = F.sum("trips").over(Window.partitionBy("community")).cast("decimal(18)")
+        sized = nodes.select("node", "trips", "community", size.alias("size"))
         pulls = links.join(sized.toDF("neighbour", "its_trips", "target", "target_size"), "neighbour")
         pulls = pulls.groupBy("node", "target", "target_size").agg(
             F.sum("weight").alias("pull"), F.expr("sum(IF(node = neighbour, weight, 0))").alias("loop")
