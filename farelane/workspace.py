@@ -73,14 +73,15 @@ def _written(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a materialized table for broadcast if its files measure at most ``spark.farelane.maxBroadcastBytes``.
-
-    The default is 8 MiB. A larger table is joined by a shuffle, with the same result.
-    """
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a materialized table's files measure at most ``spark.farelane.maxBroadcastBytes``, by default 8 MiB."""
     limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_BROADCAST_BYTES)))
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(table) if size <= limit else table
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Mark a table for broadcast if it fits. A larger one is joined by a shuffle, with the same result."""
+    return F.broadcast(table) if fits_broadcast(table) else table
 
 
 @contextmanager
