@@ -15,7 +15,7 @@ from farelane.llm.anchors import WORDS, candidate_passages, stretches
 from farelane.llm.documents import KEY, attach, evaluated_once, text, with_fields, words
 from farelane.llm.suffix_automaton import SuffixAutomaton
 from farelane.llm.tasks import Batches
-from farelane.workspace import Store, broadcast_if_small, materialize, steps
+from farelane.workspace import Store, broadcast_if_small, fits_broadcast, materialize, steps
 
 # Anchors that first appear within this many words of each other share a home, and a home lies in one shard.
 _HOME_WORDS = 1024
@@ -122,16 +122,19 @@ def _matches(pieces: DataFrame, min_words: int, shard_words: int, store: Store)
     slices = F.ceil(F.sum("size") / (_SHARDS_PER_SLICE * shard_words))
     slices = store(streamed.groupBy("shard").agg(slices.alias("slices")))
     automata = references.select("shard", "document", "text").groupBy("shard")
-    automata = automata.applyInArrow(_build, "shard long, automaton binary").join(broadcast_if_small(slices), "shard")
-    copies = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
-    automata = store(automata.select("shard", copies.alias("slice"), "automaton"))
+    automata = store(automata.applyInArrow(_build, "shard long, automaton binary"))
 
     streams = (
         streamed.join(broadcast_if_small(slices), "shard")
         .groupBy("shard", F.pmod(F.xxhash64(*KEY, "origin"), "slices").alias("slice"))
         .agg(F.collect_list(F.struct(*KEY, "document", "origin", "text")).alias("pieces"))
-        .join(broadcast_if_small(automata), ["shard", "slice"])
     )
+    if fits_broadcast(automata):
+        streams = streams.join(F.broadcast(automata), "shard")
+    else:
+        every_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1))
+        copies = automata.join(broadcast_if_small(slices), "shard").withColumn("slice", every_slice)
+        streams = streams.join(copies, ["shard", "slice"])
 
     def stream(batches: Batches) -> Batches:
         for batch in batches:
