@@ -21,8 +21,8 @@ def assign_shards(docs: DataFrame, shards: int = 8, tolerance: float = 0.001, se
     """Put the documents in a shuffled order that reruns repeat, and cut it into ``shards`` of nearly equal size.
 
     Adds ``size`` (UTF-8 bytes plus one, so 1 for a null text), ``shard`` from 0, and ``slot``, the row's place in its
-    shard, gapless from 0. Each cut lies within ``tolerance`` of a shard's size from its ideal place, or as close as
-    whole rows allow. Equal texts stand next to each other, and are parted only if the tolerance demands it. Rows
+    shard, gapless from 0. Each cut lies within ``tolerance`` of a shard's size from its ideal place, or within half
+    of the largest row. Equal texts stand next to each other, and are parted only if that cannot be met otherwise. Rows
     equal in both id and text share a shard and take neighbouring slots. With few rows, shards may be empty.
 
     A shard is cut further into ranges that are sorted by different tasks, so its size is not limited by one task.
@@ -66,16 +66,16 @@ def find_splitters(
     between two neighbouring probes, and only those intervals are probed again, more finely. Only counts are collected.
     """
     ranges = shards * ranges_per_shard
-    below = {0: (0, 0)}
+    below, largest = {0: (0, 0)}, 0
     cell_bits, parent_bits, parents = _KEY_BITS - ranges.bit_length() - _PROBE_BITS, _KEY_BITS, {0}
     while parents:
         inside = weights.where(F.shiftright("key", parent_bits).isin(parents))
-        cells = inside.groupBy(F.shiftright("key", cell_bits)).agg(F.sum("size"), F.count("*")).collect()
+        cells = inside.groupBy(F.shiftright("key", cell_bits)).agg(F.sum("size"), F.count("*"), F.max("size"))
         reached = {parent: below[parent << parent_bits] for parent in parents}
-        for cell, size, rows in sorted(cells):
-            parent = cell >> parent_bits - cell_bits
+        for cell, size, rows, largest_here in sorted(cells.collect()):
+            parent, largest = cell >> (parent_bits - cell_bits), max(largest, largest_here)
             size_before, rows_before = below[cell << cell_bits] = reached[parent]
-            reached[parent] = below[cell + 1 << cell_bits] = (size_before + size, rows_before + rows)
+            reached[parent] = below[(cell + 1) << cell_bits] = (size_before + size, rows_before + rows)
 
         probes = sorted(below)
         sizes = [below[probe][0] for probe in probes]
@@ -87,16 +87,12 @@ def find_splitters(
             under, over = bisect_right(sizes, ideal) - 1, bisect_left(sizes, ideal)
             nearest = under if ideal - sizes[under] <= sizes[over] - ideal else over
             splitters.append(probes[nearest])
-            if abs(sizes[nearest] - ideal) > allowed and cell_bits and _holds_several(below, probes, under):
+            if abs(sizes[nearest] - ideal) > max(allowed, largest / 2) and cell_bits:
                 parents.add(probes[under] >> cell_bits)
         cell_bits, parent_bits = max(cell_bits - _PROBE_BITS, 0), cell_bits
     return splitters, [below[splitter][1] for splitter in splitters]
 
 
-def _holds_several(below: dict[int, tuple[int, int]], probes: Sequence[int], at: int) -> bool:
-    return below[probes[at + 1]][1] - below[probes[at]][1] > 1
-
-
 def range_of(key: Column, splitters: Sequence[int]) -> Column:
     """The index of the last of the ascending splitters that is at most ``key``, by binary search; 0 if none is."""
     table = _long_array(splitters)
