@@ -27,14 +27,18 @@ from farelane.llm.documents import KEY, attach, keyed, unused_name
 from farelane.llm.tasks import Batches, sum_over_partitions
 from farelane.workspace import Store, broadcast_if_small, materialize, steps
 
+COUNTERS = 1 << 24
+
 # Sets that agree on the three tokens after one of six marks on the circle of hashes are tried as a group.
 _MARKS = np.array([2**64 * band // 6 for band in range(6)], np.uint64)
 _BAND_TOKENS = 3
-# Beyond the least that exactness needs, sets enter two more tokens and a fiftieth of their size, to sharpen the bound.
+# Beyond the least that exactness needs, sets use two more tokens and a fiftieth of their size, to sharpen the bound.
+# Only rare ones are added: a common one would bring together all documents that mostly consist of the same template.
 _SPARE_TOKENS, _SPARE_DIVISOR = 2, 50
+_FEW_SETS = 8
 
 
-def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, counters: int = 1 << 22) -> DataFrame:
+def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, counters: int = COUNTERS) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more, and name their classes.
 
     A set holds the distinct runs of ``width`` words, with A-Z in lower case and compared by 64-bit hashes. Fewer
@@ -47,7 +51,9 @@ def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8,
     return attach(docs, _classes(docs, width, threshold, counters).select(*KEY, "n_shingles", "component_id"))
 
 
-def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8, counters: int = 1 << 22) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, counters: int = COUNTERS
+) -> DataFrame:
     """Keep one row, unchanged, of each class of ``similarity_classes``: one with the smallest id, null last.
 
     Wordless documents all stay, except that rows with the same id and text always count as copies.
@@ -72,17 +78,19 @@ class _Similarity:
     def is_reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
         return overlap * self.threshold.denominator >= (size + other_size - overlap) * self.threshold.numerator
 
-    def probed(self, size: int) -> int:
+    def probed(self, size: int, rare: int) -> int:
         """How many of its rarest tokens a set looks up to meet any smaller set that it is linked with."""
-        return self._prefix(size, self.threshold.numerator, self.threshold.denominator)
+        return self._prefix(size, rare, self.threshold.numerator, self.threshold.denominator)
 
-    def entered(self, size: int) -> int:
+    def entered(self, size: int, rare: int) -> int:
         """How many it enters in the matrix: fewer, as a larger set has to share more of it."""
-        return self._prefix(size, 2 * self.threshold.numerator, self.threshold.numerator + self.threshold.denominator)
+        numerator, denominator = self.threshold.as_integer_ratio()
+        return self._prefix(size, rare, 2 * numerator, numerator + denominator)
 
     @staticmethod
-    def _prefix(size: int, shared: int, out_of: int) -> int:
-        return min(size, size * (out_of - shared) // out_of + 1 + _SPARE_TOKENS + size // _SPARE_DIVISOR)
+    def _prefix(size: int, rare: int, shared: int, out_of: int) -> int:
+        needed = min(size, size * (out_of - shared) // out_of + 1)
+        return max(needed, min(rare, needed + _SPARE_TOKENS + size // _SPARE_DIVISOR))
 
 
 def _classes(docs: DataFrame, width: int, threshold: float, counters: int) -> DataFrame:
@@ -128,19 +136,26 @@ def _summaries(docs: DataFrame, similarity: _Similarity, counters: int) -> DataF
         for _, texts in tokens.chunks(batches):
             np.add.at(table, slots(similarity.shingle_sets(texts).values), np.float32(1))
 
-    commonness = docs.sparkSession.sparkContext.broadcast(sum_over_partitions(docs, count, counters, np.float32))
+    # Any order of the tokens gives exact results, so counts may share counters and be cut off at two bytes.
+    totals = sum_over_partitions(docs, count, counters, np.float32)
+    totals -= totals.min()
+    totals = totals.clip(max=2**16 - 1, out=totals).astype(np.uint16)
+    commonness = docs.sparkSession.sparkContext.broadcast(totals)
+    # A counter is not much above the usual one unless one of its tokens is in many sets.
+    rare_limit = 2 * int(np.median(totals)) + _FEW_SETS
 
     def summarise(batches: Batches) -> Batches:
         for batch, texts in tokens.chunks(batches):
             sets = similarity.shingle_sets(texts)
             counts = sets._replace(values=commonness.value[slots(sets.values)])
-            digests, bands, rarest = [], [], []
+            digests, bands, rarest, entered = [], [], [], []
             for own, own_counts in zip(sets.lists(), counts.lists()):
                 digests.append(xxhash.xxh3_128_digest(own))
                 bands.append(_bands(own).view(np.int64))
                 # The sort is stable, so tokens of equal count stay in hash order, which is the same in every set.
-                rarest.append(own[np.argsort(own_counts, kind="stable")[: similarity.probed(len(own))]].view(np.int64))
-            entered = [similarity.entered(size) for size in sets.sizes().tolist()]
+                order, rare = np.argsort(own_counts, kind="stable"), np.count_nonzero(own_counts <= rare_limit)
+                rarest.append(own[order[: similarity.probed(len(own), rare)]].view(np.int64))
+                entered.append(similarity.entered(len(own), rare))
             yield tokens.with_arrays(
                 batch, size=sets.sizes(), digest=digests, bands=bands, rarest=rarest, entered=pa.array(entered, "int32")
             )
@@ -190,7 +205,8 @@ def _opened(grouped: DataFrame, groups: DataFrame, similarity: _Similarity, stor
     hits = probes.join(_matrix(grouped, groups, store), "token").where(fitting & (F.col("root") != F.col("group")))
     # Common tokens that were no hit come after the end of one of the two lists, and none comes before the first hit.
     bound = F.least(F.count("*") + F.greatest("unprobed", F.max("left_out")), size - F.min("at"), F.max(largest))
-    bounds = hits.groupBy("node", size, "unprobed", "group").agg(bound.alias("bound"), F.min(smallest).alias("smallest"))
+    bounds = hits.groupBy("node", size, "unprobed", "group")
+    bounds = bounds.agg(bound.alias("bound"), F.min(smallest).alias("smallest"))
     qualifying = store(bounds.where(similarity.is_reached(F.col("bound"), size, F.greatest(smallest, "bound"))))
 
     other_size = F.col("other_size")
