@@ -27,6 +27,7 @@ from farelane.workspace import Store, broadcast_if_small, materialize, steps
 
 # A candidate has to show at least this many of an item's hashes, where the item is long enough.
 _MIN_HITS = 3
+_LOWEST_HASH = -(2**63)
 
 
 def flag_contaminated(docs: DataFrame, items: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -113,13 +114,15 @@ def _candidates(docs: DataFrame, items: DataFrame, width: int, store: Store) ->
     index = store(index.select("item", (F.size("sketch") - may_lack).alias("hits"), F.explode("sketch").alias("hash")))
 
     # A document is sketched for the partitions whose items it is long enough to hold. There is one per power of two.
-    starts, words = F.col("starts"), F.col("words")
-    ceilings = [F.when(F.size(starts) >= row.least, row.ceiling) for row in partitions.collect()]
+    words = F.col("words")
+    shingles = F.greatest(F.size(words) - width + 1, F.lit(1))
+    ceilings = [F.when(shingles >= row.least, row.ceiling) for row in partitions.collect()]
+    # Spark would split each text again for the filters that it infers from a nullable ceiling or an exploded column.
+    ceiling = F.coalesce(F.array_max(F.array(*ceilings).cast("array<long>")), F.lit(_LOWEST_HASH))
     sketches = (
         docs.select(*KEY, plain_words().alias("words"))
-        .withColumn("starts", shingle_starts(words, width))
-        .withColumn("ceiling", F.array_max(F.array(*ceilings).cast("array<long>")))
-        .select(*KEY, words, "ceiling", F.explode(starts).alias("start"))
+        .withColumn("ceiling", ceiling)
+        .withColumn("start", F.explode(shingle_starts(words, width)))
         .withColumn("hash", F.xxhash64(*shingle_words(words, F.col("start"), width)))
         .where("hash <= ceiling")
     )

@@ -4,12 +4,16 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from fractions import Fraction
 from random import Random
 
 import pytest
 
-from farelane.llm import queries
+from farelane.llm import decontamination, queries
 from farelane.llm.decontamination import drop_contaminated, flag_contaminated
+from farelane.llm.documents import keyed
+from farelane.workspace import steps
+from tests.comparing import executed_plan
 from tests.llm.corpora import (
     Rows,
     assert_matches_reference_sql,
@@ -69,5 +73,13 @@ def test_only_leaking_rows_are_dropped_and_none_without_items(spark):
     assert tally(drop_contaminated(docs, item_table(spark, [])), "*") == tally(docs, "*")
 
 
+def test_the_search_splits_each_text_once(spark, small_data):
+    docs, items = (queries.read_table(spark, small_data, name) for name in ("documents", "benchmark"))
+    with steps(spark, "search") as store:
+        items = store(decontamination._item_sets(items, 5, Fraction(4, 5)))
+        plan = executed_plan(decontamination._candidates(keyed(docs), items, 5, store))
+    assert plan.count("regexp_extract_all") == 1
+
+
 def test_query_equals_its_sql(spark, medium_data):
     assert_matches_reference_sql(queries.benchmark_contamination, spark, medium_data)
