@@ -32,9 +32,12 @@ def repeated_prefixes(passages: DataFrame, length: int, seed_length: int, store:
     while lengths[0] > seed_length:
         lengths.insert(0, (lengths[0] + 1) // 2)
     runs = seed_ranks(passages, lengths[0], store)
+    pairs = _in_blocks(runs).withColumn("gap", F.lit(0))
     for ranked, longer in zip(lengths, lengths[1:]):
-        runs = store(_reranked(store(_in_blocks(_rank_pairs(runs, offset=longer - ranked))), store))
-    return _shared_ranks(_in_blocks(runs), store)
+        pairs = store(_in_blocks(_rank_pairs(runs, offset=longer - ranked)))
+        if longer < length:
+            runs = store(_reranked(pairs, store))
+    return _shared_pairs(pairs, store)
 
 
 def _rank_pairs(runs: DataFrame, offset: int) -> DataFrame:
@@ -77,12 +80,12 @@ def _reranked(pairs: DataFrame, store: Store) -> DataFrame:
     return pairs.join(store(numbered), ["block", "gap"]).select(*_RUN, base.alias("base"))
 
 
-def _shared_ranks(runs: DataFrame, store: Store) -> DataFrame:
-    """The parts of the runs whose ranks at least two positions have."""
-    changes = runs.select("block", F.expr("stack(2, base + start, copies, base + end, -copies) as (rank, change)"))
-    ascending = Window.partitionBy("block").orderBy("rank")
+def _shared_pairs(pairs: DataFrame, store: Store) -> DataFrame:
+    """The parts of the runs whose rank pairs at least two positions have."""
+    changes = pairs.selectExpr("block", "gap", "stack(2, base + start, copies, base + end, -copies) as (rank, change)")
+    ascending = Window.partitionBy("block", "gap").orderBy("rank")
     shared = (
-        changes.groupBy("block", "rank")
+        changes.groupBy("block", "gap", "rank")
         .agg(F.sum("change").alias("change"))
         .withColumn("holders", F.sum("change").over(ascending))
         .where("(holders > 1) != (holders - change > 1)")
@@ -90,5 +93,5 @@ def _shared_ranks(runs: DataFrame, store: Store) -> DataFrame:
         .where("holders > 1")
     )
     start, end = F.greatest("start", F.expr("rank - base")), F.least("end", F.expr("until - base"))
-    overlaps = runs.join(store(shared), "block").where(start < end)
+    overlaps = pairs.join(store(shared), ["block", "gap"]).where(start < end)
     return overlaps.select("passage", start.cast("int").alias("start"), end.cast("int").alias("end"))

@@ -35,7 +35,7 @@ def seed_ranks(passages: DataFrame, length: int, store: Store) -> DataFrame:
         runs = found.join(pieces, _VARIANT).selectExpr(
             "passage", "copies", "int(start + first) AS start", "int(start + past) AS end", "rank_base - start AS base"
         )
-        runs = briefly(runs).repartition("passage").sortWithinPartitions("passage", "start")
+        runs = runs.repartition("passage").sortWithinPartitions(F.col("passage") + F.col("start"))
         return store(runs.mapInArrow(_join_neighbours, runs.schema))
 
 
