@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.decontamination import flag_contaminated
-from farelane.llm.documents import text
+from farelane.llm.documents import text, text_key
 from farelane.llm.jaccard_join import similarity_classes
 from farelane.llm.language_id import identify_languages, train_language_models
 from farelane.llm.lm_scoring import score_documents, train_language_model
@@ -69,11 +69,13 @@ def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each text's toxicity, learned from the confirmed toxic and the unlabelled texts of four fifths of the corpus.
 
-    The clean labels of those four fifths serve only to estimate how common toxic texts are.
+    The clean labels of those four fifths serve only to estimate how common toxic texts are. Copies count once.
     """
     docs = read_table(spark, data_dir).withColumn("held_out", _in_fold(0))
     training, labels = docs.where("not held_out"), read_table(spark, data_dir, "labels").where(~_in_fold(0))
-    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    labelled = training.select("doc_id", text_key().alias("text_key")).join(labels.hint("merge"), "doc_id")
+    verdicts = labelled.groupBy("text_key").agg(F.max((F.col("toxic") == 1).cast("int")).alias("toxic"))
+    prior = verdicts.agg(F.avg("toxic")).first()[0] or 0.0
     with steps(spark, "confirmed-toxic") as store:
         confirmed = broadcast_if_small(store(labels.where("toxic = 1").select("doc_id")))
         toxic = store(training.join(confirmed, "doc_id", "left_semi").select("doc_id", "text"))

@@ -18,16 +18,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farelane.llm import tokens
-from farelane.llm.documents import text, with_fields
+from farelane.llm.documents import text_key, with_fields
 from farelane.llm.optimizer import Adam, sigmoid
-from farelane.llm.tasks import Batches, count_keys, most_frequent, sum_over_partitions, text_results
-from farelane.workspace import steps
+from farelane.llm.tasks import Batches, count_keys, text_results
+from farelane.workspace import Store, broadcast_if_small, freeing_shuffles, steps
 
 _STEM_BYTES = (5, 7)
 _SIZE_BANDS = 32
 # A cue counts once if it occurs at all, and up to three times if it recurs that often on every page of features.
 _MAX_REPEATS, _PAGE_FEATURES = 3, 2000
-_MAX_CANDIDATES = 1 << 18
 # Evidence is the log-likelihood ratio of a feature being commoner in toxic texts than in unlabelled ones. It takes the
 # first amount to become a cue, and the second to be trusted fully from the start.
 _MIN_EVIDENCE, _FULL_EVIDENCE = 3.0, 8.0
@@ -44,24 +43,29 @@ class ToxicityModel:
 
 
 def train_toxicity_model(
-    toxic: DataFrame, unlabelled: DataFrame, prior: float, max_cues: int = 1024, max_examples: int = 50_000
+    toxic: DataFrame, unlabelled: DataFrame, prior: float, max_examples: int = 50_000
 ) -> ToxicityModel:
-    """Learn from the ``text`` of two tables. ``prior`` is the share of the unlabelled texts believed to be toxic.
+    """Learn from the ``text`` of two tables. ``prior`` is the share of the different unlabelled texts that are toxic.
 
-    At most ``max_cues`` cues are chosen from counts over all rows. Their weights are fitted on a repeatable sample of
-    at most ``max_examples`` rows of each table, of which only the cue numbers are collected. Null texts are empty and
-    repeated rows count again. If either table is empty, every text will score ``prior``.
+    Copies of a text count once throughout, and null texts are empty. Every feature with enough evidence over all texts
+    becomes a cue. The weights are then refined on a repeatable sample of at most ``max_examples`` texts of each table,
+    of which only the cue numbers are collected. If either table is empty, every text will score ``prior``.
     """
     if not 0 <= prior <= 1:
         raise ValueError("prior must be from 0 to 1")
     bias = float(_log_odds(prior))
-    toxic_rows, unlabelled_rows = toxic.count(), unlabelled.count()
-    if not toxic_rows or not unlabelled_rows:
-        return ToxicityModel(np.empty(0, np.int64), np.zeros(_SIZE_BANDS), bias)
-    cues, start = _cues(toxic.select("text"), toxic_rows, unlabelled.select("text"), unlabelled_rows, prior, max_cues)
-    positives = _sample(toxic, toxic_rows, cues, max_examples)
-    others = _sample(unlabelled, unlabelled_rows, cues, max_examples)
+    with steps(toxic.sparkSession, "toxicity-training") as store:
+        toxic, toxic_rows = _different_texts(toxic, store)
+        unlabelled, unlabelled_rows = _different_texts(unlabelled, store)
+        if not toxic_rows or not unlabelled_rows:
+            return ToxicityModel(np.empty(0, np.int64), np.zeros(_SIZE_BANDS), bias)
+        cues, start = _cues(toxic, toxic_rows, unlabelled, unlabelled_rows, prior, store)
+        positives = _sample(toxic, toxic_rows, cues, max_examples)
+        others = _sample(unlabelled, unlabelled_rows, cues, max_examples)
     parameters = fit_non_negative_risk(positives, others, prior, np.hstack([start, np.zeros(_SIZE_BANDS), bias]))
+    # The fit can only lower a cue whose toxic texts all lie outside the sample, so it keeps the weight of its counts.
+    unsampled = np.setdiff1d(np.arange(len(cues)), positives.values)
+    parameters[unsampled] = start[unsampled]
     # A size band without examples takes its weight from the nearest that have some.
     bands, seen = parameters[len(cues) : -1], np.unique(others.values[others.values >= len(cues)]) - len(cues)
     bands[:] = np.interp(np.arange(_SIZE_BANDS), seen, bands[seen])
@@ -124,13 +128,6 @@ def _features(texts: tokens.Texts) -> tokens.Ragged:
     return tokens.Ragged(hashes.view(np.int64), tokens.offsets_of(kinds)[starts.offsets])
 
 
-def _held(texts: tokens.Texts, wanted: pd.Index) -> tokens.Ragged:
-    """The numbers of the wanted features that each text holds."""
-    features = _features(texts)
-    numbers = wanted.get_indexer(features.values)
-    return tokens.distinct(features._replace(values=numbers).where(numbers >= 0))
-
-
 def _inputs(texts: tokens.Texts, cues: np.ndarray) -> tokens.Ragged:
     """The numbers of the weights that apply to each text: of its cues, with repeats, and of its size band."""
     features = _features(texts)
@@ -146,48 +143,49 @@ def _inputs(texts: tokens.Texts, cues: np.ndarray) -> tokens.Ragged:
     return tokens.Ragged(cells % width, np.searchsorted(cells, rows))
 
 
+def _different_texts(docs: DataFrame, store: Store) -> tuple[DataFrame, int]:
+    """One ``text`` for each ``text_key``, and their number. Only the texts that have copies are written out."""
+    texts = docs.select(text_key().alias("text_key"), "text")
+    groups = store(texts.groupBy("text_key").count())
+    copied = broadcast_if_small(store(groups.where("count > 1").select("text_key")))
+    originals = store(texts.join(copied, "text_key", "left_semi").dropDuplicates(["text_key"]))
+    return texts.join(copied, "text_key", "left_anti").union(originals), groups.count()
+
+
 def _cues(
-    toxic: DataFrame, toxic_rows: int, unlabelled: DataFrame, unlabelled_rows: int, prior: float, limit: int
+    toxic: DataFrame, toxic_rows: int, unlabelled: DataFrame, unlabelled_rows: int, prior: float, store: Store
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features with the strongest evidence of being commoner in toxic texts, and their starting weights."""
+    """All features of several toxic texts with evidence of being commoner there, and their starting weights."""
 
     def once_per_text(batches: Batches) -> Iterator[np.ndarray]:
         return (tokens.distinct(_features(texts)).values for _, texts in tokens.chunks(batches))
 
-    with steps(toxic.sparkSession, "toxic-features") as store:
-        candidates = most_frequent(store(count_keys(toxic, once_per_text).where("count > 1")), _MAX_CANDIDATES)
-        candidates = candidates.toArrow().sort_by("key")
-    keys, in_toxic = candidates["key"].to_numpy(), candidates["count"].to_numpy()
-
-    def count(batches: Batches, counts: np.ndarray) -> None:
-        wanted = pd.Index(keys)
-        for _, texts in tokens.chunks(batches):
-            np.add.at(counts, _held(texts, wanted).values, 1)
-
-    in_unlabelled = sum_over_partitions(unlabelled, count, len(keys), np.int64) + 0.5
+    candidates = store(count_keys(toxic, once_per_text).where("count > 1").toDF("key", "in_toxic"))
+    counts = candidates.join(count_keys(unlabelled, once_per_text), "key", "left")
+    in_toxic, in_unlabelled = F.col("in_toxic"), F.coalesce("count", F.lit(0)) + 0.5
     toxic_rate, unlabelled_rate = in_toxic / toxic_rows, in_unlabelled / unlabelled_rows
     pooled = (in_toxic + in_unlabelled) / (toxic_rows + unlabelled_rows)
-    evidence = in_toxic * np.log(toxic_rate / pooled) + in_unlabelled * np.log(unlabelled_rate / pooled)
+    evidence = in_toxic * F.log(toxic_rate / pooled) + in_unlabelled * F.log(unlabelled_rate / pooled)
     # By Bayes' rule, this is the share of the texts with the feature that are toxic.
-    purity = prior * toxic_rate / unlabelled_rate
-    telling = np.flatnonzero((evidence >= _MIN_EVIDENCE) & (purity >= (1 + 3 * prior) / 4))
-    chosen = telling[np.argsort(-evidence[telling], kind="stable")[:limit]]
+    purity = toxic_rate * prior / unlabelled_rate
+    telling = counts.where((evidence >= _MIN_EVIDENCE) & (purity >= (1 + 3 * prior) / 4))
+    cues = store(telling.select("key", evidence.alias("evidence"), purity.alias("purity"))).toArrow().sort_by("key")
     # The sigmoid loss is flat far from the boundary, so a trusted cue starts at the odds that it would give alone.
-    alone = _log_odds(np.minimum(purity[chosen], 0.95)) - _log_odds(prior)
-    return keys[chosen], alone * np.minimum(evidence[chosen] / _FULL_EVIDENCE, 1)
+    alone = _log_odds(np.minimum(cues["purity"].to_numpy(), 0.95)) - _log_odds(prior)
+    return cues["key"].to_numpy(), alone * np.minimum(cues["evidence"].to_numpy() / _FULL_EVIDENCE, 1)
 
 
-def _sample(docs: DataFrame, rows: int, cues: np.ndarray, limit: int) -> tokens.Ragged:
-    """The inputs of at most ``limit`` documents, those with the lowest hashes."""
+def _sample(different: DataFrame, rows: int, cues: np.ndarray, limit: int) -> tokens.Ragged:
+    """The inputs of at most ``limit`` of the different texts, those with the lowest hashes."""
 
     def encode(batches: Batches) -> Batches:
         for batch, texts in tokens.chunks(batches):
             yield tokens.with_arrays(batch, inputs=_inputs(texts, cues).to_arrow())
 
-    drawn = docs.select((F.xxhash64("doc_id", text()) / 2.0**64 + 0.5).alias("draw"), "text")
+    drawn = different.select((F.col("text_key") / 2.0**64 + 0.5).alias("draw"), "text")
     likely = drawn.where(F.col("draw") <= 1.1 * limit / rows)
-    # Only a table of a few endlessly repeated rows can leave nothing under the threshold.
-    drawn = drawn if likely.isEmpty() else likely
-    lists = drawn.mapInArrow(encode, "draw double, inputs array<long>").orderBy("draw").limit(limit).toArrow()
-    lists = lists["inputs"].cast(pa.large_list(pa.int64())).combine_chunks()
+    # Only a very small limit can leave nothing under the threshold.
+    drawn = drawn if freeing_shuffles(likely).isEmpty() else likely
+    lowest = drawn.mapInArrow(encode, "draw double, inputs array<long>").orderBy("draw").limit(limit)
+    lists = freeing_shuffles(lowest).toArrow()["inputs"].cast(pa.large_list(pa.int64())).combine_chunks()
     return tokens.Ragged(lists.values.to_numpy(), lists.offsets.to_numpy())

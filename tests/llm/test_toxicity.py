@@ -32,6 +32,39 @@ def test_unconfirmed_toxic_texts_are_found_and_clean_ones_left(spark, max_exampl
     assert sorted(row.doc_id for row in scored if row.predicted) == [1, 2, 3]
 
 
+@pytest.mark.parametrize("max_examples", [50_000, 100])
+def test_every_telling_word_counts_however_many_there_are(spark, max_examples):
+    random = Random(2)
+    # Numbered stand-ins for insults, made up for the test.
+    insults = [" ".join(f"x{number}" for number in range(first, first + 10)) for first in range(0, 1500, 10)]
+    toxic = [f"{prose(random, 20)} {some}" for some in insults * 6]
+    clean = [prose(random, 30) for _ in range(8100)]
+    confirmed, unlabelled = (documents(spark, enumerate(texts)) for texts in (toxic, toxic + clean))
+    model = train_toxicity_model(confirmed, unlabelled, prior=0.1, max_examples=max_examples)
+    unseen = documents(spark, enumerate(f"{prose(random, 20)} {some}" for some in insults))
+    assert len(model.cues) >= 1500 and all(row.predicted for row in score_toxicity(unseen, model).collect())
+
+
+def test_thousands_of_copies_of_a_long_toxic_text_change_no_score(spark, tmp_path):
+    random = Random(3)
+    toxic = [f"{prose(random, 30)} {random.choice(INSULTS)}" for _ in range(200)]
+    clean = [prose(random, 31) for _ in range(800)]
+    long = " ".join([*(f"w{number}" for number in range(1300)), INSULTS[0]])
+
+    def held_out_scores(copies: int):
+        folder, rows = tmp_path / str(copies), list(enumerate([*toxic, *clean, *[long] * copies]))
+        labels = [(doc_id, int(not 200 <= doc_id < 1000)) for doc_id, _ in rows]
+        documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
+        scores = queries.toxicity_scores(spark, str(folder)).where("held_out and doc_id < 1000")
+        return scores.toPandas().sort_values("doc_id")
+
+    flooded = held_out_scores(3000)
+    assert flooded.query("doc_id < 200").predicted.mean() > 0.9
+    assert flooded.query("doc_id >= 200").predicted.mean() < 0.01
+    assert [*flooded.score] == pytest.approx([*held_out_scores(5).score])
+
+
 def test_risk_on_clean_texts_is_kept_from_going_negative():
     """Each positive has a cue of its own, with which an unbiased estimate would fall to minus the prior."""
     positives, unlabelled = Ragged(np.arange(20), np.arange(21)), Ragged(np.arange(0), np.zeros(201, int))
