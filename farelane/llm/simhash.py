@@ -14,7 +14,10 @@ from farelane.llm.documents import KEY, attach, keyed, plain_words, shingle_star
 from farelane.workspace import Store, broadcast_if_small, materialize, small_frame, steps
 
 BITS = 64
+# Texts that share 80% of their five-word shingles lie within this radius about nine times in ten.
+NEAR_COPY_RADIUS = 9
 _MAX_WEIGHT = 32
+_MAX_NESTED_RADIUS = 6
 
 
 def with_fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
@@ -59,12 +62,17 @@ def near_fingerprints(docs: DataFrame, radius: int = 3, max_bucket: int = 256) -
     each choice of three, and fingerprints are compared only within its buckets. A bucket of more than ``max_bucket``
     fingerprints is indexed again in the same way on the bits that are left, so none is compared all against all and
     no pair is lost. Null fingerprints are passed over.
+
+    Past a radius of six, each indexing would multiply the tables by over a hundred. There is then one level of
+    tables, for each two of ``radius + 2`` blocks, and a large bucket is shared among tasks. No pair is lost either.
     """
     if not 0 <= radius < BITS or max_bucket < 2:
         raise ValueError(f"radius must be below {BITS} and max_bucket at least 2")
     spark = docs.sparkSession
     with steps(spark, "block-tables") as store:
         crowded = store(docs.select("fingerprint", F.lit(0).cast("long").alias("mask")).dropna().distinct())
+        if radius > _MAX_NESTED_RADIUS:
+            return materialize(store(_sliced_pairs(crowded, radius, max_bucket, store)), "near-fingerprints")
         masks, pairs = [0], []
         while masks:
             finer = [(mask, wider) for mask in masks for wider in _wider_masks(mask, radius)]
@@ -78,12 +86,40 @@ def near_fingerprints(docs: DataFrame, radius: int = 3, max_bucket: int = 256) -
         return materialize(reduce(DataFrame.union, pairs).distinct(), "near-fingerprints")
 
 
+def _blocks(mask: int, count: int) -> list[int]:
+    """The bits that ``mask`` leaves free, as at most ``count`` masks of nearly equal size."""
+    free = [1 << bit if bit < BITS - 1 else -(1 << bit) for bit in range(BITS) if not mask >> bit & 1]
+    count = min(count, len(free))
+    return [sum(free[len(free) * at // count : len(free) * (at + 1) // count]) for at in range(count)]
+
+
 def _wider_masks(mask: int, radius: int) -> list[int]:
     """``mask`` with each choice of all but ``radius`` blocks of the bits that it leaves free."""
-    free = [1 << bit if bit < BITS - 1 else -(1 << bit) for bit in range(BITS) if not mask >> bit & 1]
-    count = min(radius + 3, len(free))
-    blocks = [sum(free[len(free) * at // count : len(free) * (at + 1) // count]) for at in range(count)]
-    return [mask + sum(chosen) for chosen in combinations(blocks, count - radius)]
+    blocks = _blocks(mask, radius + 3)
+    return [mask + sum(chosen) for chosen in combinations(blocks, len(blocks) - radius)]
+
+
+def _sliced_pairs(values: DataFrame, radius: int, max_bucket: int, store: Store) -> DataFrame:
+    """The close pairs from one level of tables. Each slice of about ``max_bucket`` entries meets its whole bucket."""
+    blocks = _blocks(0, radius + 2)
+    agreeing = len(blocks) - radius
+    tables = [(sum(chosen), blocks.index(chosen[-1])) for chosen in combinations(blocks, agreeing)]
+    tables = F.broadcast(small_frame(values.sparkSession, {"mask": "bigint", "last": "int"}, tables))
+    entries = values.select("fingerprint").crossJoin(tables).withColumn("bucket", F.expr("fingerprint & mask"))
+    bucket = ["mask", "bucket"]
+    crowded = store(entries.groupBy(*bucket).count().where(F.col("count") > max_bucket))
+    entries = entries.join(broadcast_if_small(crowded), bucket, "left")
+    slices = F.ceil(F.coalesce("count", F.lit(1)) / max_bucket)
+    own_slice, every_slice = F.pmod(F.xxhash64("fingerprint"), slices), F.explode(F.sequence(F.lit(0), slices - 1))
+    low = entries.select(*bucket, own_slice.alias("slice"), F.col("fingerprint").alias("low"), "last")
+    high = entries.select(*bucket, every_slice.alias("slice"), F.col("fingerprint").alias("high"))
+    difference = F.expr("low ^ high")
+    pairs = high.join(low.hint("merge"), [*bucket, "slice"]).withColumn("distance", F.bit_count(difference))
+    # A pair meets in many tables, and is taken from that of the first blocks on which it agrees.
+    last = F.col("last")
+    agreed = (((difference.bitwiseAND(bits) == 0) & (last >= at)).cast("int") for at, bits in enumerate(blocks))
+    is_close = (F.col("distance") <= radius) & (F.col("low") < F.col("high"))
+    return pairs.where(is_close & (sum(agreed) == agreeing)).select("low", "high", "distance")
 
 
 def _by_bucket_size(entries: DataFrame, radius: int, max_bucket: int, store: Store) -> tuple[DataFrame, DataFrame]:

@@ -54,7 +54,7 @@ def clustered(random: Random) -> list[int]:
     return [*values, 0, -1, -(2**63)]
 
 
-@pytest.mark.parametrize(("radius", "max_bucket"), [(3, 256), (3, 40), (1, 2), (0, 256), (6, 256)])
+@pytest.mark.parametrize(("radius", "max_bucket"), [(3, 256), (3, 40), (1, 2), (0, 256), (6, 256), (9, 40)])
 def test_tables_find_exactly_the_close_pairs(spark, radius, max_bucket):
     values = clustered(Random(radius))
     docs = spark.createDataFrame([(value,) for value in [*values, None]], "fingerprint long")
