@@ -33,8 +33,9 @@ class LanguageModels:
 def train_language_models(docs: DataFrame, order: int = 4, max_grams: int = 600_000) -> LanguageModels:
     """Count the bytes that follow each context of up to ``order`` bytes, over all whole texts with a ``lang``.
 
-    The languages share ``max_grams`` equally and keep their most frequent grams, which bounds the model whatever
-    the corpus. Rows with a null language or without text teach nothing, and repeated rows count again.
+    All shorter grams are kept, and each context's total is taken over all its grams. Of the longest grams, the
+    languages share ``max_grams`` equally and keep their most frequent; the others' mass goes to the escape. Rows with
+    a null language or without text teach nothing, and repeated rows count again.
     """
     if not 0 <= order < _GRAM_BITS // 8:
         raise ValueError(f"order must be from 0 to {_GRAM_BITS // 8 - 1}")
@@ -55,17 +56,29 @@ def train_language_models(docs: DataFrame, order: int = 4, max_grams: int = 600_
     with steps(spark, "language-counts") as store:
         counts = store(count_keys(labelled, labelled_grams))
         counts = counts.withColumn("number", F.shiftright("key", _GRAM_BITS).cast("int"))
-        kept = most_frequent(counts, max_grams // len(languages), by="number").toArrow()
-
-    keys, seen, numbers = (kept[name].to_numpy() for name in ("key", "count", "number"))
-    grams = keys.view(np.uint64) & tokens.LOW_BYTES[order + 1]
-    trees = {
-        languages[number]: ppm.context_tree(grams[numbers == number], seen[numbers == number], order)
-        for number in np.unique(numbers)
-    }
+        gram = F.col("key").bitwiseAND(int(tokens.LOW_BYTES[order + 1]))
+        counts = counts.withColumns({"gram": gram, "context": gram.bitwiseAND(int(tokens.LOW_BYTES[order]))})
+        shorter = counts.groupBy("number", F.shiftright("gram", 8).alias("gram")).agg(F.sum("count").alias("count"))
+        totals = counts.groupBy("number", "context").agg(F.sum(F.col("count") + 1).alias("total"))
+        longest = most_frequent(counts, max_grams // len(languages), by="number").join(totals, ["number", "context"])
+        shorter = _by_language(store(shorter), len(languages), "gram", "count")
+        longest = _by_language(store(longest), len(languages), "gram", "count", "total")
+
+    trees = {}
+    for language, (grams, seen), own_longest in zip(languages, shorter, longest):
+        if len(grams):
+            levels = ppm.context_tree(grams, seen, order - 1)
+            trees[language] = [*levels, ppm.next_level(levels, *own_longest)]
     return LanguageModels(order, trees)
 
 
+def _by_language(grams: DataFrame, languages: int, *columns: str) -> list[tuple[np.ndarray, ...]]:
+    """For each language ``number``, these columns of its rows in the order of ``gram``."""
+    table = grams.select("number", *columns).toArrow().sort_by([("number", "ascending"), ("gram", "ascending")])
+    cuts = np.searchsorted(table["number"].to_numpy(), np.arange(1, languages))
+    return list(zip(*(np.split(table[name].to_numpy().view(np.uint64), cuts) for name in columns)))
+
+
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     """Code every whole text with each language's tree. Nothing but the text is used.
 

@@ -34,22 +34,27 @@ def context_tree(grams: np.ndarray, counts: np.ndarray, order: int) -> list[Leve
     for depth in range(order + 1):
         own, index = np.unique(grams >> np.uint64(8 * (order - depth)), return_inverse=True)
         seen = np.bincount(index, counts)
-        contexts, context = np.unique(own & LOW_BYTES[depth], return_inverse=True)
-        kinds = np.bincount(context)
-        total = np.bincount(context, seen) + kinds
-        if levels:
-            shorter_bits = levels[-1]["bits"][np.searchsorted(levels[-1]["grams"], own >> np.uint64(8))]
-        else:
-            shorter_bits = np.full(len(own), 8.0)
-        # A context that has seen all 256 bytes leaves nothing over, and is never escaped from.
-        left_over = np.maximum(1 - np.bincount(context, np.exp2(-shorter_bits)), np.finfo(float).tiny)
-        escape_bits = np.log2(total / kinds * left_over)
-        levels.append(
-            {"grams": own, "bits": np.log2(total[context] / seen), "contexts": contexts, "escape_bits": escape_bits}
-        )
+        _, context = np.unique(own & LOW_BYTES[depth], return_inverse=True)
+        levels.append(next_level(levels, own, seen, np.bincount(context, seen + 1)[context]))
     return levels
 
 
+def next_level(levels: list[Level], grams: np.ndarray, counts: np.ndarray, totals: np.ndarray) -> Level:
+    """The level above whole ``levels``, from sorted grams, their counts and the n + d of each one's context.
+
+    Grams may be left out of the list. Their share of the total then goes to the escape.
+    """
+    contexts, first, context = np.unique(grams & LOW_BYTES[len(levels)], return_index=True, return_inverse=True)
+    if levels:
+        shorter_bits = levels[-1]["bits"][np.searchsorted(levels[-1]["grams"], grams >> np.uint64(8))]
+    else:
+        shorter_bits = np.full(len(grams), 8.0)
+    # A context that has seen all 256 bytes leaves nothing over, and is never escaped from.
+    left_over = np.maximum(1 - np.bincount(context, np.exp2(-shorter_bits)), np.finfo(float).tiny)
+    escape_bits = np.log2(totals[first] / (totals[first] - np.bincount(context, counts)) * left_over)
+    return {"grams": grams, "bits": np.log2(totals / counts), "contexts": contexts, "escape_bits": escape_bits}
+
+
 def code_lengths(tree: list[Level], grams: np.ndarray) -> np.ndarray:
     """The bits that the last byte of each gram takes, escapes included."""
     bits = np.zeros(len(grams))
@@ -66,5 +71,7 @@ def code_lengths(tree: list[Level], grams: np.ndarray) -> np.ndarray:
 
 
 def _find(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    if not len(ascending):
+        return np.zeros(len(values), int), np.zeros(len(values), bool)
     at = np.minimum(np.searchsorted(ascending, values), len(ascending) - 1)
     return at, ascending[at] == values

@@ -80,6 +80,23 @@ def test_model_size_is_bounded(training):
     assert list(trees) == ["de", "en", "ru"] and all(0 < len(tree[-1]["grams"]) <= 50 for tree in trees.values())
 
 
+@pytest.mark.parametrize("max_grams", [0, 40])
+def test_a_small_model_loses_no_count_and_no_text(spark, training, max_grams):
+    whole, small = train_language_models(training), train_language_models(training, max_grams=max_grams)
+    for lang, tree in whole.trees.items():
+        np.testing.assert_equal(small.trees[lang][:-1], tree[:-1])
+        longest = small.trees[lang][-1]
+        assert longest["bits"] == pytest.approx(ppm.code_lengths(tree, longest["grams"]))
+        text = prose(Random(3), 20, lang).encode()
+        known = [row.text.encode() for row in training.where(training.lang == lang).collect()]
+        assert ppm.code_lengths(tree, grams_of([text], 4)).sum() == pytest.approx(textbook_bits(known, text, 4))
+        for context in longest["contexts"]:
+            next_bytes = context | np.arange(256, dtype=np.uint64) << np.uint64(32)
+            assert np.exp2(-ppm.code_lengths(small.trees[lang], next_bytes)).sum() == pytest.approx(1)
+    unseen = documents(spark, [(at, prose(Random(at), 5, lang)) for at, lang in enumerate([*whole.trees] * 10)])
+    assert keep_identified(unseen, small).count() == 30
+
+
 def test_ties_go_to_the_first_language_and_no_language_gives_und(spark):
     twins = documents(spark, [(1, "same", "yy"), (2, "same", "xx")], "lang")
     assert tally(identify_languages(twins, train_language_models(twins)), "lang_pred", "score") == {("xx", 0.5): 2}
