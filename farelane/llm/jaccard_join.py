@@ -8,6 +8,7 @@
 5. Only groups whose bound reaches the threshold are opened, and their members compared with the set exactly.
 
 A large family of near copies is one group, and so one column of the matrix whose members are never paired up.
+Only counting the links, where that is asked for, compares all different sets of a class, block by block.
 """
 
 from __future__ import annotations
@@ -36,19 +37,24 @@ _BAND_TOKENS = 3
 # Only rare ones are added: a common one would bring together all documents that mostly consist of the same template.
 _SPARE_TOKENS, _SPARE_DIVISOR = 2, 50
 _FEW_SETS = 8
+# Links are counted between blocks of about so many sets, over so many tokens at a time.
+_BLOCK_SETS, _BLOCK_TOKENS = 1024, 2048
 
 
-def similarity_classes(docs: DataFrame, width: int = 5, threshold: float = 0.8, counters: int = COUNTERS) -> DataFrame:
+def similarity_classes(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, counters: int = COUNTERS, count_links: bool = False
+) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of ``threshold`` or more, and name their classes.
 
     A set holds the distinct runs of ``width`` words, with A-Z in lower case and compared by 64-bit hashes. Fewer
     words make one shingle. Adds ``n_shingles`` and ``component_id``, the smallest ``doc_id`` that links lead to.
+    ``count_links`` also adds ``n_links``, the exact number of other rows, copies included, that a row is linked with.
 
     A null or wordless text has an empty set and is linked with nothing. A document with a null id links others like
     any document, and ``component_id`` is null only where a whole class lacks ids. ``counters`` is the size of the
     table that estimates how common shingles are; more of them prune a large corpus better, with the same result.
     """
-    return attach(docs, _classes(docs, width, threshold, counters).select(*KEY, "n_shingles", "component_id"))
+    return attach(docs, _classes(docs, width, threshold, counters, count_links).drop("rows", "is_first"))
 
 
 def drop_near_duplicates(
@@ -93,7 +99,7 @@ class _Similarity:
         return max(needed, min(rare, needed + _SPARE_TOKENS + size // _SPARE_DIVISOR))
 
 
-def _classes(docs: DataFrame, width: int, threshold: float, counters: int) -> DataFrame:
+def _classes(docs: DataFrame, width: int, threshold: float, counters: int, count_links: bool = False) -> DataFrame:
     """For each ``KEY``: its number of ``rows``, ``n_shingles``, ``component_id`` and whether it ``is_first``."""
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be positive and threshold in (0, 1]")
@@ -112,6 +118,8 @@ def _classes(docs: DataFrame, width: int, threshold: float, counters: int) -> Da
         roots = connected_components(groups.union(bridges), store)
 
         of_set = store(sets.join(roots, "node", "left").select("digest", F.coalesce("root", "node").alias("root")))
+        if count_links:
+            of_set = store(_link_counts(sets.join(of_set, "digest"), docs, similarity, store))
         members = store(members.join(of_set, "digest", "left"))
         rank = F.struct(F.col("doc_id").isNull().alias("lacks_id"), *KEY)
         firsts = store(members.groupBy("root").agg(F.min(rank).alias("first")))
@@ -122,6 +130,7 @@ def _classes(docs: DataFrame, width: int, threshold: float, counters: int) -> Da
             F.col("size").alias("n_shingles"),
             first["doc_id"].alias("component_id"),
             (first == rank).alias("is_first"),
+            *([F.coalesce("n_links", F.lit(0)).alias("n_links")] if count_links else []),
         )
         return materialize(classes, "similarity-classes")
 
@@ -219,14 +228,67 @@ def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, similarity: _S
     """The pairs of ``node`` and ``other`` that are linked. Only the sets in some pair are ever written out in full."""
     pairs = store(pairs.select("node", "other"))
     involved = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-    texts = attach(docs, store(sets.join(involved, "node").select(*KEY, "node")), "inner")
+    whole = _whole_sets(sets.join(involved, "node"), docs, similarity, store)
+    both = pairs.join(whole, "node").join(whole.toDF("other", "other_shingles"), "other")
+    compared = (F.array_intersect("shingles", "other_shingles"), "shingles", "other_shingles")
+    return both.where(similarity.is_reached(*(F.size(each).cast("long") for each in compared))).select("node", "other")
+
+
+def _whole_sets(sets: DataFrame, docs: DataFrame, similarity: _Similarity, store: Store) -> DataFrame:
+    """The ``node`` and all ``shingles`` of each of these sets."""
 
     def shingle(batches: Batches) -> Batches:
         for batch, own in tokens.chunks(batches):
             yield tokens.with_arrays(batch, shingles=similarity.shingle_sets(own).to_arrow())
 
-    texts = texts.select("node", "text").dropDuplicates(["node"])
-    whole = store(texts.mapInArrow(shingle, "node long, shingles array<long>"))
-    both = pairs.join(whole, "node").join(whole.toDF("other", "other_shingles"), "other")
-    compared = (F.array_intersect("shingles", "other_shingles"), "shingles", "other_shingles")
-    return both.where(similarity.is_reached(*(F.size(each).cast("long") for each in compared))).select("node", "other")
+    texts = attach(docs, store(sets.select(*KEY, "node")), "inner").select("node", "text").dropDuplicates(["node"])
+    return store(texts.mapInArrow(shingle, "node long, shingles array<long>"))
+
+
+def _link_counts(sets: DataFrame, docs: DataFrame, similarity: _Similarity, store: Store) -> DataFrame:
+    """Each set's ``digest``, ``root`` and ``n_links``. Each two blocks of a class meet once, in any task.
+
+    A set travels as its ``changes``, the tokens in which it differs from the root of its class, which are few.
+    """
+    sets = store(sets.select(*KEY, "node", "root", "digest", "size", "copies"))
+    related = store(sets.join(broadcast_if_small(store(sets.groupBy("root").count().where("count > 1"))), "root"))
+    whole = _whole_sets(related, docs, similarity, store)
+    roots = whole.toDF("root", "of_root").join(related.where("node = root"), "root", "left_semi")
+    changes = F.concat(F.array_except("shingles", "of_root"), F.array_except("of_root", "shingles"))
+    changed = related.join(whole.hint("merge"), "node").join(roots.hint("merge"), "root")
+    changed = store(changed.select("root", "count", "node", "size", "copies", changes.alias("changes")))
+    blocks = F.ceil(F.col("count") / _BLOCK_SETS)
+    dealt = changed.withColumn("block", F.pmod(F.xxhash64("node"), blocks))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
+    dealt = dealt.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+
+    def count(key: tuple, met: pa.Table) -> pa.Table:
+        sides = [met.filter(met["block"].to_numpy() == block.as_py()) for block in key[1:]]
+        nodes, sizes, copies = ([side[name].to_numpy() for side in sides] for name in ("node", "size", "copies"))
+        overlaps = (sizes[0][:, None] + sizes[1] - _differences(*(side["changes"] for side in sides))) // 2
+        linked = similarity.is_reached(overlaps, sizes[0][:, None], sizes[1])
+        if key[1] == key[2]:
+            linked = np.triu(linked, 1)
+        return pa.table({"node": np.hstack(nodes), "near": np.hstack([linked @ copies[1], copies[0] @ linked])})
+
+    near = dealt.groupBy("root", "low", "high").applyInArrow(count, "node long, near long")
+    near = near.groupBy("node").agg(F.sum("near").alias("near"))
+    n_links = F.col("copies") - 1 + F.coalesce("near", F.lit(0))
+    return sets.join(near, "node", "left").select("digest", "root", n_links.alias("n_links"))
+
+
+def _differences(ones: pa.ChunkedArray, others: pa.ChunkedArray) -> np.ndarray:
+    """For each of the first token lists and each of the second, the number of tokens that only one of them holds."""
+    lists, split = pa.chunked_array(ones.chunks + others.chunks).combine_chunks(), len(ones)
+    sizes = lists.value_lengths().to_numpy().astype(np.int64)
+    rows, values = np.arange(len(sizes)).repeat(sizes), lists.flatten().to_numpy()
+    common = np.intersect1d(values[rows < split], values[rows >= split])
+    is_common = np.isin(values, common)
+    rows, columns = rows[is_common], np.searchsorted(common, values[is_common])
+    differences = sizes[:split, None] + sizes[split:]
+    for first in range(0, len(common), _BLOCK_TOKENS):
+        held = np.zeros((len(sizes), min(_BLOCK_TOKENS, len(common) - first)), np.float32)
+        inside = (columns >= first) & (columns < first + _BLOCK_TOKENS)
+        held[rows[inside], columns[inside] - first] = 1
+        differences -= 2 * (held[:split] @ held[split:].T).astype(np.int64)
+    return differences

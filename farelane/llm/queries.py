@@ -46,9 +46,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class under links of 90% Jaccard similarity between sets of three-word shingles."""
-    classes = similarity_classes(read_table(spark, data_dir), width=3, threshold=0.9)
-    return classes.select("doc_id", "n_shingles", "component_id")
+    """Each document's class and number of links at 90% Jaccard similarity between sets of three-word shingles."""
+    classes = similarity_classes(read_table(spark, data_dir), width=3, threshold=0.9, count_links=True)
+    return classes.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,11 +17,13 @@ WITH RECURSIVE split AS (
     SELECT shared.doc_id, other_id
     FROM shared JOIN sizes AS one USING (doc_id) JOIN sizes AS other ON other.doc_id = other_id
     WHERE 100 * overlap >= 90 * (one.size + other.size - overlap)
+), degrees AS (
+    SELECT doc_id, count(*) AS degree FROM links WHERE doc_id <> other_id GROUP BY doc_id
 ), reached AS (
     SELECT doc_id, doc_id AS reached_id FROM documents
     UNION
     SELECT reached.doc_id, other_id FROM reached JOIN links ON links.doc_id = reached_id
 )
-SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached_id) AS component_id
-FROM reached LEFT JOIN sizes USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, min(reached_id) AS component_id, coalesce(degree, 0) AS n_links
+FROM reached LEFT JOIN sizes USING (doc_id) LEFT JOIN degrees USING (doc_id)
 GROUP BY ALL

@@ -69,6 +69,16 @@ def test_the_matrix_finds_every_link_however_poor_the_groups(spark, kept_pairs):
         assert tally(similarity_classes(documents(spark, rows), 3, 0.85), *RESULT) == by_brute_force(rows, 3, 85)
 
 
+def test_link_counts_equal_brute_force(spark):
+    rows = corpus(2)
+    sets = [shingles_of([word.lower() for word in words_of(text)], 3) for _, text in rows]
+    links = [sum(5 * len(own & other) >= 4 * len(own | other) for other in sets) - 1 if own else 0 for own in sets]
+    with patch.object(jaccard_join, "_BLOCK_SETS", 3):
+        classes = similarity_classes(documents(spark, rows), 3, 0.8, counters=1000, count_links=True)
+    assert tally(classes, "doc_id", "n_links") == Counter(zip((doc_id for doc_id, _ in rows), links))
+    assert tally(classes, *RESULT) == by_brute_force(rows, 3, 80)
+
+
 def test_a_pair_right_on_the_threshold_is_linked(spark):
     sizes = {"a": (100, 90), "b": (100, 89)}
     texts = [" ".join(f"{name}{at}" for at in range(size)) for name in sizes for size in sizes[name]]
