@@ -34,8 +34,6 @@ _SMOOTHING = 0.5
 _SLICES = 64
 _STAGES = ((8, 0.02), (64, 0.003))
 _BATCH_TOKENS, _NOISE_UNITS = 1024, 32
-# A corpus with fewer tokens than this is gone through several times, at most _MAX_EPOCHS.
-_ENOUGH_TOKENS, _MAX_EPOCHS = 1_000_000, 3
 _PENALTY = 5.0
 
 
@@ -57,12 +55,15 @@ def train_language_model(
     word_units: int = 255,
     frequent_words: int = 1 << 18,
     seed: int = 0,
+    epochs: int = 3,
 ) -> LanguageModel:
-    """Count every token of every text, then train on all of them. A null text is a lone end token.
+    """Count every token of every text, then train on them ``epochs`` times. A null text is a lone end token.
 
     ``word_units`` words get vectors of their own. The counts of at most ``frequent_words`` words are broadcast, and
     the rest stay in a table. Repeated rows count again. An empty table gives a model that knows no token.
     """
+    if epochs < 1:
+        raise ValueError("epochs must be positive")
     counts = materialize(count_keys(docs.select("text"), _all_tokens), "token-counts")
     top = most_frequent(counts, max(frequent_words, word_units)).toArrow()
     top = top.sort_by([("count", "descending"), ("key", "ascending")])
@@ -82,7 +83,7 @@ def train_language_model(
     units[promoted] = _END_UNIT + 1 + np.arange(len(promoted))
     frequent = docs.sparkSession.sparkContext.broadcast((keys, top_counts, units, mass))
     network = LogBilinear.untrained(mass / mass.sum(), context, dimensions, seed)
-    for epoch in range(min(-(-_ENOUGH_TOKENS // train_tokens), _MAX_EPOCHS) if train_tokens else 0):
+    for epoch in range(epochs if train_tokens else 0):
         own_slice, first = F.pmod(F.xxhash64(F.lit(seed + epoch), text()), _SLICES), 0
         for end, rate in _STAGES:
             texts = docs.select("text").where(own_slice.between(first, end - 1))

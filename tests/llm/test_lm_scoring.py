@@ -6,11 +6,12 @@ from collections import Counter
 from dataclasses import replace
 from math import log10
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
-from farelane.llm import queries
+from farelane.llm import lm_scoring, queries
 from farelane.llm.lm_scoring import score_documents, train_language_model
 from farelane.llm.log_bilinear import LogBilinear
 from tests.comparing import assert_same_rows
@@ -74,6 +75,13 @@ def test_texts_share_one_probability_and_word_order_counts(spark):
     assert 0.8 < chances["up down"] < sum(chances.values()) <= 1
 
 
+@pytest.mark.parametrize(("texts", "options", "passes"), [(1, {}, 3), (1100, {}, 3), (1, {"epochs": 2}, 2)])
+def test_passes_do_not_depend_on_the_size_of_the_corpus(spark, texts, options, passes):
+    with patch.object(lm_scoring, "_trained", side_effect=lambda start, *_: start) as trained:
+        train_language_model(documents(spark, enumerate(["up down " * 500] * texts)), **options)
+    assert trained.call_count == passes * len(lm_scoring._STAGES)
+
+
 def test_a_model_of_nothing_knows_no_token(spark):
     model = train_language_model(documents(spark, []))
     [row] = score_documents(documents(spark, [(1, "two words")]), model).collect()
