@@ -5,7 +5,8 @@
 3. The matrix has a cell for each shingle (token) in the union of a group's sets. Only each set's rarest tokens are
    entered, as many as it takes for no link to be missed, so words that everybody uses bring nobody together.
 4. Looking a set's rarest tokens up in the matrix bounds its overlap with any member of each other group.
-5. Only groups whose bound reaches the threshold are opened, and their members compared with the set exactly.
+5. Only groups whose bound reaches the threshold are opened. The set is compared exactly with the members that share
+   a token with it early enough in both their lists to leave room for a link.
 
 A large family of near copies is one group, and so one column of the matrix whose members are never paired up.
 Only counting the links, where that is asked for, compares all different sets of a class, block by block.
@@ -108,7 +109,7 @@ def _classes(docs: DataFrame, width: int, threshold: float, counters: int, count
         with steps(docs.sparkSession, "summaries") as briefly:
             summaries = briefly(_summaries(docs, similarity, counters))
             members = store(summaries.groupBy(*KEY, "digest", "size").agg(F.count("*").alias("rows")))
-            example = F.first(F.struct(*KEY, "size", "bands", "rarest", "entered")).alias("example")
+            example = F.first(F.struct(*KEY, "size", "bands", "rarest", "entered", "rare")).alias("example")
             sets = summaries.where("size > 0").groupBy("digest").agg(example, F.count("*").alias("copies"))
             sets = store(sets.select(F.monotonically_increasing_id().alias("node"), "digest", "copies", "example.*"))
 
@@ -136,7 +137,10 @@ def _classes(docs: DataFrame, width: int, threshold: float, counters: int, count
 
 
 def _summaries(docs: DataFrame, similarity: _Similarity, counters: int) -> DataFrame:
-    """Each set's ``size``, ``digest``, ``bands`` and ``rarest`` tokens, of which the first ``entered`` are entered."""
+    """Each set's ``size``, ``digest``, ``bands`` and ``rarest`` tokens, of which the first ``entered`` are entered.
+
+    ``rare`` is the number of its tokens that few sets hold.
+    """
 
     def slots(hashes: np.ndarray) -> np.ndarray:
         return (hashes % np.uint64(counters)).view(np.int64)
@@ -157,7 +161,7 @@ def _summaries(docs: DataFrame, similarity: _Similarity, counters: int) -> DataF
         for batch, texts in tokens.chunks(batches):
             sets = similarity.shingle_sets(texts)
             counts = sets._replace(values=commonness.value[slots(sets.values)])
-            digests, bands, rarest, entered = [], [], [], []
+            digests, bands, rarest, entered, rares = [], [], [], [], []
             for own, own_counts in zip(sets.lists(), counts.lists()):
                 digests.append(xxhash.xxh3_128_digest(own))
                 bands.append(_bands(own).view(np.int64))
@@ -165,11 +169,11 @@ def _summaries(docs: DataFrame, similarity: _Similarity, counters: int) -> DataF
                 order, rare = np.argsort(own_counts, kind="stable"), np.count_nonzero(own_counts <= rare_limit)
                 rarest.append(own[order[: similarity.probed(len(own), rare)]].view(np.int64))
                 entered.append(similarity.entered(len(own), rare))
-            yield tokens.with_arrays(
-                batch, size=sets.sizes(), digest=digests, bands=bands, rarest=rarest, entered=pa.array(entered, "int32")
-            )
+                rares.append(rare)
+            lengths = {"entered": pa.array(entered, "int32"), "rare": pa.array(rares, "int32")}
+            yield tokens.with_arrays(batch, size=sets.sizes(), digest=digests, bands=bands, rarest=rarest, **lengths)
 
-    found = "size long, digest binary, bands array<long>, rarest array<long>, entered int"
+    found = "size long, digest binary, bands array<long>, rarest array<long>, entered int, rare int"
     return docs.mapInArrow(summarise, f"{docs.select(*KEY).schema.toDDL()}, {found}")
 
 
@@ -181,31 +185,55 @@ def _bands(ascending: np.ndarray) -> np.ndarray:
 
 
 def _leader_pairs(sets: DataFrame, store: Store) -> DataFrame:
-    """Pair each set with one leader per band: the most copied set of that band, likely the original."""
+    """Pair each set with its centres and one leader per band: the most copied set of that band, likely the original."""
     banded = sets.select("node", "copies", F.explode("bands").alias("band"))
     leader = F.max_by("node", F.col("copies") + F.xxhash64("node", "band") / 2.0**65)
     leaders = store(banded.groupBy("band").agg(leader.alias("other"), F.count("*").alias("sets")).where("sets > 1"))
-    return banded.join(leaders, "band").where("node != other").select("node", "other").distinct()
+    pairs = banded.join(leaders, "band").select("node", "other").union(_centre_pairs(sets, store))
+    return pairs.where("node != other").distinct()
+
+
+def _centre_pairs(sets: DataFrame, store: Store) -> DataFrame:
+    """Pair each set that enters common tokens with the centres of the first and the last of them.
+
+    A token's centre is the set with the least of its own among those that enter it. The bands miss a fixed share of
+    every family, and each such set would meet all of its family in the matrix.
+    """
+    entries = sets.where("rare < entered").select("node", "copies", "rare", "entered", _entered_tokens())
+    entries = entries.where("at >= rare")
+    centre = F.min_by("node", F.struct("rare", "at", -F.col("copies"), "node"))
+    centres = store(entries.groupBy("token").agg(centre.alias("other"), F.count("*").alias("sets")).where("sets > 1"))
+    return entries.where("at in (rare, entered - 1)").join(centres, "token").select("node", "other")
+
+
+def _entered_tokens() -> Column:
+    return F.posexplode(F.slice("rarest", 1, "entered")).alias("at", "token")
 
 
 def _matrix(grouped: DataFrame, groups: DataFrame, store: Store) -> DataFrame:
-    """A cell per ``token`` and ``group``: the sizes of the members that entered it, and the most they left out."""
-    entries = grouped.join(broadcast_if_small(store(groups.groupBy("root").count())), "root", "left").select(
-        F.explode(F.slice("rarest", 1, "entered")).alias("token"),
+    """A cell per ``token`` and ``group``: the sizes of the members that entered it, and the most they left out.
+
+    ``room`` is the most tokens that one of them has from this one on, and ``share`` their part of the group.
+    """
+    entries = grouped.join(broadcast_if_small(store(groups.groupBy("root").count())), "root", "left")
+    entries = entries.select("*", _entered_tokens()).select(
+        "token",
         F.col("root").alias("group"),
         F.col("size").alias("smallest"),
         F.col("size").alias("largest"),
         (F.col("size") - F.col("entered")).alias("left_out"),
+        (F.col("size") - F.col("at")).alias("room"),
+        (1 / (F.coalesce("count", F.lit(0)) + 1)).alias("share"),
         F.col("count").isNull().alias("is_alone"),
     )
     unions = entries.where("not is_alone").groupBy("token", "group")
-    unions = unions.agg(F.min("smallest"), F.max("largest"), F.max("left_out"))
+    unions = unions.agg(F.min("smallest"), F.max("largest"), F.max("left_out"), F.max("room"), F.sum("share"))
     # Most groups are a single set, which is its own union and needs no shuffle.
     return entries.where("is_alone").drop("is_alone").union(unions)
 
 
 def _opened(grouped: DataFrame, groups: DataFrame, similarity: _Similarity, store: Store) -> DataFrame:
-    """Pair each set with the members, no larger than itself, of the other groups that might hold a link."""
+    """Pair each set with the members of other groups, no larger than itself, that it might be linked with."""
     size, smallest, largest = F.col("size"), F.col("smallest"), F.col("largest")
     probes = grouped.select(
         "node", "root", size, (size - F.size("rarest")).alias("unprobed"), F.posexplode("rarest").alias("at", "token")
@@ -214,14 +242,32 @@ def _opened(grouped: DataFrame, groups: DataFrame, similarity: _Similarity, stor
     hits = probes.join(_matrix(grouped, groups, store), "token").where(fitting & (F.col("root") != F.col("group")))
     # Common tokens that were no hit come after the end of one of the two lists, and none comes before the first hit.
     bound = F.least(F.count("*") + F.greatest("unprobed", F.max("left_out")), size - F.min("at"), F.max(largest))
-    bounds = hits.groupBy("node", size, "unprobed", "group")
-    bounds = bounds.agg(bound.alias("bound"), F.min(smallest).alias("smallest"))
-    qualifying = store(bounds.where(similarity.is_reached(F.col("bound"), size, F.greatest(smallest, "bound"))))
+    # The first token that two linked sets share leaves room, in both of them, for all of their overlap.
+    room = F.least(size - F.col("at"), "room")
+    can_be_first = similarity.is_reached(room, size, F.greatest(smallest, room))
+    bounds = hits.groupBy("node", size, "unprobed", "group").agg(
+        bound.alias("bound"),
+        F.min(smallest).alias("smallest"),
+        F.max(F.when(can_be_first, F.col("at") + 1)).alias("early"),
+        F.sum(F.when(can_be_first, F.col("share"))).alias("share"),
+    )
+    is_promising = similarity.is_reached(F.col("bound"), size, F.greatest(smallest, "bound"))
+    qualifying = store(bounds.where(is_promising & F.col("early").isNotNull()))
 
     other_size = F.col("other_size")
-    members = grouped.select(F.col("root").alias("group"), F.col("node").alias("other"), size.alias("other_size"))
-    pairs = qualifying.join(members, "group")
-    return pairs.where((other_size <= size) & similarity.is_reached(F.least("bound", other_size), size, other_size))
+    members = grouped.withColumnsRenamed({"root": "group", "node": "other", "size": "other_size"})
+    members = members.select("group", "other", other_size, "rarest", "entered")
+    # Members are looked up by the early tokens, unless that would find more of them, with repeats, than there are.
+    narrow = qualifying.where("share < 1")
+    holders = members.join(narrow, "group", "left_semi").select("group", "other", other_size, _entered_tokens())
+    holders = holders.withColumn("room", other_size - F.col("at")).drop("at")
+    early = narrow.join(grouped.select("node", "rarest"), "node")
+    early = early.select(*narrow.columns, F.posexplode(F.slice("rarest", 1, "early")).alias("at", "token"))
+    by_token = early.join(holders, ["group", "token"]).withColumn("bound", F.least("bound", room))
+    pair = ["node", "other", size, other_size, "bound"]
+    pairs = qualifying.where("share >= 1").join(members, "group").select(pair).union(by_token.select(pair))
+    pairs = pairs.where((other_size <= size) & similarity.is_reached(F.least("bound", other_size), size, other_size))
+    return pairs.select("node", "other").distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, docs: DataFrame, similarity: _Similarity, store: Store) -> DataFrame:

@@ -100,6 +100,30 @@ def test_a_large_family_is_not_compared_pair_by_pair(spark):
     assert sum(compared) < 8 * 1000
 
 
+def loose_family(count: int) -> Rows:
+    """A text, twice, and variants on both sides of the threshold, a few of which happen to share an edit."""
+    random = Random(5)
+    original = [f"w{at}" for at in range(150)]
+    texts = [original, original]
+    for _ in range(count):
+        changed = random.sample(range(150), random.randint(3, 4))
+        texts.append([f"x{random.randrange(100)}" if at in changed else word for at, word in enumerate(original)])
+    return numbered(random, map(" ".join, texts))
+
+
+def test_near_misses_are_not_compared_with_a_whole_family(spark):
+    rows, compared, verified = loose_family(1000), [], jaccard_join._verified
+
+    def counting(pairs, *others):
+        compared.append(pairs.count())
+        return verified(pairs, *others)
+
+    with patch.object(jaccard_join, "_verified", counting):
+        assert tally(similarity_classes(documents(spark, rows)), *RESULT) == by_brute_force(rows, 5, 80)
+    with_leaders, with_opened_groups = compared
+    assert with_leaders < 8 * len(rows) and with_opened_groups < len(rows)
+
+
 def test_one_row_of_each_class_stays(spark):
     copied = prose(Random(4), 40)
     kept = tally(drop_near_duplicates(documents(spark, odd_rows(copied))), "doc_id")
