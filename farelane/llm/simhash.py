@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farelane.llm.components import connected_components
@@ -18,6 +18,7 @@ BITS = 64
 NEAR_COPY_RADIUS = 9
 _MAX_WEIGHT = 32
 _MAX_NESTED_RADIUS = 6
+_BUCKET = ["mask", "bucket"]
 
 
 def with_fingerprints(docs: DataFrame, width: int = 3) -> DataFrame:
@@ -66,8 +67,7 @@ def near_fingerprints(docs: DataFrame, radius: int = 3, max_bucket: int = 256) -
     Past a radius of six, each indexing would multiply the tables by over a hundred. There is then one level of
     tables, for each two of ``radius + 2`` blocks, and a large bucket is shared among tasks. No pair is lost either.
     """
-    if not 0 <= radius < BITS or max_bucket < 2:
-        raise ValueError(f"radius must be below {BITS} and max_bucket at least 2")
+    _check_search(radius, max_bucket)
     spark = docs.sparkSession
     with steps(spark, "block-tables") as store:
         crowded = store(docs.select("fingerprint", F.lit(0).cast("long").alias("mask")).dropna().distinct())
@@ -86,6 +86,11 @@ def near_fingerprints(docs: DataFrame, radius: int = 3, max_bucket: int = 256) -
         return materialize(reduce(DataFrame.union, pairs).distinct(), "near-fingerprints")
 
 
+def _check_search(radius: int, max_bucket: int) -> None:
+    if not 0 <= radius < BITS or max_bucket < 2:
+        raise ValueError(f"radius must be below {BITS} and max_bucket at least 2")
+
+
 def _blocks(mask: int, count: int) -> list[int]:
     """The bits that ``mask`` leaves free, as at most ``count`` masks of nearly equal size."""
     free = [1 << bit if bit < BITS - 1 else -(1 << bit) for bit in range(BITS) if not mask >> bit & 1]
@@ -99,27 +104,47 @@ def _wider_masks(mask: int, radius: int) -> list[int]:
     return [mask + sum(chosen) for chosen in combinations(blocks, len(blocks) - radius)]
 
 
+def _tables(spark: SparkSession, radius: int) -> DataFrame:
+    """One level of tables: each one's ``mask``, and the ``top`` and ``lower`` bits of the blocks that it skips."""
+    blocks = _blocks(0, radius + (2 if radius > _MAX_NESTED_RADIUS else 3))
+    tables = []
+    for chosen in combinations(blocks, len(blocks) - radius):
+        skipped = [bits for bits in blocks[: blocks.index(chosen[-1])] if bits not in chosen]
+        top = sum(1 << (bits.bit_length() - 1) for bits in skipped)
+        tables.append((sum(chosen), top, sum(skipped) - top))
+    return F.broadcast(small_frame(spark, dict.fromkeys(("mask", "top", "lower"), "bigint"), tables))
+
+
+def _is_first_table(difference: Column) -> Column:
+    """A pair meets in many tables, and is taken from that of the first blocks on which it agrees."""
+    top, lower = F.col("top"), F.col("lower")
+    # The sum carries into the top bit of each skipped block whose lower bits differ.
+    return (difference.bitwiseAND(lower) + lower).bitwiseOR(difference).bitwiseAND(top) == top
+
+
+def _is_close(one: Column, other: Column, radius: int) -> Column:
+    return (F.bit_count(one.bitwiseXOR(other)) <= radius) & (one != other)
+
+
+def _sliced_entries(values: DataFrame, tables: DataFrame, max_bucket: int, store: Store) -> DataFrame:
+    """Each row in each table, with its ``bucket``, that bucket's ``slices`` of about ``max_bucket`` and its own."""
+    entries = values.crossJoin(tables).withColumn("bucket", F.expr("fingerprint & mask"))
+    crowded = store(entries.groupBy(_BUCKET).count().where(F.col("count") > max_bucket))
+    entries = entries.join(broadcast_if_small(crowded), _BUCKET, "left")
+    slices = F.ceil(F.coalesce("count", F.lit(1)) / max_bucket)
+    own_slice, every_slice = F.pmod(F.xxhash64("fingerprint"), slices), F.sequence(F.lit(0), slices - 1)
+    return entries.withColumns({"slice": own_slice, "slices": every_slice})
+
+
 def _sliced_pairs(values: DataFrame, radius: int, max_bucket: int, store: Store) -> DataFrame:
     """The close pairs from one level of tables. Each slice of about ``max_bucket`` entries meets its whole bucket."""
-    blocks = _blocks(0, radius + 2)
-    agreeing = len(blocks) - radius
-    tables = [(sum(chosen), blocks.index(chosen[-1])) for chosen in combinations(blocks, agreeing)]
-    tables = F.broadcast(small_frame(values.sparkSession, {"mask": "bigint", "last": "int"}, tables))
-    entries = values.select("fingerprint").crossJoin(tables).withColumn("bucket", F.expr("fingerprint & mask"))
-    bucket = ["mask", "bucket"]
-    crowded = store(entries.groupBy(*bucket).count().where(F.col("count") > max_bucket))
-    entries = entries.join(broadcast_if_small(crowded), bucket, "left")
-    slices = F.ceil(F.coalesce("count", F.lit(1)) / max_bucket)
-    own_slice, every_slice = F.pmod(F.xxhash64("fingerprint"), slices), F.explode(F.sequence(F.lit(0), slices - 1))
-    low = entries.select(*bucket, own_slice.alias("slice"), F.col("fingerprint").alias("low"), "last")
-    high = entries.select(*bucket, every_slice.alias("slice"), F.col("fingerprint").alias("high"))
+    entries = _sliced_entries(values.select("fingerprint"), _tables(values.sparkSession, radius), max_bucket, store)
+    low = entries.select(*_BUCKET, "slice", F.col("fingerprint").alias("low"), "top", "lower")
+    high = entries.select(*_BUCKET, F.explode("slices").alias("slice"), F.col("fingerprint").alias("high"))
     difference = F.expr("low ^ high")
-    pairs = high.join(low.hint("merge"), [*bucket, "slice"]).withColumn("distance", F.bit_count(difference))
-    # A pair meets in many tables, and is taken from that of the first blocks on which it agrees.
-    last = F.col("last")
-    agreed = (((difference.bitwiseAND(bits) == 0) & (last >= at)).cast("int") for at, bits in enumerate(blocks))
+    pairs = high.join(low.hint("merge"), [*_BUCKET, "slice"]).withColumn("distance", F.bit_count(difference))
     is_close = (F.col("distance") <= radius) & (F.col("low") < F.col("high"))
-    return pairs.where(is_close & (sum(agreed) == agreeing)).select("low", "high", "distance")
+    return pairs.where(is_close & _is_first_table(difference)).select("low", "high", "distance")
 
 
 def _by_bucket_size(entries: DataFrame, radius: int, max_bucket: int, store: Store) -> tuple[DataFrame, DataFrame]:
@@ -137,18 +162,28 @@ def _close_pairs(entries: DataFrame, radius: int) -> DataFrame:
 
 
 def fingerprint_classes(docs: DataFrame, radius: int = 3, max_bucket: int = 256) -> DataFrame:
-    """Link the rows whose ``fingerprint`` differs in at most ``radius`` bits, without pairing up copies.
+    """Link the rows whose ``fingerprint`` differs in at most ``radius`` bits, without listing the links.
 
     Adds ``n_links``, the number of other rows that close, and ``component_id``, the smallest ``doc_id`` that links
     lead to. Repeated rows are linked with each other. Both results are null where the fingerprint is.
+
+    Links are counted where slices of the block tables meet, and each fingerprint keeps only that to its lowest
+    neighbour. These links make groups, and a second look at the tables finds all groups that another link joins.
+    Both results are exact, so the different fingerprints of a bucket are still all compared.
     """
-    pairs = near_fingerprints(docs, radius, max_bucket).select("low", "high")
+    _check_search(radius, max_bucket)
     with steps(docs.sparkSession, "fingerprint-classes") as store:
-        nodes = docs.groupBy(F.col("fingerprint").alias("node"))
-        nodes = store(nodes.agg(F.count("*").alias("rows"), F.min("doc_id").alias("first")))
-        neighbours = pairs.union(pairs.select("high", "low")).toDF("near", "node").join(nodes, "node")
-        neighbours = neighbours.groupBy(F.col("near").alias("node")).agg(F.sum("rows").alias("near_rows"))
-        nodes = nodes.join(neighbours, "node", "left").join(connected_components(pairs, store), "node", "left")
+        values = docs.where(F.col("fingerprint").isNotNull()).groupBy("fingerprint")
+        values = store(values.agg(F.count("*").alias("rows"), F.min("doc_id").alias("first")))
+        neighbours = store(_neighbours(_meetings(values.drop("first"), radius, max_bucket, store), radius))
+        groups = connected_components(neighbours.select("node", "lowest"), store)
+        grouped = neighbours.join(groups, "node", "left")
+        grouped = store(grouped.select(F.col("node").alias("fingerprint"), F.coalesce("root", "node").alias("root")))
+        bridges = _bridges(_meetings(grouped, radius, max_bucket, store), radius)
+        roots = connected_components(groups.union(bridges), store)
+
+        nodes = values.withColumnRenamed("fingerprint", "node")
+        nodes = nodes.join(neighbours, "node", "left").join(roots, "node", "left")
         nodes = store(nodes.withColumn("root", F.coalesce("root", "node")))
         classes = nodes.join(store(nodes.groupBy("root").agg(F.min("first").alias("component_id"))), "root")
         n_links = F.col("rows") - 1 + F.coalesce("near_rows", F.lit(0))
@@ -158,3 +193,46 @@ def fingerprint_classes(docs: DataFrame, radius: int = 3, max_bucket: int = 256)
     found = broadcast_if_small(classes).select(F.struct(*classes.columns).alias(held))
     joined = docs.join(found, F.col("fingerprint") == F.col(held)["node"], "left")
     return joined.withColumns({name: F.col(held)[name] for name in ("n_links", "component_id")}).drop(held)
+
+
+def _meetings(values: DataFrame, radius: int, max_bucket: int, store: Store) -> DataFrame:
+    """The rows of each slice, as the list ``ones``, beside those of each slice of its bucket, as ``others``."""
+    tables = _tables(values.sparkSession, radius)
+    entries = _sliced_entries(values, tables, max_bucket, store).withColumn("met", F.explode("slices"))
+    entries = entries.withColumns({"low": F.least("slice", "met"), "high": F.greatest("slice", "met")})
+    meeting, row = [*_BUCKET, "low", "high"], F.struct(*values.columns)
+    lists = (F.collect_list(F.when(F.col("slice") == F.col(side), row)).alias(f"of_{side}") for side in ("low", "high"))
+    # Dealing the entries first spares the sort that gathering them before the shuffle would take.
+    met = entries.select(*meeting, "slice", *values.columns).repartition(*meeting).groupBy(meeting).agg(*lists)
+    met = met.join(tables, "mask").withColumn("side", F.explode(F.array_distinct(F.array("low", "high"))))
+    sides = ("if(side = low, of_low, of_high) as ones", "if(side = low, of_high, of_low) as others")
+    return met.selectExpr("top", "lower", *sides)
+
+
+def _neighbours(meetings: DataFrame, radius: int) -> DataFrame:
+    """For each fingerprint (``node``) with others close to it, their ``near_rows`` and the ``lowest`` of them."""
+    node = F.col("node")
+
+    def is_counted(other: Column) -> Column:
+        return _is_close(node, other["fingerprint"], radius) & _is_first_table(node.bitwiseXOR(other["fingerprint"]))
+
+    # Most entries are close to none in their bucket, which plain lists of numbers tell soonest.
+    meetings = meetings.withColumn("plain", F.col("others.fingerprint"))
+    linked = F.filter("ones.fingerprint", lambda one: F.exists("plain", lambda other: _is_close(one, other, radius)))
+    found = meetings.select("top", "lower", "others", F.explode(linked).alias("node"))
+    found = found.select(node, F.filter("others", is_counted).alias("near"))
+    near_rows = F.aggregate("near.rows", F.lit(0).cast("long"), lambda total, rows: total + rows)
+    lowest = F.array_min("near.fingerprint")
+    return found.groupBy(node).agg(F.sum(near_rows).alias("near_rows"), F.min(lowest).alias("lowest"))
+
+
+def _bridges(meetings: DataFrame, radius: int) -> DataFrame:
+    """The roots of each two groups that a link joins. Members of the same group are not compared."""
+
+    def is_reached(other: Column) -> Column:
+        is_linked = F.exists("members", lambda member: _is_close(member, other["fingerprint"], radius))
+        return (other["root"] < F.col("root")) & is_linked
+
+    groups = meetings.withColumn("root", F.explode(F.array_distinct("ones.root")))
+    groups = groups.withColumn("members", F.filter("ones", lambda one: one["root"] == F.col("root"))["fingerprint"])
+    return groups.select("root", F.explode(F.array_distinct(F.filter("others", is_reached)["root"])).alias("other"))

@@ -7,10 +7,12 @@ from collections import Counter
 from functools import reduce
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import pytest
 import xxhash
 
+from farelane.llm import simhash
 from farelane.llm.simhash import fingerprint_classes, near_fingerprints, with_fingerprints
 from tests.llm.corpora import components_of, documents, edited, numbered, odd_rows, prose, tally
 
@@ -70,3 +72,26 @@ def test_classes_count_copies_without_pairing_them(spark):
     docs = spark.createDataFrame([*enumerate(values), (-1, None)], "doc_id long, fingerprint long")
     found = fingerprint_classes(docs).select("doc_id", "n_links", "component_id")
     assert sorted(found.collect()) == [(-1, None, None), *expected]
+
+
+@pytest.mark.parametrize(("radius", "max_bucket"), [(9, 40), (4, 16)])
+def test_a_dense_family_is_classed_without_listing_its_links(spark, radius, max_bucket):
+    random = Random(radius)
+    chain = [random.getrandbits(64)]
+    for _ in range(30):
+        chain.append(chain[-1] ^ sum(1 << bit for bit in random.sample(range(64), radius)))
+    values = [*clustered(random), *map(signed, chain)]
+    links = [(a, b) for a, b in combinations(range(len(values)), 2) if distance(values[a], values[b]) <= radius]
+    degrees = Counter(end for link in links for end in link)
+    expected = [(at, degrees[at], min(reached)) for at, reached in enumerate(components_of(len(values), links))]
+    listed, connected_components = [], simhash.connected_components
+
+    def counting(edges, store):
+        listed.append(edges.distinct().count())
+        return connected_components(edges, store)
+
+    docs = spark.createDataFrame(enumerate(values), "doc_id long, fingerprint long")
+    with patch.object(simhash, "connected_components", counting):
+        found = fingerprint_classes(docs, radius, max_bucket).select("doc_id", "n_links", "component_id")
+    assert sorted(found.collect()) == expected
+    assert max(listed) <= len(values)
