@@ -128,7 +128,9 @@ def _is_close(one: Column, other: Column, radius: int) -> Column:
 
 def _sliced_entries(values: DataFrame, tables: DataFrame, max_bucket: int, store: Store) -> DataFrame:
     """Each row in each table, with its ``bucket``, that bucket's ``slices`` of about ``max_bucket`` and its own."""
-    entries = values.crossJoin(tables).withColumn("bucket", F.expr("fingerprint & mask"))
+    masks = F.lit([table.mask for table in tables.collect()]).cast("array<bigint>")
+    entries = values.withColumn("mask", F.explode(masks)).join(tables, "mask")
+    entries = entries.withColumn("bucket", F.expr("fingerprint & mask"))
     crowded = store(entries.groupBy(_BUCKET).count().where(F.col("count") > max_bucket))
     entries = entries.join(broadcast_if_small(crowded), _BUCKET, "left")
     slices = F.ceil(F.coalesce("count", F.lit(1)) / max_bucket)
