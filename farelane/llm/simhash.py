op10_fingerprints: add up the votes of four terms at a time

Symptom: Making the fingerprints took about 60% of the query's CPU.
Evidence: Every term looked up its text's group and updated 65 sums. On 0.51 GB that stage took 253 s of JVM CPU and 3 s of GC.
Fix: Four consecutive terms now share one row, and so one lookup and one update of each sum. The sums are exact doubles, which need no overflow checks. Every term still votes, and the fingerprints are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 880 -> 654 s, shuffle 1.59 -> 1.33 GB, spill 0.00 -> 0.00 GB, read 0.70 -> 0.70 GB, longest task 36 -> 19 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 15974 -> 8634 s, shuffle 36.25 -> 22.84 GB, spill 0.23 -> 0.00 GB, read 7.05 -> 7.05 GB, longest task 82 -> 39 s, peak JVM execution memory of a task 180 -> 180 MB; with hot keys, at 0.6 GB of input CPU 1013 -> 713 s, shuffle 1.18 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 45 -> 25 s, peak JVM execution memory of a task 69 -> 103 MB.

@@ -17,6 +17,8 @@ BITS = 64
 # Texts that share 80% of their five-word shingles lie within this radius about nine times in ten.
 NEAR_COPY_RADIUS = 9
 _MAX_WEIGHT = 32
+# Finding a row's group and updating a sum for each bit costs far more than a term's votes, so terms share a row.
+_TERMS_PER_ROW = 4
 _MAX_NESTED_RADIUS = 6
 _BUCKET = ["mask", "bucket"]
 
@@ -36,19 +38,39 @@ def fingerprints(rows: DataFrame, keys: Sequence[str], width: int = 3) -> DataFr
     """Only the ``keys``, which must determine the text, with the ``fingerprint`` that ``with_fingerprints`` gives."""
     if width < 1:
         raise ValueError("width must be positive")
-    words = F.col("words")
-    term = shingle_words(words, F.col("start"), width)
-    weight = F.least(sum(F.coalesce(F.octet_length(word), F.lit(0)) for word in term), F.lit(_MAX_WEIGHT))
+    words, start = F.col("words"), F.col("start")
     numbered = [f"key_{at}" for at in range(len(keys))]
     terms = (
         rows.select(*keys, plain_words())
         .toDF(*numbered, "words")
         .withColumn("start", F.explode_outer(shingle_starts(words, width)))
-        .select(*numbered, F.xxhash64(*term).alias("hash"), weight.cast("long").alias("weight"))
+        .where(start.isNull() | (start % _TERMS_PER_ROW == 0))
+        .withColumns(_term_columns(words, start, width))
     )
-    bits = (f"if(2 * sum(weight * (hash >> {bit} & 1)) > sum(weight), 1L << {bit}, 0L)" for bit in range(BITS))
+
+    def total(per_term: str) -> Column:
+        return F.sum(F.expr(" + ".join(per_term.format(at=at) for at in range(_TERMS_PER_ROW))))
+
+    in_favour = (total(f"weight_{{at}} * getbit(hash_{{at}}, {bit})").alias(f"for_{bit}") for bit in range(BITS))
+    votes = terms.groupBy(*numbered).agg(total("weight_{at}").alias("weight"), *in_favour)
+    bits = (f"if(2 * for_{bit} > weight, shiftleft(1L, {bit}), 0L)" for bit in range(BITS))
     fingerprint = F.aggregate(F.array(*map(F.expr, bits)), F.lit(0).cast("long"), lambda set_, bit: set_.bitwiseOR(bit))
-    return terms.groupBy(*numbered).agg(fingerprint).toDF(*keys, "fingerprint")
+    return votes.select(*numbered, fingerprint).toDF(*keys, "fingerprint")
+
+
+def _term_columns(words: Column, start: Column, width: int) -> dict[str, Column]:
+    """The hash and weight of each term of the row that begins at ``start``. Those past the text's end weigh nothing.
+
+    The weights are doubles, whose sums of small whole numbers are exact and need no overflow checks.
+    """
+    run, columns = shingle_words(words, start, width + _TERMS_PER_ROW - 1), {}
+    for at in range(_TERMS_PER_ROW):
+        term = run[at : at + width]
+        weight = F.least(sum(F.coalesce(F.octet_length(word), F.lit(0)) for word in term), F.lit(_MAX_WEIGHT))
+        if at > 0:
+            weight = F.when(term[-1].isNotNull(), weight).otherwise(0)
+        columns |= {f"hash_{at}": F.xxhash64(*term), f"weight_{at}": weight.cast("double")}
+    return columns
 
 
 def likeness(one: Column, other: Column) -> Column:

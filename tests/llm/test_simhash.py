@@ -15,6 +15,7 @@ import xxhash
 from farelane.llm import simhash
 from farelane.llm.simhash import fingerprint_classes, near_fingerprints, with_fingerprints
 from tests.llm.corpora import components_of, documents, edited, numbered, odd_rows, prose, tally
+from tests.settings import temporary_settings
 
 
 def signed(bits: int) -> int:
@@ -25,9 +26,9 @@ def distance(one: int, other: int) -> int:
     return ((one ^ other) % 2**64).bit_count()
 
 
-def by_hand(text: str | None) -> int:
+def by_hand(text: str | None, width: int = 3) -> int:
     words, votes = [word.encode() for word in re.findall(r"[^\W_]+", (text or "").lower())], [0] * 64
-    for term in (words[at : at + 3] for at in range(max(len(words) - 2, 1))):
+    for term in (words[at : at + width] for at in range(max(len(words) - width + 1, 1))):
         # Spark hashes several values by seeding each hash with the one before, starting from 42.
         bits = reduce(lambda seed, word: xxhash.xxh64_intdigest(word, seed), term, 42)
         weight = min(sum(map(len, term)), 32)
@@ -46,6 +47,27 @@ def test_fingerprints_are_the_weighted_votes(spark):
     assert distance(of[long], of[near]) <= 3 and distance(of[long], of[other]) > 16
 
 
+@pytest.mark.parametrize("width", [1, 3])
+def test_each_term_votes_once_wherever_the_text_ends(spark, width):
+    texts = [None, "?!", *(" ".join("é" * at + str(at) for at in range(count)) for count in range(13))]
+    rows = [*enumerate(texts), (None, texts[9]), (9, texts[9]), (9, texts[10])]
+    found = tally(with_fingerprints(documents(spark, rows), width), "*")
+    assert found == Counter((doc_id, text, by_hand(text, width)) for doc_id, text in rows)
+
+
+def test_terms_reach_the_sums_several_to_a_row(spark):
+    docs = spark.range(1).selectExpr("id AS doc_id", "repeat('word ', int(id) + 402) AS text")
+    with temporary_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = simhash.fingerprints(docs, ["doc_id"])
+        assert found.collect() == [(0, by_hand("word " * 402))]
+    step, passed_on = found._jdf.queryExecution().executedPlan(), []
+    while step.children().nonEmpty():
+        step = step.children().head()
+        if "Aggregate" not in step.nodeName() and step.metrics().contains("numOutputRows"):
+            passed_on.append(step.metrics().apply("numOutputRows").value())
+    assert passed_on[0] <= 100
+
+
 def clustered(random: Random) -> list[int]:
     """Loose families, and a dense one that varies in only nine bits."""
     values = []
