@@ -86,6 +86,28 @@ def test_tables_find_exactly_the_close_pairs(spark, radius, max_bucket):
     assert sorted(near_fingerprints(docs, radius, max_bucket).collect()) == close
 
 
+@pytest.mark.parametrize("radius", [0, 3, 6, 7, 8, 9, 10, 12, 31, 63])
+def test_every_close_pair_shares_a_table(radius):
+    random, masks = Random(radius), simhash._tables(radius)
+    assert len(masks) == len(set(masks))
+    for _ in range(5_000):
+        difference = sum(1 << bit for bit in random.sample(range(64), radius))
+        assert any(mask & difference == 0 for mask in masks)
+
+
+def test_the_search_for_near_copies_takes_few_tables_and_comparisons():
+    masks = simhash._tables(simhash.NEAR_COPY_RADIUS)
+    comparisons_per_unrelated_pair = sum(2 ** -distance(mask, 0) for mask in masks)
+    assert len(masks) < 30 and comparisons_per_unrelated_pair < 0.01
+
+
+def test_wide_search_keeps_null_and_repeated_rows(spark):
+    rows = [(1, 0), (1, 0), (None, 2**9 - 1), (2, 2**18 - 1), (None, -1), (3, None)]
+    found = fingerprint_classes(spark.createDataFrame(rows, "doc_id long, fingerprint long"), 9)
+    expected = [(1, 2, 1), (1, 2, 1), (None, 3, 1), (2, 1, 1), (None, 0, None), (3, None, None)]
+    assert tally(found, "doc_id", "n_links", "component_id") == Counter(expected)
+
+
 def test_classes_count_copies_without_pairing_them(spark):
     values = clustered(Random(5))
     links = [(a, b) for a, b in combinations(range(len(values)), 2) if distance(values[a], values[b]) <= 3]
