@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,11 +17,11 @@ from farelane.operators.adapters import canonical_from_stored, stack
 from farelane.plans.publishing import publish_new_files
 from farelane.plans.sections import sectioned_report
 from farelane.run_report import Run, RunReport
-from farelane.schemas import SLIM_MESSAGE, schema_of
+from farelane.schemas import SLIM_MESSAGE, conform, schema_of
 from farelane.sources.table import Table
 from farelane.sources.topics import Topic
 from farelane.streaming.ingest import ingest_trips
-from farelane.workspace import materialize, small_frame
+from farelane.workspace import materialize, measured, small_frame
 
 _REPORT = {
     "code": "bigint",
@@ -39,26 +40,38 @@ def gate_section(audit: DataFrame) -> DataFrame:
 
 
 def daily_totals(trips: DataFrame) -> DataFrame:
-    """Totals per pickup hour of the day, payment code and pickup zone: one scan for the gate and the whole report."""
+    """The figures and audit counts of each ``section`` and ``code``: one scan for the gate and the whole report.
+
+    There is a row for each payment code, pickup zone and hour of the day, and a ``summary`` row even without trips.
+    """
     by_hour = canonical_from_stored(trips).withColumn("hour", F.hour("pickup_datetime"))
-    return rollups.kpi_totals(by_hour, ["hour", "payment_type", "pickup_location_id"], *named(gate.audit_counts()))
+    totals = rollups.kpi_totals(by_hour, ["hour", "payment_type", "pickup_location_id"], *named(gate.audit_counts()))
+    totals = materialize(totals, "daily-totals")
+    codes = {
+        "summary": F.lit(None).cast("bigint"),
+        "payment": F.col("payment_type"),
+        "zone": F.col("pickup_location_id"),
+        "hourly": F.col("hour"),
+    }
+    itemized = totals.withColumns(codes).unpivot(totals.columns, list(codes), "section", "code")
+    empty_summary = trips.sparkSession.sql("SELECT 'summary' AS section")
+    counts = (or_zero(F.sum(name)).alias(name) for name in gate.audit_counts())
+    return stack([itemized, empty_summary]).groupBy("section", "code").agg(*rollups.pooled_kpis(), *counts)
 
 
 def daily_report(totals: DataFrame, zones: int = 5) -> DataFrame:
     """From ``daily_totals``: the ``summary``, ``payment`` mix, busiest pickup ``zone`` and ``hourly`` counts."""
-    figures = rollups.pooled_kpis()
-
-    def by(key: str) -> DataFrame:
-        return totals.groupBy(F.col(key).alias("code")).agg(*figures)
-
-    busiest = reports.ranked(by("pickup_location_id"), [F.desc("trips"), F.asc_nulls_last("code")], zones)
-    return sectioned_report(
-        _REPORT,
-        summary=totals.agg(*figures),
-        payment=by("payment_type").select("code", payment_name_or_number("code").alias("label"), "trips", "revenue"),
-        zone=busiest.selectExpr("code", "place AS label", "trips"),
-        hourly=by("hour").dropna(subset=["code"]).select("code", "trips"),
-    )
+    section = F.col("section")
+    busiest = reports.ranked(totals.where(section == "zone"), [F.desc("trips"), F.asc_nulls_last("code")], zones)
+    zone = sectioned_report(_REPORT, zone=busiest.selectExpr("code", "place AS label", "trips"))
+    shown = {
+        "label": F.when(section == "payment", payment_name_or_number("code")),
+        "revenue": F.when(section != "hourly", F.col("revenue")),
+        **{mean: F.when(section == "summary", F.col(mean)) for mean in ("avg_fare", "avg_distance", "avg_tip")},
+    }
+    others = totals.where("section IN ('summary', 'payment') OR (section = 'hourly' AND code IS NOT NULL)")
+    others = others.withColumns(shown).sortWithinPartitions("section", "code")
+    return stack([conform(others, schema_of(zone), fill_missing=True), zone])
 
 
 def daily_ingest_gate_report(
@@ -75,9 +88,10 @@ def daily_ingest_gate_report(
     # The consumer takes the very types that are published, so no published row can fail to fit.
     consumed = ingest_trips(topic, f"{target}/consumer", clock, SLIM_MESSAGE).run()
 
-    totals = materialize(daily_totals(consumed.result), "daily-totals")
-    audit = totals.agg(*(or_zero(F.sum(name)).alias(name) for name in gate.audit_counts()))
-    audit = gate.with_verdict(small_frame(spark, schema_of(audit), audit.collect()), threshold)
+    overall = {name: F.max(F.when(F.col("section") == "summary", F.col(name))) for name in gate.audit_counts()}
+    store = partial(materialize, purpose="daily-sections")
+    totals, counts = measured(store, daily_totals(consumed.result), *overall.values())
+    audit = gate.with_verdict(small_frame(spark, dict.fromkeys(overall, "bigint"), [counts]), threshold)
     entry = audit.withColumn("checked_at", time_literal(clock))
     Table.create(spark, f"{target}/gate_log", schema_of(entry)).append(entry)
     gate.require_pass(audit)

@@ -133,6 +133,27 @@ class TestDailyRun:
         assert values(report.where("section IN ('gate', 'summary')"), "trips") == [3, 3]
         assert f"Type {2**31}" in values(report, "label")
 
+    def test_repeated_rows_count_and_missing_amounts_are_skipped(self, spark, land, topic, tmp_path):
+        paid = raw_trip(payment_type=1, total_amount=12.0, trip_distance=3.0, tip_amount=1.0)
+        blank = raw_trip(payment_type=0, total_amount=None, trip_distance=float("nan"), tip_amount=None)
+        land("monday", [paid, paid, paid, blank, raw_trip(payment_type=None)])
+        report = daily_ingest_gate_report(spark, tmp_path / "raw", topic, tmp_path / "daily", CLOCK, threshold=75)
+        expected = [
+            ("gate", None, "pass", 4, 75.0, None, None, None, None),
+            ("summary", None, None, 4, None, 36.0, 12.0, 3.0, 1.0),
+            ("payment", 0, "Type 0", 1, None, None, None, None, None),
+            ("payment", 1, "Credit Card", 3, None, 36.0, None, None, None),
+            ("zone", 186, "1", 4, None, None, None, None, None),
+            ("hourly", 12, None, 4, None, None, None, None, None),
+        ]
+        assert_same_rows(report.result, expected)
+
+    def test_no_trips_score_zero_and_still_have_a_summary(self, spark, land, topic, tmp_path):
+        land("monday", [raw_trip(vendor_id=None)])
+        report = daily_ingest_gate_report(spark, tmp_path / "raw", topic, tmp_path / "daily", CLOCK, threshold=0)
+        figures = report.result.select("section", "trips", "score", "revenue")
+        assert_same_rows(figures, [("gate", 0, 0.0, None), ("summary", 0, None, None)])
+
     def test_failed_gate_is_logged_and_leaves_the_last_report(self, spark, land, run, tmp_path):
         land("monday", [raw_trip(), raw_trip(payment_type=None)])
         first = run()

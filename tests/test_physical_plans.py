@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from farelane.operators import charts, decoding, profiling, reports
+from farelane.plans import daily_run
 from farelane.queries.catalog import all_queries, all_sql
 from farelane.queries.data_folder import DataFolder
+from farelane.workspace import materialize
 from tests.comparing import assert_matches_sql, executed_plan
 from tests.settings import NO_BROADCASTS, temporary_settings
 
@@ -62,6 +64,12 @@ def test_report_jobs_scan_their_trips_once(spark, small_data, name, scanned):
     assert sum("FileScan" in line and scanned in line for plan in plans for line in plan.splitlines()) == 1
 
 
+def test_daily_report_does_not_aggregate_its_totals_again(spark, small_data):
+    totals = materialize(daily_run.daily_totals(DataFolder(spark, small_data).stored_trips()), "totals")
+    plan = executed_plan(daily_run.daily_report(totals))
+    assert plan.count("FileScan") == 2 and "Aggregate" not in plan and "Exchange" not in plan
+
+
 def test_a_hot_trip_id_is_combined_before_every_shuffle(spark, small_data):
     with temporary_settings(spark, NO_BROADCASTS | {"spark.sql.adaptive.enabled": "false"}):
         lines = executed_plan(QUERIES["trip_id_collisions"](spark, small_data)).splitlines()
